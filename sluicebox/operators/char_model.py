@@ -1,23 +1,17 @@
-"""A character n-gram model: counted from a table of texts, and sampled to make new text.
+"""A character n-gram model, counted from a table of texts.
 
 Tables of texts have a column ``text``. A window is ``width`` characters of one text and the next one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions.draws import DEFAULT_SEED, random_key
 from sluicebox.functions.text import character_ngrams
-from sluicebox.operators.lookups import Lookup
-from sluicebox.operators.ordering import first_rows, running_total
-from sluicebox.scratch import materialize
+from sluicebox.operators.ordering import first_rows
 
 CONTEXT_WIDTH = 8
 
 _UNICODE_CODE_POINTS = 0x110000
-_WINDOWS_PER_STRETCH = 64
 
 
 def char_dictionary(texts: DataFrame) -> DataFrame:
@@ -31,8 +25,7 @@ def char_dictionary(texts: DataFrame) -> DataFrame:
 def char_windows(texts: DataFrame, width: int = CONTEXT_WIDTH) -> DataFrame:
     """Replace the text by its windows: ``start_index``, ``context`` and ``next_char``."""
     grams = F.posexplode(character_ngrams(F.col("text"), width + 1)).alias("start_index", "_gram")
-    parts = {"context": F.substring("_gram", 1, width), "next_char": F.substring("_gram", width + 1, 1)}
-    return texts.select("*", grams).withColumns(parts).drop("text", "_gram")
+    return _split_grams(texts.select("*", grams).drop("text"), width)
 
 
 def one_hot_windows(windows: DataFrame, dictionary: DataFrame, width: int = CONTEXT_WIDTH) -> DataFrame:
@@ -44,11 +37,15 @@ def one_hot_windows(windows: DataFrame, dictionary: DataFrame, width: int = CONT
     return windows.withColumn("_alphabet", F.lit(alphabet)).selectExpr(*windows.columns, *encoded)
 
 
-def next_char_counts(texts: DataFrame, width: int = CONTEXT_WIDTH) -> DataFrame:
-    """The ``occurrences`` of each ``next_char`` after each ``context``: any ending of a window's context."""
-    # Equal windows are merged first, so that each is multiplied by its endings only once.
-    distinct = char_windows(texts, width).groupBy("context", "next_char").agg(F.count("*").alias("windows"))
-    shortened = distinct.select(F.explode(_endings("context", width)).alias("context"), "next_char", "windows")
+def window_counts(texts: DataFrame, width: int = CONTEXT_WIDTH) -> DataFrame:
+    """Each distinct ``context`` and ``next_char``, with the number of ``windows`` that they make up."""
+    grams = texts.select(F.explode(character_ngrams(F.col("text"), width + 1)).alias("_gram"))
+    return _split_grams(grams.groupBy("_gram").agg(F.count("*").alias("windows")), width)
+
+
+def next_char_counts(windows: DataFrame, width: int = CONTEXT_WIDTH) -> DataFrame:
+    """From ``window_counts``: the ``occurrences`` of each ``next_char`` after every ending of a context."""
+    shortened = windows.withColumn("context", F.explode(endings("context", width)))
     return shortened.groupBy("context", "next_char").agg(F.sum("windows").alias("occurrences"))
 
 
@@ -58,62 +55,11 @@ def with_probabilities(counts: DataFrame) -> DataFrame:
     return counts.withColumn("probability", F.col("occurrences") / total)
 
 
-def sample_texts(
-    texts: DataFrame,
-    order: Sequence[str],
-    count: int,
-    steps: int,
-    width: int = CONTEXT_WIDTH,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Draw ``count`` strings, as ``draft_id`` from 0 and ``draft``; none if the texts have no window.
-
-    A draft starts as the context of a uniformly drawn window. Each of ``steps`` steps appends a character,
-    drawn as it follows the draft's longest ending that is a known context. ``order`` identifies the texts,
-    which are read several times.
-    """
-    drafts = _starting_contexts(texts, order, count, width, seed)
-    options = F.sort_array(F.collect_list(F.struct("next_char", "occurrences"))).alias("options")
-    contexts = next_char_counts(texts, width).groupBy("context").agg(options, F.sum("occurrences").alias("total"))
-    model = Lookup(materialize(contexts), ["context"])
-    endings = F.posexplode(_endings("draft", width)).alias("size", "context")
-    longest = F.max_by(F.struct("options", "total"), "size").alias("entry")
-    for step in range(steps):
-        known = model.attach(model.steady(drafts).select("*", endings), "inner")
-        ticket = F.pmod(random_key(f"next character {step}", seed, "draft_id"), "entry.total")
-        longer = F.concat("draft", _drawn(F.col("entry.options"), ticket)).alias("draft")
-        drafts = known.groupBy("draft_id", "draft").agg(longest).select("draft_id", longer)
-    return drafts
-
-
-def _endings(text: str, width: int) -> Column:
-    """The last 0, 1, ... ``width`` characters of a column."""
+def endings(text: str, width: int) -> Column:
+    """An array of the last 0, 1, ... ``width`` characters of a column."""
     return F.expr(f"array({', '.join(f'right({text}, {size})' for size in range(width + 1))})")
 
 
-def _starting_contexts(texts: DataFrame, order: Sequence[str], count: int, width: int, seed: int) -> DataFrame:
-    """Number all windows through, draw a number for each draft, and join the two on stretches of numbers."""
-    sized = texts.select(*order, "text", (F.length("text") - width).alias("windows")).where("windows > 0")
-    placed = running_total(sized, order, "windows", "end").selectExpr("text", "end - windows AS start", "end")
-    total = sized.agg(F.sum("windows")).first()[0]
-    size = _WINDOWS_PER_STRETCH
-    pieces = (
-        placed.selectExpr("*", f"explode(sequence(start div {size}, (end - 1) div {size})) AS stretch")
-        .selectExpr("*", f"greatest(start, stretch * {size}) AS first")
-        .selectExpr("stretch", "first", "end", f"substr(text, int(first - start) + 1, {size + width}) AS piece")
-    )
-    number = F.pmod(random_key("starting window", seed, "draft_id"), total or 1)
-    draws = texts.sparkSession.range(count if total else 0).toDF("draft_id").withColumn("number", number)
-    found = draws.withColumn("stretch", F.expr(f"number div {size}")).join(pieces, "stretch")
-    drafts = found.where("number >= first AND number < end")
-    return drafts.selectExpr("draft_id", f"substr(piece, int(number - first) + 1, {width}) AS draft")
-
-
-def _drawn(options: Column, ticket: Column) -> Column:
-    """The option on which a ticket falls when each takes as many tickets as it has occurrences."""
-
-    def advance(state: Column, option: Column) -> Column:
-        choice = F.when(state["left"] >= 0, option["next_char"]).otherwise(state["choice"])
-        return F.struct((state["left"] - option["occurrences"]).alias("left"), choice.alias("choice"))
-
-    return F.aggregate(options, F.struct(ticket.alias("left"), F.lit("").alias("choice")), advance)["choice"]
+def _split_grams(grams: DataFrame, width: int) -> DataFrame:
+    parts = {"context": F.substring("_gram", 1, width), "next_char": F.substring("_gram", width + 1, 1)}
+    return grams.withColumns(parts).drop("_gram")

@@ -1,7 +1,11 @@
 """Many-to-one joins that stay balanced whatever the size of the table and the skew of the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -9,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from sluicebox.scratch import materialize
 
 BROADCAST_SETTING = "spark.sluicebox.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -78,16 +82,6 @@ class Lookup:
         elements = self.steady(rows).select("*", F.posexplode_outer(column).alias("position", key))
         return self.attach(elements.drop(column))
 
-    def translate(self, rows: DataFrame, column: str, value: Column | str) -> DataFrame:
-        """Replace each key in an array column by its ``value``, in order, leaving out keys without one.
-
-        The other columns of ``rows`` must identify the row, so no group is larger than one array.
-        """
-        found = F.when(F.isnotnull(value), F.named_struct(F.lit("position"), "position", F.lit("value"), value))
-        in_order = F.sort_array(F.collect_list(found))["value"]
-        others = [name for name in rows.columns if name != column]
-        return self.attach_to_elements(rows, column).groupBy(*others).agg(in_order.alias(column))
-
     def _hot_entries(self, rows: DataFrame) -> DataFrame:
         """The entries of the hot keys. ``_listed`` is false for hot keys that the table lacks."""
         listed = self.table.withColumn("_listed", F.lit(True))
@@ -101,6 +95,48 @@ class Lookup:
         return materialize(entries.where(is_hot).drop("_uses"))
 
 
+class Translation(Lookup):
+    """A lookup of two columns, key and value, that rewrites arrays of keys.
+
+    A key with a null value is left out. So is a key that the table lacks, unless ``keep_unknown`` is set.
+    """
+
+    def __init__(self, table: DataFrame, keep_unknown: bool = False):
+        super().__init__(table.toDF("_key", "_value").withColumn("_known", F.lit(True)), ["_key"])
+        self.keep_unknown = keep_unknown
+
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace each key in ``column`` by its value, in order. The other columns must identify the row.
+
+        A small table is applied to the arrays in place. For a large one they are taken apart and regrouped.
+        """
+        others = [name for name in rows.columns if name != column]
+        if self.is_small and not self.keep_unknown:
+            return rows.select(*others, self._in_place(column).alias(column))
+        value = "if(_known, _value, _key)" if self.keep_unknown else "_value"
+        found = F.expr(f"if({value} IS NULL, NULL, struct(position, {value} AS value))")
+        in_order = F.sort_array(F.collect_list(found))["value"]
+        return self.attach_to_elements(rows, column).groupBy(*others).agg(in_order.alias(column))
+
+    @cached_property
+    def _in_place(self) -> Callable[[str], Column]:
+        entries = self.table.dropna().toArrow()
+        shared = self.table.sparkSession.sparkContext.broadcast(
+            (entries["_key"].combine_chunks(), entries["_value"].combine_chunks())
+        )
+
+        @F.arrow_udf(ArrayType(self.table.schema["_value"].dataType))
+        def translate(lists: pa.Array) -> pa.Array:
+            keys, values = shared.value
+            places = pc.index_in(lists.flatten(), keys)
+            found_before = np.append(0, np.cumsum(places.is_valid()))
+            starts = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+            return pa.ListArray.from_arrays(found_before[starts], values.take(places.drop_null()))
+
+        # Marked so that Spark never copies the call into a filter that it infers.
+        return translate.asNondeterministic()
+
+
 def _bytes(value: str, data_type: DataType) -> str:
     """SQL for the size of one value: eight bytes per slot, plus whatever varies in length."""
     if isinstance(data_type, (StringType, BinaryType)):

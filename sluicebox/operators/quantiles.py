@@ -38,6 +38,8 @@ def exact_quantile(
 def _values_at(values: DataFrame, size: int, ranks: list[int], accuracy: int, sortable: int) -> list[float]:
     """The values at one or two neighbouring ranks, counted from 0."""
     value = F.col("value")
+    if size <= sortable:
+        return [row.value for row in values.orderBy(value).offset(ranks[0]).take(len(ranks))]
     slack = 2 / accuracy
     shares = [max(0.0, ranks[0] / size - slack), min(1.0, (ranks[-1] + 1) / size + slack)]
     low, high = values.agg(F.percentile_approx(value, shares, accuracy)).first()[0]
@@ -52,14 +54,9 @@ def _values_at(values: DataFrame, size: int, ranks: list[int], accuracy: int, so
     found |= {rank: high for rank in ranks if under_high <= rank < to_high}
     for start, end, inside in stretches:
         wanted = [rank - start for rank in ranks if start <= rank < end]
-        if not wanted:
-            continue
-        stretch = values.where(inside)
-        if end - start > sortable:
-            picked = _values_at(stretch, end - start, wanted, accuracy, sortable)
-        else:
-            picked = [row.value for row in stretch.orderBy(value).offset(wanted[0]).take(len(wanted))]
-        found |= {start + rank: number for rank, number in zip(wanted, picked)}
+        if wanted:
+            picked = _values_at(values.where(inside), end - start, wanted, accuracy, sortable)
+            found |= {start + rank: number for rank, number in zip(wanted, picked)}
     return [found[rank] for rank in ranks]
 
 

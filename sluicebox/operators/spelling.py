@@ -30,7 +30,7 @@ def correct_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     shaped = _with_shapes(words.join(listed, "word", "left").withColumn("_settled", settled), known)
 
     shapes = shaped.select("shape").dropna().distinct()
-    near = materialize(shapes.join(_best_within(shapes, known, 1), "shape", "left"))
+    near = materialize(_best_within(shapes, known, 1))
     far = _best_within(near.where(F.isnull("known")).select("shape"), known, 2)
     repairs = near.dropna(subset="known").unionByName(far)
 
@@ -59,14 +59,16 @@ def _with_shapes(words: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _best_within(shapes: DataFrame, known: DataFrame, edits: int) -> DataFrame:
-    """The best dictionary word at most ``edits`` edits from each shape that has one."""
+    """Each shape with the best ``known`` word at most ``edits`` edits from it, or with nulls."""
+    # Both sides are small before their variants are made, and would otherwise get too few tasks.
     tasks = known.sparkSession.sparkContext.defaultParallelism
-    entries = _deletions(known.repartition(tasks, "known").withColumn("spent", F.lit(0)), "known", edits)
-    probes = _deletions(_swapped_forms(shapes.repartition(tasks, "shape"), edits), "form", edits)
-    pairs = probes.join(entries.drop("spent").hint("shuffle_hash"), "variant")
-    close = pairs.where(F.col("spent") + F.levenshtein("form", "known") <= edits)
-    best = F.max(F.struct("frequency", "known"))["known"]
-    return close.groupBy("shape").agg(best.alias("known"), F.lit(edits).alias("edits"))
+    entries = _deletions(known.repartition(tasks).withColumn("spent", F.lit(0)), "known", edits).drop("spent")
+    probes = _deletions(_swapped_forms(shapes.repartition(tasks), edits), "form", edits)
+    close = F.expr(f"variant = known_variant AND spent + levenshtein(form, known) <= {edits}")
+    pairs = probes.join(entries.withColumnRenamed("variant", "known_variant").hint("shuffle_hash"), close, "left")
+    candidates = pairs.where("known IS NOT NULL OR variant = shape")
+    best = candidates.groupBy("shape").agg(F.max(F.struct("frequency", "known"))["known"].alias("known"))
+    return best.withColumn("edits", F.when(F.isnotnull("known"), edits))
 
 
 def _swapped_forms(shapes: DataFrame, edits: int) -> DataFrame:

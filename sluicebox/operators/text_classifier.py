@@ -1,143 +1,171 @@
-"""Logistic regression on hashed terms, for tables with ``tokens`` and a ``label`` of 0 or 1.
+"""Linear classifiers of token lists, for tables with ``tokens`` and a ``label`` of 0 or 1.
 
-Hashing fixes the size of the model, so no vocabulary has to be gathered, and unseen terms do no harm.
+Terms are hashed into a fixed number of buckets. That bounds the model, and all that leaves the cluster
+while it is trained, whatever the size of the vocabulary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer, VectorAssembler, Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.operators.metrics import evaluate, predicted_class
+from sluicebox.operators.metrics import predicted_class
 from sluicebox.scratch import materialize
 
-TERM_BUCKETS = 2**16
 EPOCHS = 10
+MAX_BUCKETS = 2**22
 
-_ITERATIONS = 15
-# The ridge penalty on the summed loss; its pull fades as the training set grows.
-_PENALTY = 0.05
+# Every term starts with this many imaginary uses, split like all real ones, so a rare term weighs little.
+_PRIOR_USES = 5.0
+_CALIBRATION_FACTORS = np.geomspace(1, 0.01, 21)
+# The curvature used in an epoch is an upper estimate, so a longer step than Newton's is safe.
+_STEP = 1.8
 
-# Step size and moment decay rates of Adam (Kingma and Ba, ICLR 2015).
-_STEP, _MEAN_DECAY, _SQUARE_DECAY = 0.25, 0.7, 0.999
 
+@dataclass(frozen=True)
+class Terms:
+    """What a model sees of a text: its tokens and, with ``subword_size``, their caseless character n-grams."""
 
-def terms_sql(subword_size: int | None = None) -> str:
-    """SQL for a text's terms: its tokens, each two neighbours, and the tokens' character n-grams if asked."""
-    parts = ["tokens", "transform(tokens, (token, i) -> token || ' ' || coalesce(get(tokens, i + 1), ''))"]
-    if subword_size:
-        marked = "'<' || array_join(tokens, '> <') || '>'"
-        parts.append(f"regexp_extract_all({marked}, '(?=([^ ]{{{subword_size}}})).', 1)")
-    return f"concat({', '.join(parts)})"
+    buckets: int = 2**18
+    subword_size: int | None = None
 
+    def __post_init__(self):
+        if not 0 < self.buckets <= MAX_BUCKETS:
+            raise ValueError(f"A model has 1 to {MAX_BUCKETS} buckets, not {self.buckets}")
 
-def fit_classifier(
-    train: DataFrame,
-    subword_size: int | None = None,
-    word_vectors: Word2Vec | None = None,
-    buckets: int = TERM_BUCKETS,
-) -> PipelineModel:
-    """Learn a model that needs only ``tokens`` and can be saved. ``train`` is read several times.
+    def hashed(self) -> Column:
+        """The distinct buckets of a row's terms, and one more, past the last, that all rows share."""
+        terms = "tokens"
+        if self.subword_size:
+            marked = "lower('<' || array_join(tokens, '> <') || '>')"
+            terms = f"tokens || regexp_extract_all({marked}, '(?=([^ ]{{{self.subword_size}}})).', 1)"
+        hashes = f"transform({terms}, term -> pmod(hash(term), {self.buckets}))"
+        return F.expr(f"array_union({hashes}, array({self.buckets}))")
 
-    ``word_vectors`` adds each text's mean word vector, learned from ``train`` by that estimator.
-    """
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {terms_sql(subword_size)} AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_present", numFeatures=buckets, binary=True),
-        Normalizer(inputCol="_present", outputCol="_scaled"),
-    ]
-    if word_vectors:
-        stages.append(word_vectors.copy().setParams(inputCol="tokens", outputCol="_pooled"))
-        stages.append(VectorAssembler(inputCols=["_scaled", "_pooled"], outputCol="_joined"))
-    regression = LogisticRegression(
-        featuresCol=stages[-1].getOutputCol(),
-        probabilityCol="_probabilities",
-        predictionCol="",
-        rawPredictionCol="",
-        maxIter=_ITERATIONS,
-        regParam=_PENALTY / (train.count() + 2),
-        standardization=False,
-    )
-    # One empty text per class smooths the prior, and keeps the fit defined when a class is absent.
-    prior = train.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS label", "array() AS tokens")
-    return Pipeline(stages=[*stages, regression]).fit(train.select("label", "tokens").union(prior))
-
-
-def with_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the ``probability`` of class 1 and the ``prediction``."""
-    probability = vector_to_array("_probabilities")[1].alias("probability")
-    return model.transform(rows).select(*rows.columns, probability).withColumn("prediction", predicted_class())
-
-
-def learning_curve(rows: DataFrame, epochs: int = EPOCHS, buckets: int = TERM_BUCKETS) -> DataFrame:
-    """Train on the rows whose ``split_name`` is 'train', and ``evaluate`` each set after each ``epoch``.
-
-    MLlib shows no weights between its iterations, so this takes one Adam step per pass itself. Only the
-    gradient, one number per bucket, leaves the cluster.
-    """
-    hashed = f"array_distinct(transform({terms_sql()}, term -> pmod(hash(term), {buckets}))) AS terms"
-    rows = materialize(rows.selectExpr("split_name", "label", hashed))
-    snapshots = _descend(rows.where(F.col("split_name") == "train").select("label", "terms"), epochs, buckets)
-    shared = rows.sparkSession.sparkContext.broadcast(snapshots)
+
+WORDS = Terms()
+
+
+@dataclass(frozen=True)
+class TextModel:
+    """What each bucket adds to the log-odds of class 1. The shared bucket's weight is the intercept."""
+
+    terms: Terms
+    weights: np.ndarray
+
+    def with_predictions(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of class 1 and the ``prediction``."""
+        scored = rows.withColumn("probability", probabilities([self])[0])
+        return scored.withColumn("prediction", predicted_class())
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be saved like any table."""
+        subword_size = pa.array([self.terms.subword_size], pa.int32())
+        return spark.createDataFrame(pa.table({"subword_size": subword_size, "weights": [self.weights]}))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "TextModel":
+        saved = table.toArrow()
+        weights = saved["weights"][0].values.to_numpy()
+        return cls(Terms(len(weights) - 1, saved["subword_size"][0].as_py()), weights)
+
+
+def probabilities(models: Sequence[TextModel]) -> Column:
+    """An array with each model's probability of class 1. The models must have the same terms."""
+    shared = SparkSession.active().sparkContext.broadcast([model.weights for model in models])
 
     @F.arrow_udf("array<double>")
-    def probabilities(terms: pa.Array) -> pa.Array:
-        sparse = _sparse_rows(terms)
-        by_epoch = np.column_stack([_probabilities(weights, *sparse) for weights in shared.value])
-        return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * epochs, by_epoch.ravel())
+    def score(hashed: pa.Array) -> pa.Array:
+        by_model = np.column_stack([_sigmoid(_log_odds(weights, hashed)) for weights in shared.value])
+        return pa.ListArray.from_arrays(np.arange(len(hashed) + 1) * by_model.shape[1], by_model.ravel())
+
+    return score(models[0].terms.hashed())
+
 
-    scored = rows.select("split_name", "label", F.posexplode(probabilities("terms")).alias("epoch", "probability"))
-    return evaluate(scored.withColumn("epoch", F.col("epoch") + 1), ["epoch", "split_name"])
+def fit_naive_bayes(train: DataFrame, terms: Terms = WORDS) -> TextModel:
+    """Weigh each term by how much more often class 1 uses it. One pass, exact on any partitioning."""
+    uses = train.select("label", F.explode(terms.hashed()).alias("bucket"))
+    sums = uses.groupBy("bucket").agg(*[F.count_if(F.col("label") == label) for label in (0, 1)])
+    counts = _by_bucket(sums, terms.buckets + 1)
+    term_counts, row_counts = counts[:, :-1], counts[:, -1:]
+    totals = term_counts.sum(axis=1, keepdims=True) + 1
+    evidence = np.log(np.hstack([term_counts * totals.sum() / totals + _PRIOR_USES, row_counts + 1]))
+    return TextModel(terms, evidence[1] - evidence[0])
 
 
-def _descend(train: DataFrame, epochs: int, buckets: int) -> list[np.ndarray]:
-    """The weights after each epoch. The last weight is the intercept, which starts at the prior odds."""
-    size, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    weights, mean, square = np.zeros((3, buckets + 1))
+def calibrate(model: TextModel, validation: DataFrame) -> TextModel:
+    """Scale the weights to the least cross-entropy on held-out rows. No prediction changes.
+
+    Naive Bayes counts terms that come together as separate evidence, and so is too sure of itself.
+    """
+    shared = validation.sparkSession.sparkContext.broadcast(model.weights)
+
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            against = _log_odds(shared.value, batch["hashed"]) * (1 - 2 * batch["label"].to_numpy())
+            loss = np.logaddexp(0, np.outer(_CALIBRATION_FACTORS, against)).sum(axis=1)
+            yield pa.record_batch({"factor": _CALIBRATION_FACTORS, "loss": loss})
+
+    tried = _examples(validation, model.terms).mapInArrow(losses, "factor double, loss double")
+    totals = dict(tried.groupBy("factor").sum("loss").collect())
+    return replace(model, weights=model.weights * min(sorted(totals), key=totals.get, default=1.0))
+
+
+def train_epochs(train: DataFrame, epochs: int = EPOCHS, terms: Terms = WORDS) -> Iterator[TextModel]:
+    """Logistic regression with one step per pass over the rows. Yields the model after each pass.
+
+    MLlib shows no weights between its iterations, so it cannot give a validation curve.
+    """
+    examples = materialize(_examples(train, terms))
+    size, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    weights = np.zeros(terms.buckets + 1)
     weights[-1] = np.log((positives + 1) / (size - positives + 1))
-    snapshots = []
-    for epoch in range(1, epochs + 1):
-        gradient = _gradient(train, weights)
-        mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
-        square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
-        # The gradient is a sum over rows, so adding 1 slows down the terms that only few rows speak for.
-        scale = np.sqrt(square / (1 - _SQUARE_DECAY**epoch)) + 1
-        weights = weights - _STEP * mean / (1 - _MEAN_DECAY**epoch) / scale
-        snapshots.append(weights)
-    return snapshots
+    for _ in range(epochs):
+        slope, curvature = _derivatives(examples, weights)
+        weights = weights - _STEP * slope / (curvature + 1)
+        yield TextModel(terms, weights)
 
 
-def _gradient(train: DataFrame, weights: np.ndarray) -> np.ndarray:
-    shared = train.sparkSession.sparkContext.broadcast(weights)
+def _derivatives(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Per bucket, the slope of the summed cross-entropy and its curvature if all weights move at once."""
+    shared = examples.sparkSession.sparkContext.broadcast(weights)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(shared.value)
+        slope, curvature = np.zeros((2, len(shared.value)))
         for batch in batches:
-            owners, terms, values = _sparse_rows(batch["terms"])
-            errors = _probabilities(shared.value, owners, terms, values) - batch["label"].to_numpy()
-            total += np.bincount(terms, (errors * values)[owners], len(total))
-            total[-1] += errors.sum()
-        touched = np.flatnonzero(total)
-        yield pa.record_batch({"bucket": touched, "slope": total[touched]})
+            buckets, lengths = batch["hashed"].flatten().to_numpy(), batch["hashed"].value_lengths().to_numpy()
+            chance = _sigmoid(_log_odds(shared.value, batch["hashed"]))
+            error = chance - batch["label"].to_numpy()
+            # A confident mistake has hardly any curvature here, but gains it as the step corrects it.
+            bend = np.maximum(chance * (1 - chance), np.abs(error) / 4) * lengths
+            slope += np.bincount(buckets, error.repeat(lengths), len(slope))
+            curvature += np.bincount(buckets, bend.repeat(lengths), len(slope))
+        used = np.flatnonzero(curvature)
+        yield pa.record_batch({"bucket": used, "slope": slope[used], "curvature": curvature[used]})
+
+    parts = examples.mapInArrow(partial_sums, "bucket bigint, slope double, curvature double")
+    return _by_bucket(parts.groupBy("bucket").sum("slope", "curvature"), len(weights))
+
+
+def _examples(rows: DataFrame, terms: Terms) -> DataFrame:
+    return rows.select("label", terms.hashed().alias("hashed"))
+
 
-    parts = train.mapInArrow(partial_sums, "bucket bigint, slope double")
-    sums = parts.groupBy("bucket").agg(F.sum("slope").alias("slope")).toArrow()
-    shared.destroy()
-    return np.bincount(sums["bucket"].to_numpy(), sums["slope"].to_numpy(), len(weights))
+def _by_bucket(sums: DataFrame, size: int) -> np.ndarray:
+    """A table of a bucket and some sums as a matrix, with one row per sum and one column per bucket."""
+    buckets, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+    matrix = np.zeros((len(columns), size))
+    matrix[:, buckets] = columns
+    return matrix
 
 
-def _sparse_rows(terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and bucket of each term, and per row the value that gives the row unit length."""
-    lengths = terms.value_lengths().to_numpy()
-    return np.arange(len(terms)).repeat(lengths), terms.flatten().to_numpy(), np.maximum(lengths, 1) ** -0.5
+def _log_odds(weights: np.ndarray, hashed: pa.ListArray) -> np.ndarray:
+    owners = np.arange(len(hashed)).repeat(hashed.value_lengths().to_numpy())
+    return np.bincount(owners, weights[hashed.flatten().to_numpy()], len(hashed))
 
 
-def _probabilities(weights: np.ndarray, owners: np.ndarray, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
-    margins = np.bincount(owners, weights[terms], len(values)) * values + weights[-1]
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)

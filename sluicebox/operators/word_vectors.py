@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.draws import DEFAULT_SEED, random_key
-from sluicebox.operators.lookups import Lookup, broadcast_budget
+from sluicebox.operators.lookups import Lookup, Translation, broadcast_budget
 from sluicebox.scratch import materialize
 
 VECTOR_SIZE = 100
@@ -20,6 +20,7 @@ MIN_COUNT = 200
 
 _TOKENS_PER_SKIPGRAM_TASK = 25_000
 _SIGNS_PER_HASH = 64
+_FLOAT_BYTES = 4
 
 
 def learn_word_vectors(
@@ -28,12 +29,12 @@ def learn_word_vectors(
     window: int = CONTEXT_WINDOW,
     min_count: int = MIN_COUNT,
     seed: int = DEFAULT_SEED,
-    skipgram: bool | None = None,
+    skipgram: bool = False,
 ) -> DataFrame:
     """One row per distinct ``token``: ``occurrences``, ``in_vocabulary`` and, if it is, its ``embedding``.
 
-    Skip-gram training broadcasts two weight matrices that grow with the vocabulary. It is used while they
-    fit the broadcast budget, and co-occurrence projection beyond; ``skipgram`` overrides that choice.
+    The vectors come from co-occurrence counts, which need no shared model and suit any vocabulary.
+    ``skipgram`` trains Word2Vec instead, as long as its two weight matrices fit the broadcast budget.
     """
     texts = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), "tokens"))
     counts = texts.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
@@ -42,9 +43,7 @@ def learn_word_vectors(
     words, uses = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
     if words == 0:
         return counts.withColumn("embedding", F.lit(None).cast("array<float>"))
-    if skipgram is None:
-        skipgram = words > 1 and 2 * 4 * size * words <= broadcast_budget(texts.sparkSession)
-    if skipgram:
+    if skipgram and words > 1 and 2 * _FLOAT_BYTES * size * words <= broadcast_budget(texts.sparkSession):
         vectors = _skipgram_vectors(texts, uses, size, window, min_count, seed)
     else:
         vectors = _project(_context_weights(texts, vocabulary.select("token"), window), size, seed)
@@ -56,25 +55,25 @@ def padded_sequences(texts: DataFrame, vectors: DataFrame) -> DataFrame:
 
     The other columns must identify a text. ``texts`` is read twice.
     """
-    lookup = Lookup(vectors.select("word", F.struct("embedding").alias("entry")), ["word"])
-    others = [name for name in texts.columns if name != "tokens"]
     # Counting apart spares storing all the vectors just to learn the length.
-    counts = lookup.attach_to_elements(texts, "tokens").groupBy(*others).agg(F.count("entry").alias("known"))
-    length = counts.agg(F.max("known")).first()[0] or 0
-    zero = F.array_repeat(F.lit(0.0).cast("float"), _vector_size(vectors))
+    marks = Translation(vectors.select("word", F.lit(True))).apply(texts, "tokens")
     known = F.size("tokens")
-    padded = F.concat(F.array_repeat(zero, length - known), "tokens.embedding").alias("padded")
-    return lookup.translate(texts, "tokens", "entry").select(*others, known.alias("known_tokens"), padded)
+    length = marks.agg(F.max(known)).first()[0] or 0
+    zero = F.array_repeat(F.lit(0.0).cast("float"), _vector_size(vectors))
+    sequences = Translation(vectors.select("word", "embedding")).apply(texts, "tokens")
+    padded = F.concat(F.array_repeat(zero, length - known), "tokens")
+    return sequences.withColumns({"known_tokens": known, "padded": padded}).drop("tokens")
 
 
-def mean_vectors(texts: DataFrame, vectors: DataFrame) -> DataFrame:
+def mean_vectors(texts: DataFrame, vectors: DataFrame, size: int | None = None) -> DataFrame:
     """Replace ``tokens`` by ``known_tokens``, ``unknown_tokens`` and the known ones' ``mean_vector``.
 
-    The other columns must identify a text. Sums are taken inside the tasks, so one row per text is shuffled.
+    It has ``size`` numbers, by default as many as the longest embedding. The other columns must identify a
+    text. Sums are taken inside the tasks, so one row per text is shuffled.
     """
     lookup = Lookup(vectors.select("word", "embedding", F.lit(True).alias("listed")), ["word"])
     others = [name for name in texts.columns if name != "tokens"]
-    places = range(_vector_size(vectors))
+    places = range(size or _vector_size(vectors))
     means = ", ".join(f"coalesce(try_divide(sum(get(embedding, {i})), count(listed)), 0D)" for i in places)
     return (
         lookup.attach_to_elements(texts, "tokens")
@@ -111,7 +110,7 @@ def _context_weights(texts: DataFrame, vocabulary: DataFrame, window: int) -> Da
 
     This is the matrix that skip-gram factorises (Levy and Goldberg, NIPS 2014), found by aggregation alone.
     """
-    known = Lookup(vocabulary.selectExpr("token", "token AS word"), ["token"]).translate(texts, "tokens", "word")
+    known = Translation(vocabulary.select("token", "token")).apply(texts, "tokens")
     placed = known.selectExpr("tokens", "posexplode(tokens) AS (place, token)")
     ahead = placed.selectExpr("token", f"explode(slice(tokens, place + 2, {window})) AS context")
     both_ways = "stack(2, token, context, context, token) AS (token, context)"

@@ -9,7 +9,7 @@ from sluicebox.operators.lookups import Lookup
 from sluicebox.plans.logons.columns import ACCOUNT, BASELINE_COUNTS, RAW_FEATURES, Z_SCORES
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
-from sluicebox.streaming.runner import DRAIN, Pace, start_upserts
+from sluicebox.streaming.runner import DRAIN, Pace, start_appends
 
 
 def account_baselines(daily: DataFrame, counts: dict[str, str] = BASELINE_COUNTS) -> DataFrame:
@@ -63,4 +63,4 @@ class BaselineStream:
         self.progress = f"{folder}/progress"
 
     def start(self, daily: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
-        return start_upserts(account_baselines(daily), self.baselines, self.progress, pace)
+        return start_appends(account_baselines(daily), self.baselines, self.progress, pace)

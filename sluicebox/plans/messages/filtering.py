@@ -2,16 +2,17 @@
 
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.operators.splits import in_split, with_split
-from sluicebox.operators.text_classifier import fit_classifier, with_predictions
+from sluicebox.operators.splits import with_split
+from sluicebox.operators.text_classifier import TextModel
 from sluicebox.plans.messages import intake
 from sluicebox.plans.messages.tokens import Tokenizer
+from sluicebox.plans.messages.training import learn_model
 from sluicebox.scratch import materialize
+from sluicebox.sources.catalog import spread
 from sluicebox.sources.tables import Table, load_table, save_table, save_tables
 from sluicebox.streaming.runner import DRAIN, Pace, start_batches
 
@@ -22,13 +23,17 @@ def learn_filter(raw: DataFrame, lexicon: DataFrame, folder: str) -> None:
     The stop words and each message's split are saved with it. The switch to the new version comes last, so
     a filter that starts in the meantime loads the old one whole.
     """
+    spark = raw.sparkSession
     lists = Tokenizer(lexicon).token_lists(intake.distinct_messages(raw)).drop("message")
     lists = materialize(with_split(lists, "msg_id"))
+    parts = {
+        "model": learn_model(lists).to_table(spark),
+        "stop_words": lexicon.where("is_stop"),
+        "splits": lists.select("msg_id", "split_name"),
+    }
     version = uuid.uuid4().hex
-    fit_classifier(in_split(lists, "train")).save(f"{folder}/{version}/model")
-    companions = {"splits": lists.select("msg_id", "split_name"), "stop_words": lexicon.where("is_stop")}
-    save_tables(companions, f"{folder}/{version}")
-    save_table(raw.sparkSession.sql("SELECT :version AS version", {"version": version}), f"{folder}/current")
+    save_tables(parts, f"{folder}/{version}")
+    save_table(spark.sql("SELECT :version AS version", {"version": version}), f"{folder}/current")
 
 
 class SpamFilter:
@@ -36,13 +41,13 @@ class SpamFilter:
 
     def __init__(self, spark: SparkSession, folder: str):
         version = load_table(spark, f"{folder}/current").first().version
-        self.model = PipelineModel.load(f"{folder}/{version}/model")
+        self.model = TextModel.from_table(load_table(spark, f"{folder}/{version}/model"))
         self.tokenizer = Tokenizer(load_table(spark, f"{folder}/{version}/stop_words"))
         self.splits = Table(spark, f"{folder}/{version}/splits")
 
     def score(self, raw: DataFrame) -> DataFrame:
         """Each row with a text, labelled or not, as a message with its ``probability`` and ``prediction``."""
-        return with_predictions(self.model, self.tokenizer.token_lists(intake.traffic(raw))).drop("tokens")
+        return self.model.with_predictions(self.tokenizer.token_lists(spread(intake.traffic(raw)))).drop("tokens")
 
     def with_training_split(self, scored: DataFrame) -> DataFrame:
         """Add the ``split_name`` that each message had when the model was learned, null if it had none."""
@@ -65,18 +70,14 @@ class MessageRouter:
         self.progress = f"{folder}/progress"
 
     def start(self, raw: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
-        return start_batches(raw, self._route_batch, self.progress, pace)
+        return start_batches(raw, self.spam_filter.score, self._route, self.progress, pace)
 
     def routed(self) -> DataFrame:
         """All messages routed so far, each with its ``route``."""
         inbox, spam = (table.read().withColumn("route", F.lit(name)) for name, table in self.routes.items())
         return inbox.union(spam)
 
-    def _route_batch(self, raw: DataFrame, commit_id: str) -> None:
-        scored = self.spam_filter.score(raw).persist()
-        try:
-            for prediction, table in enumerate(self.routes.values()):
-                chosen = scored.where(F.col("prediction") == prediction)
-                table.append(chosen.select("msg_id", "message", "probability"), commit_id)
-        finally:
-            scored.unpersist()
+    def _route(self, scored: DataFrame, commit_id: str) -> None:
+        for prediction, table in enumerate(self.routes.values()):
+            chosen = scored.where(F.col("prediction") == prediction)
+            table.append(chosen.select("msg_id", "message", "probability"), commit_id)

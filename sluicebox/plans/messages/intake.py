@@ -8,20 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.sources.raw_csv import parse_files
+from sluicebox.sources.catalog import spread
+from sluicebox.sources.raw_csv import ParsedFiles, parse_files, parse_folder
 from sluicebox.sources.tables import Table, save_table, save_tables
-from sluicebox.streaming.runner import DRAIN, Pace, start_batches, start_upserts
+from sluicebox.streaming.runner import DRAIN, Pace, start_appends
 
 # The classes in alphabetical order; a label is its class's place here.
 CLASS_NAMES = ("ham", "spam")
 HAM, SPAM = range(len(CLASS_NAMES))
 
+_EXPORTED = ("v1", "v2")
+
 
 def ingest_files(files: DataFrame, output: str) -> DataFrame:
     """Read CSV exports into the table ``records``, which is returned, and list the rest in ``rejected_files``."""
-    parsed = parse_files(files, ["v1", "v2"])
-    records = parsed.records.withColumnsRenamed({"v1": "label_name", "v2": "message"})
-    return save_tables({"records": records, "rejected_files": parsed.rejected}, output)["records"]
+    return _store(parse_files(spread(files), _EXPORTED), output)
+
+
+def ingest_folder(spark: SparkSession, folder: str, output: str, pattern: str = "*.csv") -> DataFrame:
+    """``ingest_files`` for the matching files at any depth below ``folder``."""
+    return _store(parse_folder(spark, folder, _EXPORTED, pattern), output)
 
 
 def as_raw_rows(records: DataFrame) -> DataFrame:
@@ -92,6 +98,11 @@ class MessageMerge:
 
     def start(self, raw: DataFrame, pace: Pace = DRAIN) -> list[StreamingQuery]:
         return [
-            start_upserts(counted_messages(raw), self.messages, f"{self.progress}/messages", pace),
-            start_batches(invalid_rows(raw), self.invalid_rows.append, f"{self.progress}/invalid_rows", pace),
+            start_appends(counted_messages(raw), self.messages, f"{self.progress}/messages", pace),
+            start_appends(invalid_rows(raw), self.invalid_rows, f"{self.progress}/invalid_rows", pace),
         ]
+
+
+def _store(parsed: ParsedFiles, output: str) -> DataFrame:
+    records = parsed.records.withColumnsRenamed({"v1": "label_name", "v2": "message"})
+    return save_tables({"records": records, "rejected_files": parsed.rejected}, output)["records"]

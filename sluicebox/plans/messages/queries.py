@@ -159,7 +159,8 @@ def spam_char_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def spam_next_char_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distribution of the next character in spam after each context of up to eight."""
-    return char_model.with_probabilities(char_model.next_char_counts(_spam_texts(spark, sf_dir)))
+    windows = char_model.window_counts(_spam_texts(spark, sf_dir))
+    return char_model.with_probabilities(char_model.next_char_counts(windows))
 
 
 def spam_synthesize(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -184,9 +185,9 @@ def sms_word_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return word_vectors.learn_word_vectors(sms_clean_tokens(spark, sf_dir))
 
 
-def sms_cooccurrence_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Word vectors by the method for very large vocabularies, which needs no shared model."""
-    return word_vectors.learn_word_vectors(sms_clean_tokens(spark, sf_dir), skipgram=False)
+def sms_skipgram_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same table of word vectors, trained by MLlib's Word2Vec."""
+    return word_vectors.learn_word_vectors(sms_clean_tokens(spark, sf_dir), skipgram=True)
 
 
 def sms_padded_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -210,6 +211,11 @@ def sms_classifier_rebalanced(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.train_rebalanced(_raw(spark, sf_dir), _lexicon(spark, sf_dir), scratch_folder(spark))
 
 
+def sms_vector_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message's spam probability from a classifier on word vectors that are learned from the messages."""
+    return training.vector_predictions(sms_normalize(spark, sf_dir).drop("digit_token_ratio"))
+
+
 def sms_compare_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both classifiers' scores on the same test messages."""
     return training.compare_versions(_raw(spark, sf_dir), _lexicon(spark, sf_dir), scratch_folder(spark))

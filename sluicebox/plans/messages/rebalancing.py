@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.draws import DEFAULT_SEED
 from sluicebox.functions.numbers import ratio
-from sluicebox.operators.char_model import sample_texts
+from sluicebox.operators.char_sampling import sample_texts
 from sluicebox.operators.lookups import Lookup, broadcast_if_small
 from sluicebox.operators.ordering import shuffle_rows
 from sluicebox.plans.messages.intake import HAM, SPAM
@@ -50,8 +50,7 @@ def synthesize_spam(lists: DataFrame, count: int = SYNTHETIC_MESSAGES, seed: int
 
     ``drafts`` are the words as drawn, and ``tokens`` the same without spaces.
     """
-    texts = materialize(spam_texts(lists))
-    words = sample_texts(texts, ["msg_id"], max(count, 0) * WORDS_PER_MESSAGE, CHARACTERS_ADDED, seed=seed)
+    words = sample_texts(spam_texts(lists), ["msg_id"], max(count, 0) * WORDS_PER_MESSAGE, CHARACTERS_ADDED, seed=seed)
     message = F.expr(f"draft_id div {WORDS_PER_MESSAGE} + 1").alias("synthetic_id")
     drafts = F.sort_array(F.collect_list(F.struct("draft_id", "draft")))["draft"].alias("drafts")
     tokens = F.transform("drafts", lambda draft: F.replace(draft, F.lit(" "))).alias("tokens")

@@ -9,7 +9,7 @@ from sluicebox.plans.messages import intake
 from sluicebox.plans.messages.tokens import Tokenizer
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
-from sluicebox.streaming.runner import DRAIN, Pace, start_upserts
+from sluicebox.streaming.runner import DRAIN, Pace, start_appends
 
 TOP_TERMS = 30
 
@@ -79,4 +79,4 @@ class TermCountStream:
 
     def start(self, raw: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
         uses = self.tokenizer.token_uses(intake.labelled_traffic(raw))
-        return start_upserts(term_counts(uses), self.counts, self.progress, pace)
+        return start_appends(term_counts(uses), self.counts, self.progress, pace)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions import text
 from sluicebox.operators.lemmas import with_lemmas
-from sluicebox.operators.lookups import Lookup
+from sluicebox.operators.lookups import Translation
 from sluicebox.operators.spelling import correct_words
 from sluicebox.scratch import materialize
 
@@ -25,9 +25,8 @@ class Tokenizer:
         """Add ``tokens``. The rows must be distinct."""
         if self._listed is not None:
             return messages.withColumn("tokens", _ascii_words_except(self._listed))
-        lookup = Lookup(self._stop_words.withColumn("is_stop", F.lit(True)), ["token"])
-        kept = F.when(F.isnull("is_stop"), F.col("token"))
-        return lookup.translate(messages.withColumn("tokens", _ascii_words_except([])), "tokens", kept)
+        removal = Translation(self._stop_words.selectExpr("token", "string(NULL)"), keep_unknown=True)
+        return removal.apply(messages.withColumn("tokens", _ascii_words_except([])), "tokens")
 
     def token_uses(self, messages: DataFrame) -> DataFrame:
         """One row per use of a ``token``, in place of the text. Also runs on streams."""
@@ -65,7 +64,7 @@ def normalize(messages: DataFrame, lexicon: DataFrame, keep_case: bool = False)
     cleaned = spelling_corrections(lists, lexicon).withColumn("token", text.ascii_only(corrected))
     kept = cleaned.where(F.col("token") != "").join(stop_words(lexicon), "token", "left_anti")
     outcomes = materialize(with_lemmas(kept, lexicon).select("word", "lemma"))
-    return Lookup(outcomes, ["word"]).translate(lists, "tokens", "lemma")
+    return Translation(outcomes).apply(lists, "tokens")
 
 
 def _ascii_words_except(unwanted: list[str]) -> Column:

@@ -1,13 +1,15 @@
-"""Training and evaluating the two spam classifiers. Messages are split before anything is learned."""
+"""Training and evaluating the spam classifiers. Messages are split before anything is learned."""
 
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators import metrics
+from sluicebox.operators import metrics, text_classifier
 from sluicebox.operators.lookups import broadcast_if_small
 from sluicebox.operators.splits import in_split, with_split
-from sluicebox.operators.text_classifier import EPOCHS, fit_classifier, learning_curve, with_predictions
+from sluicebox.operators.text_classifier import EPOCHS, WORDS, Terms, TextModel
+from sluicebox.operators.word_vectors import VECTOR_SIZE, learn_word_vectors, mean_vectors
 from sluicebox.plans.messages import intake
 from sluicebox.plans.messages.rebalancing import rebalance
 from sluicebox.plans.messages.tokens import normalize
@@ -16,14 +18,19 @@ from sluicebox.session import side_by_side
 from sluicebox.sources.tables import save_table, save_tables
 
 # Synthetic words are new as a whole, so only their parts can teach the model anything about spam.
-SUBWORD_SIZE = 4
+WORDS_AND_PARTS = Terms(subword_size=4)
 
 
-def plain_predictions(messages: DataFrame, lexicon: DataFrame, word_vectors: Word2Vec | None = None) -> DataFrame:
+def learn_model(lists: DataFrame, train: DataFrame | None = None, terms: Terms = WORDS) -> TextModel:
+    """Fit on the training set of split token lists, or on ``train``, and calibrate on their validation set."""
+    model = text_classifier.fit_naive_bayes(in_split(lists, "train") if train is None else train, terms)
+    return text_classifier.calibrate(model, in_split(lists, "validation"))
+
+
+def plain_predictions(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Learn from the lower-cased training messages as they are, and score all messages."""
     lists = materialize(with_split(normalize(messages, lexicon), "msg_id"))
-    model = fit_classifier(in_split(lists, "train"), word_vectors=word_vectors)
-    return with_predictions(model, lists).drop("tokens")
+    return learn_model(lists).with_predictions(lists).drop("tokens")
 
 
 def rebalanced_predictions(messages: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
@@ -33,14 +40,30 @@ def rebalanced_predictions(messages: DataFrame, lexicon: DataFrame, output: str)
     """
     lists = materialize(with_split(normalize(messages, lexicon, keep_case=True), "msg_id"))
     balanced = rebalance(in_split(lists, "train"), output)
-    model = fit_classifier(balanced.kept, SUBWORD_SIZE)
+    model = learn_model(lists, balanced.kept, WORDS_AND_PARTS)
     marks = broadcast_if_small(balanced.dropped_ids.withColumn("dropped", F.lit(True)))
-    return with_predictions(model, lists.join(marks, "msg_id", "left").fillna({"dropped": False})).drop("tokens")
-
-
-def train_plain(raw: DataFrame, lexicon: DataFrame, output: str, word_vectors: Word2Vec | None = None) -> DataFrame:
+    return model.with_predictions(lists.join(marks, "msg_id", "left").fillna({"dropped": False})).drop("tokens")
+
+
+def vector_predictions(lists: DataFrame, min_count: int = 5, iterations: int = EPOCHS) -> DataFrame:
+    """Learn word vectors from the training messages, and classify each message by its mean vector."""
+    lists = materialize(with_split(lists, "msg_id"))
+    learned = learn_word_vectors(in_split(lists, "train"), min_count=min_count).where("in_vocabulary")
+    pooled = mean_vectors(lists, materialize(learned.withColumnRenamed("token", "word")), VECTOR_SIZE)
+    pooled = materialize(pooled.withColumn("features", array_to_vector("mean_vector")))
+    # One empty message per class keeps the fit defined when a class is absent.
+    empty = array_to_vector(F.array_repeat(F.lit(0.0), VECTOR_SIZE))
+    prior = lists.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("int"), empty)
+    regression = LogisticRegression(maxIter=iterations, regParam=0.001)
+    model = regression.fit(in_split(pooled, "train").select("label", "features").union(prior))
+    probability = vector_to_array("probability")[1].alias("probability")
+    scored = model.transform(pooled).select("msg_id", "label", "split_name", probability)
+    return scored.withColumn("prediction", metrics.predicted_class())
+
+
+def train_plain(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
     """The first classifier, from raw rows to test reports in ``output``. Returns the predictions."""
-    return _report(plain_predictions(intake.admit(raw, output), lexicon, word_vectors), output)
+    return _report(plain_predictions(intake.admit(raw, output), lexicon), output)
 
 
 def train_rebalanced(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
@@ -67,7 +90,11 @@ def compare_versions(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFra
 def training_history(lists: DataFrame, epochs: int = EPOCHS) -> DataFrame:
     """Loss and accuracy on the training and validation messages after each epoch."""
     sets = ("train", "validation")
-    curve = learning_curve(in_split(with_split(lists, "msg_id"), *sets), epochs)
+    lists = materialize(in_split(with_split(lists, "msg_id"), *sets))
+    models = list(text_classifier.train_epochs(in_split(lists, "train"), epochs))
+    by_epoch = F.posexplode(text_classifier.probabilities(models)).alias("epoch", "probability")
+    scored = lists.select("split_name", "label", by_epoch).withColumn("epoch", F.col("epoch") + 1)
+    curve = metrics.evaluate(scored, ["epoch", "split_name"])
     figures = [
         F.max(F.when(F.col("split_name") == name, F.col(measure))).alias(f"{name}_{title}")
         for name in sets

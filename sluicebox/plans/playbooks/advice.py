@@ -1,17 +1,20 @@
 """Answering incident questions from the nearest playbooks with a language model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.vectors import is_usable
 from sluicebox.operators.inference import EmbeddingModel, LanguageModel, complete
-from sluicebox.operators.lookups import Lookup
+from sluicebox.operators.lookups import Translation
 from sluicebox.operators.neighbours import CosineSearch
 from sluicebox.plans.playbooks.embeddings import embed_playbooks, embed_texts, search_among
 from sluicebox.plans.playbooks.knowledge import PLAYBOOKS_PER_QUESTION, QUESTION_VECTOR, playbook_vectors
+from sluicebox.sources.catalog import spread
 from sluicebox.sources.tables import Table, save_table
-from sluicebox.streaming.runner import DRAIN, Pace, start_batches
+from sluicebox.streaming.runner import DRAIN, Pace, start_appends
 
 # The wording given to the model: one line per playbook (incident, steps), and the prompt (question, lines).
 PLAYBOOK_LINE = "For the considered incident %s it is recommended to do the following: %s"
@@ -41,8 +44,7 @@ class Adviser:
     def __init__(self, playbooks: DataFrame, search: CosineSearch | None = None):
         self.search = search or CosineSearch(playbook_vectors(playbooks), PLAYBOOKS_PER_QUESTION)
         texts = [F.coalesce(name, F.lit("None")) for name in ("incident", "incident_response_steps")]
-        lines = playbooks.select("kb_id", F.format_string(PLAYBOOK_LINE, *texts).alias("line"))
-        self.lines = Lookup(lines, ["kb_id"])
+        self.lines = Translation(playbooks.select("kb_id", F.format_string(PLAYBOOK_LINE, *texts)))
 
     def with_prompts(self, questions: DataFrame) -> DataFrame:
         """Replace the vector by ``kb_ids``, ``context``, ``model_prompt`` and ``obstacle``.
@@ -58,7 +60,7 @@ class Adviser:
         matched = self.search.with_matches(asked, "question_id", QUESTION_VECTOR)
         ids = F.col("matches.id")
         matched = matched.withColumns({"obstacle": obstacle, "kb_ids": ids, "context": ids})
-        with_lines = self.lines.translate(matched.drop(QUESTION_VECTOR, "matches"), "context", "line")
+        with_lines = self.lines.apply(matched.drop(QUESTION_VECTOR, "matches"), "context")
         context = F.array_join("context", "\n")
         model_prompt = F.when(F.isnull("obstacle"), F.format_string(MODEL_PROMPT, "prompt", context))
         return with_lines.withColumns({"context": context, "model_prompt": model_prompt})
@@ -68,7 +70,7 @@ class Adviser:
 
         ``tasks`` sets how many tasks call the model, to stay within a service's rate limit.
         """
-        prompts = self.with_prompts(questions)
+        prompts = self.with_prompts(spread(questions))
         prompts = prompts.repartition(tasks, "question_id") if tasks else prompts
         called = prompts.withColumn("_call", complete("model_prompt", model, GENERATION_PARAMETERS))
         outcome = F.when(F.isnull("_call.error"), "ok").otherwise("model_error")
@@ -128,7 +130,5 @@ class AnswerStream:
         self.progress = f"{folder}/progress"
 
     def start(self, questions: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
-        return start_batches(questions, self._answer_batch, self.progress, pace)
-
-    def _answer_batch(self, questions: DataFrame, commit_id: str) -> None:
-        self.answers.append(self.adviser.answers(questions, self.model, self.tasks), commit_id)
+        answer = partial(self.adviser.answers, model=self.model, tasks=self.tasks)
+        return start_appends(questions, self.answers, self.progress, pace, answer)

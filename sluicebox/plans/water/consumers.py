@@ -21,7 +21,7 @@ from sluicebox.plans.water.readings import NEUTRAL_PH, PAYLOAD_KEYS, READINGS
 from sluicebox.sources.stores import Store
 from sluicebox.sources.tables import AVRO, Table
 from sluicebox.sources.topics import RECORD_ID_HEADER, RECORD_SCHEMA, Start, Topic, record_id
-from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_batches, start_upserts
+from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_appends, start_batches
 
 ARCHIVE_SCHEMA = {
     "type": "record",
@@ -40,11 +40,8 @@ class SampleConsumer(ABC):
 
     def start(self, source: Topic, start: Start = "earliest", pace: Pace = DRAIN) -> StreamingQuery:
         records = readings.identify(source.subscribe(start, self.progress))
-        parsed = readings.parse(self.without_repeats(records, pace))
-        return start_batches(parsed, self.deliver, self.progress, pace)
-
-    def without_repeats(self, records: DataFrame, pace: Pace) -> DataFrame:
-        return first_arrivals(records, ["water_data_id"], pace)
+        fresh = first_arrivals(records, ["water_data_id"], pace)
+        return start_batches(fresh, readings.parse, self.deliver, self.progress, pace)
 
     @abstractmethod
     def deliver(self, parsed: DataFrame, commit_id: str) -> None:
@@ -117,16 +114,16 @@ class StoreLoader(SampleConsumer):
         super().__init__(spark, folder)
         self.store = store
 
-    def without_repeats(self, records: DataFrame, pace: Pace) -> DataFrame:
-        return records
+    def start(self, source: Topic, start: Start = "earliest", pace: Pace = DRAIN) -> StreamingQuery:
+        records = source.subscribe(start, self.progress)
+        return start_batches(records, readings.parse_distinct, self.deliver, self.progress, pace)
 
     def load(self, parsed: DataFrame, rows: DataFrame, commit_id: str) -> None:
         """Put ``rows``, and log the records that were unusable or that the store refused."""
-        refusals = self.store.put(rows.dropDuplicates(["water_data_id"]), commit_id)
+        refusals = self.store.put(rows, commit_id)
         reasons = refusals.selectExpr("key AS water_data_id", "concat('refused: ', error) AS reason")
         refused = parsed.drop("reason").join(reasons, "water_data_id")
-        failed = readings.dead_letters(parsed.unionByName(refused))
-        self.dead_letters.append(failed.dropDuplicates(["water_data_id"]), commit_id)
+        self.dead_letters.append(readings.dead_letters(parsed.unionByName(refused)), commit_id)
 
 
 class ItemLoader(StoreLoader):
@@ -170,7 +167,7 @@ class HourlyFigures:
             F.count_if(F.col("ph") < NEUTRAL_PH).alias("acidic"),
             F.avg("ph").alias("mean_ph"),
         )
-        return start_upserts(figures, self.hours, self.progress, pace)
+        return start_appends(figures, self.hours, self.progress, pace)
 
 
 class Subscriber:
@@ -183,7 +180,7 @@ class Subscriber:
     def start(self, source: Topic, start: Start = "earliest", pace: Pace = DRAIN) -> StreamingQuery:
         records = source.subscribe(start, self.progress).withColumn("_id", record_id())
         fresh = first_arrivals(records, ["_id"], pace).drop("_id")
-        return start_batches(fresh, self.received.append, self.progress, pace)
+        return start_appends(fresh, self.received, self.progress, pace)
 
 
 class FanOut:

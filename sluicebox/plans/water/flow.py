@@ -9,31 +9,22 @@ from pyspark.sql import functions as F
 from sluicebox.plans.water import readings
 from sluicebox.plans.water.consumers import Archiver, Cleaner, ItemLoader, PointLoader
 from sluicebox.plans.water.destinations import open_item_store, open_point_store
-from sluicebox.plans.water.publishing import (
-    ARCHIVE_TOPIC,
-    CLEAN_TOPIC,
-    DEFAULT_EXPORT,
-    RAW_TOPIC,
-    publish_samples,
-    read_samples_csv,
-)
+from sluicebox.plans.water.publishing import ARCHIVE_TOPIC, CLEAN_TOPIC, RAW_TOPIC, publish_csv
 from sluicebox.sources.topics import open_topic
 from sluicebox.streaming.runner import await_all
 
 
-def run_flow(spark: SparkSession, csv_path: str, folder: str, export: str = DEFAULT_EXPORT) -> DataFrame:
+def run_flow(spark: SparkSession, csv_path: str, folder: str, export: str | None = None) -> DataFrame:
     """Take the samples at ``csv_path`` through all five stages, with topics and stores in ``folder``.
 
     Returns the figures of ``reconcile``. Run again, each stage goes on from where it stopped.
     """
-    raw, to_archive, clean = (
-        open_topic(spark, f"{folder}/topics", name) for name in (RAW_TOPIC, ARCHIVE_TOPIC, CLEAN_TOPIC)
-    )
+    clean = open_topic(spark, f"{folder}/topics", CLEAN_TOPIC)
     items = open_item_store(spark, f"{folder}/kv_store")
     points = open_point_store(spark, f"{folder}/timeseries_store")
     archiver = Archiver(spark, f"{folder}/archiver")
 
-    publish_samples(read_samples_csv(spark, csv_path), [raw, to_archive], export)
+    raw, to_archive = publish_csv(spark, csv_path, f"{folder}/topics", [RAW_TOPIC, ARCHIVE_TOPIC], export)
     await_all(archiver.start(to_archive), Cleaner(spark, f"{folder}/cleaner", clean).start(raw))
     await_all(
         ItemLoader(spark, f"{folder}/item_loader", items).start(clean),

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.operators.ordering import first_rows
 from sluicebox.plans.water.readings import READINGS, parse, payload
 from sluicebox.session import side_by_side
 from sluicebox.sources.catalog import require_columns
@@ -16,7 +17,6 @@ RAW_TOPIC = "water_raw"
 ARCHIVE_TOPIC = "water_archive"
 CLEAN_TOPIC = "water_clean"
 
-DEFAULT_EXPORT = "samples"
 _SAMPLE_ID_HEADER = "sample_id"
 _PARTITIONS = 12
 
@@ -30,7 +30,7 @@ def read_samples_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return rows.select(F.col("sample_id").cast("bigint"), *READINGS)
 
 
-def publish_samples(samples: DataFrame, topics: Sequence[Topic], export: str = DEFAULT_EXPORT) -> None:
+def publish_samples(samples: DataFrame, topics: Sequence[Topic], export: str) -> None:
     """Send every sample to each topic as one keyless JSON message, with its id in a header.
 
     ``export`` names this set of samples. Publishing under the same name again is a retry, which no
@@ -54,11 +54,26 @@ def publish_samples(samples: DataFrame, topics: Sequence[Topic], export: str = D
 
 
 def publish_csv(
-    spark: SparkSession, path: str, location: str, names: Sequence[str], export: str = DEFAULT_EXPORT
+    spark: SparkSession,
+    path: str,
+    location: str,
+    names: Sequence[str],
+    export: str | None = None,
+    first: int | None = None,
 ) -> list[Topic]:
-    """Publish the CSV files at ``path`` to the named topics at ``location``, and return those topics."""
+    """Publish the CSV files at ``path`` to the named topics at ``location``, and return those topics.
+
+    ``first`` limits a trial to that many samples. By default ``export`` is a fingerprint of the files' names,
+    sizes and times, so unchanged files are published once.
+    """
     topics = [open_topic(spark, location, name) for name in names]
-    publish_samples(read_samples_csv(spark, path), topics, export)
+    samples = read_samples_csv(spark, path)
+    if first is not None:
+        samples = first_rows(samples, ["sample_id"], first, "line_no")
+    if export is None:
+        fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(first)))
+        export = spark.read.load(path, "binaryFile").agg(F.hex(fingerprint)).first()[0]
+    publish_samples(samples, topics, export)
     return topics
 
 

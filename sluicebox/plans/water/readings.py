@@ -56,9 +56,14 @@ def reject(parsed: DataFrame, condition: Column, reason: str) -> DataFrame:
     return parsed.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
+def parse_distinct(records: DataFrame) -> DataFrame:
+    """Parse each record of a batch once, however often it was delivered."""
+    return parse(identify(records).dropDuplicates(["water_data_id"]))
+
+
 def decode(records: DataFrame) -> DataFrame:
-    """The well-formed records of a topic, each once however often it was delivered."""
-    return well_formed(parse(identify(records).dropDuplicates(["water_data_id"])))
+    """The well-formed records of a topic as text readings, each once."""
+    return well_formed(parse_distinct(records))
 
 
 def payload() -> Column:

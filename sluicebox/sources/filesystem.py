@@ -1,6 +1,7 @@
 """The few file operations that have no DataFrame form. They work on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -32,10 +33,18 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file, and its parent folders, unless it exists."""
+def read_bytes(spark: SparkSession, location: str, limit: int = 2**20) -> bytes:
+    """The first bytes of a file; all of a small one."""
     filesystem, path = hadoop_path(spark, location)
-    filesystem.createNewFile(path)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readNBytes(limit))
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file, and create its parent folders."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(text.encode())
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):

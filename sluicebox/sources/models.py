@@ -10,6 +10,8 @@ import urllib.request
 import zlib
 from dataclasses import dataclass
 
+STAND_IN = "stand-in"
+
 _RETRIED_STATUSES = {408, 429, 500, 502, 503, 504}
 
 
@@ -28,6 +30,10 @@ class HostedModel:
     retries: int = 3
     first_pause_s: float = 1.0
 
+    def __post_init__(self):
+        if not self.url.startswith(("https://", "http://")):
+            raise ValueError(f"A hosted model needs an HTTP address, not {self.url!r}")
+
     def post(self, body: dict) -> list:
         """Send one request, trying again with doubling pauses while the service is busy or unreachable."""
         request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
@@ -91,3 +97,13 @@ class EchoLanguageModel:
         if len(prompt) > self.context_length:
             raise ValueError(f"The prompt has {len(prompt)} characters; the context holds {self.context_length}")
         return b" ".join(prompt.encode().split()[-max_new_tokens:]).decode()
+
+
+def open_embedding_model(location: str) -> HostedEmbeddingModel | WordHashEmbedding:
+    """The hosted model at a URL, or the offline one for 'stand-in'."""
+    return WordHashEmbedding() if location == STAND_IN else HostedEmbeddingModel(location)
+
+
+def open_language_model(location: str) -> HostedLanguageModel | EchoLanguageModel:
+    """The hosted model at a URL, or the offline one for 'stand-in'."""
+    return EchoLanguageModel() if location == STAND_IN else HostedLanguageModel(location)

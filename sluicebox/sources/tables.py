@@ -5,10 +5,11 @@ put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a job t
 readers with the last complete state. A table has one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from sluicebox.sources import filesystem
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _COMMIT_FOLDER = re.compile(r".*/commit=(\d+)-(part|full)-([\w.-]+)")
+_LAYOUT_FILE = "_layout.json"
+_LAYOUT_FIELDS = ("keys", "partition_by", "file_format", "options")
 
 
 class Commit(NamedTuple):
@@ -44,6 +47,12 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, object] = field(default_factory=dict)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the keys, partitioning and format that it was written with."""
+        layout = filesystem.find_last(spark, path, _LAYOUT_FILE)
+        return cls(spark, path, **(json.loads(filesystem.read_bytes(spark, layout)) if layout else {}))
+
     def append(self, rows: DataFrame, commit_id: str | None = None) -> None:
         """Add ``rows``, unless a write with the same ``commit_id`` has completed before.
 
@@ -78,12 +87,6 @@ class Table:
     def exists(self) -> bool:
         return bool(self._complete("*"))
 
-    def is_foreign(self) -> bool:
-        """True if the path holds data that was not written as commits."""
-        return filesystem.is_file(self.spark, self.path) or any(
-            not _COMMIT_FOLDER.fullmatch(entry) for entry in filesystem.find(self.spark, self.path, "[^_.]*")
-        )
-
     def has_commit(self, commit_id: str) -> bool:
         if not re.fullmatch(r"[\w.-]+", commit_id):
             raise ValueError(f"A commit id may hold letters, digits, '_', '.' and '-', not {commit_id!r}")
@@ -103,6 +106,9 @@ class Table:
         # Unfinished attempts keep their number, so a retry never meets their files.
         latest = filesystem.find_last(self.spark, self.path, "commit=*")
         number = _parse_commit(latest).number + 1 if latest else 1
+        if number == 1 and (self.keys or self.partition_by or self.options):
+            layout = json.dumps({name: getattr(self, name) for name in _LAYOUT_FIELDS})
+            filesystem.write_text(self.spark, f"{self.path}/{_LAYOUT_FILE}", layout)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).save(f"{self.path}/commit={number:010d}-{extent}-{commit_id}")
@@ -126,6 +132,9 @@ def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     return dict(zip(tables, side_by_side(spark, *writes)))
 
 
-def load_table(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Read a table that one of the jobs wrote."""
-    return Table(spark, path, keys).read()
+def load_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a table that one of the jobs wrote, or plain Parquet files."""
+    last_entry = path if filesystem.is_file(spark, path) else filesystem.find_last(spark, path, "[^_.]*")
+    if last_entry and not _COMMIT_FOLDER.fullmatch(last_entry):
+        return spark.read.load(filesystem.escape_glob(path), "parquet", schema)
+    return replace(Table.open(spark, path), schema=schema).read()

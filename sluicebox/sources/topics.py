@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.sources.catalog import FILES_PER_BATCH, SCHEMAS, stream_parquet
-from sluicebox.sources.tables import Table
+from sluicebox.sources.tables import Table, load_table
 
 RECORD_SCHEMA = SCHEMAS["water_topic"]
 RECORD_ID_HEADER = "record_id"
@@ -45,7 +45,7 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as files. Records stay at the partition and offset that their publisher gave them.
 
-    Subscribers also see plain Parquet files at ``path``, such as a dump of a real topic.
+    ``path`` may instead hold plain Parquet files, such as a dump of a real topic.
     """
 
     spark: SparkSession
@@ -55,7 +55,7 @@ class FolderTopic:
 
     def publish(self, records: DataFrame, commit_id: str | None = None) -> None:
         columns = ["partition_no", "record_offset", "sent_at", "payload", "headers"]
-        self._log().append(records.select(F.lit(self.name).alias("topic"), *columns), commit_id)
+        Table(self.spark, self.path).append(records.select(F.lit(self.name).alias("topic"), *columns), commit_id)
 
     def subscribe(self, start: Start, progress: str) -> DataFrame:
         records = stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.files_per_batch)
@@ -69,13 +69,7 @@ class FolderTopic:
         return records.join(ends.read(), partition, "left").where(is_new).drop("_end")
 
     def read(self) -> DataFrame:
-        log = self._log()
-        if log.is_foreign():
-            return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
-        return log.read()
-
-    def _log(self) -> Table:
-        return Table(self.spark, self.path, schema=RECORD_SCHEMA)
+        return load_table(self.spark, self.path, RECORD_SCHEMA)
 
 
 @dataclass

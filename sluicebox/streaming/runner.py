@@ -1,10 +1,15 @@
-"""Starting, draining and resuming micro-batch queries."""
+"""Starting, draining and resuming micro-batch queries.
+
+A query keeps its offsets and state in a ``progress`` folder. A batch that is replayed after a stop has the
+same commit id as before, so the tables that took it already skip it.
+"""
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +23,12 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+Prepare = Callable[[DataFrame], DataFrame]
+Deliver = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,37 +55,52 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], pace: Pace = DRAIN) -
     return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival")
 
 
-def start_batches(
-    stream: DataFrame,
-    deliver: Callable[[DataFrame, str], None],
-    progress: str,
-    pace: Pace = DRAIN,
-    mode: str = "append",
+def without_local_repeats(stream: DataFrame) -> DataFrame:
+    """Drop the equal rows that lie close together, without a shuffle.
+
+    Unlike an aggregation, a stream's ``dropDuplicates`` sends every copy of a hot row to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
+def start_appends(
+    stream: DataFrame, table: Table, progress: str, pace: Pace = DRAIN, prepare: Prepare | None = None
 ) -> StreamingQuery:
-    """Call ``deliver(batch, commit_id)`` for each micro-batch, and keep offsets and state in ``progress``.
+    """Append each micro-batch, or what ``prepare`` makes of it, to ``table`` exactly once.
 
-    A batch that is replayed after a stop has the same commit id, so tables that took it already skip it.
+    On a table with keys, a streaming aggregate thus upserts only the groups that a batch changes.
     """
-    stream_id = _stream_id(stream.sparkSession, progress)
+    if prepare is None:
+        table.schema = table.schema or stream.schema
 
-    def run_batch(batch: DataFrame, number: int) -> None:
-        # Spark saves the state only once the batch has been read in full, even if no table needs it.
-        batch.persist().count()
-        try:
-            deliver(batch, f"{stream_id}.{number}")
-        finally:
-            batch.unpersist()
+    def append(batch: DataFrame, commit_id: str) -> None:
+        if table.has_commit(commit_id):
+            _consume(batch)
+        else:
+            table.append(prepare(batch) if prepare else batch, commit_id)
 
-    writer = stream.writeStream.foreachBatch(run_batch).outputMode(mode)
-    writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{progress}/checkpoint")
+    return _start(stream, append, progress, pace, "update" if table.keys else "append")
 
 
-def start_upserts(aggregate: DataFrame, table: Table, progress: str, pace: Pace = DRAIN) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, writing only the groups that each batch changes."""
-    table.schema = aggregate.schema
-    return start_batches(aggregate, table.append, progress, pace, mode="update")
+def start_batches(
+    stream: DataFrame, prepare: Prepare, deliver: Deliver, progress: str, pace: Pace = DRAIN
+) -> StreamingQuery:
+    """For several outputs: compute ``prepare(batch)`` once, and call ``deliver`` with it and a commit id."""
+
+    def run(batch: DataFrame, commit_id: str) -> None:
+        prepared = prepare(batch).persist()
+        try:
+            _consume(prepared.select())
+            deliver(prepared, commit_id)
+        finally:
+            prepared.unpersist()
+
+    return _start(stream, run, progress, pace, "append")
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -89,12 +113,25 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _start(stream: DataFrame, deliver: Deliver, progress: str, pace: Pace, mode: str) -> StreamingQuery:
+    stream_id = _stream_id(stream.sparkSession, progress)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: deliver(batch, f"{stream_id}.{number}"))
+    writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
+    with _state_defaults(stream.sparkSession):
+        return writer.start(outputMode=mode, checkpointLocation=f"{progress}/checkpoint")
+
+
+def _consume(batch: DataFrame) -> None:
+    """Spark saves a batch's state only once the batch has been read in full, even if no table needs it."""
+    batch.write.format("noop").mode("append").save()
+
+
 def _stream_id(spark: SparkSession, progress: str) -> str:
     """A name that lives as long as the progress does, since batch numbers restart with a new folder."""
     marker = filesystem.find_last(spark, progress, "stream-*")
     if marker is None:
         marker = f"{progress}/stream-{uuid.uuid4().hex}"
-        filesystem.touch(spark, marker)
+        filesystem.write_text(spark, marker, "")
     return marker.rpartition("-")[2]
 
 

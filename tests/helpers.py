@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -47,15 +46,6 @@ def stated_result(query: Callable, folder: str) -> list[dict]:
     return run_sql(folder, statement_of(query))
 
 
-def queries_in(*modules: ModuleType) -> list[Callable]:
-    return [
-        value
-        for module in modules
-        for name, value in vars(module).items()
-        if getattr(value, "__module__", None) == module.__name__ and not name.startswith("_")
-    ]
-
-
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance=1e-9) -> None:
     """Both hold the same rows with the same columns, in any order. Doubles may differ by ``tolerance``."""
     actual, expected = (

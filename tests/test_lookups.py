@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.operators.lookups import BROADCAST_SETTING, Lookup, fits_broadcast
+from sluicebox.operators.lookups import BROADCAST_SETTING, Lookup, Translation, fits_broadcast
 from tests.helpers import assert_same_rows, by_key, frame
 
 
@@ -43,9 +43,9 @@ def test_known_uses_find_the_same_hot_keys(configure, skewed_rows):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_translate_keeps_order_repeats_and_empty_lists(spark, table):
+def test_translation_keeps_order_repeats_and_empty_lists(spark, table):
     lists = frame(spark, "id int, items array<bigint>", [(1, [9, -3, 2, 9, 5]), (2, []), (3, [-1]), (4, None)])
-    translated = by_key(Lookup(table, ["key"]).translate(lists, "items", "value"), "id")
+    translated = by_key(Translation(table).apply(lists, "items"), "id")
     assert [translated[key]["items"] for key in (1, 2, 3, 4)] == [["value 9", "value 2", "value 9"], [], [], []]
 
 

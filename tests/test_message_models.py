@@ -4,13 +4,12 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
 from sluicebox.operators import metrics
-from sluicebox.operators.char_model import sample_texts
+from sluicebox.operators.char_sampling import sample_texts
 from sluicebox.operators.splits import in_split, with_split
-from sluicebox.operators.text_classifier import fit_classifier, with_predictions
+from sluicebox.operators.text_classifier import calibrate, fit_naive_bayes
 from sluicebox.plans.messages import filtering, queries, rebalancing, training
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.sources.tables import load_table
@@ -176,15 +175,25 @@ def test_ten_epochs_lower_the_loss_and_ignore_the_validation_labels(spark, table
 
 @pytest.mark.parametrize("labels", [[], [0, 0, 0]])
 def test_a_training_set_without_spam_still_gives_probabilities(spark, labels):
-    model = fit_classifier(frame(spark, LISTS, [(i, label, ["hello"]) for i, label in enumerate(labels)]))
-    scored = with_predictions(model, frame(spark, LISTS, [(1, None, ["hello"]), (2, None, []), (3, None, ["new"])]))
-    assert all(0 <= row.probability <= 0.5 + 1e-9 for row in scored.collect())
+    train = frame(spark, LISTS, [(i, label, ["hello"]) for i, label in enumerate(labels)])
+    model = calibrate(fit_naive_bayes(train), train.limit(0))
+    scored = model.with_predictions(frame(spark, LISTS, [(1, None, ["hello"]), (2, None, []), (3, None, ["new"])]))
+    assert all(0 <= row.probability <= 0.5 for row in scored.collect())
+    assert training.vector_predictions(train).where("probability BETWEEN 0 AND 0.5").count() == len(labels)
+
+
+def test_calibration_lowers_the_test_loss_and_changes_no_prediction(spark, tables):
+    lists = with_split(queries.sms_clean_tokens(spark, tables), "msg_id")
+    sure = fit_naive_bayes(in_split(lists, "train"))
+    before, after = (
+        metrics.evaluate(model.with_predictions(in_split(lists, "test"))).first()
+        for model in (sure, calibrate(sure, in_split(lists, "validation")))
+    )
+    assert after.log_loss < before.log_loss and after[:-1] == before[:-1]
 
 
-def test_word_vectors_can_join_the_features(spark):
-    lists = frame(spark, LISTS, [(i, i % 2, [["see", "you"], ["win", "cash"]][i % 2]) for i in range(40)])
-    model = fit_classifier(lists, word_vectors=Word2Vec(vectorSize=4, minCount=1, seed=1))
-    assert all(row.prediction == row.label for row in with_predictions(model, lists).collect())
+def test_learned_word_vectors_carry_enough_to_find_held_out_spam(spark, tables):
+    assert held_out_f1(rows_of(training.vector_predictions(queries.sms_clean_tokens(spark, tables)))) >= 0.7
 
 
 def test_a_saved_filter_scores_a_stream_as_it_scores_a_table(spark, tmp_path, raw, lexicon):

@@ -28,10 +28,10 @@ def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path / "odd name [1]"), ["key"])
     table.append(pairs(("a", 1), ("b", 1), (None, 1)), "first")
     table.append(pairs(("b", 2), (None, 2)))
-    table.compact()
+    Table.open(spark, table.path).compact()
     table.append(pairs(("c", 3)))
     table.append(pairs(("b", 1)), "first")
-    assert set(load_table(spark, table.path, ["key"]).collect()) == {("a", 1), ("b", 2), (None, 2), ("c", 3)}
+    assert set(load_table(spark, table.path).collect()) == {("a", 1), ("b", 2), (None, 2), ("c", 3)}
     assert len(table.live_folders()) == 2
 
 
