@@ -23,6 +23,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (F.exp(-log_odds) + 1)
+
+
 def damped_zscore(value: Column, mean: Column, deviation: Column) -> Column:
     """``log10(1 + z)`` for a value above its mean, and 0 for a lower or missing one.
 

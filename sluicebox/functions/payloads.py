@@ -1,5 +1,6 @@
 """Flat JSON objects of text values, as they travel in topic records."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -10,6 +11,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def encode_object(columns: Mapping[str, str]) -> Column:
@@ -26,9 +28,8 @@ def decode_object(payload: Column, keys: Sequence[str]) -> Column:
     """
     text = payload.cast("string")
     stamp = F.xxhash64(payload).cast("string")
-    sealed = F.concat(
-        F.lit('{"items":[{"_seal":"'), stamp, F.lit('"},'), text, F.lit(',{"_seal":"'), stamp, F.lit('"}]}')
-    )
+    seal = F.concat(F.lit('{"_seal":"'), stamp, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, _quote_numbers(text, keys), seal), F.lit("]}"))
     fields = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
     parsed = F.from_json(sealed, f"items array<struct<{fields}>>, corrupt string", _STANDARD_JSON)
 
@@ -50,3 +51,9 @@ def decode_failure(payload: Column, decoded: Column) -> Column:
         .when(~F.is_valid_utf8(payload.cast("string")), "bad_encoding")
         .otherwise("not_json_object")
     )
+
+
+def _quote_numbers(text: Column, keys: Sequence[str]) -> Column:
+    """Make strings of the numbers under ``keys``, which ``from_json`` would round and spell anew."""
+    names = "|".join(map(re.escape, keys))
+    return F.regexp_replace(text, rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')

@@ -18,8 +18,10 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarr
     for length in np.unique(lengths[lengths > 0]):
         positions = np.flatnonzero(lengths == length)
         matrix = pc.list_flatten(vectors.take(positions)).to_numpy().astype(np.float64).reshape(-1, length)
-        norms = np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
-        yield positions, matrix / np.where(norms > 0, norms, 1.0)
+        # Dividing by the largest element first makes multiples of one vector equal to the last bit.
+        peaks = np.abs(matrix).max(axis=1, keepdims=True)
+        matrix /= np.where(peaks > 0, peaks, 1.0)
+        yield positions, matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True)).clip(min=1.0)
 
 
 def contenders(ids: np.ndarray, matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from sluicebox.functions.vectors import is_usable
 from sluicebox.operators.cosine_blocks import best_hits, contenders, keep_best, to_arrow, unit_vectors
 from sluicebox.operators.lookups import broadcast_if_small, fits_broadcast
 from sluicebox.operators.ordering import top_per_group
+from sluicebox.operators.partitioning import spread
 from sluicebox.operators.vector_cells import Cells
 from sluicebox.scratch import materialize
 
@@ -53,7 +54,7 @@ class CosineSearch:
     def with_matches(self, queries: DataFrame, key: str, vector: str) -> DataFrame:
         """Add ``matches``: ``id`` and ``similarity`` of each hit, best first; empty if nothing compares."""
         if self._index is not None:
-            return queries.withColumn("matches", self._match(F.when(is_usable(vector), F.col(vector))))
+            return spread(queries).withColumn("matches", self._match(F.when(is_usable(vector), F.col(vector))))
         hits = _search_tiles(searchable(queries, key, vector), self.corpus, self.k, self.decimals, self.cells)
         ranked = F.collect_list(F.struct("hit_rank", F.struct("id", "similarity").alias("hit")))
         lists = hits.groupBy(F.col("query").alias(key)).agg(F.sort_array(ranked)["hit"].alias("matches"))
@@ -84,7 +85,7 @@ def search_large_corpus(queries: DataFrame, corpus: DataFrame, k: int) -> DataFr
             best = keep_best([best, _search_block(shared.value, batch, k, None)], k)
         yield to_arrow(best)
 
-    return _rank(corpus.mapInArrow(scan, _HIT_SCHEMA), k)
+    return _rank(spread(corpus).mapInArrow(scan, _HIT_SCHEMA), k)
 
 
 def _search_tiles(queries: DataFrame, corpus: DataFrame, k: int, decimals: int | None, cells: Cells) -> DataFrame:

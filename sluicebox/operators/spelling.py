@@ -16,7 +16,7 @@ MAX_EDITS = 2
 
 
 def correct_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``corrected`` and ``edits`` to a table with a distinct ``word``, which is read several times.
+    """Add ``corrected`` and ``edits`` to a table with a distinct ``word``.
 
     ``dictionary`` has ``word`` and ``frequency``. Dictionary words, single characters and numbers stay, with
     0 edits. Any other word becomes the most frequent dictionary word one edit away, or else two, with ties
@@ -27,16 +27,15 @@ def correct_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     listed = dictionary.select("word", F.lit(True).alias("_listed"))
     word = F.col("word")
     settled = F.isnotnull("_listed") | (F.length(word) == 1) | is_digits(word)
-    shaped = _with_shapes(words.join(listed, "word", "left").withColumn("_settled", settled), known)
+    shaped = materialize(_with_shapes(words.join(listed, "word", "left").withColumn("_settled", settled), known))
 
     shapes = shaped.select("shape").dropna().distinct()
     near = materialize(_best_within(shapes, known, 1))
     far = _best_within(near.where(F.isnull("known")).select("shape"), known, 2)
     repairs = near.dropna(subset="known").unionByName(far)
 
-    # Words without a shape skip the join, where they would all meet under the null key.
-    repaired = shaped.dropna(subset="shape").join(repairs, "shape", "left")
-    results = repaired.unionByName(shaped.where(F.isnull("shape")), allowMissingColumns=True)
+    # A word without a shape joins as itself, which matches nothing. Null keys would all meet in one task.
+    results = shaped.withColumn("shape", F.coalesce("shape", "word")).join(repairs, "shape", "left")
     edits = F.when(F.col("_settled"), 0).otherwise(F.col("edits"))
     return results.select(*words.columns, F.coalesce("known", "word").alias("corrected"), edits.alias("edits"))
 

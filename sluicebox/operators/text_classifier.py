@@ -9,9 +9,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.functions.numbers import logistic
 from sluicebox.operators.metrics import predicted_class
 from sluicebox.scratch import materialize
 
@@ -20,7 +23,9 @@ MAX_BUCKETS = 2**22
 
 # Every term starts with this many imaginary uses, split like all real ones, so a rare term weighs little.
 _PRIOR_USES = 5.0
-_CALIBRATION_FACTORS = np.geomspace(1, 0.01, 21)
+_FEWEST_CALIBRATION_ROWS = 10
+_CALIBRATION_ITERATIONS = 20
+_CALIBRATION_PENALTY = 1e-4
 # The curvature used in an epoch is an upper estimate, so a longer step than Newton's is safe.
 _STEP = 1.8
 
@@ -58,7 +63,7 @@ class TextModel:
 
     def with_predictions(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``prediction``."""
-        scored = rows.withColumn("probability", probabilities([self])[0])
+        scored = rows.withColumn("probability", logistic(log_odds([self])[0]))
         return scored.withColumn("prediction", predicted_class())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -73,22 +78,22 @@ class TextModel:
         return cls(Terms(len(weights) - 1, saved["subword_size"][0].as_py()), weights)
 
 
-def probabilities(models: Sequence[TextModel]) -> Column:
-    """An array with each model's probability of class 1. The models must have the same terms."""
+def log_odds(models: Sequence[TextModel], hashed: Column | None = None) -> Column:
+    """An array with each model's log-odds of class 1. The models must have the same terms."""
     shared = SparkSession.active().sparkContext.broadcast([model.weights for model in models])
 
     @F.arrow_udf("array<double>")
-    def score(hashed: pa.Array) -> pa.Array:
-        by_model = np.column_stack([_sigmoid(_log_odds(weights, hashed)) for weights in shared.value])
-        return pa.ListArray.from_arrays(np.arange(len(hashed) + 1) * by_model.shape[1], by_model.ravel())
+    def score(buckets: pa.Array) -> pa.Array:
+        by_model = np.column_stack([_weight_sums(weights, buckets) for weights in shared.value])
+        return pa.ListArray.from_arrays(np.arange(len(buckets) + 1) * by_model.shape[1], by_model.ravel())
 
-    return score(models[0].terms.hashed())
+    return score(models[0].terms.hashed() if hashed is None else hashed)
 
 
 def fit_naive_bayes(train: DataFrame, terms: Terms = WORDS) -> TextModel:
     """Weigh each term by how much more often class 1 uses it. One pass, exact on any partitioning."""
     uses = train.select("label", F.explode(terms.hashed()).alias("bucket"))
-    sums = uses.groupBy("bucket").agg(*[F.count_if(F.col("label") == label) for label in (0, 1)])
+    sums = uses.groupBy("bucket").agg(*_class_counts())
     counts = _by_bucket(sums, terms.buckets + 1)
     term_counts, row_counts = counts[:, :-1], counts[:, -1:]
     totals = term_counts.sum(axis=1, keepdims=True) + 1
@@ -97,21 +102,21 @@ def fit_naive_bayes(train: DataFrame, terms: Terms = WORDS) -> TextModel:
 
 
 def calibrate(model: TextModel, validation: DataFrame) -> TextModel:
-    """Scale the weights to the least cross-entropy on held-out rows. No prediction changes.
+    """Correct the scale and the level of the weights, and the intercept, on held-out rows.
 
-    Naive Bayes counts terms that come together as separate evidence, and so is too sure of itself.
+    Naive Bayes counts terms that come together as separate evidence, and so is too sure of itself. It also
+    shifts every weight if the training rows are unlike real ones. A regression on a row's log-odds and its
+    number of terms measures both. The model stays as it is if a class has too few rows for that.
     """
-    shared = validation.sparkSession.sparkContext.broadcast(model.weights)
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            against = _log_odds(shared.value, batch["hashed"]) * (1 - 2 * batch["label"].to_numpy())
-            loss = np.logaddexp(0, np.outer(_CALIBRATION_FACTORS, against)).sum(axis=1)
-            yield pa.record_batch({"factor": _CALIBRATION_FACTORS, "loss": loss})
-
-    tried = _examples(validation, model.terms).mapInArrow(losses, "factor double, loss double")
-    totals = dict(tried.groupBy("factor").sum("loss").collect())
-    return replace(model, weights=model.weights * min(sorted(totals), key=totals.get, default=1.0))
+    features = array_to_vector(F.array(log_odds([model], F.col("hashed"))[0], F.size("hashed").cast("double")))
+    examples = materialize(_examples(validation, model.terms).select("label", features.alias("features")))
+    if min(examples.agg(*_class_counts()).first()) < _FEWEST_CALIBRATION_ROWS:
+        return model
+    fitted = LogisticRegression(maxIter=_CALIBRATION_ITERATIONS, regParam=_CALIBRATION_PENALTY, tol=1e-4).fit(examples)
+    scale, level = fitted.coefficients
+    weights = model.weights * scale + level
+    weights[-1] += fitted.intercept
+    return replace(model, weights=weights)
 
 
 def train_epochs(train: DataFrame, epochs: int = EPOCHS, terms: Terms = WORDS) -> Iterator[TextModel]:
@@ -120,9 +125,9 @@ def train_epochs(train: DataFrame, epochs: int = EPOCHS, terms: Terms = WORDS) -
     MLlib shows no weights between its iterations, so it cannot give a validation curve.
     """
     examples = materialize(_examples(train, terms))
-    size, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    negatives, positives = examples.agg(*_class_counts()).first()
     weights = np.zeros(terms.buckets + 1)
-    weights[-1] = np.log((positives + 1) / (size - positives + 1))
+    weights[-1] = np.log((positives + 1) / (negatives + 1))
     for _ in range(epochs):
         slope, curvature = _derivatives(examples, weights)
         weights = weights - _STEP * slope / (curvature + 1)
@@ -137,7 +142,7 @@ def _derivatives(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
         slope, curvature = np.zeros((2, len(shared.value)))
         for batch in batches:
             buckets, lengths = batch["hashed"].flatten().to_numpy(), batch["hashed"].value_lengths().to_numpy()
-            chance = _sigmoid(_log_odds(shared.value, batch["hashed"]))
+            chance = 0.5 + 0.5 * np.tanh(_weight_sums(shared.value, batch["hashed"]) / 2)
             error = chance - batch["label"].to_numpy()
             # A confident mistake has hardly any curvature here, but gains it as the step corrects it.
             bend = np.maximum(chance * (1 - chance), np.abs(error) / 4) * lengths
@@ -150,6 +155,10 @@ def _derivatives(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
     return _by_bucket(parts.groupBy("bucket").sum("slope", "curvature"), len(weights))
 
 
+def _class_counts() -> list[Column]:
+    return [F.count_if(F.col("label") == label) for label in (0, 1)]
+
+
 def _examples(rows: DataFrame, terms: Terms) -> DataFrame:
     return rows.select("label", terms.hashed().alias("hashed"))
 
@@ -162,10 +171,6 @@ def _by_bucket(sums: DataFrame, size: int) -> np.ndarray:
     return matrix
 
 
-def _log_odds(weights: np.ndarray, hashed: pa.ListArray) -> np.ndarray:
+def _weight_sums(weights: np.ndarray, hashed: pa.ListArray) -> np.ndarray:
     owners = np.arange(len(hashed)).repeat(hashed.value_lengths().to_numpy())
     return np.bincount(owners, weights[hashed.flatten().to_numpy()], len(hashed))
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)

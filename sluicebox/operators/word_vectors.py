@@ -19,7 +19,8 @@ CONTEXT_WINDOW = 20
 MIN_COUNT = 200
 
 _TOKENS_PER_SKIPGRAM_TASK = 25_000
-_SIGNS_PER_HASH = 64
+# Spark compiles an aggregation of this many sums; one of a hundred it would interpret.
+_SUMS_PER_BLOCK = 25
 _FLOAT_BYTES = 4
 
 
@@ -128,11 +129,15 @@ def _context_weights(texts: DataFrame, vocabulary: DataFrame, window: int) -> Da
 
 def _project(weights: DataFrame, size: int, seed: int) -> DataFrame:
     """Shorten each word's row of weights by a projection on random signs, which preserves the angles."""
-    hashes = range(math.ceil(size / _SIGNS_PER_HASH))
-    signed = weights.withColumns({f"signs_{i}": random_key(f"context signs {i}", seed, "context") for i in hashes})
-    bits = (divmod(place, _SIGNS_PER_HASH) for place in range(size))
-    sums = ", ".join(f"sum(weight * (2 * getbit(signs_{i}, {bit}) - 1))" for i, bit in bits)
-    projected = signed.groupBy("token").agg(
-        F.expr(f"array({sums}) AS sums"), F.expr(f"sqrt({size} * sum(weight * weight)) AS scale")
+    blocks = F.explode(F.lit(list(range(math.ceil(size / _SUMS_PER_BLOCK)))))
+    signs = random_key("context signs", seed, "block", "context")
+    sums = ", ".join(f"sum(weight * (2 * getbit(signs, {bit}) - 1))" for bit in range(_SUMS_PER_BLOCK))
+    parts = (
+        weights.withColumn("block", blocks)
+        .withColumn("signs", signs)
+        .groupBy("token", "block")
+        .agg(F.expr(f"array({sums}) AS sums"), F.expr(f"sqrt({size} * sum(weight * weight)) AS scale"))
+        .selectExpr("token", "block", "transform(sums, x -> float(x / scale)) AS part")
     )
-    return projected.selectExpr("token", "transform(sums, x -> float(x / scale)) AS embedding")
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("block", "part")))["part"])
+    return parts.groupBy("token").agg(F.slice(whole, 1, size).alias("embedding"))

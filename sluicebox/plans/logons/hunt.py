@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.components import FeatureSpace
 from sluicebox.operators.isolation_forest import fit_forest, flag_above, isolation_scores
-from sluicebox.operators.ordering import number_rows
+from sluicebox.operators.ordering import first_rows, number_rows
 from sluicebox.operators.quantiles import exact_quantile
 from sluicebox.plans.logons.baselines import account_baselines, with_features
 from sluicebox.plans.logons.columns import ACCOUNT, ACCOUNT_DAY, COUNTS, FEATURES
@@ -43,6 +43,11 @@ def score_days(daily: DataFrame, keys: Sequence[str], normal_share: float = NORM
     return flag_above(scored, exact_quantile(scored, "isolation_score", normal_share))
 
 
+def top_outliers(scored: DataFrame, keys: Sequence[str], count: int = REPORTED_OUTLIERS) -> DataFrame:
+    """The flagged active days with the highest scores, numbered in ``outlier_rank``."""
+    return first_rows(active_days(scored).where("anomaly = -1"), [F.desc("score"), *keys], count, "outlier_rank")
+
+
 def hunt_anomalies(daily: DataFrame, output: str, normal_share: float = NORMAL_SHARE) -> DataFrame:
     """Score a daily export, and rank, label and place its active days for plotting.
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox.operators.components import FeatureSpace
 from sluicebox.operators.isolation_forest import fit_forest
 from sluicebox.plans.logons import baselines, exports, hunt, rollup, yardsticks
-from sluicebox.plans.logons.columns import FEATURES
-from sluicebox.scratch import materialize, scratch_folder
+from sluicebox.plans.logons.columns import BASELINE_COUNTS, FEATURES
+from sluicebox.scratch import scratch_folder
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.sources.tables import save_table
 from sluicebox.streaming.runner import await_all
@@ -47,6 +47,13 @@ def logon_baselines_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.baselines.read()
 
 
+def logon_rows_with_baselines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every exported row beside its account's means and deviations, to explain a z-score."""
+    daily = read_table(spark, sf_dir, "logon_daily")
+    statistics = [f"{prefix}_{measure}" for prefix in BASELINE_COUNTS for measure in ("mean", "std")]
+    return baselines.with_zscores(daily).select(*daily.columns, *statistics)
+
+
 def logon_zscores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The six model features of every exported row."""
     return baselines.with_features(read_table(spark, sf_dir, "logon_daily")).select("row_id", *FEATURES)
@@ -78,6 +85,14 @@ def logon_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("row_id", "isolation_score", "score", "anomaly")
 
 
+def logon_top_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most anomalous active days, with their raw counts."""
+    daily = read_table(spark, sf_dir, "logon_daily")
+    return hunt.top_outliers(hunt.score_days(daily, ["row_id"]), ["row_id"]).select(
+        "outlier_rank", *daily.columns, "score"
+    )
+
+
 def logon_anomaly_hunt(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Active days with score, outlier rank, label and three coordinates for plotting."""
     return hunt.hunt_anomalies(read_table(spark, sf_dir, "logon_daily"), scratch_folder(spark))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicebox.operators.partitioning import spread
 from sluicebox.operators.splits import with_split
 from sluicebox.operators.text_classifier import TextModel
 from sluicebox.plans.messages import intake
 from sluicebox.plans.messages.tokens import Tokenizer
 from sluicebox.plans.messages.training import learn_model
 from sluicebox.scratch import materialize
-from sluicebox.sources.catalog import spread
 from sluicebox.sources.tables import Table, load_table, save_table, save_tables
 from sluicebox.streaming.runner import DRAIN, Pace, start_batches
 

@@ -73,11 +73,11 @@ def downsample_ham(
     ``order`` is a unique column. ``lists`` is read several times.
     """
     ham = lists.where(F.col("label") == HAM)
-    vocabulary = _vocabulary(lists)
+    counts = ham.select(F.explode("tokens").alias("token")).groupBy("token").count()
     # Usually no token is common, and then every row is eligible without a look at its tokens.
     eligible = ham
-    if not vocabulary.where(F.col("ham_share") > max_share).isEmpty():
-        eligible = _flags(ham, vocabulary, max_share).where("all_in_spam OR all_rare")
+    if counts.agg(ratio(F.max("count"), F.sum("count"))).first()[0] > max_share:
+        eligible = _flags(ham, _vocabulary(lists), max_share).where("all_in_spam OR all_rare")
     dropped = materialize(eligible.orderBy(order).limit(min(cap, ham.count() // 2)).select("msg_id"))
     kept = lists.join(broadcast_if_small(dropped), "msg_id", "left_anti").select(*lists.columns)
     result = Downsampled(kept, dropped, dropped.count())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.operators.ordering import top_per_group
+from sluicebox.operators.partitioning import spread
 from sluicebox.plans.messages import intake
 from sluicebox.plans.messages.tokens import Tokenizer
 from sluicebox.scratch import materialize
@@ -59,7 +60,7 @@ def estimated_top_terms(uses: DataFrame, count: int = TOP_TERMS, tracked: int =
 
 def estimated_variety(messages: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per label, the exact number of rows and the estimated numbers of different texts and tokens."""
-    lists = tokenizer.token_lists(messages).select("label", F.xxhash64("message").alias("text"), "tokens")
+    lists = tokenizer.token_lists(spread(messages)).select("label", F.xxhash64("message").alias("text"), "tokens")
     uses = lists.select("label", "text", F.posexplode_outer("tokens").alias("place", "token"))
     text_once = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("text"))
     return uses.groupBy("label").agg(

@@ -47,7 +47,7 @@ def word_lists(messages: DataFrame, keep_case: bool = False) -> DataFrame:
 def spelling_corrections(lists: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each distinct ``word`` of the word lists, with ``occurrences``, ``corrected`` and ``edits``."""
     uses = lists.select(F.explode_outer("tokens").alias("word")).dropna()
-    words = materialize(uses.groupBy("word").agg(F.count("*").alias("occurrences")))
+    words = uses.groupBy("word").agg(F.count("*").alias("occurrences"))
     return correct_words(words, lexicon.dropna(subset="frequency"))
 
 

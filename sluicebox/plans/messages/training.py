@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.numbers import logistic
 from sluicebox.operators import metrics, text_classifier
 from sluicebox.operators.lookups import broadcast_if_small
 from sluicebox.operators.splits import in_split, with_split
@@ -92,8 +93,9 @@ def training_history(lists: DataFrame, epochs: int = EPOCHS) -> DataFrame:
     sets = ("train", "validation")
     lists = materialize(in_split(with_split(lists, "msg_id"), *sets))
     models = list(text_classifier.train_epochs(in_split(lists, "train"), epochs))
-    by_epoch = F.posexplode(text_classifier.probabilities(models)).alias("epoch", "probability")
-    scored = lists.select("split_name", "label", by_epoch).withColumn("epoch", F.col("epoch") + 1)
+    by_epoch = F.posexplode(text_classifier.log_odds(models)).alias("place", "log_odds")
+    scored = lists.select("split_name", "label", by_epoch)
+    scored = scored.withColumns({"epoch": F.col("place") + 1, "probability": logistic(F.col("log_odds"))})
     curve = metrics.evaluate(scored, ["epoch", "split_name"])
     figures = [
         F.max(F.when(F.col("split_name") == name, F.col(measure))).alias(f"{name}_{title}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.inference import EmbeddingModel, embed
 from sluicebox.operators.neighbours import CosineSearch, searchable
+from sluicebox.operators.partitioning import spread
 from sluicebox.plans.playbooks.knowledge import PLAYBOOKS_PER_QUESTION, QUESTION_VECTOR, hits
 from sluicebox.sources.tables import save_table
 
@@ -17,7 +18,7 @@ def embed_texts(rows: DataFrame, text: str, model: EmbeddingModel, output: str)
 
     ``status`` is 'ok', 'model_error', or for a null text 'no_' and the column's name.
     """
-    called = rows.withColumn("_call", embed(text, model))
+    called = spread(rows).withColumn("_call", embed(text, model))
     status = F.when(F.isnull(text), f"no_{text}").when(F.isnotnull("_call.error"), "model_error").otherwise("ok")
     results = [status.alias("status"), F.col("_call.output").alias("embedding"), "_call.error", "_call.elapsed_s"]
     return save_table(called.select(*[name for name in rows.columns if name != text], *results), output)

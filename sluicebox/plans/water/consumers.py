@@ -21,7 +21,7 @@ from sluicebox.plans.water.readings import NEUTRAL_PH, PAYLOAD_KEYS, READINGS
 from sluicebox.sources.stores import Store
 from sluicebox.sources.tables import AVRO, Table
 from sluicebox.sources.topics import RECORD_ID_HEADER, RECORD_SCHEMA, Start, Topic, record_id
-from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_appends, start_batches
+from sluicebox.streaming.runner import DRAIN, Pace, await_all, first_arrivals, start_appends, start_batches
 
 ARCHIVE_SCHEMA = {
     "type": "record",
@@ -190,8 +190,10 @@ class FanOut:
         self.starts = starts
         self.subscribers = {name: Subscriber(spark, f"{folder}/{name}") for name in starts}
 
-    def start(self, source: Topic, pace: Pace = DRAIN) -> list[StreamingQuery]:
-        return [job.start(source, self.starts[name], pace) for name, job in self.subscribers.items()]
+    def run(self, source: Topic, pace: Pace = DRAIN) -> None:
+        """Run all subscribers side by side. One that fails holds up no other."""
+        running = [job.start(source, self.starts[name], pace) for name, job in self.subscribers.items()]
+        await_all(*running, independent=True)
 
     def summary(self) -> DataFrame:
         """How much each subscriber has received from each partition."""

@@ -25,10 +25,11 @@ def run_flow(spark: SparkSession, csv_path: str, folder: str, export: str | None
     archiver = Archiver(spark, f"{folder}/archiver")
 
     raw, to_archive = publish_csv(spark, csv_path, f"{folder}/topics", [RAW_TOPIC, ARCHIVE_TOPIC], export)
-    await_all(archiver.start(to_archive), Cleaner(spark, f"{folder}/cleaner", clean).start(raw))
+    await_all(archiver.start(to_archive), Cleaner(spark, f"{folder}/cleaner", clean).start(raw), independent=True)
     await_all(
         ItemLoader(spark, f"{folder}/item_loader", items).start(clean),
         PointLoader(spark, f"{folder}/point_loader", points).start(clean),
+        independent=True,
     )
     topics = {topic.name: readings.parse(topic.read()) for topic in (raw, to_archive, clean)}
     stores = {"avro_files": archiver.archived(), "kv_store": items.read(), "timeseries_store": points.read()}

@@ -80,6 +80,12 @@ def water_timeseries_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return destinations.stored_samples(store)
 
 
+def water_line_protocol(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The topic's points as the lines that a time-series store takes, for a bulk import."""
+    samples = readings.as_numbers(water_decode(spark, sf_dir)).dropna(how="all", subset=READINGS)
+    return destinations.as_lines(destinations.as_points(samples))
+
+
 def water_hourly_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Volume, malformed records and ph figures per hour of the sensor stream."""
     job = consumers.HourlyFigures(spark, scratch_folder(spark))

@@ -62,12 +62,6 @@ def stream_parquet(
     return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few files among all cores before costly per-row work. Large scans stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
     """Fail with a message that names every required column that ``source`` lacks."""
     present = list(present)

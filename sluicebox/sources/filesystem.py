@@ -14,7 +14,7 @@ def hadoop_path(spark: SparkSession, location: str):
 
 def escape_glob(location: str) -> str:
     """A glob pattern that matches only ``location`` itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

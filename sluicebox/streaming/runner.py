@@ -4,6 +4,7 @@ A query keeps its offsets and state in a ``progress`` folder. A batch that is re
 same commit id as before, so the tables that took it already skip it.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_FEWEST_CLUSTER_STATE_PARTITIONS = 200
+_POLL_SECONDS = 0.05
 
 Prepare = Callable[[DataFrame], DataFrame]
 Deliver = Callable[[DataFrame, str], None]
@@ -103,14 +106,21 @@ def start_batches(
     return _start(stream, run, progress, pace, "append")
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(*queries: StreamingQuery, independent: bool = False) -> None:
+    """Wait until all queries have ended, and raise the error of any that failed.
+
+    A failure stops the other queries, unless they are ``independent``.
+    """
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while any(query.isActive for query in queries):
+            if not independent and any(query.exception() for query in queries):
+                break
+            time.sleep(_POLL_SECONDS)
     finally:
         for query in queries:
             query.stop()
+    for query in queries:
+        query.awaitTermination()
 
 
 def _start(stream: DataFrame, deliver: Deliver, progress: str, pace: Pace, mode: str) -> StreamingQuery:
@@ -138,9 +148,14 @@ def _stream_id(spark: SparkSession, progress: str) -> str:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, for as long as a query takes to copy them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    # The number of state partitions is fixed at a query's first start, and adaptive execution never merges them.
+    partitions = spark.sparkContext.defaultParallelism
+    if not spark.sparkContext.master.startswith("local"):
+        partitions = max(partitions, _FEWEST_CLUSTER_STATE_PARTITIONS)
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(partitions)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

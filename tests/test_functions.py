@@ -110,6 +110,9 @@ def test_decoding_reads_top_level_keys_exactly(spark):
     cases = {
         b' {"ph": " 6 ", "x": [1]}\n': " 6 ",
         b'{"ph": 6.25}': "6.25",
+        b'{"x": 1,"ph" :0.000010 }': "0.000010",
+        b'{"ph": -1E400}': "-1E400",
+        b'{"ph": ",\\"ph\\":1"}': ',"ph":1',
         b'{"ph": true}': "true",
         b'{"ph": "1", "ph": "2"}': "2",
         b'{"ph": "1", "ph": null}': None,
@@ -123,11 +126,9 @@ def test_decoding_reads_top_level_keys_exactly(spark):
 
 def test_anything_but_one_standard_object_is_malformed(spark):
     # Corrupted payloads, made up for the test.
-    not_objects = [
-        b" ", b"null", b"6.5", b'"ping"', b"[]", b'[{"ph": "1"}]', b'{"ph": "1"', b'{"ph": "1"} x', b"{}{}", b"{},{}",
-        b"{'ph': '1'}", b'{"ph": NaN}', b'{"ph": 01}', b'{"ph": "1",}', b'{"ph": "a\tb"}', b'{"x": "\\q"}',
-        b'{}],"items":[{}', b"{}]}", b"\xef\xbb\xbf{}",
-    ]
+    not_objects = [b" ", b"null", b"6.5", b'"ping"', b"[]", b'[{"ph": "1"}]', b'{"ph": "1"', b"\xef\xbb\xbf{}"]
+    not_objects += [b'{"ph": "1"} x', b"{}{}", b"{},{}", b'{}],"items":[{}', b"{}]}"]
+    not_objects += [b"{'ph': '1'}", b'{"ph": NaN}', b'{"ph": 01}', b'{"ph": "1",}', b'{"ph": "a\tb"}', b'{"x": "\\q"}']
     cases = {None: "no_payload", b"": "no_payload", b'{"unit": "\xb5S"}': "bad_encoding", b"{}": None}
     cases |= dict.fromkeys(not_objects, "not_json_object")
     check(spark, lambda payload: decode_failure(payload, decode_object(payload, ["ph"])), "binary", cases)

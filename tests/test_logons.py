@@ -19,7 +19,8 @@ START = datetime(2025, 3, 1, 23, 30, tzinfo=UTC)
 
 def event(record_id, day, user="ann", code=4624, computer="pc1") -> dict:
     times = {"event_time": START + timedelta(days=day), "ingested_at": START + timedelta(days=40, seconds=record_id)}
-    return {"record_id": record_id, "event_code": code, "dst_domain": "D", "dst_user": user, "computer": computer} | times
+    account = {"dst_domain": "D", "dst_user": user}
+    return {"record_id": record_id, "event_code": code, "computer": computer} | account | times
 
 
 # The later loads repeat a record, repeat a machine, and bring events for a day long past.
@@ -112,7 +113,8 @@ def test_zscores_of_worked_examples(spark):
 
 
 def test_a_constant_account_has_no_deviation_however_it_is_partitioned(spark):
-    rows = [{"row_id": i, "dst_domain": "D", "dst_user": f"u{i % 20}", "failed_logons": 1 + i % 20} for i in range(2940)]
+    accounts = [{"dst_domain": "D", "dst_user": f"u{count}", "failed_logons": count} for count in range(1, 21)]
+    rows = [account | {"row_id": i} for i, account in enumerate(accounts * 147)]
     found = baselines.account_baselines(make_table(spark, "logon_daily", rows).repartition(3, "row_id"))
     assert {row.failed_std for row in found.collect()} == {0.0}
 
@@ -143,13 +145,18 @@ def test_an_export_without_a_count_column_is_refused(spark, tmp_path):
         exports.read_daily_csv(spark, str(tmp_path))
 
 
-def test_scores_are_centred_on_the_99th_percentile(spark, tables):
+def test_scores_are_centred_on_the_99th_percentile_and_give_the_top_five(spark, tables):
     scored = queries.logon_anomaly_scores(spark, tables).toArrow().to_pandas()
     expected = scored.isolation_score - np.quantile(scored.isolation_score, 0.99)
     assert scored.score.to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-12)
     assert ((scored.anomaly == -1) == (scored.score > 0)).all()
     assert 0 < (scored.anomaly == -1).sum() <= math.ceil(len(scored) / 100)
 
+    active = [row["row_id"] for row in stated_result(queries.logon_standardize, tables)]
+    ranked = scored[scored.row_id.isin(active)].sort_values(["score", "row_id"], ascending=[False, True])
+    top = queries.logon_top_anomalies(spark, tables).orderBy("outlier_rank")
+    assert [row.row_id for row in top.collect()] == ranked.row_id[:5].tolist()
+
 
 def test_the_hunt_finds_a_planted_day_but_reports_only_active_ones(spark, tmp_path, daily):
     extreme = dict.fromkeys(COUNTS, 90_000) | {"dst_user": "intruder"}
@@ -159,7 +166,8 @@ def test_the_hunt_finds_a_planted_day_but_reports_only_active_ones(spark, tmp_pa
 
     assert set(result) == set(by_key(hunt.active_days(rows), "row_id"))
     assert (result[-1]["outlier_rank"], result[-1]["label"]) == (1, "nan intruder")
-    outliers = sorted((row for row in result.values() if row["score"] > 0), key=lambda row: (-row["score"], row["row_id"]))
+    outliers = [row for row in result.values() if row["score"] > 0]
+    outliers.sort(key=lambda row: (-row["score"], row["row_id"]))
     assert [row["outlier_rank"] for row in outliers] == list(range(1, len(outliers) + 1))
     others = {(row["anomaly"], row["outlier_rank"], row["label"]) for row in result.values() if row["score"] <= 0}
     assert others == {(1, None, "non-anomalous")}
@@ -212,9 +220,10 @@ def test_estimated_cutoffs_have_a_small_rank_error(spark, tables):
 
 def test_the_projection_applies_the_components_to_the_standardised_rows(spark, tables):
     scaled = by_key(stated_result(queries.logon_standardize, tables), "row_id")
-    loadings = {(row.component, row.feature): row.loading for row in queries.logon_pca_components(spark, tables).collect()}
+    components = queries.logon_pca_components(spark, tables).collect()
+    loadings = {(row.component, row.feature): row.loading for row in components}
     expected = [
-        {"row_id": key} | {f"pc{axis}": sum(row[name] * loadings[axis, name] for name in FEATURES) for axis in (1, 2, 3)}
+        {"row_id": key} | {f"pc{k}": sum(row[name] * loadings[k, name] for name in FEATURES) for k in (1, 2, 3)}
         for key, row in scaled.items()
     ]
     assert_same_rows(queries.logon_pca_projection(spark, tables), expected)

@@ -44,7 +44,8 @@ def read_with_python(file: dict) -> list[dict]:
 
 
 def random_export(chance: random.Random) -> bytes:
-    encoding, mark = chance.choice([("utf-8", ""), ("utf-8", "\ufeff"), ("utf-16-le", "\ufeff"), ("utf-16-be", "\ufeff")])
+    encoding = chance.choice(["utf-8", "utf-16-le", "utf-16-be"])
+    mark = "" if encoding == "utf-8" and chance.random() < 0.5 else "\ufeff"
     pieces = ["a", " ", '"', ",", "\n", "\r\n", "\r", "\\", "£", "🙂", "NULL"]
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=chance.randrange(2))
@@ -124,8 +125,8 @@ def test_exploration_of_too_few_messages_does_not_fail(spark, tmp_path, count):
 
 
 def test_percentages_round_half_up(spark):
-    messages = spark.range(160).selectExpr("int(id < 23) AS label")
-    assert sorted(exploration.class_balance(messages).collect()) == [(0, "ham", 137, 85.63, 1), (1, "spam", 23, 14.38, 2)]
+    balance = exploration.class_balance(spark.range(160).selectExpr("int(id < 23) AS label"))
+    assert sorted(balance.collect()) == [(0, "ham", 137, 85.63, 1), (1, "spam", 23, 14.38, 2)]
 
 
 def test_estimated_quantiles_have_a_small_rank_error(spark, tables):

@@ -133,7 +133,8 @@ def test_the_plain_classifier_finds_held_out_spam_and_reports_it(spark, tmp_path
     assert held_out_f1(predictions) >= 0.7
     report = by_key(load_table(spark, f"{tmp_path}/test_class_report"), "report_line")
     assert report["1"]["f1_score"] == pytest.approx(held_out_f1(predictions))
-    assert report["accuracy"]["f1_score"] == pytest.approx(load_table(spark, f"{tmp_path}/test_metrics").first().accuracy)
+    figures = load_table(spark, f"{tmp_path}/test_metrics").first()
+    assert report["accuracy"]["f1_score"] == pytest.approx(figures.accuracy)
 
 
 def test_the_rebalanced_classifier_changes_only_the_training_set(spark, tmp_path, raw, lexicon):
@@ -182,14 +183,20 @@ def test_a_training_set_without_spam_still_gives_probabilities(spark, labels):
     assert training.vector_predictions(train).where("probability BETWEEN 0 AND 0.5").count() == len(labels)
 
 
-def test_calibration_lowers_the_test_loss_and_changes_no_prediction(spark, tables):
+def test_calibration_repairs_a_model_that_invented_words_have_shifted(spark, tables):
     lists = with_split(queries.sms_clean_tokens(spark, tables), "msg_id")
-    sure = fit_naive_bayes(in_split(lists, "train"))
-    before, after = (
-        metrics.evaluate(model.with_predictions(in_split(lists, "test"))).first()
-        for model in (sure, calibrate(sure, in_split(lists, "validation")))
-    )
-    assert after.log_loss < before.log_loss and after[:-1] == before[:-1]
+    real = in_split(lists, "train").select("label", "tokens")
+    invented = spark.range(500).selectExpr("1", "transform(sequence(1, 20), i -> concat_ws('x', id, i))")
+
+    def tested(train) -> list:
+        model = fit_naive_bayes(train)
+        models = model, calibrate(model, in_split(lists, "validation"))
+        return [metrics.evaluate(each.with_predictions(in_split(lists, "test"))).first() for each in models]
+
+    plain, calibrated = tested(real)
+    shifted, repaired = tested(real.union(invented))
+    assert calibrated.log_loss < plain.log_loss and repaired.log_loss < shifted.log_loss
+    assert shifted.accuracy < plain.accuracy - 0.02 < min(calibrated.accuracy, repaired.accuracy)
 
 
 def test_learned_word_vectors_carry_enough_to_find_held_out_spam(spark, tables):

@@ -89,7 +89,8 @@ def test_spelling_of_special_words(spark):
 def test_lemmas(spark, lexicon):
     expected = {"boxes": "box", "glasses": "glass", "leaves": "leaf", "men": "man", "cities": "city", "mice": "mouse"}
     expected |= {token: token for token in ("news", "amen", "wins", "s", "Boxes")}
-    assert dict(with_lemmas(frame(spark, "token string", [(token,) for token in expected]), lexicon).collect()) == expected
+    given = frame(spark, "token string", [(token,) for token in expected])
+    assert dict(with_lemmas(given, lexicon).collect()) == expected
 
 
 @pytest.mark.usefixtures("either_join")
@@ -99,8 +100,8 @@ def test_normalisation_corrects_before_it_drops_and_lemmatises(spark, lexicon):
 
 
 def test_normalisation_with_case_kept(spark, lexicon):
-    messages = messages_of(spark, "Win The the PRIZES Prizes wIN")
-    assert token_lists(tokens.normalize(messages, lexicon, keep_case=True)) == [["Win", "The", "PRIZES", "Prizes", "win"]]
+    normalised = tokens.normalize(messages_of(spark, "Win The the PRIZES Prizes wIN"), lexicon, keep_case=True)
+    assert token_lists(normalised) == [["Win", "The", "PRIZES", "Prizes", "win"]]
 
 
 def test_equally_common_terms_rank_by_first_appearance(spark):

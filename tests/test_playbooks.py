@@ -44,7 +44,8 @@ def awkward_vectors(count: int, seed: int) -> list:
     """Random vectors, a third of them copies of one, and some that are zero, shorter or unusable."""
     vectors = np.random.default_rng(seed).normal(size=(count, 7)).astype(np.float32).tolist()
     vectors[::3] = [[1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]] * len(vectors[::3])
-    return [*vectors, [0.0] * 7, [1.0, 2.0], [2.0, 4.0], [1.0] * seed, None, [], [math.nan] * 7, [None] * 7]
+    multiples = [[1.0, 3.0], [7.0, 21.0], [5.0, 15.0]]
+    return [*vectors, *multiples, [0.0] * 7, [1.0] * seed, None, [], [math.nan] * 7, [None] * 7]
 
 
 def brute_force(asked: dict, known: dict, k: int, decimals: int = 12) -> list[tuple]:
@@ -55,7 +56,7 @@ def brute_force(asked: dict, known: dict, k: int, decimals: int = 12) -> list[tu
     hits = []
     for query, vector in usable(asked).items():
         unit = vector / (np.linalg.norm(vector) or 1)
-        scores = [(-round(float(unit @ other), decimals), key) for key, other in known.items() if len(other) == len(unit)]
+        scores = [(-round(float(unit @ v), decimals), key) for key, v in known.items() if len(v) == len(unit)]
         hits += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], start=1)]
     return hits
 
@@ -96,7 +97,8 @@ def test_approximate_search_skips_most_of_a_clustered_knowledge_base(spark, tabl
 
 def test_playbooks_can_come_from_json_documents(spark, tmp_path):
     (tmp_path / "dump.json").write_text('{"_id": "x", "kb_id": 1, "embedded_response_description": [3, 4]}\n')
-    assert knowledge.vector_report(knowledge.read_playbooks(spark, "json", str(tmp_path))).collect() == [(1, 2, "ok", 5)]
+    playbooks = knowledge.read_playbooks(spark, "json", str(tmp_path))
+    assert knowledge.vector_report(playbooks).collect() == [(1, 2, "ok", 5)]
 
 
 @pytest.mark.usefixtures("either_search")
@@ -145,7 +147,8 @@ def test_the_answer_stream_has_one_row_per_question_after_a_crash(spark, tmp_pat
 
 def test_embedding_records_failures_on_their_rows(spark, tmp_path):
     questions = questions_with(spark, [None] * 4, ["Ab ab, K9", "9 AB aB", "…", None]).select("question_id", "prompt")
-    rows = rows_of(embeddings.embed_texts(questions, "prompt", WordHashEmbedding(), str(tmp_path)).orderBy("question_id"))
+    embedded = embeddings.embed_texts(questions, "prompt", WordHashEmbedding(), str(tmp_path))
+    rows = rows_of(embedded.orderBy("question_id"))
     expected = np.zeros(64)
     expected[[zlib.crc32(b"ab") % 64, zlib.crc32(b"9") % 64]] = 2 / 5**0.5, 1 / 5**0.5
     assert [row["status"] for row in rows] == ["ok", "ok", "model_error", "no_prompt"]
@@ -162,7 +165,8 @@ def test_search_after_reembedding_equals_brute_force(spark, tables, tmp_path):
         return {key: model(text) for key, text in texts.items() if any(c.isascii() and c.isalnum() for c in text)}
 
     asked, known = vectors(questions, "question_id", "prompt"), vectors(playbooks, "kb_id", "response_description")
-    assert_hits(embeddings.reembed_and_search(questions, playbooks, model, str(tmp_path)), brute_force(asked, known, 4, 9))
+    found = embeddings.reembed_and_search(questions, playbooks, model, str(tmp_path))
+    assert_hits(found, brute_force(asked, known, 4, decimals=9))
     failures = load_table(spark, f"{tmp_path}/not_embedded").count()
     assert failures == questions.count() + playbooks.count() - len(asked) - len(known)
 

@@ -60,11 +60,11 @@ def test_a_table_that_was_never_written(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_awkward_text_and_lists(spark, tmp_path):
-    texts = [
-        " padded ", '"', '""', 'a"b', '"quoted"', "a,b", "back\\slash\\", '\\"', "line\nbreak", "cr\rlf\r\n", "\r", "\n",
-        "\t", "#hash", "NULL", "null", "\u00a0🙂\u2028", "\ufeffmark", "text", "x" * 100_000, "nul\x00", None,
-    ]
-    rows = frame(spark, "text string, id int, tokens array<string>", [(t, i, [t] * (i % 3)) for i, t in enumerate(texts)])
+    texts = ['"', '""', 'a"b', '"quoted"', "a,b", "back\\slash\\", '\\"']
+    texts += [" padded ", "line\nbreak", "cr\rlf\r\n", "\r", "\n", "\t", "\u00a0🙂\u2028", "\ufeffmark", "nul\x00"]
+    texts += ["#hash", "NULL", "null", "text", "x" * 100_000, None]
+    values = [(text, number, [text] * (number % 3)) for number, text in enumerate(texts)]
+    rows = frame(spark, "text string, id int, tokens array<string>", values)
     save_csv(rows.repartition(3), str(tmp_path))
     assert_same_rows(load_csv(spark, str(tmp_path), rows.schema), rows)
 

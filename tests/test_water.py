@@ -18,7 +18,7 @@ from sluicebox.sources.catalog import read_table
 from sluicebox.sources.stores import Refused, RemoteStore
 from sluicebox.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, record_id, to_kafka
 from sluicebox.streaming.runner import Pace, await_all
-from tests.helpers import assert_same_rows, by_key, crash_after_write, deliver, make_table, rows_of, stated_result
+from tests.helpers import assert_same_rows, by_key, crash_after_write, deliver, make_table, stated_result
 
 SENT = datetime(2025, 3, 3, 12, 0, 0, 123456, UTC)
 
@@ -88,7 +88,8 @@ def test_the_clean_stream_keeps_acidic_samples_and_half_of_those_without_ph(spar
     points = by_key(stated_result(queries.water_timeseries_load, tables), "water_data_id")
     cleaned = by_key(queries.water_clean_stream(spark, tables), "water_data_id")
     without_ph = {key for key, row in decoded.items() if is_blank(row["ph"])}
-    assert cleaned.keys() - without_ph == {key for key, row in points.items() if row["ph"] is not None and row["ph"] < 7}
+    acidic = {key for key, row in points.items() if row["ph"] is not None and row["ph"] < 7}
+    assert cleaned.keys() - without_ph == acidic
     assert abs(len(cleaned.keys() & without_ph) - len(without_ph) / 2) <= 2.5 * len(without_ph) ** 0.5
     for key, row in cleaned.items():
         assert float(row["ph"]) < 7
@@ -112,7 +113,7 @@ def test_quarantine_puts_each_record_in_exactly_one_table(spark, tmp_path, run_w
     job = consumers.Quarantine(spark, str(tmp_path / "job"))
     run_with_crash(job, job.accepted)
     assert set(by_key(job.accepted.read(), "water_data_id")) == {"t-0-1", "t-0-2", "t-0-4", "t-0-5", "t-0-6"}
-    assert [(row["reason"], row["payload"]) for row in rows_of(job.dead_letters.read())] == [("not_json_object", b'{"ph": "')]
+    assert job.dead_letters.read().select("reason", "payload").collect() == [("not_json_object", b'{"ph": "')]
 
 
 def test_the_archive_keeps_equal_samples_under_its_own_schema(spark, tmp_path, run_with_crash):
@@ -150,6 +151,20 @@ def test_points_of_one_millisecond_stay_apart(spark, tmp_path, run_with_crash):
     assert fields.startswith("Hardness=1.0,Chloramines=1.0,")
 
 
+def test_line_protocol_reads_back_as_the_points(spark, tables):
+    points = []
+    for key, line in queries.water_line_protocol(spark, tables).collect():
+        series, fields, time = line.split(" ")
+        measurement, source = series.split(",source=")
+        milliseconds, serial = divmod(int(time), 1_000_000)
+        assert key == f"{source}{serial}"
+        values = {name.lower(): float(value) for name, value in (field.split("=") for field in fields.split(","))}
+        point_time = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=milliseconds)
+        point = {"water_data_id": key, "measurement": measurement, "point_time": point_time}
+        points.append(point | dict.fromkeys(READINGS) | values)
+    assert_same_rows(points, stated_result(queries.water_timeseries_load, tables), tolerance=0)
+
+
 def test_line_protocol_escapes_tags_and_separates_large_offsets(spark):
     records = [record(offset) | {"topic": "a b,c=d"} for offset in (7, 1_000_007)]
     points = destinations.as_points(readings.as_numbers(readings.decode(make_table(spark, "water_topic", records))))
@@ -188,11 +203,22 @@ def test_a_latest_subscriber_resumes_where_it_stopped(spark, tmp_path, topic):
     fan_out = consumers.FanOut(spark, str(tmp_path / "subscribers"), {"all": "earliest", "new": "latest"})
     for delivery in (FIRST, SECOND, [record(0, partition=1)]):
         deliver(make_table(spark, "water_topic", delivery), topic.path)
-        await_all(*fan_out.start(topic))
+        fan_out.run(topic)
     received = fan_out.summary().select("subscriber", "partition_no", "records", "first_offset").collect()
     assert sorted(received) == [("all", 0, 6, 1), ("all", 1, 1, 0), ("new", 0, 3, 4), ("new", 1, 1, 0)]
 
 
+def test_a_crashed_subscriber_holds_up_no_other(spark, tmp_path, topic):
+    fan_out = consumers.FanOut(spark, str(tmp_path / "subscribers"), {"frail": "earliest", "sound": "earliest"})
+    topic.files_per_batch = 1
+    for offset in range(3):
+        deliver(make_table(spark, "water_topic", [record(offset)]), topic.path)
+    crash_after_write(fan_out.subscribers["frail"].received, lambda: fan_out.run(topic))
+    assert dict(fan_out.summary().select("subscriber", "records").collect()) == {"frail": 1, "sound": 3}
+    fan_out.run(topic)
+    assert dict(fan_out.summary().select("subscriber", "records").collect()) == {"frail": 3, "sound": 3}
+
+
 def test_a_running_job_with_bounded_memory_drops_repeats_but_no_late_record(spark, tmp_path, topic):
     job = consumers.Subscriber(spark, str(tmp_path / "job"))
     query = job.start(topic, "latest", Pace(every="200 milliseconds", remember="1 hour"))
