@@ -1,7 +1,7 @@
 """The command line: ``python -m sluicebox <workload> <command> ...``.
 
-A command is a function whose first parameter is the session. Its other parameters become the arguments,
-and those with a default become options.
+A command is a function. Its parameter ``spark`` gets the session, the others become the arguments, and those
+with a default become options.
 """
 
 import argparse
@@ -36,7 +36,7 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
     """Run one query on a folder of input tables, and save its result or show the first rows."""
     queries = all_queries()
     if name not in queries:
-        raise SystemExit(f"There is no query {name!r}. Choose from: {', '.join(sorted(queries))}")
+        raise SystemExit(f"There is no query {name!r}; see the command list-queries")
     result = queries[name](spark, tables)
     if output:
         save_table(result, output)
@@ -44,6 +44,12 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
         result.show()
 
 
+def list_queries() -> None:
+    """List the queries, with what each returns."""
+    for name, function in all_queries().items():
+        print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+
+
 def compact(spark: SparkSession, table: str) -> None:
     """Merge the commits of a table that a stream has written. Stop the stream first."""
     Table.open(spark, table).compact()
@@ -54,7 +60,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("sluicebox").setLevel(logging.INFO)
     command = options.pop("_command")
-    command(SparkSession.getActiveSession() or build_session(), **options)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = SparkSession.getActiveSession() or build_session()
+    command(**options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         commands = top.add_parser(workload, help=summary, description=summary).add_subparsers(required=True)
         for command in public_functions(import_module(f"sluicebox.plans.{workload}.commands")).values():
             _add_command(commands, command)
-    for command in (query, compact):
+    for command in (query, list_queries, compact):
         _add_command(top, command)
     return parser
 
@@ -74,7 +82,9 @@ def _add_command(commands, command: Callable) -> None:
     text = inspect.getdoc(command)
     parser = commands.add_parser(command.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
     parser.set_defaults(_command=command)
-    for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+    for name, parameter in inspect.signature(command).parameters.items():
+        if name == "spark":
+            continue
         if parameter.default is parameter.empty:
             parser.add_argument(name, **_conversion(parameter.annotation))
         else:

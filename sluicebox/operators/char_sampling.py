@@ -104,26 +104,25 @@ def _starting_contexts(draws: DataFrame, texts: DataFrame, order: Sequence[str],
 def _extend_by_joins(drafts: DataFrame, windows: DataFrame, tickets: list[Column], width: int) -> DataFrame:
     """Nearly every draft ends in a whole known context. Only the others look up their shorter endings."""
     options = F.sort_array(F.collect_list(F.struct("next_char", "occurrences"))).alias("options")
-    entry = F.struct(options, F.sum("occurrences").alias("total")).alias("entry")
-    contexts = materialize(next_char_counts(windows, width).groupBy("context").agg(entry))
+    counts = next_char_counts(windows, width)
+    contexts = materialize(counts.groupBy("context").agg(options, F.sum("occurrences").alias("total")))
     is_whole = F.length("context") == width
-    whole, shorter = Lookup(contexts.where(is_whole), ["context"]), Lookup(contexts.where(~is_whole), ["context"])
+    whole, shorter = (Lookup(contexts.where(kind), ["context"], uses="total") for kind in (is_whole, ~is_whole))
     for ticket in tickets:
+        longer = F.concat("draft", _drawn(F.col("options"), ticket % F.col("total")))
         matched = materialize(whole.attach(drafts.withColumn("context", F.right("draft", F.lit(width)))))
-        lost = matched.where(F.isnull("entry")).withColumn("context", F.explode(endings("draft", width - 1)))
-        longest = F.max_by("entry", F.length("context")).alias("entry")
-        recovered = shorter.attach(lost.drop("entry"), "inner").groupBy("draft_id", "draft").agg(longest)
-        known = matched.dropna(subset="entry").drop("context").unionByName(materialize(recovered))
-        drafts = known.select("draft_id", F.concat("draft", _drawn(F.col("entry"), ticket)).alias("draft"))
+        lost = matched.where(F.isnull("total")).select("draft_id", "draft")
+        found = shorter.attach(lost.withColumn("context", F.explode(endings("draft", width - 1))), "inner")
+        recovered = found.groupBy("draft_id").agg(F.max_by(longer, F.length("context")))
+        drafts = materialize(matched.dropna(subset="total").select("draft_id", longer.alias("draft")).union(recovered))
     return drafts
 
 
-def _drawn(entry: Column, ticket: Column) -> Column:
+def _drawn(options: Column, ticket: Column) -> Column:
     """The option on which a ticket falls when each takes as many tickets as it has occurrences."""
 
     def advance(state: Column, option: Column) -> Column:
         choice = F.when(state["left"] >= 0, option["next_char"]).otherwise(state["choice"])
         return F.struct((state["left"] - option["occurrences"]).alias("left"), choice.alias("choice"))
 
-    start = F.struct((ticket % entry["total"]).alias("left"), F.lit("").alias("choice"))
-    return F.aggregate(entry["options"], start, advance)["choice"]
+    return F.aggregate(options, F.struct(ticket.alias("left"), F.lit("").alias("choice")), advance)["choice"]

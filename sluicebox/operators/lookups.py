@@ -1,12 +1,9 @@
 """Many-to-one joins that stay balanced whatever the size of the table and the skew of the keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -28,8 +25,7 @@ def row_bytes(table: DataFrame) -> Column:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the budget. This runs a job, so materialise a costly table first."""
-    size = table.agg(F.sum(row_bytes(table))).first()[0]
-    return (size or 0) <= broadcast_budget(table.sparkSession)
+    return _measure(table).total <= broadcast_budget(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -52,7 +48,9 @@ class Lookup:
         self.table = table
         self.keys = list(keys)
         self.uses = uses
-        self.is_small = fits_broadcast(table)
+        size = _measure(table)
+        self.is_small = size.total <= broadcast_budget(table.sparkSession)
+        self.widest_row = size.widest
 
     def steady(self, rows: DataFrame) -> DataFrame:
         """Costly rows, made ready for ``attach``, which reads them more than once unless the table is small."""
@@ -62,16 +60,13 @@ class Lookup:
         """Join the table's other columns to ``rows``. ``how`` is 'left' or 'inner'."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = self._hot_entries(rows)
-        keyed = rows.dropna(subset=self.keys)
-        cold_rows = keyed.join(F.broadcast(hot.select(*self.keys)), self.keys, "left_anti")
-        hot_rows = rows.join(F.broadcast(hot), self.keys, "left")
-        if how == "inner":
-            hot_rows = hot_rows.where("_listed")
-        else:
-            null_keys = [f"`{key}` IS NULL" for key in self.keys]
-            hot_rows = hot_rows.where(" OR ".join(["_listed IS NOT NULL", *null_keys]))
-        return hot_rows.drop("_listed").unionByName(cold_rows.join(self.table.hint("merge"), self.keys, how))
+        hot = self._hot_by_own_uses if self.uses else self._hot_among(rows)
+        # A null key matches nothing, so its rows stay where they are, like those of the hot keys.
+        has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
+        settled = F.col("_listed") if how == "inner" else F.isnotnull("_listed") | ~has_key
+        hot_rows = rows.join(F.broadcast(hot), self.keys, "left").where(settled).drop("_listed")
+        cold_rows = rows.where(has_key).join(F.broadcast(hot.select(*self.keys)), self.keys, "left_anti")
+        return hot_rows.unionByName(cold_rows.join(self.table.hint("merge"), self.keys, how))
 
     def attach_to_elements(self, rows: DataFrame, column: str) -> DataFrame:
         """One row per element of an array of keys, with its ``position`` and its entry, if there is one.
@@ -82,59 +77,27 @@ class Lookup:
         elements = self.steady(rows).select("*", F.posexplode_outer(column).alias("position", key))
         return self.attach(elements.drop(column))
 
-    def _hot_entries(self, rows: DataFrame) -> DataFrame:
-        """The entries of the hot keys. ``_listed`` is false for hot keys that the table lacks."""
-        listed = self.table.withColumn("_listed", F.lit(True))
-        if self.uses:
-            usage = entries = listed.withColumn("_uses", F.col(self.uses))
-        else:
-            usage = materialize(rows.groupBy(*self.keys).agg(F.count("*").alias("_uses")))
-            entries = usage.join(listed, self.keys, "left").fillna({"_listed": False})
-        share = F.try_divide("_uses", usage.agg(F.sum("_uses")).scalar())
-        is_hot = share * broadcast_budget(rows.sparkSession) >= row_bytes(self.table)
-        return materialize(entries.where(is_hot).drop("_uses"))
-
-
-class Translation(Lookup):
-    """A lookup of two columns, key and value, that rewrites arrays of keys.
-
-    A key with a null value is left out. So is a key that the table lacks, unless ``keep_unknown`` is set.
-    """
+    @cached_property
+    def _hot_by_own_uses(self) -> DataFrame:
+        entries = self.table.withColumns({"_listed": F.lit(True), "_uses": F.col(self.uses)})
+        return self._hottest(entries, entries)
 
-    def __init__(self, table: DataFrame, keep_unknown: bool = False):
-        super().__init__(table.toDF("_key", "_value").withColumn("_known", F.lit(True)), ["_key"])
-        self.keep_unknown = keep_unknown
+    def _hot_among(self, rows: DataFrame) -> DataFrame:
+        """``_listed`` is false for the hot keys that the table lacks."""
+        usage = materialize(rows.groupBy(*self.keys).agg(F.count("*").alias("_uses")))
+        entries = usage.join(self.table.withColumn("_listed", F.lit(True)), self.keys, "left")
+        return self._hottest(entries.fillna({"_listed": False}), usage)
 
-    def apply(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace each key in ``column`` by its value, in order. The other columns must identify the row.
+    def _hottest(self, entries: DataFrame, usage: DataFrame) -> DataFrame:
+        share = F.try_divide("_uses", usage.agg(F.sum("_uses")).scalar())
+        is_hot = share * broadcast_budget(entries.sparkSession) >= row_bytes(self.table)
+        return materialize(entries.where(is_hot).drop("_uses"))
 
-        A small table is applied to the arrays in place. For a large one they are taken apart and regrouped.
-        """
-        others = [name for name in rows.columns if name != column]
-        if self.is_small and not self.keep_unknown:
-            return rows.select(*others, self._in_place(column).alias(column))
-        value = "if(_known, _value, _key)" if self.keep_unknown else "_value"
-        found = F.expr(f"if({value} IS NULL, NULL, struct(position, {value} AS value))")
-        in_order = F.sort_array(F.collect_list(found))["value"]
-        return self.attach_to_elements(rows, column).groupBy(*others).agg(in_order.alias(column))
 
-    @cached_property
-    def _in_place(self) -> Callable[[str], Column]:
-        entries = self.table.dropna().toArrow()
-        shared = self.table.sparkSession.sparkContext.broadcast(
-            (entries["_key"].combine_chunks(), entries["_value"].combine_chunks())
-        )
-
-        @F.arrow_udf(ArrayType(self.table.schema["_value"].dataType))
-        def translate(lists: pa.Array) -> pa.Array:
-            keys, values = shared.value
-            places = pc.index_in(lists.flatten(), keys)
-            found_before = np.append(0, np.cumsum(places.is_valid()))
-            starts = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-            return pa.ListArray.from_arrays(found_before[starts], values.take(places.drop_null()))
-
-        # Marked so that Spark never copies the call into a filter that it infers.
-        return translate.asNondeterministic()
+def _measure(table: DataFrame) -> Row:
+    """The bytes of the whole table, as ``total``, and of its ``widest`` row."""
+    sizes = table.select(row_bytes(table).alias("bytes"))
+    return sizes.selectExpr("coalesce(sum(bytes), 0) AS total", "coalesce(max(bytes), 0) AS widest").first()
 
 
 def _bytes(value: str, data_type: DataType) -> str:

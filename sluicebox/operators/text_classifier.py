@@ -5,12 +5,10 @@ while it is trained, whatever the size of the vocabulary.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +22,8 @@ MAX_BUCKETS = 2**22
 # Every term starts with this many imaginary uses, split like all real ones, so a rare term weighs little.
 _PRIOR_USES = 5.0
 _FEWEST_CALIBRATION_ROWS = 10
-_CALIBRATION_ITERATIONS = 20
-_CALIBRATION_PENALTY = 1e-4
+_CALIBRATION_ITERATIONS = 100
+_ASSUMED_LABEL_NOISE = 0.02
 # The curvature used in an epoch is an upper estimate, so a longer step than Newton's is safe.
 _STEP = 1.8
 
@@ -56,26 +54,31 @@ WORDS = Terms()
 
 @dataclass(frozen=True)
 class TextModel:
-    """What each bucket adds to the log-odds of class 1. The shared bucket's weight is the intercept."""
+    """What each bucket adds to the log-odds of class 1. The shared bucket's weight is the intercept.
+
+    ``noise`` is the share of wrong labels; no probability comes closer than that to 0 or 1.
+    """
 
     terms: Terms
     weights: np.ndarray
+    noise: float = 0.0
 
     def with_predictions(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``prediction``."""
-        scored = rows.withColumn("probability", logistic(log_odds([self])[0]))
-        return scored.withColumn("prediction", predicted_class())
+        probability = logistic(log_odds([self])[0]) * (1 - 2 * self.noise) + self.noise
+        return rows.withColumn("probability", probability).withColumn("prediction", predicted_class())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row, to be saved like any table."""
         subword_size = pa.array([self.terms.subword_size], pa.int32())
-        return spark.createDataFrame(pa.table({"subword_size": subword_size, "weights": [self.weights]}))
+        row = {"subword_size": subword_size, "noise": [self.noise], "weights": [self.weights]}
+        return spark.createDataFrame(pa.table(row))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TextModel":
         saved = table.toArrow()
         weights = saved["weights"][0].values.to_numpy()
-        return cls(Terms(len(weights) - 1, saved["subword_size"][0].as_py()), weights)
+        return cls(Terms(len(weights) - 1, saved["subword_size"][0].as_py()), weights, saved["noise"][0].as_py())
 
 
 def log_odds(models: Sequence[TextModel], hashed: Column | None = None) -> Column:
@@ -96,7 +99,8 @@ def fit_naive_bayes(train: DataFrame, terms: Terms = WORDS) -> TextModel:
     sums = uses.groupBy("bucket").agg(*_class_counts())
     counts = _by_bucket(sums, terms.buckets + 1)
     term_counts, row_counts = counts[:, :-1], counts[:, -1:]
-    totals = term_counts.sum(axis=1, keepdims=True) + 1
+    # One-off terms, such as invented words, would make every other term look rare in their class.
+    totals = term_counts[:, term_counts.sum(axis=0) > 2].sum(axis=1, keepdims=True) + 1
     evidence = np.log(np.hstack([term_counts * totals.sum() / totals + _PRIOR_USES, row_counts + 1]))
     return TextModel(terms, evidence[1] - evidence[0])
 
@@ -108,15 +112,19 @@ def calibrate(model: TextModel, validation: DataFrame) -> TextModel:
     shifts every weight if the training rows are unlike real ones. A regression on a row's log-odds and its
     number of terms measures both. The model stays as it is if a class has too few rows for that.
     """
-    features = array_to_vector(F.array(log_odds([model], F.col("hashed"))[0], F.size("hashed").cast("double")))
-    examples = materialize(_examples(validation, model.terms).select("label", features.alias("features")))
-    if min(examples.agg(*_class_counts()).first()) < _FEWEST_CALIBRATION_ROWS:
+    scored = _examples(validation, model.terms).select(
+        "label", log_odds([model], F.col("hashed"))[0].alias("log_odds"), F.size("hashed").alias("terms")
+    )
+    # Both axes are logarithmic, so the number of cells is bounded however many rows there are.
+    cells = scored.groupBy("label", F.round(F.asinh("log_odds") * 32), F.round(F.log("terms") * 16))
+    cells = cells.agg(F.count("*").alias("rows"), F.avg("log_odds").alias("log_odds"), F.avg("terms").alias("terms"))
+    labels, rows, *features = map(np.asarray, cells.select("label", "rows", "log_odds", "terms").toArrow().columns)
+    if np.bincount(labels, rows, 2).min() < _FEWEST_CALIBRATION_ROWS:
         return model
-    fitted = LogisticRegression(maxIter=_CALIBRATION_ITERATIONS, regParam=_CALIBRATION_PENALTY, tol=1e-4).fit(examples)
-    scale, level = fitted.coefficients
+    (scale, level, shift), noise = _regress_with_noise(np.column_stack([*features, np.ones(len(rows))]), labels, rows)
     weights = model.weights * scale + level
-    weights[-1] += fitted.intercept
-    return replace(model, weights=weights)
+    weights[-1] += shift
+    return TextModel(model.terms, weights, noise)
 
 
 def train_epochs(train: DataFrame, epochs: int = EPOCHS, terms: Terms = WORDS) -> Iterator[TextModel]:
@@ -134,6 +142,20 @@ def train_epochs(train: DataFrame, epochs: int = EPOCHS, terms: Terms = WORDS) -
         yield TextModel(terms, weights)
 
 
+def _regress_with_noise(features: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic coefficients and the share of wrong labels, which would otherwise flatten the fit."""
+    signs = 2.0 * labels - 1
+    coefficients, noise = np.zeros(features.shape[1]), _ASSUMED_LABEL_NOISE
+    for _ in range(_CALIBRATION_ITERATIONS):
+        agreement = _logistic(signs * (features @ coefficients))
+        trust = (1 - noise) * agreement / (noise + (1 - 2 * noise) * agreement)
+        slope = features.T @ (rows * signs * (trust - agreement)) - coefficients
+        curvature = (features.T * rows * agreement * (1 - agreement)) @ features + np.eye(len(coefficients))
+        coefficients += np.linalg.solve(curvature, slope)
+        noise = (rows @ (1 - trust) + 1) / (rows.sum() + 2)
+    return coefficients, float(noise)
+
+
 def _derivatives(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Per bucket, the slope of the summed cross-entropy and its curvature if all weights move at once."""
     shared = examples.sparkSession.sparkContext.broadcast(weights)
@@ -142,7 +164,7 @@ def _derivatives(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
         slope, curvature = np.zeros((2, len(shared.value)))
         for batch in batches:
             buckets, lengths = batch["hashed"].flatten().to_numpy(), batch["hashed"].value_lengths().to_numpy()
-            chance = 0.5 + 0.5 * np.tanh(_weight_sums(shared.value, batch["hashed"]) / 2)
+            chance = _logistic(_weight_sums(shared.value, batch["hashed"]))
             error = chance - batch["label"].to_numpy()
             # A confident mistake has hardly any curvature here, but gains it as the step corrects it.
             bend = np.maximum(chance * (1 - chance), np.abs(error) / 4) * lengths
@@ -174,3 +196,7 @@ def _by_bucket(sums: DataFrame, size: int) -> np.ndarray:
 def _weight_sums(weights: np.ndarray, hashed: pa.ListArray) -> np.ndarray:
     owners = np.arange(len(hashed)).repeat(hashed.value_lengths().to_numpy())
     return np.bincount(owners, weights[hashed.flatten().to_numpy()], len(hashed))
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)

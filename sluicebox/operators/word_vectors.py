@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.draws import DEFAULT_SEED, random_key
-from sluicebox.operators.lookups import Lookup, Translation, broadcast_budget
+from sluicebox.operators.lookups import Lookup, broadcast_budget
+from sluicebox.operators.translation import Translation
 from sluicebox.scratch import materialize
 
 VECTOR_SIZE = 100

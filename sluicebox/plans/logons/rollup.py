@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluicebox.functions.times import SECONDS_PER_DAY, utc_date
 from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, DISTINCT_COUNTS
 from sluicebox.sources.tables import Table
-from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_appends, without_local_repeats
+from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_appends
 
 # Windows security event codes.
 LOGON_SUCCEEDED = 4624
@@ -72,7 +72,7 @@ class RollupStream:
         self.progress = f"{folder}/progress"
 
     def start(self, events: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
-        facts = without_local_repeats(_facts(logons(events)))
+        facts = _facts(logons(events))
         counts = first_arrivals(facts, facts.columns, pace).groupBy(*ACCOUNT_DAY).agg(*_fact_counts())
         return start_appends(counts, self.daily, self.progress, pace)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.operators.partitioning import spread
-from sluicebox.sources.raw_csv import ParsedFiles, parse_files, parse_folder
+from sluicebox.sources.raw_csv import ParsedFiles, parse_files
+from sluicebox.sources.raw_csv_folders import parse_folder
 from sluicebox.sources.tables import Table, save_table, save_tables
 from sluicebox.streaming.runner import DRAIN, Pace, start_appends
 

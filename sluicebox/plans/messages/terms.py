@@ -29,9 +29,10 @@ def term_counts(uses: DataFrame) -> DataFrame:
 def term_shares(uses: DataFrame) -> DataFrame:
     """Per label and token, its ``occurrences``, the class's size in tokens and the token's share of that."""
     counts = materialize(term_counts(uses).drop("first_msg_id"))
-    one_per_class = counts.groupBy("label").agg(F.sum("occurrences").alias("class_tokens"))
+    # One row per class, so at most two.
+    totals = counts.groupBy("label").agg(F.sum("occurrences").alias("class_tokens"))
     share = F.col("occurrences") / F.col("class_tokens")
-    return counts.join(F.broadcast(one_per_class), "label").withColumn("token_share", share)
+    return counts.join(F.broadcast(totals), "label").withColumn("token_share", share)
 
 
 def top_terms(lists: DataFrame, count: int = TOP_TERMS) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions import text
 from sluicebox.operators.lemmas import with_lemmas
-from sluicebox.operators.lookups import Translation
 from sluicebox.operators.spelling import correct_words
+from sluicebox.operators.translation import Translation
 from sluicebox.scratch import materialize
 
 # Up to this many stop words go into the plan as a literal set; more are looked up by a join.

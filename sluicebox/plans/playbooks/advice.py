@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.vectors import is_usable
 from sluicebox.operators.inference import EmbeddingModel, LanguageModel, complete
-from sluicebox.operators.lookups import Translation
 from sluicebox.operators.neighbours import CosineSearch
+from sluicebox.operators.translation import Translation
 from sluicebox.plans.playbooks.embeddings import embed_playbooks, embed_texts, search_among
 from sluicebox.plans.playbooks.knowledge import PLAYBOOKS_PER_QUESTION, QUESTION_VECTOR, playbook_vectors
 from sluicebox.sources.tables import Table, save_table

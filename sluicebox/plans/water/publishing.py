@@ -18,7 +18,6 @@ ARCHIVE_TOPIC = "water_archive"
 CLEAN_TOPIC = "water_clean"
 
 _SAMPLE_ID_HEADER = "sample_id"
-_PARTITIONS = 12
 
 
 def read_samples_csv(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -43,13 +42,7 @@ def publish_samples(samples: DataFrame, topics: Sequence[Topic], export: str) ->
         F.lit(_SAMPLE_ID_HEADER),
         sample_id.cast("string"),
     )
-    records = samples.select(
-        F.pmod(F.hash(sample_id), _PARTITIONS).alias("partition_no"),
-        sample_id.alias("record_offset"),
-        F.current_timestamp().alias("sent_at"),
-        payload().alias("payload"),
-        headers.alias("headers"),
-    )
+    records = samples.withColumns({"sent_at": F.current_timestamp(), "payload": payload(), "headers": headers})
     side_by_side(samples.sparkSession, *[partial(topic.publish, records, export) for topic in topics])
 
 

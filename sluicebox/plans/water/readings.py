@@ -31,8 +31,8 @@ NEUTRAL_PH = 7
 
 
 def identify(records: DataFrame) -> DataFrame:
-    """Add ``water_data_id`` to topic records. It is the same for every delivery of a record."""
-    return records.withColumn("water_data_id", record_id()).drop("topic", "headers")
+    """Topic records as ``water_data_id``, which all deliveries of a record share, ``sent_at`` and ``payload``."""
+    return records.select(record_id().alias("water_data_id"), "sent_at", "payload")
 
 
 def parse(records: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Headed CSV files, read and written so that quotes, line breaks and white space survive."""
 
-import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from sluicebox.operators.ordering import number_rows
-from sluicebox.sources import filesystem
 from sluicebox.sources.tables import Table
 
 # Quoting as in RFC 4180. Spark's defaults escape with a backslash and trim what they write.
@@ -22,21 +20,6 @@ DIALECT = {
 }
 
 
-def detect_encoding(spark: SparkSession, path: str) -> str:
-    """'utf-16' after its byte-order mark, 'utf-8' if the whole file is valid as such, else 'latin-1'."""
-    if filesystem.read_bytes(spark, path, 2) in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
-        return "utf-16"
-    invalid = spark.read.text(filesystem.escape_glob(path)).where(~F.is_valid_utf8("value"))
-    return "utf-8" if invalid.isEmpty() else "latin-1"
-
-
-def read_encoded_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Read one file of any size, in an encoding that ``detect_encoding`` names, with every field as text."""
-    charset = "iso-8859-1" if encoding == "latin-1" else encoding
-    reader = spark.read.options(**DIALECT | {"enforceSchema": True, "encoding": charset})
-    return reader.csv(filesystem.escape_glob(path))
-
-
 def read_text_csv(spark: SparkSession, path: str, names: Sequence[str] = (), **options) -> DataFrame:
     """Read every field as text. Empty and missing cells become the empty string.
 

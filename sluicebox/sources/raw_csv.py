@@ -5,18 +5,12 @@ so here each file is decoded and matched with its own header, in the JVM and in
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.evaluation import once
-from sluicebox.operators.lookups import broadcast_if_small
-from sluicebox.operators.ordering import number_rows
-from sluicebox.sources.csv_files import detect_encoding, read_encoded_csv
-
-LARGE_FILE_BYTES = 128 * 2**20
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -35,22 +29,6 @@ class ParsedFiles(NamedTuple):
     rejected: DataFrame
 
 
-def parse_folder(
-    spark: SparkSession, folder: str, columns: Sequence[str], pattern: str = "*.csv", large: int = LARGE_FILE_BYTES
-) -> ParsedFiles:
-    """``parse_files`` for the matching files below ``folder``, which are numbered in the order of their paths.
-
-    A file of over ``large`` bytes is not held in memory, but streamed through Spark's CSV source.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = files.withColumnsRenamed({"path": "file_name", "content": "file_bytes"})
-    listing = number_rows(files.select("file_name", "length"), ["file_name"], "file_id")
-    is_large = F.col("length") > large
-    parts = [parse_files(files.where(~is_large).join(broadcast_if_small(listing), "file_name"), columns)]
-    parts += [_parse_large(spark, file.file_id, file.file_name, columns) for file in listing.where(is_large).collect()]
-    return ParsedFiles(*(reduce(DataFrame.unionByName, tables) for tables in zip(*parts)))
-
-
 def parse_files(files: DataFrame, columns: Sequence[str]) -> ParsedFiles:
     """Read the fields under ``columns`` from each file whose header names them all.
 
@@ -66,7 +44,7 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> ParsedFiles:
         .when(F.array_contains(places, 0), "bad_header")
     )
     checked = (
-        files.withColumn("file_encoding", _encoding(content))
+        files.withColumn("file_encoding", file_encoding(content, F.is_valid_utf8(content.cast("string"))))
         .withColumn("text", once(_decode(content, F.col("file_encoding"))))
         .withColumn("header", once(F.transform(_fields(first_record), _unquote)))
         .withColumns({"reason": reason, "places": places})
@@ -89,21 +67,10 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> ParsedFiles:
     )
 
 
-def _parse_large(spark: SparkSession, file_id: int, path: str, columns: Sequence[str]) -> ParsedFiles:
-    encoding = detect_encoding(spark, path)
-    rows = read_encoded_csv(spark, path, encoding)
-    accepted = set(columns) <= set(rows.columns)
-    about = {"file_id": F.lit(file_id), "file_encoding": F.lit(encoding)}
-    fields = rows.select(*columns) if accepted else rows.select(*[F.lit("").alias(name) for name in columns]).limit(0)
-    # Quoted line breaks make the file one partition, in which these ids count the records.
-    records = fields.withColumns({**about, "record_no": (F.monotonically_increasing_id() + 1).cast("int")})
-    rejection = {**about, "file_name": F.lit(path), "reason": F.lit("bad_header")}
-    return ParsedFiles(records, spark.range(0 if accepted else 1).withColumns(rejection).drop("id"))
-
-
-def _encoding(content: Column) -> Column:
-    has_mark = F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
-    return F.when(has_mark, "utf-16").when(F.is_valid_utf8(content.cast("string")), "utf-8").otherwise("latin-1")
+def file_encoding(start: Column, is_utf8: Column) -> Column:
+    """'utf-16' if the file starts with its byte-order mark, else 'utf-8' if it is valid as such, else 'latin-1'."""
+    has_mark = F.hex(F.substring(start, 1, 2)).isin("FFFE", "FEFF")
+    return F.when(has_mark, "utf-16").when(is_utf8, "utf-8").otherwise("latin-1")
 
 
 def _decode(content: Column, encoding: Column) -> Column:

@@ -98,14 +98,17 @@ class Table:
         start = max((commit.number for commit in commits if commit.replaces_all), default=0)
         return [commit.folder for commit in commits if commit.number >= start]
 
+    def next_number(self) -> int:
+        """The number of the next write. Unfinished attempts keep theirs, so a retry never meets their files."""
+        latest = filesystem.find_last(self.spark, self.path, "commit=*")
+        return _parse_commit(latest).number + 1 if latest else 1
+
     def _complete(self, pattern: str) -> list[Commit]:
         markers = filesystem.find(self.spark, self.path, f"commit={pattern}/_SUCCESS")
         return [_parse_commit(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _write(self, rows: DataFrame, extent: str, commit_id: str) -> None:
-        # Unfinished attempts keep their number, so a retry never meets their files.
-        latest = filesystem.find_last(self.spark, self.path, "commit=*")
-        number = _parse_commit(latest).number + 1 if latest else 1
+        number = self.next_number()
         if number == 1 and (self.keys or self.partition_by or self.options):
             layout = json.dumps({name: getattr(self, name) for name in _LAYOUT_FIELDS})
             filesystem.write_text(self.spark, f"{self.path}/{_LAYOUT_FILE}", layout)

@@ -16,6 +16,9 @@ from sluicebox.sources.tables import Table, load_table
 RECORD_SCHEMA = SCHEMAS["water_topic"]
 RECORD_ID_HEADER = "record_id"
 
+_SENT_AT_HEADER = "sent_at_micros"
+_ROWS_PER_TASK = 2**33
+
 Start = Literal["earliest", "latest"]
 
 
@@ -32,7 +35,7 @@ class Topic(Protocol):
     name: str
 
     def publish(self, records: DataFrame, commit_id: str | None = None) -> None:
-        """Send records without a key. A broker assigns its own partitions and offsets."""
+        """Send rows of ``sent_at``, ``payload`` and ``headers`` without a key. The topic gives them a position."""
 
     def subscribe(self, start: Start, progress: str) -> DataFrame:
         """The records as a stream. ``start`` counts only the first time that ``progress`` is used."""
@@ -43,10 +46,7 @@ class Topic(Protocol):
 
 @dataclass
 class FolderTopic:
-    """A topic kept as files. Records stay at the partition and offset that their publisher gave them.
-
-    ``path`` may instead hold plain Parquet files, such as a dump of a real topic.
-    """
+    """A topic kept as files. ``path`` may also hold plain Parquet files, such as a dump of a real topic."""
 
     spark: SparkSession
     name: str
@@ -54,8 +54,11 @@ class FolderTopic:
     files_per_batch: int = FILES_PER_BATCH
 
     def publish(self, records: DataFrame, commit_id: str | None = None) -> None:
-        columns = ["partition_no", "record_offset", "sent_at", "payload", "headers"]
-        Table(self.spark, self.path).append(records.select(F.lit(self.name).alias("topic"), *columns), commit_id)
+        log = Table(self.spark, self.path)
+        # Each task fills one partition, and every commit's offsets lie above those of the one before.
+        offset = F.monotonically_increasing_id() % _ROWS_PER_TASK + log.next_number() * _ROWS_PER_TASK
+        position = {"topic": F.lit(self.name), "partition_no": F.spark_partition_id(), "record_offset": offset}
+        log.append(records.withColumns(position).select(*position, "sent_at", "payload", "headers"), commit_id)
 
     def subscribe(self, start: Start, progress: str) -> DataFrame:
         records = stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.files_per_batch)
@@ -113,20 +116,23 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     def last_value(name: Column) -> Column:
         return F.element_at(F.filter("headers", lambda header: header["key"] == name), -1)["value"].cast("string")
 
-    return messages.select(
+    headers = F.map_from_arrays(names, F.transform(names, last_value))
+    return messages.withColumn("headers", headers).selectExpr(
         "topic",
-        F.col("partition").alias("partition_no"),
-        F.col("offset").alias("record_offset"),
-        F.col("timestamp").alias("sent_at"),
-        F.col("value").alias("payload"),
-        F.map_from_arrays(names, F.transform(names, last_value)).alias("headers"),
+        "partition AS partition_no",
+        "offset AS record_offset",
+        f"coalesce(timestamp_micros(try_cast(headers['{_SENT_AT_HEADER}'] AS bigint)), timestamp) AS sent_at",
+        "value AS payload",
+        "headers",
     )
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Records as the keyless rows that the Kafka connector writes."""
-    headers = F.map_entries("headers").cast("array<struct<key: string, value: binary>>")
-    return records.select(F.col("payload").alias("value"), headers.alias("headers"))
+    """Records as the keyless rows that the Kafka connector writes. It cannot set a time, so a header does."""
+    sent_at = F.create_map(F.lit(_SENT_AT_HEADER), F.unix_micros("sent_at").cast("string"))
+    headers = F.concat(F.coalesce(F.map_entries("headers"), F.array()), F.map_entries(sent_at))
+    as_bytes = headers.cast("array<struct<key: string, value: binary>>")
+    return records.select(F.col("payload").alias("value"), as_bytes.alias("headers"))
 
 
 def _checked(start: str) -> str:

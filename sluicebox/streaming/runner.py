@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,23 +53,12 @@ CONTINUOUS = Pace(every="5 seconds")
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], pace: Pace = DRAIN) -> DataFrame:
     """Pass each key once. Keys expire by arrival time, so no record is ever dropped for being late."""
+    keys = list(keys)
+    thinned = _without_local_repeats(stream, keys)
     if pace.remember is None:
-        return stream.dropDuplicates(list(keys))
-    stamped = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", pace.remember)
-    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival")
-
-
-def without_local_repeats(stream: DataFrame) -> DataFrame:
-    """Drop the equal rows that lie close together, without a shuffle.
-
-    Unlike an aggregation, a stream's ``dropDuplicates`` sends every copy of a hot row to the same task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
+        return thinned.dropDuplicates(keys)
+    stamped = thinned.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", pace.remember)
+    return stamped.dropDuplicatesWithinWatermark(keys).drop("_arrival")
 
 
 def start_appends(
@@ -123,6 +113,18 @@ def await_all(*queries: StreamingQuery, independent: bool = False) -> None:
         query.awaitTermination()
 
 
+def _without_local_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """A stream's ``dropDuplicates`` has no partial step, and would send all copies of a hot key to one task."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch).append_column("_place", pa.array(np.arange(len(batch))))
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def _start(stream: DataFrame, deliver: Deliver, progress: str, pace: Pace, mode: str) -> StreamingQuery:
     stream_id = _stream_id(stream.sparkSession, progress)
     writer = stream.writeStream.foreachBatch(lambda batch, number: deliver(batch, f"{stream_id}.{number}"))

@@ -65,7 +65,9 @@ def test_water_commands(spark, small, run, size, tmp_path):
     assert len(Table.open(spark, str(tmp_path / "items")).live_folders()) == 1
 
 
-def test_any_query_can_be_run_by_name(small, run, size):
+def test_any_query_can_be_run_by_name(small, run, size, capsys):
+    run("list-queries")
+    assert "sms_class_balance" in capsys.readouterr().out
     run(f"query sms_class_balance {small} --output ./balance")
     assert size("balance") == 2
     with pytest.raises(SystemExit, match="no query 'nonsense'"):

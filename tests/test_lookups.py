@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.operators.lookups import BROADCAST_SETTING, Lookup, Translation, fits_broadcast
+from sluicebox.operators.lookups import BROADCAST_SETTING, Lookup, fits_broadcast
+from sluicebox.operators.translation import Translation
 from tests.helpers import assert_same_rows, by_key, frame
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from sluicebox.plans.messages import exploration, intake, queries
 from sluicebox.sources.catalog import read_table, stream_table
-from sluicebox.sources.raw_csv import parse_files, parse_folder
+from sluicebox.sources.raw_csv import parse_files
+from sluicebox.sources.raw_csv_folders import parse_folder
 from sluicebox.sources.tables import load_table
 from sluicebox.streaming.runner import await_all
 from tests.helpers import assert_same_rows, crash_after_write, deliver, make_table, rows_of, stated_result
@@ -79,10 +80,11 @@ def test_a_folder_of_exports_becomes_raw_rows_in_order(spark, tmp_path):
     (tmp_path / "in" / "b" / "late.csv").write_text("v1,v2\nham,third\n", "utf-16")
     (tmp_path / "in" / "a.csv").write_text("v1,v2\nham,first\nspam,sécond\n", "latin-1")
     (tmp_path / "in" / "marked.csv").write_text('v2,v1,,\r\n"two\nlines",ham\r\n\r\n,ham', "utf-8-sig")
+    (tmp_path / "in" / "z 100% + é.csv").write_text("v1,v2\nham,lást\n", "latin-1")
     (tmp_path / "in" / "other.csv").write_text("label,text\nham,hi\n")
     records = intake.ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     texts = [row.v2 for row in intake.as_raw_rows(records).orderBy("msg_id").collect()]
-    assert texts == ["first", "sécond", "third", "two\nlines", None]
+    assert texts == ["first", "sécond", "third", "two\nlines", None, "lást"]
 
     as_large_files = parse_folder(spark, str(tmp_path / "in"), ["v1", "v2"], large=0)
     assert_same_rows(as_large_files.records.toDF(*records.columns), records)

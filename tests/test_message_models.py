@@ -183,7 +183,7 @@ def test_a_training_set_without_spam_still_gives_probabilities(spark, labels):
     assert training.vector_predictions(train).where("probability BETWEEN 0 AND 0.5").count() == len(labels)
 
 
-def test_calibration_repairs_a_model_that_invented_words_have_shifted(spark, tables):
+def test_calibration_lowers_the_loss_and_invented_words_cost_no_accuracy(spark, tables):
     lists = with_split(queries.sms_clean_tokens(spark, tables), "msg_id")
     real = in_split(lists, "train").select("label", "tokens")
     invented = spark.range(500).selectExpr("1", "transform(sequence(1, 20), i -> concat_ws('x', id, i))")
@@ -194,9 +194,9 @@ def test_calibration_repairs_a_model_that_invented_words_have_shifted(spark, tab
         return [metrics.evaluate(each.with_predictions(in_split(lists, "test"))).first() for each in models]
 
     plain, calibrated = tested(real)
-    shifted, repaired = tested(real.union(invented))
-    assert calibrated.log_loss < plain.log_loss and repaired.log_loss < shifted.log_loss
-    assert shifted.accuracy < plain.accuracy - 0.02 < min(calibrated.accuracy, repaired.accuracy)
+    padded, padded_calibrated = tested(real.union(invented))
+    assert calibrated.log_loss < plain.log_loss and padded_calibrated.log_loss < padded.log_loss
+    assert plain.accuracy - 0.02 < min(calibrated.accuracy, padded.accuracy, padded_calibrated.accuracy)
 
 
 def test_learned_word_vectors_carry_enough_to_find_held_out_spam(spark, tables):

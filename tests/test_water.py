@@ -18,7 +18,7 @@ from sluicebox.sources.catalog import read_table
 from sluicebox.sources.stores import Refused, RemoteStore
 from sluicebox.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, record_id, to_kafka
 from sluicebox.streaming.runner import Pace, await_all
-from tests.helpers import assert_same_rows, by_key, crash_after_write, deliver, make_table, stated_result
+from tests.helpers import assert_same_rows, by_key, crash_after_write, deliver, make_table, rows_of, stated_result
 
 SENT = datetime(2025, 3, 3, 12, 0, 0, 123456, UTC)
 
@@ -208,6 +208,15 @@ def test_a_latest_subscriber_resumes_where_it_stopped(spark, tmp_path, topic):
     assert sorted(received) == [("all", 0, 6, 1), ("all", 1, 1, 0), ("new", 0, 3, 4), ("new", 1, 1, 0)]
 
 
+def test_a_latest_subscriber_gets_a_new_export_that_reuses_sample_ids(spark, tmp_path, topic):
+    samples = make_table(spark, "water_samples", [{"sample_id": 1}, {"sample_id": 2}])
+    job = consumers.Subscriber(spark, str(tmp_path / "job"))
+    for export in ("march", "april"):
+        publishing.publish_samples(samples, [topic], export)
+        await_all(job.start(topic, "latest"))
+    assert sorted(job.received.read().select(record_id()).collect()) == [("april-1",), ("april-2",)]
+
+
 def test_a_crashed_subscriber_holds_up_no_other(spark, tmp_path, topic):
     fan_out = consumers.FanOut(spark, str(tmp_path / "subscribers"), {"frail": "earliest", "sound": "earliest"})
     topic.files_per_batch = 1
@@ -233,14 +242,16 @@ def test_a_running_job_with_bounded_memory_drops_repeats_but_no_late_record(spar
     assert sorted(row.record_offset for row in job.received.read().collect()) == [1, 2, 3, 4, 5, 6]
 
 
-def test_a_record_keeps_its_id_when_a_broker_gives_it_new_offsets(spark, topic):
+def test_a_record_keeps_its_id_and_time_when_a_broker_gives_it_new_offsets(spark, topic):
     publishing.publish_samples(make_table(spark, "water_samples", [{"sample_id": 5, "ph": "6"}]), [topic], "march")
     sent = to_kafka(topic.read())
     assert sent.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
     position = {"topic": F.lit("t"), "partition": F.lit(3), "offset": F.lit(77), "timestamp": F.lit(SENT)}
     received = sent.withColumns(position | {"headers": F.concat("headers", "headers")})
     unmarked = received.withColumn("headers", F.lit(None).cast(sent.schema["headers"].dataType))
-    assert from_kafka(received.union(unmarked)).select(record_id()).collect() == [("march-5",), ("t-3-77",)]
+    records = rows_of(readings.identify(from_kafka(received.union(unmarked))))
+    assert records[0] == rows_of(readings.identify(topic.read()))[0] | {"water_data_id": "march-5"}
+    assert records[1] == records[0] | {"water_data_id": "t-3-77", "sent_at": SENT}
     assert open_topic(spark, "kafka://broker.example:9092", "t") == KafkaTopic(spark, "t", "broker.example:9092")
 
 
