@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.times import SECONDS_PER_DAY, utc_date
+from sluicebox.operators.lookups import Lookup
 from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, DISTINCT_COUNTS
+from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
 from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_appends
 
@@ -80,9 +82,9 @@ class RollupStream:
 class RollupStore:
     """Merges loads of events into the table ``daily`` in ``folder``.
 
-    Distinct counts cannot be added up, so the logons are also kept in a ledger, partitioned by day. A
-    merge reads only the days that its load touches. Each of its two writes adds only what is missing, so
-    a load may be applied again, whether or not the first attempt finished.
+    Distinct counts cannot be added up, so the logons are also kept in a ledger, partitioned by day. A merge
+    adds the records that the ledger lacks, and counts the account-days of its load afresh. Both steps may be
+    repeated, so a load can be applied again whether or not the first attempt finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -90,20 +92,21 @@ class RollupStore:
         self.daily = Table(spark, f"{folder}/daily", ACCOUNT_DAY)
 
     def merge(self, events: DataFrame) -> None:
-        kept = ["record_id", "ingested_at", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY]
-        load = logons(events).select(*kept)
-        touched = F.col("log_date").isin(load.agg(F.collect_set("log_date")).first()[0])
-
+        load = logons(events).select("record_id", "ingested_at", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY)
         self.ledger.schema = load.schema
-        unseen = load.join(self.ledger.read().where(touched).select("record_id"), "record_id", "left_anti")
-        self.ledger.append(unseen.hint("rebalance", "log_date"))
-
-        last_ingested = F.max("ingested_at").alias("ingested_at")
-        facts = _facts(self.ledger.read().where(touched), "ingested_at")
-        facts = facts.groupBy(*ACCOUNT_DAY, "measure", "value").agg(last_ingested)
-        current = facts.groupBy(*ACCOUNT_DAY).agg(*_fact_counts(), last_ingested.alias("last_ingested_at"))
-        self.daily.schema = current.schema
-        self.daily.append(current.subtract(self.daily.read().where(touched)))
+        # A hash also matches null names. Should two collide, an untouched row is rewritten as it was.
+        account_day = F.xxhash64(*ACCOUNT_DAY).alias("account_day")
+        touched = materialize(load.select("log_date", account_day).distinct())
+        on_touched_day = F.col("log_date").isin(touched.agg(F.collect_set("log_date")).first()[0])
+
+        seen = self.ledger.read().where(on_touched_day).select("record_id")
+        self.ledger.append(load.join(seen, "record_id", "left_anti").hint("rebalance", "log_date"))
+
+        stored = self.ledger.read().where(on_touched_day).select("*", account_day)
+        facts = _facts(Lookup(touched, touched.columns).attach(stored, "inner"), "ingested_at")
+        latest = F.max("ingested_at")
+        distinct = facts.groupBy(*ACCOUNT_DAY, "measure", "value").agg(latest.alias("ingested_at"))
+        self.daily.append(distinct.groupBy(*ACCOUNT_DAY).agg(*_fact_counts(), latest.alias("last_ingested_at")))
 
 
 def _facts(attempts: DataFrame, *carried: str) -> DataFrame:

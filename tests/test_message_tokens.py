@@ -9,6 +9,7 @@ import pytest
 
 from sluicebox.operators import word_vectors
 from sluicebox.operators.lemmas import with_lemmas
+from sluicebox.operators.lookups import BROADCAST_SETTING
 from sluicebox.operators.spelling import correct_words
 from sluicebox.plans.messages import queries, terms, tokens
 from sluicebox.sources.catalog import stream_table
@@ -161,12 +162,13 @@ def test_tokens_become_padded_and_pooled_vectors(spark):
     ]
 
 
-@pytest.mark.usefixtures("either_join")
-def test_words_used_in_like_company_get_close_vectors(spark):
+@pytest.mark.parametrize(("skipgram", "budget"), [(False, 2**20), (True, 2**20), (True, 150)])
+def test_words_used_in_like_company_get_close_vectors(spark, configure, skipgram, budget):
+    configure(BROADCAST_SETTING, budget)
     chance = random.Random(0)
     subjects = [[f"{subject}{number}" for number in range(12)] for subject in "xy"]
     lists = frame(spark, LISTS, [(i, 0, [*chance.choices(subjects[i % 2], k=8), f"rare{i}"]) for i in range(1000)])
-    learned = by_key(word_vectors.learn_word_vectors(lists), "token")
+    learned = by_key(word_vectors.learn_word_vectors(lists, skipgram=skipgram), "token")
     assert learned["rare0"] == {"token": "rare0", "occurrences": 1, "in_vocabulary": False, "embedding": None}
     vectors = np.array([learned[word]["embedding"] for word in subjects[0] + subjects[1]])
     assert vectors.shape == (24, 100)
