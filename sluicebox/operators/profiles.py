@@ -1,11 +1,13 @@
-"""Summaries of what a table's columns hold. Each is one scan with aggregation inside the tasks."""
+"""Summaries of what a table's columns hold. Those with bins scan it twice, the others once."""
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement, product
+from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.evaluation import once
 from sluicebox.functions.numbers import finite_number
 from sluicebox.functions.text import is_blank
 
@@ -46,8 +48,9 @@ def numeric_text_profile(rows: DataFrame, columns: Sequence[str], name: str = "c
 
 def feature_summary(rows: DataFrame, features: Sequence[str], by: str, count_name: str) -> DataFrame:
     """Mean, sample deviation and range of each feature within each class."""
+    doubles = rows.withColumns({name: F.col(name).cast("double") for name in features})
     return (
-        _long_form(rows, features, by)
+        doubles.unpivot(by, list(features), "feature", "value")
         .groupBy(by, "feature")
         .agg(
             F.count("value").alias(count_name),
@@ -61,63 +64,66 @@ def feature_summary(rows: DataFrame, features: Sequence[str], by: str, count_nam
 
 def histograms(rows: DataFrame, features: Sequence[str], by: str, bins: int, count_name: str) -> DataFrame:
     """Rows per feature, class and bin. The bins are equally wide and shared by the classes."""
-    ranges = _ranges(rows, features)
-    entries = ", ".join(
-        f"'{name}', {_bin(name, low, high, bins)}, {low!r}D, {high - low!r}D" for name, (low, high) in ranges.items()
-    )
-    binned = rows.selectExpr(by, f"stack({len(ranges)}, {entries}) AS (feature, bin, low, width)").dropna(
-        subset="bin"
-    )
-    counts = binned.groupBy("feature", by, "bin", "low", "width").agg(F.count("*").alias(count_name))
-    edges = [f"low + bin * width / {bins} AS bin_low", f"low + (bin + 1) * width / {bins} AS bin_high"]
-    return counts.selectExpr("feature", by, "bin", *edges, count_name)
+    axes = _axes(rows, features, bins)
+    binned = rows.withColumns({name: axis.bin_with_edges(name) for name, axis in axes.items()})
+    counts = binned.unpivot(by, list(features), "feature", "cell").groupBy("feature", by, "cell").count()
+    return counts.select("feature", by, "cell.*", F.col("count").alias(count_name)).dropna(subset="bin")
 
 
 def pair_density(rows: DataFrame, features: Sequence[str], by: str, bins: int, count_name: str) -> DataFrame:
     """Rows per class and cell of a ``bins`` by ``bins`` grid, for each two of the feature columns."""
-    bin_columns = [f"{_bin(name, *limits, bins)} AS `{name}`" for name, limits in _ranges(rows, features).items()]
+    binned = rows.withColumns({name: axis.bin(name) for name, axis in _axes(rows, features, bins).items()})
     panels = [f"'{x}', '{y}', `{x}`, `{y}`" for x, y in combinations(features, 2)]
-    cells = rows.selectExpr(by, *bin_columns).selectExpr(
-        by, f"stack({len(panels)}, {', '.join(panels)}) AS (feature_x, feature_y, bin_x, bin_y)"
+    return (
+        binned.selectExpr(by, f"stack({len(panels)}, {', '.join(panels)}) AS (feature_x, feature_y, bin_x, bin_y)")
+        .dropna(subset=["bin_x", "bin_y"])
+        .groupBy("feature_x", "feature_y", by, "bin_x", "bin_y")
+        .agg(F.count("*").alias(count_name))
     )
-    grid = cells.dropna(subset=["bin_x", "bin_y"]).groupBy("feature_x", "feature_y", by, "bin_x", "bin_y")
-    return grid.agg(F.count("*").alias(count_name))
 
 
 def correlation_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each two columns, over the complete rows; null if either is constant."""
-    places = range(len(variables))
-    moments = [
-        f"covar_pop(`{variables[i]}`, `{variables[j]}`) AS moment_{i}_{j}"
-        for i, j in combinations_with_replacement(places, 2)
-    ]
-    varies = [f"min(`{name}`) < max(`{name}`) AS varies_{i}" for i, name in enumerate(variables)]
-    entries = [
-        f"'{variables[i]}', '{variables[j]}', CASE WHEN varies_{i} AND varies_{j} THEN "
-        f"try_divide(moment_{min(i, j)}_{max(i, j)}, sqrt(moment_{i}_{i} * moment_{j}_{j})) END"
-        for i, j in product(places, places)
-    ]
-    totals = rows.dropna(subset=list(variables)).selectExpr(*moments, *varies)
-    return totals.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (variable_x, variable_y, correlation)")
+    """Pearson's coefficient for each two columns, over the rows that have both; null if either is constant."""
+    values = rows.select(once(F.array(*variables).cast("array<double>")).alias("values"))
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    # Spark's corr() would fail the job on a constant column.
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    correlation = F.when(both_vary, F.when(F.col("i") == F.col("j"), 1.0).otherwise(pearson)).alias("correlation")
+    upper_half = _matrix_cells(values).where("i <= j").dropna().groupBy("i", "j").agg(correlation)
+    names = _matrix_cells(rows.sparkSession.range(0, 1, 1, 1).select(F.lit(list(variables)).alias("values")))
+    mirrored = names.selectExpr("x AS variable_x", "y AS variable_y", "least(i, j) AS i", "greatest(i, j) AS j")
+    return mirrored.join(upper_half, ["i", "j"], "left").drop("i", "j")
 
 
-def _for_each(columns: Sequence[str], name: str, profile: DataFrame) -> DataFrame:
-    """Give every column its row in ``profile``, also when the table is empty."""
-    names = profile.sparkSession.tvf.explode(F.lit(list(columns))).toDF(name)
-    return names.join(profile, name, "left")
+class _Axis(NamedTuple):
+    """Equally wide bins from a feature's smallest value to its largest, which belongs to the last bin."""
 
+    low: float
+    width: float
+    bins: int
 
-def _long_form(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
-    doubles = rows.selectExpr(by, *(f"double(`{name}`) AS `{name}`" for name in features))
-    return doubles.unpivot(by, list(features), "feature", "value")
+    def bin(self, name: str) -> Column:
+        place = F.floor((F.col(name) - self.low) * self.bins / (self.width or 1.0) + _EDGE_TOLERANCE)
+        return F.when(place >= self.bins, self.bins - 1).otherwise(place).cast("int")
 
+    def bin_with_edges(self, name: str) -> Column:
+        number = self.bin(name)
+        lower, upper = (edge * self.width / self.bins + self.low for edge in (number, number + 1))
+        return F.struct(number.alias("bin"), lower.alias("bin_low"), upper.alias("bin_high"))
 
-def _ranges(rows: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
-    limits = [f"array(double(min(`{name}`)), double(max(`{name}`)))" for name in features]
-    return {name: (low or 0.0, high or 0.0) for name, (low, high) in zip(features, rows.selectExpr(*limits).first())}
 
+def _axes(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, _Axis]:
+    limits = rows.agg(*[F.array(F.min(name), F.max(name)).cast("array<double>") for name in features]).first()
+    return {name: _Axis(low or 0.0, (high or 0.0) - (low or 0.0), bins) for name, (low, high) in zip(features, limits)}
 
-def _bin(name: str, low: float, high: float, bins: int) -> str:
-    """SQL for a value's bin, counted from 0. The largest value belongs to the last bin."""
-    place = f"floor({bins} * (`{name}` - {low!r}D) / {high - low or 1.0!r}D + {_EDGE_TOLERANCE}D)"
-    return f"CASE WHEN `{name}` IS NOT NULL THEN int(least({bins - 1}, {place})) END"
+
+def _matrix_cells(arrays: DataFrame) -> DataFrame:
+    """For each row, its ``values`` at any two places ``i`` and ``j``, as ``x`` and ``y``."""
+    by_row = arrays.select("values", F.posexplode("values").alias("i", "x"))
+    return by_row.select("i", "x", F.posexplode("values").alias("j", "y"))
+
+
+def _for_each(columns: Sequence[str], name: str, profile: DataFrame) -> DataFrame:
+    """Give every column its row in ``profile``, also when the table is empty."""
+    names = profile.sparkSession.tvf.explode(F.lit(list(columns))).toDF(name)
+    return names.join(profile, name, "left")

@@ -48,11 +48,12 @@ def _with_shapes(words: DataFrame, known: DataFrame) -> DataFrame:
     """
     letter = F.explode(character_ngrams(F.col("known"), 1)).alias("letter")
     letters = known.select(F.length("known").alias("size"), letter)
-    alphabet, longest = letters.agg(F.collect_set("letter"), F.max("size")).first()
+    alphabet, sizes = letters.agg(F.collect_set("letter"), F.collect_set("size")).first()
+    near_sizes = {size + change for size in sizes for change in range(-MAX_EDITS, MAX_EDITS + 1)}
     placeholder = next(symbol for symbol in map(chr, count(0xE000)) if symbol not in alphabet)
     used = "".join(rf"\x{{{ord(symbol):x}}}" for symbol in sorted(alphabet))
     foreign = F.lit(f"[^{used}]" if used else "(?s).")
-    in_reach = (F.length("word") <= (longest or 0) + MAX_EDITS) & (F.regexp_count("word", foreign) <= MAX_EDITS)
+    in_reach = F.length("word").isin(sorted(near_sizes)) & (F.regexp_count("word", foreign) <= MAX_EDITS)
     shape = F.when(~F.col("_settled") & in_reach, F.regexp_replace("word", foreign, placeholder))
     return words.withColumn("shape", shape)
 
@@ -76,10 +77,10 @@ def _swapped_forms(shapes: DataFrame, edits: int) -> DataFrame:
     Spark's ``levenshtein`` knows no swaps, so they are applied first. That order loses only one case, which
     is added here: deleting a character and then swapping the two that it separated.
     """
-    once = _swaps("shape")
-    by_cost = ["array(shape)", once]
+    swapped = _swaps("shape")
+    by_cost = ["array(shape)", swapped]
     if edits == 2:
-        twice = f"flatten(transform({once}, once -> {_swaps('once')}))"
+        twice = f"flatten(transform({swapped}, form -> {_swaps('form')}))"
         by_cost.append(f"array_union({twice}, {_swaps('shape', distance=2)})")
     listed = shapes.selectExpr("shape", f"posexplode(array({', '.join(by_cost)})) AS (spent, forms)")
     return listed.selectExpr("shape", "spent", "explode(forms) AS form")

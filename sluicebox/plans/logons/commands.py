@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 from sluicebox.plans.logons.baselines import BaselineStream
 from sluicebox.plans.logons.columns import ACCOUNT_DAY
+from sluicebox.plans.logons.detector import Detector, learn_detector
 from sluicebox.plans.logons.exports import load_daily_csv
-from sluicebox.plans.logons.hunt import NORMAL_SHARE, SavedDetector, hunt_anomalies, hunt_from_events
+from sluicebox.plans.logons.hunt import NORMAL_SHARE, hunt_anomalies, hunt_from_events
 from sluicebox.plans.logons.rollup import HISTORY_DAYS, RollupStore, RollupStream, daily_rollup, last_days
 from sluicebox.sources.catalog import SCHEMAS, stream_parquet
 from sluicebox.sources.tables import load_table, save_table
@@ -56,9 +57,9 @@ def learn(spark: SparkSession, daily: str, model: str, normal_share: float = NOR
     """Learn and save baselines, a forest and a cut-off from an export or a rollup."""
     history = load_table(spark, daily)
     keys = ["row_id"] if "row_id" in history.columns else ACCOUNT_DAY
-    SavedDetector(spark, model).learn(history, keys, normal_share)
+    learn_detector(history, keys, model, normal_share)
 
 
 def score(spark: SparkSession, daily: str, model: str, output: str) -> None:
     """Score daily counts with a saved model."""
-    save_table(SavedDetector(spark, model).score(load_table(spark, daily)), output)
+    save_table(Detector(spark, model).score(load_table(spark, daily)), output)

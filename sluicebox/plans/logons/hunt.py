@@ -3,18 +3,18 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.components import FeatureSpace
 from sluicebox.operators.isolation_forest import fit_forest, flag_above, isolation_scores
 from sluicebox.operators.ordering import first_rows, number_rows
 from sluicebox.operators.quantiles import exact_quantile
-from sluicebox.plans.logons.baselines import account_baselines, with_features
+from sluicebox.plans.logons.baselines import with_features
 from sluicebox.plans.logons.columns import ACCOUNT, ACCOUNT_DAY, COUNTS, FEATURES
 from sluicebox.plans.logons.rollup import HISTORY_DAYS, daily_rollup, last_days
 from sluicebox.scratch import materialize
-from sluicebox.sources.tables import Table, save_table
+from sluicebox.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
 
@@ -76,38 +76,6 @@ def hunt_from_events(
     return active.select(*ACCOUNT_DAY, "failed_logons", "successful_logons", *FEATURES, "score", "anomaly")
 
 
-class SavedDetector:
-    """Baselines, a forest and a cut-off kept in ``folder``, for scoring new days without fitting again."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.baselines = Table(spark, f"{folder}/baselines")
-        self.forest = Table(spark, f"{folder}/forest")
-        self.cutoff = Table(spark, f"{folder}/cutoff")
-
-    def learn(self, history: DataFrame, keys: Sequence[str], normal_share: float = NORMAL_SHARE) -> None:
-        """Replace what is saved by what ``history`` shows; ``keys`` identify its rows."""
-        features = with_features(history, self.baselines.replace(account_baselines(history)))
-        features = materialize(features.select(*keys, *FEATURES))
-        forest = self.forest.replace(fit_forest(features, FEATURES, keys))
-        scores = materialize(isolation_scores(features, forest, FEATURES).select("isolation_score"))
-        cutoff = exact_quantile(scores, "isolation_score", normal_share)
-        self.cutoff.replace(history.sparkSession.sql("SELECT double(:cutoff) AS cutoff", {"cutoff": cutoff}))
-
-    def score(self, daily: DataFrame) -> DataFrame:
-        """Add the columns of ``score_days``. A row's result does not depend on the other rows."""
-        features = with_features(daily, self.baselines.read())
-        scored = isolation_scores(features, self.forest.read(), FEATURES)
-        return flag_above(scored, self.cutoff.read().first().cutoff)
-
-
-def score_latest_day(daily: DataFrame, model_folder: str) -> DataFrame:
-    """Learn and save a detector from all days but the newest, and score the newest with it."""
-    newest = F.lit(daily.agg(F.max("log_date")).first()[0])
-    detector = SavedDetector(daily.sparkSession, model_folder)
-    detector.learn(daily.where(F.col("log_date") < newest), ["row_id"])
-    return detector.score(daily.where(F.col("log_date") == newest))
-
-
 def _report_outliers(active: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
     """Rank the flagged rows, and write them and a one-row report with their number and the top five."""
     outliers = number_rows(active.where(F.col("anomaly") == -1), [F.desc("score"), *keys], "outlier_rank")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.components import FeatureSpace
 from sluicebox.operators.isolation_forest import fit_forest
-from sluicebox.plans.logons import baselines, exports, hunt, rollup, yardsticks
+from sluicebox.plans.logons import baselines, detector, exports, hunt, rollup, yardsticks
 from sluicebox.plans.logons.columns import BASELINE_COUNTS, FEATURES
 from sluicebox.scratch import scratch_folder
 from sluicebox.sources.catalog import read_table, stream_table
@@ -105,7 +105,7 @@ def logon_hunt_from_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logon_score_latest_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest day, scored by a detector that was learned from the earlier days and saved."""
-    scored = hunt.score_latest_day(read_table(spark, sf_dir, "logon_daily"), scratch_folder(spark))
+    scored = detector.score_latest_day(read_table(spark, sf_dir, "logon_daily"), scratch_folder(spark))
     return scored.select("row_id", *FEATURES, "score", "anomaly")
 
 

@@ -1,7 +1,5 @@
 """A saved spam classifier, applied to all traffic in batch or on a stream."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,14 +12,15 @@ from sluicebox.plans.messages.tokens import Tokenizer
 from sluicebox.plans.messages.training import learn_model
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table, load_table, save_table, save_tables
+from sluicebox.sources.versions import current_version, new_version
 from sluicebox.streaming.runner import DRAIN, Pace, start_batches
 
 
 def learn_filter(raw: DataFrame, lexicon: DataFrame, folder: str) -> None:
     """Learn a classifier from the training messages and make it the current one in ``folder``.
 
-    The stop words and each message's split are saved with it. The switch to the new version comes last, so
-    a filter that starts in the meantime loads the old one whole.
+    The stop words are saved with it, so that it always sees the tokens it was taught, and so is each
+    message's split.
     """
     spark = raw.sparkSession
     lists = Tokenizer(lexicon).token_lists(intake.distinct_messages(raw)).drop("message")
@@ -31,19 +30,18 @@ def learn_filter(raw: DataFrame, lexicon: DataFrame, folder: str) -> None:
         "stop_words": lexicon.where("is_stop"),
         "splits": lists.select("msg_id", "split_name"),
     }
-    version = uuid.uuid4().hex
-    save_tables(parts, f"{folder}/{version}")
-    save_table(spark.sql("SELECT :version AS version", {"version": version}), f"{folder}/current")
+    with new_version(spark, folder) as version:
+        save_tables(parts, version)
 
 
 class SpamFilter:
     """The current classifier that ``learn_filter`` saved in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        version = load_table(spark, f"{folder}/current").first().version
-        self.model = TextModel.from_table(load_table(spark, f"{folder}/{version}/model"))
-        self.tokenizer = Tokenizer(load_table(spark, f"{folder}/{version}/stop_words"))
-        self.splits = Table(spark, f"{folder}/{version}/splits")
+        version = current_version(spark, folder)
+        self.model = TextModel.from_table(load_table(spark, f"{version}/model"))
+        self.tokenizer = Tokenizer(load_table(spark, f"{version}/stop_words"))
+        self.splits = Table(spark, f"{version}/splits")
 
     def score(self, raw: DataFrame) -> DataFrame:
         """Each row with a text, labelled or not, as a message with its ``probability`` and ``prediction``."""

@@ -10,7 +10,7 @@ from sluicebox.operators import metrics, text_classifier
 from sluicebox.operators.lookups import broadcast_if_small
 from sluicebox.operators.splits import in_split, with_split
 from sluicebox.operators.text_classifier import EPOCHS, WORDS, Terms, TextModel
-from sluicebox.operators.word_vectors import VECTOR_SIZE, learn_word_vectors, mean_vectors
+from sluicebox.operators.word_vectors import MIN_COUNT, VECTOR_SIZE, learn_word_vectors, mean_vectors
 from sluicebox.plans.messages import intake
 from sluicebox.plans.messages.rebalancing import rebalance
 from sluicebox.plans.messages.tokens import normalize
@@ -21,6 +21,8 @@ from sluicebox.sources.tables import save_table, save_tables
 # Synthetic words are new as a whole, so only their parts can teach the model anything about spam.
 WORDS_AND_PARTS = Terms(subword_size=4)
 
+_MESSAGES_PER_REQUIRED_USE = 300
+
 
 def learn_model(lists: DataFrame, train: DataFrame | None = None, terms: Terms = WORDS) -> TextModel:
     """Fit on the training set of split token lists, or on ``train``, and calibrate on their validation set."""
@@ -46,9 +48,11 @@ def rebalanced_predictions(messages: DataFrame, lexicon: DataFrame, output: str)
     return model.with_predictions(lists.join(marks, "msg_id", "left").fillna({"dropped": False})).drop("tokens")
 
 
-def vector_predictions(lists: DataFrame, min_count: int = 5, iterations: int = EPOCHS) -> DataFrame:
+def vector_predictions(lists: DataFrame, iterations: int = EPOCHS) -> DataFrame:
     """Learn word vectors from the training messages, and classify each message by its mean vector."""
     lists = materialize(with_split(lists, "msg_id"))
+    # In a small set hardly any word reaches the usual minimum count.
+    min_count = min(MIN_COUNT, max(2, in_split(lists, "train").count() // _MESSAGES_PER_REQUIRED_USE))
     learned = learn_word_vectors(in_split(lists, "train"), min_count=min_count).where("in_vocabulary")
     pooled = mean_vectors(lists, materialize(learned.withColumnRenamed("token", "word")), VECTOR_SIZE)
     pooled = materialize(pooled.withColumn("features", array_to_vector("mean_vector")))

@@ -73,11 +73,12 @@ class Table:
     def read(self) -> DataFrame:
         """The content as of now. Later commits do not change the returned DataFrame."""
         folders = self.live_folders()
-        if not folders and self.schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        reader = self.spark.read.format(self.file_format).options(**self.options)
         if not folders:
-            return reader.load([], schema=self.schema)
+            if self.schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.path}")
+            # The limit lets the optimiser see that there are no rows.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.format(self.file_format).options(**self.options)
         rows = reader.load(list(map(filesystem.escape_glob, folders)), schema=self.schema, basePath=self.path)
         if self.keys and len(folders) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))

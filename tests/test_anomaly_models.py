@@ -66,6 +66,12 @@ def test_scores_equal_a_walk_through_the_trees(cloud, nodes):
     assert {row["id"] for row in scored[:3]} == {1200, 1201, 1202}
 
 
+def test_another_seed_gives_another_forest_with_like_scores(cloud, nodes):
+    forests = nodes, fit_forest(cloud, FEATURES, ["id"], seed=7)
+    first, second = (isolation_scores(cloud, forest, FEATURES).toArrow()["isolation_score"] for forest in forests)
+    assert 0.95 < np.corrcoef(first, second)[0, 1] < 1
+
+
 def test_each_tree_samples_a_large_table_uniformly(spark):
     rows = spark.range(200_000).selectExpr("id", "double(id >= 150000) AS late")
     upper = [node["sample_rows"] for node in rows_of(fit_forest(rows, ["late"], ["id"]).where("node_id = 3"))]

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import UTC, date, datetime
 
 import numpy as np
@@ -134,6 +135,29 @@ def test_anything_but_one_standard_object_is_malformed(spark):
     check(spark, lambda payload: decode_failure(payload, decode_object(payload, ["ph"])), "binary", cases)
 
 
+def test_decoding_accepts_exactly_what_a_strict_parser_does(spark):
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def is_object(payload: bytes) -> bool:
+        try:
+            return isinstance(json.loads(payload.decode(), parse_constant=refuse), dict)
+        except ValueError:
+            return False
+
+    # One valid payload, deliberately damaged at random places.
+    chance, payloads = random.Random(0), []
+    for _ in range(5000):
+        payload = bytearray('{"x": [1, {"ph": null}], "ph": -6.5e1, "unit": "µ\\n", "ph": 10}'.encode())
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(payload) + 1)
+            payload[place : place + chance.randrange(3)] = chance.choices(b'{}[]",:\\ 0e.-\t\f/', k=chance.randrange(2))
+        payloads.append(bytes(payload))
+    decoded = apply(spark, lambda payload: decode_object(payload, ["ph"]).isNotNull(), "binary", payloads)
+    assert [payload for payload, found in zip(payloads, decoded) if found != is_object(payload)] == []
+    assert 500 < sum(decoded) < 4500
+
+
 def test_encoding_keeps_order_nulls_and_awkward_text(spark):
     rows = frame(spark, "a string, b string", [('"\\\n\u00a0🙂', None)])
     encoded = rows.select(encode_object({"Second": "b", "First": "a"})).first()[0]

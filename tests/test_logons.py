@@ -5,9 +5,10 @@ from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sluicebox.plans.logons import baselines, exports, hunt, queries, rollup
+from sluicebox.plans.logons import baselines, detector, exports, hunt, queries, rollup
 from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, FEATURES, Z_SCORES
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.sources.tables import load_table
@@ -187,7 +188,7 @@ def test_the_hunt_from_events_covers_the_active_rollup(spark, tables):
     assert 0 < result.where("anomaly = -1").count() <= math.ceil(len(days) / 100)
 
 
-def test_new_days_are_scored_against_the_saved_history_alone(spark, tmp_path):
+def test_new_days_are_scored_against_the_last_completely_saved_history_alone(spark, tmp_path):
     def day(row_id: int, user: str, number: int | None, failed: int) -> dict:
         log_date = number and date(2025, 2, number)
         return {"row_id": row_id, "dst_domain": "D", "dst_user": user, "log_date": log_date, "failed_logons": failed}
@@ -195,15 +196,19 @@ def test_new_days_are_scored_against_the_saved_history_alone(spark, tmp_path):
     history = [day(i, "ann", i, failed) for i, failed in enumerate([0, 0, 0, 4], start=1)]
     newest = [day(10, "ann", 9, 19), day(11, "new", 9, 99)]
     rows = make_table(spark, "logon_daily", [*history, *newest, day(12, "ann", None, 1000)])
-    scored = by_key(hunt.score_latest_day(rows, str(tmp_path)), "row_id")
+    scored = by_key(detector.score_latest_day(rows, str(tmp_path)), "row_id")
     assert {key: row["failed_z"] for key, row in scored.items()} == pytest.approx({10: 1, 11: 2})
-    alone = hunt.SavedDetector(spark, str(tmp_path)).score(rows.where("row_id = 10"))
+
+    with pytest.raises(AnalysisException):
+        detector.learn_detector(rows, ["no_such_key"], str(tmp_path))
+    alone = detector.Detector(spark, str(tmp_path)).score(rows.where("row_id = 10"))
     assert_same_rows(alone, [scored[10]])
 
 
 def test_a_first_day_without_history_is_ordinary(spark, tmp_path):
     rows = make_table(spark, "logon_daily", [{"row_id": 1, "log_date": date(2025, 2, 3), "failed_logons": 9}])
-    assert hunt.score_latest_day(rows, str(tmp_path)).select("failed_z", "score", "anomaly").collect() == [(1, 0, 1)]
+    scored = detector.score_latest_day(rows, str(tmp_path))
+    assert scored.select("failed_z", "score", "anomaly").collect() == [(1, 0, 1)]
 
 
 def test_estimated_cutoffs_have_a_small_rank_error(spark, tables):
