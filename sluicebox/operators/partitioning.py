@@ -1,16 +1,23 @@
 """Giving costly per-row work enough tasks."""
 
 import math
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _FEWEST_BYTES_PER_TASK = 512 * 2**10
-_USUAL_BYTES_PER_TASK = 128 * 2**20
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share a table of few row groups among the cores. One large enough to fill them is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, math.ceil(size / _FEWEST_BYTES_PER_TASK))
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _USUAL_BYTES_PER_TASK else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _bytes_per_scan_task(spark) else rows
+
+
+def _bytes_per_scan_task(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

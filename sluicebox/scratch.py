@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.sources.filesystem import hadoop_path
+from sluicebox.sources.filesystem import escape_glob, hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet, for wide results of which later steps read only some columns or rows."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

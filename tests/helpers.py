@@ -10,13 +10,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sluicebox.plans.statements import statement_of
-from sluicebox.sources.catalog import SCHEMAS, table_path
+from sluicebox.sources.catalog import SCHEMAS
 from sluicebox.sources.tables import Table
 
 
@@ -35,10 +36,8 @@ def by_key(result: DataFrame | list[dict], key: str) -> dict:
 def run_sql(folder: str, statement: str) -> list[dict]:
     """Run a statement in DuckDB, with the tables in ``folder`` as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
@@ -89,6 +88,19 @@ def crash_after_write(table: Table, run: Callable[[], None]) -> None:
         run()
 
 
+def frail(rows: DataFrame) -> DataFrame:
+    """The same rows, from three tasks that each die midway on their first attempt."""
+
+    def die_once_midway(batches):
+        for batch in batches:
+            yield batch.slice(0, 10)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("simulated loss of an executor")
+            yield batch[10:]
+
+    return rows.repartition(3).mapInArrow(die_once_midway, rows.schema)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -1,14 +1,13 @@
 """Jobs that draw, number or sample rows give the same result when their tasks die midway and run again."""
 
 import pytest
-from pyspark import TaskContext
 
 from sluicebox.operators.ordering import shuffle_rows
 from sluicebox.plans.logons.hunt import score_days
 from sluicebox.plans.water.readings import impute
 from sluicebox.sources.catalog import read_table
 from sluicebox.sources.tables import save_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frail
 
 JOBS = {
     "water_samples": lambda samples: impute(samples, "sample_id"),
@@ -19,13 +18,5 @@ JOBS = {
 
 @pytest.mark.parametrize("table", JOBS)
 def test_a_retried_task_changes_nothing(spark, tables, tmp_path, table):
-    def die_once_midway(batches):
-        for batch in batches:
-            yield batch.slice(0, 10)
-            if TaskContext.get().attemptNumber() == 0:
-                raise ConnectionError("simulated loss of an executor")
-            yield batch.slice(10)
-
     rows = read_table(spark, tables, table)
-    frail = rows.repartition(3).mapInArrow(die_once_midway, rows.schema)
-    assert_same_rows(save_table(JOBS[table](frail), str(tmp_path)), JOBS[table](rows))
+    assert_same_rows(save_table(JOBS[table](frail(rows)), str(tmp_path)), JOBS[table](rows))
