@@ -1,0 +1,36 @@
+"""Array expressions that stay near linear in time, however long the array."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Spark would repeat it on every call of a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements are less than ``value``, by binary search. Both arguments must be cheap to repeat."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, found + step - 1) < value, found + step).otherwise(found)
+
+    return F.aggregate(F.reverse(_powers_of_two(F.size(ascending))), F.lit(0), advance)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, such as a running sum. Every pass doubles the reach."""
+
+    def double(so_far: Column, step: Column) -> Column:
+        return F.transform(
+            so_far, lambda value, index: F.when(index >= step, combine(so_far[index - step], value)).otherwise(value)
+        )
+
+    return let(values, lambda first: F.aggregate(_powers_of_two(F.size(first)), first, double))
+
+
+def _powers_of_two(limit: Column) -> Column:
+    exponents = F.sequence(F.lit(0), F.length(F.bin(F.greatest(limit, F.lit(1)))) - 1)
+    return F.transform(exponents, lambda exponent: F.call_function("shiftleft", F.lit(1), exponent))

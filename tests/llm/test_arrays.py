@@ -1,0 +1,26 @@
+"""The array expressions agree with Python's at every length around a power of two."""
+
+import operator
+from bisect import bisect_left
+from itertools import accumulate
+
+from pyspark.sql import functions as F
+
+from sluicebox.llm.arrays import count_below, running
+from sluicebox.llm.copies import repeat_rows
+from tests.helpers import frame
+
+
+def test_binary_search_and_running_sums(spark):
+    arrays = frame(spark, "values array<int>", [([step // 2 for step in range(length)],) for length in range(35)])
+    values = F.col("values")
+    below = F.transform(F.sequence(F.lit(-1), F.lit(18)), lambda value: count_below(values, value))
+    for given, places, sums in arrays.select(values, below, running(values, operator.add)).collect():
+        assert places == [bisect_left(given, value) for value in range(-1, 19)]
+        assert sums == list(accumulate(given))
+
+
+def test_rows_are_repeated_any_number_of_times(spark):
+    counts = [0, 1, 1024, 1025, 5000]
+    repeated = repeat_rows(frame(spark, "times bigint", zip(counts)), "times", "copy")
+    assert sorted(map(tuple, repeated.collect())) == [(times, copy) for times in counts for copy in range(times)]
