@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluicebox.functions.draws import DEFAULT_SEED, random_key
-from sluicebox.llm.batches import text_slices
+from sluicebox.llm.batches import limit_batch_bytes, text_slices
 from sluicebox.llm.sampling import sample_per_label
 from sluicebox.llm.suffix_automaton import PADDING, automaton_edges, count_phrases
 from sluicebox.operators.lookups import BROADCAST_SETTING, fits_broadcast
@@ -68,6 +68,7 @@ def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
         parts = (texts[part].fill_null(b"").to_pylist() for part in text_slices(texts, _BYTES_PER_PASS))
         return pa.concat_arrays([_best_languages(part, languages) for part in parts])
 
+    limit_batch_bytes(docs.sparkSession)
     best = identify(_letters(F.col("text")).cast("binary"))
     return docs.withColumns({"lang_pred": best["lang_pred"], "score": best["score"]})
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.batches import slices
+from sluicebox.llm.batches import limit_batch_bytes, slices
 from sluicebox.llm.copies import apply_copies
 from sluicebox.llm.graph import LINK_SCHEMA, label_components, star_links
 from sluicebox.operators.lookups import Lookup
@@ -107,6 +107,7 @@ def _row_key() -> Column:
 
 
 def _grouped(docs: DataFrame, radius: int, shingle_words: int) -> DataFrame:
+    limit_batch_bytes(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     rows = materialize(spread(docs.select("doc_id", "text")).select(_row_key().alias("key"), fingerprint))
     rows = label_components(rows, "fingerprint", hamming_links(rows, radius), "label")

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluicebox.llm.batches import binary_array, bytes_and_bounds, text_slices
+from sluicebox.llm.batches import binary_array, bytes_and_bounds, limit_batch_bytes, text_slices
 from sluicebox.operators.partitioning import spread
 
 SEQUENCE_LENGTH = 2048
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_BYTES_PER_PASS = 4 * 2**20
+_BYTES_PER_PASS = 2 * 2**20
 _WORDS_PER_CALL = 1024
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
@@ -60,6 +60,7 @@ class PieceCutter:
 
     @staticmethod
     def input_of(docs: DataFrame) -> DataFrame:
+        limit_batch_bytes(docs.sparkSession)
         text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).cast("binary")
         return spread(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), text.alias("text"))
 
