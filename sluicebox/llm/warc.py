@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.llm.batches import bytes_and_bounds, text_slices
+from sluicebox.llm.batches import bytes_and_bounds, limit_batch_bytes, text_slices
 from sluicebox.llm.files import create_file, folder_uri, open_file, task_per_file
 from sluicebox.llm.seekable import FrameReader, FrameWriter
 from sluicebox.operators.lookups import Lookup
@@ -48,6 +48,7 @@ def write_warc(
     the others are revisits of it. Rows equal in all three columns are each written, with the same record id and
     type. ``frame_bytes`` is the uncompressed size of a frame, but a record is never split.
     """
+    limit_batch_bytes(pages.sparkSession)
     captures = _captures(pages)
     large = captures.where(F.length("payload") >= revisit_bytes).groupBy("digest")
     shared = large.agg(F.max(F.struct("page_id", "record_id", "uri")).alias("original"), F.count("*").alias("uses"))
