@@ -1,8 +1,14 @@
-"""The few file operations that have no DataFrame form. They work on any Hadoop file system."""
+"""The few file operations that have no DataFrame form.
+
+Those that take a session work on any Hadoop file system. Tasks have no session, and open files through Arrow,
+which reaches mounted folders, HDFS, S3, Google Cloud Storage and Azure.
+"""
 
 import re
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +34,29 @@ def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return statuses[-1].getPath().toString() if statuses else None
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and as an absolute path, as tasks need it."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.exists(path)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, path = hadoop_path(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that must not be taken."""
+    filesystem, path = hadoop_path(spark, target)
+    if filesystem.exists(path) or not filesystem.rename(hadoop_path(spark, source)[1], path):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     filesystem, path = hadoop_path(spark, location)
     return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
@@ -47,6 +76,31 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def first_recorded(spark: SparkSession, folder: str, name: str, value: str) -> str:
+    """The value that ``folder`` has on record under ``name``. The first call records ``value``."""
+    if marker := find_last(spark, folder, f"{name}-*"):
+        return marker.rpartition(f"/{name}-")[2]
+    write_text(spark, f"{folder}/{name}-{value}", "")
+    return value
+
+
+def open_file(location: str) -> NativeFile:
+    """Open a ``qualified`` location for random access from within a task."""
+    filesystem, path = _arrow_path(location)
+    return filesystem.open_input_file(path)
+
+
+def create_file(location: str) -> NativeFile:
+    """Begin a file at a ``qualified`` location from within a task."""
+    filesystem, path = _arrow_path(location)
+    filesystem.create_dir(path.rpartition("/")[0])
+    return filesystem.open_output_stream(path, compression=None)
+
+
+def _arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", location), safe="/:@"))
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     filesystem, path = hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
     return filesystem.globStatus(path) or ()
