@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.arrays import count_below, let, running
+from sluicebox.functions.arrays import count_below, let, running
 
 STRONG_KINDS = ("assign", "access", "hex")
 REACH = 200

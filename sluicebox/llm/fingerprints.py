@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.arrays import let
+from sluicebox.functions.arrays import let
 
 SCALE = 8
 SHINGLE_WORDS = 5

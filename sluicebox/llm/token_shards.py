@@ -20,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.llm.batches import binary_array
-from sluicebox.llm.files import create_file, folder_uri, open_file, task_per_file
+from sluicebox.llm.files import task_per_file
 from sluicebox.llm.tokens import ID_TYPE, SEQUENCE_LENGTH, PieceCutter
+from sluicebox.sources.filesystem import create_file, open_file, qualified
 from sluicebox.sources.tables import load_table, save_table
 
 _MANIFEST_SCHEMA = "shard string, first_sequence_id bigint, sequences bigint, tokens bigint, id_type string"
@@ -47,7 +48,7 @@ def write_token_shards(
     table gives an empty manifest.
     """
     cutter = PieceCutter(docs.sparkSession, tokenizer, length, end_id)
-    uri = folder_uri(docs.sparkSession, folder)
+    uri = qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_id = TaskContext.get().partitionId() << 32
@@ -65,7 +66,7 @@ def write_token_shards(
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sequence: its rows of the two matrices as bytes, and its segments, with ``cu_seqlens`` from 0."""
     manifest = task_per_file(load_table(spark, f"{folder}/manifest"))
-    return manifest.mapInArrow(partial(_read_shards, uri=folder_uri(spark, folder)), _SEQUENCE_SCHEMA)
+    return manifest.mapInArrow(partial(_read_shards, uri=qualified(spark, folder)), _SEQUENCE_SCHEMA)
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.llm.batches import bytes_and_bounds, limit_batch_bytes, text_slices
-from sluicebox.llm.files import create_file, folder_uri, open_file, task_per_file
+from sluicebox.llm.files import task_per_file
 from sluicebox.llm.seekable import FrameReader, FrameWriter
 from sluicebox.operators.lookups import Lookup
 from sluicebox.scratch import materialize
+from sluicebox.sources.filesystem import create_file, open_file, qualified
 from sluicebox.sources.tables import load_table, save_table
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -55,7 +56,7 @@ def write_warc(
     captures = Lookup(materialize(shared.where("uses > 1")), ["digest"], uses="uses").attach(captures)
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = captures.select("record_id", "page_id", _record(date).alias("record"))
-    uri = folder_uri(pages.sparkSession, folder)
+    uri = qualified(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frames = (batch[part] for batch in batches for part in text_slices(batch["record"], frame_bytes))
@@ -71,7 +72,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     ``payload`` is what the record stores, so null for a revisit, whose ``refers_to`` is the page id of its response.
     ``payload_bytes`` and ``payload_digest`` (hexadecimal SHA-1) always describe the full payload.
     """
-    uri = folder_uri(spark, folder)
+    uri = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundle in (name for batch in batches for name in batch["bundle"].to_pylist()):
@@ -86,7 +87,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     """The records of some rows of the index, as ``read_warc`` gives them. Only their frames are read."""
     places = entries.select("bundle", "frame", "offset", "length").repartition("bundle")
-    fetch = partial(_fetch, uri=folder_uri(entries.sparkSession, folder))
+    fetch = partial(_fetch, uri=qualified(entries.sparkSession, folder))
     return _parse(places.sortWithinPartitions("bundle", "frame").mapInArrow(fetch, _RECORD_SCHEMA))
 
 
