@@ -48,12 +48,12 @@ def write_token_shards(
     table gives an empty manifest.
     """
     cutter = PieceCutter(docs.sparkSession, tokenizer, length, end_id)
+    id_type = np.min_scalar_type(max(cutter.largest_id, pad_id))
     uri = qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_id = TaskContext.get().partitionId() << 32
         for pieces in _gather(cutter.pieces(batches), shard_tokens):
-            id_type = np.min_scalar_type(max(cutter.tokenizer.get_vocab_size() - 1, end_id, pad_id))
             shard, tokens = uuid.uuid4().hex, int(pieces["length"].to_numpy().sum())
             sequences = _write_shard(f"{uri}/shards/{shard}", pieces, length, id_type.type(pad_id))
             entry = {"shard": shard, "first_sequence_id": sequence_id, "sequences": sequences, "tokens": tokens}

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sluicebox.llm.batches import binary_array, bytes_and_bounds, limit_batch_bytes, text_slices
+from sluicebox.llm.word_memory import WordMemory
 from sluicebox.operators.partitioning import spread
 
 SEQUENCE_LENGTH = 2048
@@ -19,8 +20,6 @@ ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _BYTES_PER_PASS = 2 * 2**20
 _WORDS_PER_CALL = 1024
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 32
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = sorted({chr(point).encode()[-2] for point in range(0x80, 0x3001) if chr(point).isspace()})
 
@@ -54,9 +53,10 @@ class PieceCutter:
         definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
         self.length = length
         self.end_id = end_id
+        self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self.by_words = _encodes_words_apart(json.loads(definition))
         # A Python worker unpacks a broadcast once, so its successive tasks share what they put into it.
-        self._per_worker = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     @staticmethod
     def input_of(docs: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ class PieceCutter:
         return spread(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), text.alias("text"))
 
     @property
-    def tokenizer(self) -> Tokenizer:
+    def _tokenizer(self) -> Tokenizer:
         state = self._per_worker.value
         if "tokenizer" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -74,6 +74,13 @@ class PieceCutter:
             state["tokenizer"].no_padding()
         return state["tokenizer"]
 
+    @property
+    def _memory(self) -> WordMemory:
+        state = self._per_worker.value
+        if "memory" not in state:
+            state["memory"] = WordMemory(self.largest_id)
+        return state["memory"]
+
     def pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of ``input_of`` into batches of ``PIECE_SCHEMA``."""
         for batch in batches:
@@ -100,27 +107,15 @@ class PieceCutter:
             is_bound[_word_ends(data)] = True
         bounds = np.flatnonzero(is_bound)
         words = binary_array(data, bounds).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        id_bytes, id_bounds = bytes_and_bounds(encoded.take(words.indices))
-        id_bounds = id_bounds[np.searchsorted(bounds, text_bounds)].astype(np.int64) // ID_TYPE.itemsize
-        return np.insert(id_bytes.view(ID_TYPE), id_bounds[1:], self.end_id), np.diff(id_bounds) + 1
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        known = self._per_worker.value["words"]
-        if len(known) > _REMEMBERED_WORDS:
-            # Common words came first, so the later entries make room.
-            for _ in range(len(known) - _REMEMBERED_WORDS * 3 // 4):
-                known.popitem()
-        encoded = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    known[words[place]] = encoded[place]
-        return encoded
+        encoded = self._memory.encode(words.dictionary, self._encode_words).take(words.indices)
+        id_bounds = encoded.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)].astype(np.int64)
+        return np.insert(encoded.values.to_numpy(), id_bounds[1:], self.end_id), np.diff(id_bounds) + 1
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL))
+        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return pa.array([encoding.ids for batch in encodings for encoding in batch], pa.list_(pa.uint32()))
 
 
 def _encodes_words_apart(definition: dict) -> bool:
