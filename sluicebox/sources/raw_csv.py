@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from sluicebox.functions.evaluation import once
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD_FIELD = rf"(?:{_QUOTED})?+{_UNQUOTED}"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!")){_UNQUOTED}'
 _RECORD = rf"({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 
@@ -36,35 +38,60 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> ParsedFiles:
     missing. ``rejected`` has the other files with a ``reason``: 'bad_encoding', 'empty' or 'bad_header'.
     """
     content = F.col("file_bytes")
-    first_record = F.regexp_extract("text", rf"\A(?:\r?\n)*+{_RECORD}", 1)
-    places = F.array(*[F.array_position("header", name).cast("int") for name in columns])
+    encoded = files.withColumn("file_encoding", file_encoding(content, F.is_valid_utf8(content.cast("string"))))
+    decoded = encoded.withColumn("text", once(decode(content, F.col("file_encoding"))))
+    checked = with_verdict(decoded, F.isnull("text"), first_record(F.col("text")), columns)
+    return ParsedFiles(records_of(checked.withColumn("records_before", F.lit(0)), columns), rejected_of(checked))
+
+
+def with_verdict(files: DataFrame, is_broken: Column, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Add the ``places`` of ``columns`` in the ``header`` record, and the ``reason`` to reject the file, if any."""
+    places = F.array(*[F.array_position("names", name).cast("int") for name in columns])
     reason = (
-        F.when(F.isnull("text"), "bad_encoding")
-        .when(F.col("header") == F.array(F.lit("")), "empty")
+        F.when(is_broken, "bad_encoding")
+        .when(F.col("names") == F.array(F.lit("")), "empty")
         .when(F.array_contains(places, 0), "bad_header")
     )
-    checked = (
-        files.withColumn("file_encoding", file_encoding(content, F.is_valid_utf8(content.cast("string"))))
-        .withColumn("text", once(_decode(content, F.col("file_encoding"))))
-        .withColumn("header", once(F.transform(_fields(first_record), _unquote)))
-        .withColumns({"reason": reason, "places": places})
-    )
+    named = files.withColumn("names", once(F.transform(_fields(header), _unquote)))
+    return named.withColumns({"reason": reason, "places": places}).drop("names")
+
 
-    lines = F.posexplode(F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), ""))
+def records_of(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The fields in pieces of ``text`` that hold whole records, after ``records_before`` others of their file."""
     split = (
-        checked.where(F.isnull("reason"))
-        .select("file_id", "file_encoding", "places", lines.alias("record_no", "line"))
+        pieces.where(F.isnull("reason"))
+        .select("file_id", "file_encoding", "places", "records_before", F.posexplode(record_list(F.col("text"))))
+        .withColumns({"record_no": F.expr("int(records_before + pos)"), "fields": _fields(F.col("col"))})
         .where("record_no > 0")
-        .withColumn("fields", _fields(F.col("line")))
     )
     values = [
         F.nullif(_unquote(F.try_element_at("fields", F.col("places")[index])), F.lit("")).alias(name)
         for index, name in enumerate(columns)
     ]
-    return ParsedFiles(
-        records=split.select("file_id", "record_no", "file_encoding", *values),
-        rejected=checked.where(F.isnotnull("reason")).select("file_id", "file_name", "file_encoding", "reason"),
-    )
+    return split.select("file_id", "record_no", "file_encoding", *values)
+
+
+def rejected_of(files: DataFrame) -> DataFrame:
+    return files.where(F.isnotnull("reason")).select("file_id", "file_name", "file_encoding", "reason")
+
+
+def record_list(text: Column) -> Column:
+    """The records without their line ends. Empty lines are none."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+
+
+def first_record(text: Column) -> Column:
+    return F.regexp_extract(text, rf"\A(?:\r?\n)*+{_RECORD}", 1)
+
+
+def ends_inside_quotes(lines: Column) -> Column:
+    """Whether whole lines, of which the first begins a record, leave a quoted field open."""
+    return lines.rlike(rf'\A(?:{_CLOSED_FIELD}(?:,|\r?\n))*+"')
+
+
+def first_closed_record(lines: Column) -> Column:
+    """The first record with its line end, or '' if a quote keeps it open."""
+    return F.regexp_extract(lines, rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n", 0)
 
 
 def file_encoding(start: Column, is_utf8: Column) -> Column:
@@ -73,7 +100,7 @@ def file_encoding(start: Column, is_utf8: Column) -> Column:
     return F.when(has_mark, "utf-16").when(is_utf8, "utf-8").otherwise("latin-1")
 
 
-def _decode(content: Column, encoding: Column) -> Column:
+def decode(content: Column, encoding: Column) -> Column:
     """The text without a leading mark. Null for broken UTF-16, on which ``decode`` would fail the job."""
     as_bytes = F.decode(content, "ISO-8859-1")
     return (

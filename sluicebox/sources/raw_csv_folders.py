@@ -1,20 +1,30 @@
-"""A folder of CSV files of unknown encoding and any size."""
+"""A folder of CSV files of unknown encoding and any size.
 
-from collections.abc import Sequence
-from functools import reduce
+One set of rules decodes and parses every file. A large one is merely cut up first, so that many tasks share it: into
+blocks that end at a line feed, and then, once it is known which blocks begin inside quotes, into whole records.
+"""
 
+import codecs
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluicebox.functions.evaluation import once
 from sluicebox.operators.lookups import Lookup, broadcast_if_small
 from sluicebox.operators.ordering import number_rows
 from sluicebox.scratch import materialize
-from sluicebox.sources.csv_files import DIALECT
-from sluicebox.sources.filesystem import escape_glob
-from sluicebox.sources.raw_csv import ParsedFiles, file_encoding, parse_files
+from sluicebox.sources import raw_csv
+from sluicebox.sources.filesystem import open_file
+from sluicebox.sources.raw_csv import ParsedFiles
 
-LARGE_FILE_BYTES = 128 * 2**20
+LARGE_FILE_BYTES = 16 * 2**20
+_BLOCK_SCHEMA = "file_id bigint, start bigint, bytes binary"
+_CODE_UNITS = {codecs.BOM_UTF16_LE: "<u2", codecs.BOM_UTF16_BE: ">u2"}
+_LOOKAHEAD_BYTES = 2**16
 
 
 def parse_folder(
@@ -22,56 +32,96 @@ def parse_folder(
 ) -> ParsedFiles:
     """``parse_files`` for the matching files below ``folder``, which are numbered in the order of their paths.
 
-    A file of over ``large`` bytes is not held in memory, but streamed through Spark's CSV source.
+    A file of over ``large`` bytes is read in blocks of about that size, with the same result.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     files = files.withColumnsRenamed({"path": "file_name", "content": "file_bytes"})
-    ids = broadcast_if_small(number_rows(files.select("file_name"), ["file_name"], "file_id"))
+    ids = number_rows(files.select("file_name", "length"), ["file_name"], "file_id")
     is_large = F.col("length") > large
-    parts = [parse_files(files.where(~is_large).join(ids, "file_name"), columns)]
-    # Spark holds the list of input files in one place anyway.
-    if paths := [row.file_name for row in files.where(is_large).select("file_name").collect()]:
-        parts += [_stream_files(group, encoding, ids, columns) for encoding, group in _alike_files(spark, paths)]
-    return ParsedFiles(*(reduce(DataFrame.unionByName, tables) for tables in zip(*parts)))
-
-
-def _alike_files(spark: SparkSession, paths: list[str]) -> list[tuple[str, list[str]]]:
-    """The groups of files with the same first line and encoding, each with that encoding, from one scan."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(list(map(escape_glob, paths))).where(F.col("value") != "")
-    first_line = F.min_by("value", "place").cast("binary")
-    encoding = file_encoding(first_line, F.bool_and(F.is_valid_utf8("value")))
+    whole = raw_csv.parse_files(files.where(~is_large).join(broadcast_if_small(ids), ["file_name", "length"]), columns)
+    block_bytes = max(large + large % 2, 2)
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
+    ranges = ids.where(is_large).select("file_id", "file_name", F.explode(starts).alias("start"))
+    if not (count := ranges.count()):
+        return whole
+    tasks = max(count * block_bytes // LARGE_FILE_BYTES, spark.sparkContext.defaultParallelism)
+    blocks = ranges.repartition(tasks).mapInArrow(partial(_read_blocks, size=block_bytes), _BLOCK_SCHEMA)
+    return ParsedFiles(*map(DataFrame.unionByName, whole, _parse_blocks(blocks, ids, columns, tasks)))
+
+
+def _parse_blocks(blocks: DataFrame, ids: DataFrame, columns: Sequence[str], tasks: int) -> ParsedFiles:
+    content, text = F.col("bytes"), F.col("text")
+    signs = blocks.selectExpr("file_id", "substr(bytes, 1, 2) AS mark", "is_valid_utf8(string(bytes)) AS is_utf8")
+    encoding = raw_csv.file_encoding(F.min("mark"), F.bool_and("is_utf8"))
+    encodings = materialize(signs.groupBy("file_id").agg(encoding.alias("file_encoding")))
+    texts = Lookup(encodings, ["file_id"]).attach(blocks)
+    texts = texts.select("file_id", "start", once(raw_csv.decode(content, F.col("file_encoding"))).alias("text"))
+    pieces = materialize(_whole_records(texts, tasks))
+
+    # A file has one such narrow row per block, so even a huge one is little for a window.
+    figures = F.size(raw_csv.record_list(text)).alias("records"), raw_csv.first_record(text).alias("first")
+    before = F.sum("records").over(Window.partitionBy("file_id").orderBy("start")) - F.col("records")
+    counts = materialize(pieces.select("file_id", "start", *figures).withColumn("records_before", before))
+    header = F.min_by("first", F.when(F.col("records") > 0, F.col("start"))).alias("header")
+    files = counts.groupBy("file_id").agg(header, F.bool_or(F.isnull("first")).alias("is_broken"))
+    files = raw_csv.with_verdict(files, F.col("is_broken"), F.coalesce("header", F.lit("")), columns)
+    files = files.drop("header").join(encodings, "file_id").join(ids, "file_id")
+    placed = materialize(counts.select("file_id", "start", "records_before").join(files, "file_id"))
+    records = raw_csv.records_of(pieces.join(broadcast_if_small(placed), ["file_id", "start"]), columns)
+    return ParsedFiles(records, raw_csv.rejected_of(files))
+
+
+def _whole_records(texts: DataFrame, tasks: int) -> DataFrame:
+    """Move the end of each record that a block leaves open to that block. Undecodable text stays null."""
+    cut = texts.join(broadcast_if_small(materialize(_cuts(texts))), ["file_id", "start"])
+    head, rest = "opener, left(text, nvl(cut, length(text)))", "nvl2(cut, start, NULL), substr(text, cut + 1)"
+    parts = cut.selectExpr("file_id", "start AS origin", f"stack(2, {head}, {rest}) AS (piece, part)")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("origin", "part")))["part"], "")
+    pieces = parts.dropna(subset="piece").repartition(tasks, "file_id", "piece")
+    pieces = pieces.groupBy("file_id", F.col("piece").alias("start"))
+    return pieces.agg(F.when(F.bool_and(F.isnotnull("part")), joined).alias("text"))
+
+
+def _cuts(texts: DataFrame) -> DataFrame:
+    """Per block, the ``cut`` where its first record begins, if any does, and the last ``opener`` of a record before it.
+
+    A block either settles whether a quote is open after it, or keeps the state that it found, or inverts it.
+    """
+    reopened = F.concat(F.lit('"'), "text")
+    blocks = texts.select(
+        "file_id",
+        "start",
+        raw_csv.ends_inside_quotes(F.col("text")).alias("if_outside"),
+        raw_csv.ends_inside_quotes(reopened).alias("if_inside"),
+        (F.nullifzero(F.length(raw_csv.first_closed_record(reopened))) - 1).alias("closing"),
+    )
+    earlier = Window.partitionBy("file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.last(F.expr("if(if_outside = if_inside, int(if_outside) + inversions, NULL)"), ignorenulls=True)
     return (
-        lines.withColumns({"file_name": _file_name(), "place": place})
-        .groupBy("file_name")
-        .agg(first_line.alias("first_line"), encoding.alias("encoding"))
-        .groupBy("first_line", "encoding")
-        .agg(F.collect_list("file_name"))
-        .drop("first_line")
-        .collect()
+        blocks.withColumn("inversions", F.count_if(F.expr("if_outside AND NOT if_inside")).over(earlier))
+        .withColumn("is_inside", (F.zeroifnull(settled.over(earlier)) + F.col("inversions")) % 2 == 1)
+        .withColumn("cut", F.expr("if(is_inside, closing, 0)"))
+        .select("file_id", "start", "cut", F.max(F.expr("nvl2(cut, start, NULL)")).over(earlier).alias("opener"))
     )
 
 
-def _stream_files(paths: list[str], encoding: str, ids: DataFrame, columns: Sequence[str]) -> ParsedFiles:
-    spark = ids.sparkSession
-    files = spark.createDataFrame(pa.table({"file_name": paths})).join(ids, "file_name")
-    files = files.withColumn("file_encoding", F.lit(encoding))
-    options = DIALECT | {"enforceSchema": True, "encoding": "iso-8859-1" if encoding == "latin-1" else encoding}
-    rows = spark.read.csv(list(map(escape_glob, paths)), **options)
-    has_header = set(columns) <= set(rows.columns)
-    fields = columns if has_header else [F.lit("").alias(name) for name in columns]
-
-    # Quoted line breaks keep a file within one task, so the serial numbers follow its records.
-    rows = rows.select(_file_name().alias("file_name"), F.monotonically_increasing_id().alias("serial"), *fields)
-    rows = materialize(rows.where(F.lit(has_header)))
-    starts = materialize(rows.groupBy("file_name").agg(F.min("serial").alias("start")).join(files, "file_name"))
-    records = Lookup(starts, ["file_name"]).attach(rows).withColumn("record_no", F.expr("int(serial - start + 1)"))
-    return ParsedFiles(
-        records=records.select("file_id", "record_no", "file_encoding", *columns),
-        rejected=files.where(F.lit(not has_header)).withColumn("reason", F.lit("bad_header")),
-    )
+def _read_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Every block but the first is given a byte-order mark, so that it is decoded like a file of its own."""
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(block.pop("file_name")) as file:
+            mark = file.read_at(2, 0)
+            unit = np.dtype(_CODE_UNITS.get(mark, "u1"))
+            start = block["start"] and _line_end(file, block["start"], unit)
+            content = file.read_at(_line_end(file, block["start"] + size, unit) - start, start)
+        prefix = b"" if start == 0 else mark if mark in _CODE_UNITS else codecs.BOM_UTF8
+        yield pa.RecordBatch.from_pylist([block | {"bytes": prefix + content}])
 
 
-def _file_name() -> Column:
-    """A scanned row's file, spelled as the binary file source spells it."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+def _line_end(file: pa.NativeFile, position: int, unit: np.dtype) -> int:
+    """The place after the first line feed from ``position`` on, or the end of the file."""
+    for place in range(position, file.size(), _LOOKAHEAD_BYTES):
+        ahead = file.read_at(_LOOKAHEAD_BYTES, place)
+        feeds = np.flatnonzero(np.frombuffer(ahead, unit, len(ahead) // unit.itemsize) == ord("\n"))
+        if feeds.size:
+            return place + (int(feeds[0]) + 1) * unit.itemsize
+    return file.size()

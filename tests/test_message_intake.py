@@ -91,6 +91,23 @@ def test_a_folder_of_exports_becomes_raw_rows_in_order(spark, tmp_path):
     assert_same_rows(as_large_files.rejected, load_table(spark, f"{tmp_path}/out/rejected_files"))
 
 
+@pytest.mark.parametrize("block_bytes", [0, 14, 61])
+def test_files_cut_into_blocks_parse_as_whole_ones_do(spark, tmp_path, block_bytes):
+    chance = random.Random(0)
+    # Deliberately awkward or damaged exports, and jumbles of the characters that matter to the parser.
+    contents = [codecs.BOM_UTF8 + b"v1,v2\nham,hi\nspam,\xa35\n", b"v1,v2,V1\nham,one,two\n", b"v1,v2\nham,one\r\n"]
+    contents += ["v1,v2\nham,\u0a0a\nham,hi\n".encode("utf-16") + end for end in (b"", b"x", b"\x00\xd8")]
+    contents += [b"\r\n" * 40, b"\n" * 70 + b'"x\ny",v2,v1\n1,2,3', "v1,v2\n\ufeffham,hi\n\ufeff".encode()]
+    contents += [b"v1,v2\n" + bytes(chance.choices(b'a,,""\n\n\r', k=80)) for _ in range(40)]
+    contents += [random_export(chance) for _ in range(60)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:03d}.csv").write_bytes(content)
+    whole = parse_files(files_of(spark, [b"v1,v2", *contents]), ["v1", "v2"])
+    in_blocks = parse_folder(spark, str(tmp_path), ["v1", "v2"], large=block_bytes)
+    assert_same_rows(in_blocks.records, whole.records)
+    assert_same_rows(in_blocks.rejected.drop("file_name"), whole.rejected.drop("file_name"))
+
+
 def test_admission_accounts_for_every_row(spark, tmp_path):
     valid = [(5, "ham", "hi"), (2, "ham", "hi"), (3, "spam", "hi"), (4, "ham", "Hi"), (6, "ham", "")]
     raw = raw_rows(spark, *valid, (7, None, "x"), (8, "ham ", "x"), (9, "ham", None))
