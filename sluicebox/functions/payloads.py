@@ -1,16 +1,19 @@
 """Flat JSON objects of text values, as they travel in topic records."""
 
-import re
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sluicebox.functions.arrays import let, running
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
@@ -23,24 +26,29 @@ def encode_object(columns: Mapping[str, str]) -> Column:
 def decode_object(payload: Column, keys: Sequence[str]) -> Column:
     """A struct with the text of each of ``keys``; null unless the payload is exactly one JSON object.
 
+    A number, array or object gives its JSON text as written, less the white space between its tokens. ``from_json``
+    would round and respell the numbers in it, so it gets such values as strings. Since that would hide a fault
+    inside a nested value, a payload with any is also parsed as it is.
+
     ``from_json`` stops after the first value and overlooks whatever follows it. The payload is therefore
-    parsed as the middle item of a list, between two seals that carry its own hash, which it cannot forge.
+    parsed as an item of a list, between seals that carry its own hash, which it cannot forge.
     """
     text = payload.cast("string")
     stamp = F.xxhash64(payload).cast("string")
     seal = F.concat(F.lit('{"_seal":"'), stamp, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, _quote_numbers(text, keys), seal), F.lit("]}"))
+    is_nested = text.rlike(r"\A[^{]*+\{[^\[{]*+[\[{]")
+    flat = _quote_numbers(F.when(is_nested, _quote_nested(text)).otherwise(text))
+    items = F.concat_ws(",", seal, flat, seal, F.when(is_nested, text).otherwise("{}"), seal)
     fields = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
-    parsed = F.from_json(sealed, f"items array<struct<{fields}>>, corrupt string", _STANDARD_JSON)
+    schema = f"items array<struct<{fields}>>, corrupt string"
 
     def unseal(result: Column) -> Column:
-        items = result["items"]
-        first, middle, last = (F.get(items, index) for index in range(3))
-        intact = (F.size(items) == 3) & (first["_seal"] == stamp) & (last["_seal"] == stamp)
-        return F.when(result["corrupt"].isNull() & intact, middle)
+        seals = F.array(*(F.get(result["items"], index)["_seal"] for index in (0, 2, 4)))
+        intact = (F.size(result["items"]) == 5) & (seals == F.array_repeat(stamp, 3))
+        return F.when(result["corrupt"].isNull() & intact, F.get(result["items"], 1))
 
-    # Binding the result to a lambda variable parses the payload once, however many fields are read.
-    return F.when(F.is_valid_utf8(text), F.transform(F.array(parsed), unseal)[0])
+    parsed = F.from_json(F.concat(F.lit('{"items":['), items, F.lit("]}")), schema, _STANDARD_JSON)
+    return F.when(F.is_valid_utf8(text), let(parsed, unseal))
 
 
 def decode_failure(payload: Column, decoded: Column) -> Column:
@@ -53,7 +61,28 @@ def decode_failure(payload: Column, decoded: Column) -> Column:
     )
 
 
-def _quote_numbers(text: Column, keys: Sequence[str]) -> Column:
-    """Make strings of the numbers under ``keys``, which ``from_json`` would round and spell anew."""
-    names = "|".join(map(re.escape, keys))
-    return F.regexp_replace(text, rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+def _quote_numbers(flat: Column) -> Column:
+    """Make strings of the numbers that are an object's values. The scan steps over strings as a whole."""
+    up_to_value = rf'(?:{_JSON_STRING}|[^":]++|:(?!\s*+[-0-9]))*+:\s*+'
+    return F.regexp_replace(flat, rf"\G({up_to_value})({_JSON_NUMBER})", '$1"$2"')
+
+
+def _quote_nested(text: Column) -> Column:
+    """Make strings of the arrays and objects inside an object, which a running count of brackets delimits."""
+
+    def step(piece: Column) -> Column:
+        return F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+
+    def rewrite(piece: Column, depth_after: Column) -> Column:
+        compact = F.regexp_replace(piece, rf"({_JSON_STRING}?)|\s++", "$1")
+        return (
+            F.when((step(piece) > 0) & (depth_after == 2), F.concat(F.lit('"'), piece))
+            .when((step(piece) < 0) & (depth_after == 1), F.concat(piece, F.lit('"')))
+            .when(depth_after > 1, F.regexp_replace(compact, r'["\\]', r"\\$0"))
+            .otherwise(piece)
+        )
+
+    def rewrite_all(pieces: Column) -> Column:
+        return F.array_join(F.zip_with(pieces, running(F.transform(pieces, step), operator.add), rewrite), "")
+
+    return let(F.regexp_extract_all(text, F.lit(rf'(?s)(?:{_JSON_STRING}?|[^"\[\]{{}}]++)++|.'), 0), rewrite_all)

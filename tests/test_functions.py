@@ -115,6 +115,10 @@ def test_decoding_reads_top_level_keys_exactly(spark):
         b'{"ph": -1E400}': "-1E400",
         b'{"ph": ",\\"ph\\":1"}': ',"ph":1',
         b'{"ph": true}': "true",
+        b'{"ph": {"ph": 6.5}}': '{"ph":6.5}',
+        b'{"ph": [1.10, 1e2, 12345678901234567890.123]}': "[1.10,1e2,12345678901234567890.123]",
+        b'{"x": [{}], "ph": [ {"a ]\\"": "\\\\"},\n[] ], "y": ":1"}': '[{"a ]\\"":"\\\\"},[]]',
+        b'{"x": "[", "p\\u0068": 1.10}': "1.10",
         b'{"ph": "1", "ph": "2"}': "2",
         b'{"ph": "1", "ph": null}': None,
         b'{"PH": "1", "probe": {"ph": "2"}}': None,
@@ -130,6 +134,7 @@ def test_anything_but_one_standard_object_is_malformed(spark):
     not_objects = [b" ", b"null", b"6.5", b'"ping"', b"[]", b'[{"ph": "1"}]', b'{"ph": "1"', b"\xef\xbb\xbf{}"]
     not_objects += [b'{"ph": "1"} x', b"{}{}", b"{},{}", b'{}],"items":[{}', b"{}]}"]
     not_objects += [b"{'ph': '1'}", b'{"ph": NaN}', b'{"ph": 01}', b'{"ph": "1",}', b'{"ph": "a\tb"}', b'{"x": "\\q"}']
+    not_objects += [b'{"ph": [1 2]}', b'{"ph": [1,]}', b'{"ph": [}}', b'{[]: 1}', b"{1: 2}", b'{"x": [], "y": 1}]}']
     cases = {None: "no_payload", b"": "no_payload", b'{"unit": "\xb5S"}': "bad_encoding", b"{}": None}
     cases |= dict.fromkeys(not_objects, "not_json_object")
     check(spark, lambda payload: decode_failure(payload, decode_object(payload, ["ph"])), "binary", cases)
