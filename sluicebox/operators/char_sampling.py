@@ -2,9 +2,12 @@
 
 A draft starts as the context of a uniformly drawn window. Each step appends a character, drawn as it
 follows the draft's longest ending that is a known context. Every draw is a function of the draft's id.
+
+Both routes list the candidates of a draw in the same order, and so give the same drafts: contexts by their
+characters from the last to the first, and following characters by code point.
 """
 
-from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +23,16 @@ from sluicebox.scratch import materialize
 # An ASCII context of up to eight characters packs into one integer; a count and a character follow it.
 _PACKED_WIDTH = 8
 _PACKED_BYTES = 17
-_WINDOWS_PER_STRETCH = 64
+_CONTEXTS_PER_STRETCH = 64
 
 
 def sample_texts(
-    texts: DataFrame,
-    order: Sequence[str],
-    count: int,
-    steps: int,
-    width: int = CONTEXT_WIDTH,
-    seed: int = DEFAULT_SEED,
+    texts: DataFrame, count: int, steps: int, width: int = CONTEXT_WIDTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw ``count`` drafts of ``steps`` steps, as ``draft_id`` from 0 and ``draft``; none without a window.
 
     If the distinct windows fit the broadcast budget, each task finishes its drafts on its own. Otherwise
-    each step is a join. ``order`` identifies the texts, which may be read several times.
+    each step is a join.
     """
     spark = texts.sparkSession
     windows = materialize(window_counts(texts, width))
@@ -46,7 +44,8 @@ def sample_texts(
     tickets = [F.shiftrightunsigned(random_key(f"draft {step}", seed, "draft_id"), 1) for step in range(steps + 1)]
     if all_ascii and width <= _PACKED_WIDTH and distinct * _PACKED_BYTES <= broadcast_budget(spark):
         return drafts.withColumn("draft", _draw_in_tasks(windows, tickets, width))
-    started = _starting_contexts(drafts.withColumn("number", tickets[0] % total), texts, order, width)
+    stretch = _CONTEXTS_PER_STRETCH * total // distinct
+    started = _starting_contexts(drafts.withColumn("number", tickets[0] % total), windows, stretch)
     return _extend_by_joins(started, windows, tickets[1:], width)
 
 
@@ -73,6 +72,10 @@ def _walk(
     def pick(low: np.ndarray, high: np.ndarray, ticket: np.ndarray) -> np.ndarray:
         return starts.searchsorted(starts[low] + ticket % (starts[high] - starts[low]), "right") - 1
 
+    @lru_cache(2**14)
+    def follower_totals(low: int, high: int) -> np.ndarray:
+        return np.bincount(followers[low:high], np.diff(starts[low : high + 1])).cumsum()
+
     context = keys[pick(0, len(keys), tickets[0])]
     letters = [(context >> 8 * place) & 0xFF for place in range(width)]
     for ticket in tickets[1:]:
@@ -82,23 +85,21 @@ def _walk(
             low[unknown] = keys.searchsorted(context[unknown] & ~free, "left")
             high[unknown] = keys.searchsorted(context[unknown] | free, "right")
         letters.append(followers[pick(low, high, ticket)].astype(np.int64))
+        # The entries of a shorter ending span several contexts, so their followers are not yet in order.
+        for draft in np.flatnonzero(keys[low] != keys[high - 1]):
+            reached = follower_totals(low[draft], high[draft])
+            letters[-1][draft] = reached.searchsorted(ticket[draft] % int(reached[-1]), "right")
         context = (context >> 8) | (letters[-1] << 8 * (width - 1))
     return np.column_stack(letters).astype(np.uint8)
 
 
-def _starting_contexts(draws: DataFrame, texts: DataFrame, order: Sequence[str], width: int) -> DataFrame:
+def _starting_contexts(draws: DataFrame, windows: DataFrame, stretch: int) -> DataFrame:
     """Number all windows through, and find each drawn ``number`` by a join on stretches of numbers."""
-    sized = texts.select(*order, "text", (F.length("text") - width).alias("windows")).where("windows > 0")
-    placed = running_total(sized, order, "windows", "end").selectExpr("text", "end - windows AS start", "end")
-    size = _WINDOWS_PER_STRETCH
-    pieces = (
-        placed.selectExpr("*", f"explode(sequence(start div {size}, (end - 1) div {size})) AS stretch")
-        .selectExpr("*", f"greatest(start, stretch * {size}) AS first")
-        .selectExpr("stretch", "first", "end", f"substr(text, int(first - start) + 1, {size + width}) AS piece")
-    )
-    found = draws.withColumn("stretch", F.expr(f"number div {size}")).join(pieces, "stretch")
-    drafts = found.where("number >= first AND number < end")
-    return drafts.selectExpr("draft_id", f"substr(piece, int(number - first) + 1, {width}) AS draft")
+    placed = running_total(windows, [F.reverse("context"), "next_char"], "windows", "end")
+    stretches = f"explode(sequence((end - windows) div {stretch}, (end - 1) div {stretch})) AS stretch"
+    draws = draws.withColumn("stretch", F.expr(f"number div {stretch}"))
+    found = draws.join(placed.selectExpr("*", stretches), "stretch").where("number >= end - windows AND number < end")
+    return found.selectExpr("draft_id", "context AS draft")
 
 
 def _extend_by_joins(drafts: DataFrame, windows: DataFrame, tickets: list[Column], width: int) -> DataFrame:
@@ -114,7 +115,7 @@ def _extend_by_joins(drafts: DataFrame, windows: DataFrame, tickets: list[Column
         lost = matched.where(F.isnull("total")).select("draft_id", "draft")
         found = shorter.attach(lost.withColumn("context", F.explode(endings("draft", width - 1))), "inner")
         recovered = found.groupBy("draft_id").agg(F.max_by(longer, F.length("context")))
-        drafts = materialize(matched.dropna(subset="total").select("draft_id", longer.alias("draft")).union(recovered))
+        drafts = matched.dropna(subset="total").select("draft_id", longer.alias("draft")).union(recovered)
     return drafts
 
 

@@ -36,13 +36,14 @@ def fit_forest(
     keys: Sequence[str],
     trees: int | None = None,
     seed: int = DEFAULT_SEED,
+    size: int | None = None,
 ) -> DataFrame:
     """Grow a forest on non-null ``features`` and return its nodes; ``keys`` identify a row.
 
     The root has ``node_id`` 1. Rows at or below the threshold of node k go to 2k, the others to 2k + 1.
-    Leaves have no feature. ``rows`` is read twice.
+    Leaves have no feature. ``rows`` is read once, and counted unless ``size`` gives their number.
     """
-    size = rows.count()
+    size = rows.count() if size is None else size
     trees = trees or default_tree_count(size, len(features))
     if trees > MAX_TREES:
         raise ValueError(f"A forest has at most {MAX_TREES} trees, not {trees}")

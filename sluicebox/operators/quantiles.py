@@ -17,16 +17,17 @@ def exact_quantile(
     share: float,
     accuracy: int = SKETCH_ACCURACY,
     sortable: int = SORTABLE_VALUES,
+    size: int | None = None,
 ) -> float | None:
     """The linearly interpolated quantile of a column of doubles, or None if it has no values.
 
     Spark's ``percentile`` gathers all distinct values in one task. Here a sketch brackets the wanted
     rank and a count places the bracket exactly. Each such step discards all but ``4 / accuracy`` of the
     values, and the steps repeat until at most ``sortable`` are left. ``rows`` is scanned several times
-    and never shuffled.
+    and never shuffled; ``size``, the number of values, saves one scan if it is known.
     """
     values = rows.select(F.col(column).alias("value")).dropna()
-    size = values.count()
+    size = values.count() if size is None else size
     if size == 0:
         return None
     position = Fraction(str(share)) * (size - 1)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.text import character_ngrams, is_digits
+from sluicebox.operators.lookups import Lookup, fits_broadcast
 from sluicebox.scratch import materialize
 
 MAX_EDITS = 2
@@ -24,22 +25,39 @@ def correct_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     replaces a character, or swaps two neighbours.
     """
     known = dictionary.select(F.col("word").alias("known"), "frequency")
-    listed = dictionary.select("word", F.lit(True).alias("_listed"))
+    listed = dictionary.select("word", F.lit(True).alias("_known"))
     word = F.col("word")
-    settled = F.isnotnull("_listed") | (F.length(word) == 1) | is_digits(word)
+    settled = F.isnotnull("_known") | (F.length(word) == 1) | is_digits(word)
     shaped = materialize(_with_shapes(words.join(listed, "word", "left").withColumn("_settled", settled), known))
 
-    shapes = shaped.select("shape").dropna().distinct()
-    near = materialize(_best_within(shapes, known, 1))
-    far = _best_within(near.where(F.isnull("known")).select("shape"), known, 2)
-    repairs = near.dropna(subset="known").unionByName(far)
-
-    # A word without a shape joins as itself, which matches nothing. Null keys would all meet in one task.
-    results = shaped.withColumn("shape", F.coalesce("shape", "word")).join(repairs, "shape", "left")
+    # Both sides are small before their variants are made, and would otherwise get too few tasks.
+    tasks = words.sparkSession.sparkContext.defaultParallelism
+    entries = materialize(_deletions(known.repartition(tasks).withColumn("spent", F.lit(0)), "known", MAX_EDITS))
+    entries = entries.drop("spent").hint("broadcast" if fits_broadcast(entries) else "shuffle_hash")
+    shapes = shaped.dropna(subset="shape").groupBy("shape").agg(F.count("*").alias("_words"))
+    near = materialize(best_within(shapes.repartition(tasks, "shape"), entries, 1))
+    far = best_within(near.where(F.isnull("known")).select(*shapes.columns), entries, 2)
+    repairs = materialize(near.dropna(subset="known").unionByName(far))
+
+    results = Lookup(repairs, ["shape"], uses="_words").attach(shaped)
     edits = F.when(F.col("_settled"), 0).otherwise(F.col("edits"))
     return results.select(*words.columns, F.coalesce("known", "word").alias("corrected"), edits.alias("edits"))
 
 
+def best_within(shapes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
+    """Add to each ``shape`` the best ``known`` word at most ``edits`` edits from it, or nulls.
+
+    ``entries`` are the dictionary's variants. They do not grow with the corpus, and while they are broadcast, the
+    many variants of the shapes are made, matched and reduced within one task.
+    """
+    entries = entries.where(F.length("known") - F.length("variant") <= edits).withColumnRenamed("variant", "key")
+    close = F.expr(f"variant = key AND spent + levenshtein(form, known) <= {edits}")
+    pairs = _deletions(_swapped_forms(shapes, edits), "form", edits).join(entries, close, "left")
+    candidates = pairs.where("known IS NOT NULL OR variant = shape")
+    best = candidates.groupBy(*shapes.columns).agg(F.max(F.struct("frequency", "known"))["known"].alias("known"))
+    return best.withColumn("edits", F.when(F.isnotnull("known"), edits))
+
+
 def _with_shapes(words: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``shape``: the word with one placeholder for all characters that the dictionary never uses.
 
@@ -58,19 +76,6 @@ def _with_shapes(words: DataFrame, known: DataFrame) -> DataFrame:
     return words.withColumn("shape", shape)
 
 
-def _best_within(shapes: DataFrame, known: DataFrame, edits: int) -> DataFrame:
-    """Each shape with the best ``known`` word at most ``edits`` edits from it, or with nulls."""
-    # Both sides are small before their variants are made, and would otherwise get too few tasks.
-    tasks = known.sparkSession.sparkContext.defaultParallelism
-    entries = _deletions(known.repartition(tasks).withColumn("spent", F.lit(0)), "known", edits).drop("spent")
-    probes = _deletions(_swapped_forms(shapes.repartition(tasks), edits), "form", edits)
-    close = F.expr(f"variant = known_variant AND spent + levenshtein(form, known) <= {edits}")
-    pairs = probes.join(entries.withColumnRenamed("variant", "known_variant").hint("shuffle_hash"), close, "left")
-    candidates = pairs.where("known IS NOT NULL OR variant = shape")
-    best = candidates.groupBy("shape").agg(F.max(F.struct("frequency", "known"))["known"].alias("known"))
-    return best.withColumn("edits", F.when(F.isnotnull("known"), edits))
-
-
 def _swapped_forms(shapes: DataFrame, edits: int) -> DataFrame:
     """Each ``form`` that swaps make of a shape, with the edits ``spent`` on it.
 
@@ -82,8 +87,8 @@ def _swapped_forms(shapes: DataFrame, edits: int) -> DataFrame:
     if edits == 2:
         twice = f"flatten(transform({swapped}, form -> {_swaps('form')}))"
         by_cost.append(f"array_union({twice}, {_swaps('shape', distance=2)})")
-    listed = shapes.selectExpr("shape", f"posexplode(array({', '.join(by_cost)})) AS (spent, forms)")
-    return listed.selectExpr("shape", "spent", "explode(forms) AS form")
+    listed = shapes.selectExpr("*", f"posexplode(array({', '.join(by_cost)})) AS (spent, forms)")
+    return listed.selectExpr(*shapes.columns, "spent", "explode(forms) AS form")
 
 
 def _swaps(text: str, distance: int = 1) -> str:

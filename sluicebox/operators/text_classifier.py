@@ -21,8 +21,9 @@ MAX_BUCKETS = 2**22
 
 # Every term starts with this many imaginary uses, split like all real ones, so a rare term weighs little.
 _PRIOR_USES = 5.0
-_FEWEST_CALIBRATION_ROWS = 10
 _CALIBRATION_ITERATIONS = 100
+# The scale, level and shift that leave a model as it is, and the share of wrong labels in 50 imaginary rows.
+_NO_CHANGE = np.array([1.0, 0.0, 0.0])
 _ASSUMED_LABEL_NOISE = 0.02
 # The curvature used in an epoch is an upper estimate, so a longer step than Newton's is safe.
 _STEP = 1.8
@@ -30,10 +31,14 @@ _STEP = 1.8
 
 @dataclass(frozen=True)
 class Terms:
-    """What a model sees of a text: its tokens and, with ``subword_size``, their caseless character n-grams."""
+    """What a model sees of a text: its tokens and, with ``subword_size``, their caseless character n-grams.
+
+    With ``pairs`` it also sees each two neighbours in their order, and which tokens come first and last.
+    """
 
     buckets: int = 2**18
     subword_size: int | None = None
+    pairs: bool = False
 
     def __post_init__(self):
         if not 0 < self.buckets <= MAX_BUCKETS:
@@ -45,6 +50,8 @@ class Terms:
         if self.subword_size:
             marked = "lower('<' || array_join(tokens, '> <') || '>')"
             terms = f"tokens || regexp_extract_all({marked}, '(?=([^ ]{{{self.subword_size}}})).', 1)"
+        if self.pairs:
+            terms += " || zip_with(array('<') || tokens, tokens || array('>'), (one, next) -> one || ' ' || next)"
         hashes = f"transform({terms}, term -> pmod(hash(term), {self.buckets}))"
         return F.expr(f"array_union({hashes}, array({self.buckets}))")
 
@@ -71,14 +78,15 @@ class TextModel:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row, to be saved like any table."""
         subword_size = pa.array([self.terms.subword_size], pa.int32())
-        row = {"subword_size": subword_size, "noise": [self.noise], "weights": [self.weights]}
-        return spark.createDataFrame(pa.table(row))
+        terms = {"subword_size": subword_size, "pairs": [self.terms.pairs]}
+        return spark.createDataFrame(pa.table(terms | {"noise": [self.noise], "weights": [self.weights]}))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TextModel":
         saved = table.toArrow()
         weights = saved["weights"][0].values.to_numpy()
-        return cls(Terms(len(weights) - 1, saved["subword_size"][0].as_py()), weights, saved["noise"][0].as_py())
+        subword_size, pairs, noise = (saved[name][0].as_py() for name in ("subword_size", "pairs", "noise"))
+        return cls(Terms(len(weights) - 1, subword_size, pairs), weights, noise)
 
 
 def log_odds(models: Sequence[TextModel], hashed: Column | None = None) -> Column:
@@ -110,7 +118,7 @@ def calibrate(model: TextModel, validation: DataFrame) -> TextModel:
 
     Naive Bayes counts terms that come together as separate evidence, and so is too sure of itself. It also
     shifts every weight if the training rows are unlike real ones. A regression on a row's log-odds and its
-    number of terms measures both. The model stays as it is if a class has too few rows for that.
+    number of terms measures both. It is drawn towards no change, so few rows change the model little.
     """
     scored = _examples(validation, model.terms).select(
         "label", log_odds([model], F.col("hashed"))[0].alias("log_odds"), F.size("hashed").alias("terms")
@@ -119,8 +127,6 @@ def calibrate(model: TextModel, validation: DataFrame) -> TextModel:
     cells = scored.groupBy("label", F.round(F.asinh("log_odds") * 32), F.round(F.log("terms") * 16))
     cells = cells.agg(F.count("*").alias("rows"), F.avg("log_odds").alias("log_odds"), F.avg("terms").alias("terms"))
     labels, rows, *features = map(np.asarray, cells.select("label", "rows", "log_odds", "terms").toArrow().columns)
-    if np.bincount(labels, rows, 2).min() < _FEWEST_CALIBRATION_ROWS:
-        return model
     (scale, level, shift), noise = _regress_with_noise(np.column_stack([*features, np.ones(len(rows))]), labels, rows)
     weights = model.weights * scale + level
     weights[-1] += shift
@@ -149,10 +155,10 @@ def _regress_with_noise(features: np.ndarray, labels: np.ndarray, rows: np.ndarr
     for _ in range(_CALIBRATION_ITERATIONS):
         agreement = _logistic(signs * (features @ coefficients))
         trust = (1 - noise) * agreement / (noise + (1 - 2 * noise) * agreement)
-        slope = features.T @ (rows * signs * (trust - agreement)) - coefficients
+        slope = features.T @ (rows * signs * (trust - agreement)) + _NO_CHANGE - coefficients
         curvature = (features.T * rows * agreement * (1 - agreement)) @ features + np.eye(len(coefficients))
         coefficients += np.linalg.solve(curvature, slope)
-        noise = (rows @ (1 - trust) + 1) / (rows.sum() + 2)
+        noise = (rows @ (1 - trust) + 1) / (rows.sum() + 1 / _ASSUMED_LABEL_NOISE)
     return coefficients, float(noise)
 
 

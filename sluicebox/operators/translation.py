@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ class Translation(Lookup):
         A small table is applied to the arrays in place. Otherwise they are taken apart and regrouped.
         """
         others = [name for name in rows.columns if name != column]
-        if self.is_small and self.widest_row <= _WIDEST_IN_PLACE and not self.keep_unknown:
+        if self.is_small and self.widest_row <= _WIDEST_IN_PLACE:
             return rows.select(*others, self._in_place(column).alias(column))
         value = "if(_known, _value, _key)" if self.keep_unknown else "_value"
         found = F.expr(f"if({value} IS NULL, NULL, struct(position, {value} AS value))")
@@ -41,18 +42,23 @@ class Translation(Lookup):
 
     @cached_property
     def _in_place(self) -> Callable[[str], Column]:
-        entries = self.table.dropna().toArrow()
+        entries, keep_unknown = self.table.dropna(subset="_key").toArrow(), self.keep_unknown
+        # An index builds its hash table at its first use and keeps it, so a worker does that once.
         shared = self.table.sparkSession.sparkContext.broadcast(
-            (entries["_key"].combine_chunks(), entries["_value"].combine_chunks())
+            (pd.Index(entries["_key"].to_numpy()), entries["_value"].combine_chunks())
         )
 
         @F.arrow_udf(ArrayType(self.table.schema["_value"].dataType))
         def translate(lists: pa.Array) -> pa.Array:
-            keys, values = shared.value
-            places = pc.index_in(lists.flatten(), keys)
-            found_before = np.append(0, np.cumsum(places.is_valid()))
+            (index, values), keys = shared.value, lists.flatten().dictionary_encode()
+            places = index.get_indexer(keys.dictionary.to_numpy(zero_copy_only=False))
+            outcomes = values.take(pa.array(places, mask=places < 0))
+            if keep_unknown:
+                outcomes = pc.if_else(places < 0, keys.dictionary, outcomes)
+            translated = outcomes.take(keys.indices)
+            found_before = np.append(0, np.cumsum(translated.is_valid()))
             starts = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-            return pa.ListArray.from_arrays(found_before[starts], values.take(places.drop_null()))
+            return pa.ListArray.from_arrays(found_before[starts], translated.drop_null())
 
         # Marked so that Spark never copies the call into a filter that it infers.
         return translate.asNondeterministic()

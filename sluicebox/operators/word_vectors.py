@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.draws import DEFAULT_SEED, random_key
-from sluicebox.operators.lookups import Lookup, broadcast_budget
+from sluicebox.operators.lookups import BROADCAST_SETTING, Lookup, broadcast_budget
 from sluicebox.operators.translation import Translation
 from sluicebox.scratch import materialize
 
@@ -19,7 +19,6 @@ VECTOR_SIZE = 100
 CONTEXT_WINDOW = 20
 MIN_COUNT = 200
 
-_TOKENS_PER_SKIPGRAM_TASK = 25_000
 # Spark compiles an aggregation of this many sums; one of a hundred it would interpret.
 _SUMS_PER_BLOCK = 25
 _FLOAT_BYTES = 4
@@ -32,21 +31,25 @@ def learn_word_vectors(
     min_count: int = MIN_COUNT,
     seed: int = DEFAULT_SEED,
     skipgram: bool = False,
+    skipgram_tasks: int = 2,
 ) -> DataFrame:
     """One row per distinct ``token``: ``occurrences``, ``in_vocabulary`` and, if it is, its ``embedding``.
 
     The vectors come from co-occurrence counts, which need no shared model and suit any vocabulary.
-    ``skipgram`` trains Word2Vec instead, as long as its two weight matrices fit the broadcast budget.
+    ``skipgram`` trains Word2Vec instead, and fails if its two weight matrices exceed the broadcast budget. It
+    averages the results of ``skipgram_tasks`` tasks, so use only as many as leave each enough text to learn from.
     """
     texts = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), "tokens"))
     counts = texts.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
     counts = materialize(counts.withColumn("in_vocabulary", F.col("occurrences") >= min_count))
     vocabulary = counts.where("in_vocabulary")
-    words, uses = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
+    words = vocabulary.count()
     if words == 0:
         return counts.withColumn("embedding", F.lit(None).cast("array<float>"))
-    if skipgram and words > 1 and 2 * _FLOAT_BYTES * size * words <= broadcast_budget(texts.sparkSession):
-        vectors = _skipgram_vectors(texts, uses, size, window, min_count, seed)
+    if skipgram and 2 * _FLOAT_BYTES * size * words > broadcast_budget(texts.sparkSession):
+        raise ValueError(f"Skip-gram weights for {words} words exceed {BROADCAST_SETTING}; raise that or min_count")
+    if skipgram:
+        vectors = _skipgram_vectors(texts, skipgram_tasks, size, window, min_count, seed)
     else:
         vectors = _project(_context_weights(texts, vocabulary.select("token"), window), size, seed)
     return counts.join(vectors, "token", "left")
@@ -92,9 +95,7 @@ def _vector_size(vectors: DataFrame) -> int:
     return vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 0
 
 
-def _skipgram_vectors(texts: DataFrame, uses: int, size: int, window: int, min_count: int, seed: int) -> DataFrame:
-    # The tasks' results are averaged, so each should see enough text to learn from.
-    tasks = min(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(uses / _TOKENS_PER_SKIPGRAM_TASK))
+def _skipgram_vectors(texts: DataFrame, tasks: int, size: int, window: int, min_count: int, seed: int) -> DataFrame:
     trainer = Word2Vec(
         inputCol="tokens",
         vectorSize=size,

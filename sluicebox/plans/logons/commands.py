@@ -5,17 +5,21 @@ from pyspark.sql import SparkSession
 from sluicebox.plans.logons.baselines import BaselineStream
 from sluicebox.plans.logons.columns import ACCOUNT_DAY
 from sluicebox.plans.logons.detector import Detector, learn_detector
+from sluicebox.plans.logons.evidence import gather_evidence
 from sluicebox.plans.logons.exports import load_daily_csv
 from sluicebox.plans.logons.hunt import NORMAL_SHARE, hunt_anomalies, hunt_from_events
 from sluicebox.plans.logons.rollup import HISTORY_DAYS, RollupStore, RollupStream, daily_rollup, last_days
-from sluicebox.sources.catalog import SCHEMAS, stream_parquet
-from sluicebox.sources.tables import load_table, save_table
+from sluicebox.sources.catalog import SCHEMAS
+from sluicebox.sources.tables import follow_table, load_table, save_table
 from sluicebox.streaming.runner import Pace, await_all
 
 
-def load_csv(spark: SparkSession, csv: str, output: str) -> None:
-    """Load headed CSV files of daily counts into a typed table."""
-    load_daily_csv(spark, csv, output)
+def load_csv(spark: SparkSession, csv: str, output: str, multiline: bool = True) -> None:
+    """Load headed CSV files of daily counts into a typed table.
+
+    If no field holds a line break, --no-multiline lets many tasks share one large file.
+    """
+    load_daily_csv(spark, csv, output, multiLine=multiline)
 
 
 def rollup(spark: SparkSession, events: str, output: str, days: int = HISTORY_DAYS) -> None:
@@ -32,13 +36,14 @@ def stream_rollup(
     spark: SparkSession, events: str, output: str, every: str | None = None, remember: str | None = None
 ) -> None:
     """Keep the daily table current as event files arrive."""
-    arriving = stream_parquet(spark, events, SCHEMAS["logon_events"])
+    arriving = follow_table(spark, events, SCHEMAS["logon_events"], f"{output}/progress")
     await_all(RollupStream(spark, output).start(arriving, Pace(every, remember)))
 
 
 def stream_baselines(spark: SparkSession, daily: str, output: str, every: str | None = None) -> None:
     """Keep the baselines current as files of daily counts arrive."""
-    await_all(BaselineStream(spark, output).start(stream_parquet(spark, daily, SCHEMAS["logon_daily"]), Pace(every)))
+    arriving = follow_table(spark, daily, SCHEMAS["logon_daily"], f"{output}/progress")
+    await_all(BaselineStream(spark, output).start(arriving, Pace(every)))
 
 
 def hunt(spark: SparkSession, daily: str, output: str, normal_share: float = NORMAL_SHARE) -> None:
@@ -53,6 +58,11 @@ def hunt_events(
     hunt_from_events(load_table(spark, events), output, days, normal_share)
 
 
+def evidence(spark: SparkSession, events: str, flagged: str, output: str, days: int = HISTORY_DAYS) -> None:
+    """Trace flagged account-days, such as the outliers of hunt-events, back to their raw events."""
+    gather_evidence(load_table(spark, events), load_table(spark, flagged), output, days)
+
+
 def learn(spark: SparkSession, daily: str, model: str, normal_share: float = NORMAL_SHARE) -> None:
     """Learn and save baselines, a forest and a cut-off from an export or a rollup."""
     history = load_table(spark, daily)

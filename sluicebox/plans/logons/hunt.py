@@ -13,7 +13,7 @@ from sluicebox.operators.quantiles import exact_quantile
 from sluicebox.plans.logons.baselines import with_features
 from sluicebox.plans.logons.columns import ACCOUNT, ACCOUNT_DAY, COUNTS, FEATURES
 from sluicebox.plans.logons.rollup import HISTORY_DAYS, daily_rollup, last_days
-from sluicebox.scratch import materialize
+from sluicebox.scratch import store
 from sluicebox.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
@@ -37,10 +37,11 @@ def score_days(daily: DataFrame, keys: Sequence[str], normal_share: float = NORM
     """Fit a forest on all rows and add their features, ``isolation_score``, ``score`` and ``anomaly``.
 
     ``keys`` identify a row. At most the rows beyond the ``normal_share`` quantile are flagged with -1.
+    The wide rows are written once, as Parquet, so each later step reads only the columns that it needs.
     """
-    features = materialize(with_features(daily))
-    scored = materialize(isolation_scores(features, fit_forest(features, FEATURES, keys), FEATURES))
-    return flag_above(scored, exact_quantile(scored, "isolation_score", normal_share))
+    features, size = with_features(daily), daily.count()
+    scored = store(isolation_scores(features, fit_forest(features, FEATURES, keys, size=size), FEATURES))
+    return flag_above(scored, exact_quantile(scored, "isolation_score", normal_share, size=size))
 
 
 def top_outliers(scored: DataFrame, keys: Sequence[str], count: int = REPORTED_OUTLIERS) -> DataFrame:

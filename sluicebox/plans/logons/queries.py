@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.components import FeatureSpace
 from sluicebox.operators.isolation_forest import fit_forest
-from sluicebox.plans.logons import baselines, detector, exports, hunt, rollup, yardsticks
-from sluicebox.plans.logons.columns import BASELINE_COUNTS, FEATURES
+from sluicebox.plans.logons import baselines, detector, evidence, exports, hunt, rollup, yardsticks
+from sluicebox.plans.logons.columns import ACCOUNT_DAY, BASELINE_COUNTS, FEATURES
 from sluicebox.scratch import scratch_folder
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.sources.tables import save_table
@@ -103,6 +103,13 @@ def logon_hunt_from_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hunt.hunt_from_events(read_table(spark, sf_dir, "logon_events"), scratch_folder(spark))
 
 
+def logon_outlier_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each flagged account-day: new machines and addresses, and the failures that led up to a success."""
+    flagged = logon_hunt_from_events(spark, sf_dir).where("anomaly = -1")
+    flagged = flagged.select(*ACCOUNT_DAY, "score", "failed_logons", "successful_logons")
+    return evidence.gather_evidence(read_table(spark, sf_dir, "logon_events"), flagged, scratch_folder(spark))
+
+
 def logon_score_latest_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest day, scored by a detector that was learned from the earlier days and saved."""
     scored = detector.score_latest_day(read_table(spark, sf_dir, "logon_daily"), scratch_folder(spark))

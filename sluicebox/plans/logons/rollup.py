@@ -16,7 +16,7 @@ from sluicebox.operators.lookups import Lookup
 from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, DISTINCT_COUNTS
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
-from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_appends
+from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_appends, thinned
 
 # Windows security event codes.
 LOGON_SUCCEEDED = 4624
@@ -74,9 +74,13 @@ class RollupStream:
         self.progress = f"{folder}/progress"
 
     def start(self, events: DataFrame, pace: Pace = DRAIN) -> StreamingQuery:
-        facts = _facts(logons(events))
-        counts = first_arrivals(facts, facts.columns, pace).groupBy(*ACCOUNT_DAY).agg(*_fact_counts())
-        return start_appends(counts, self.daily, self.progress, pace)
+        """The state is one integer per logon, and each distinct value of an account-day once."""
+        attempts = logons(events)
+        measure = (F.col("event_code") == LOGON_SUCCEEDED).cast("int").alias("measure")
+        records = first_arrivals(attempts.select("record_id", *ACCOUNT_DAY, measure), ["record_id"], pace)
+        values = _facts(attempts).where(F.col("measure") >= len(COUNTS) - len(DISTINCT_COUNTS))
+        facts = records.drop("record_id").union(first_arrivals(thinned(values), values.columns, pace).drop("value"))
+        return start_appends(facts.groupBy(*ACCOUNT_DAY).agg(*_fact_counts()), self.daily, self.progress, pace)
 
 
 class RollupStore:

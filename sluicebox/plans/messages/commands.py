@@ -1,10 +1,12 @@
 """The message jobs on the command line. Inputs are Parquet files, or tables that another job wrote."""
 
+from typing import Literal
+
 from pyspark.sql import SparkSession
 
-from sluicebox.plans.messages import exploration, filtering, intake, terms, training
-from sluicebox.sources.catalog import SCHEMAS, stream_parquet
-from sluicebox.sources.tables import load_table, save_table
+from sluicebox.plans.messages import classifiers, exploration, filtering, intake, terms, training
+from sluicebox.sources.catalog import SCHEMAS
+from sluicebox.sources.tables import follow_table, load_table, save_table
 from sluicebox.streaming.runner import Pace, await_all
 
 
@@ -18,17 +20,28 @@ def explore(spark: SparkSession, raw: str, output: str) -> None:
     exploration.explore(load_table(spark, raw), output)
 
 
-def train(spark: SparkSession, raw: str, lexicon: str, output: str, rebalanced: bool = False) -> None:
-    """Train a spam classifier and report how it does on the test messages."""
-    job = training.train_rebalanced if rebalanced else training.train_plain
-    job(load_table(spark, raw), load_table(spark, lexicon), output)
+def train(
+    spark: SparkSession,
+    raw: str,
+    lexicon: str,
+    output: str,
+    version: Literal["plain", "rebalanced", "sequence"] = "plain",
+) -> None:
+    """Train and save a spam classifier, and report how it does on the test messages."""
+    jobs = {"plain": training.train_plain, "rebalanced": training.train_rebalanced, "sequence": training.train_sequence}
+    jobs[version](load_table(spark, raw), load_table(spark, lexicon), output)
 
 
 def compare(spark: SparkSession, raw: str, lexicon: str, output: str) -> None:
-    """Test the plain and the rebalanced classifier on the same messages."""
+    """Test the plain and the rebalanced classifier on the same messages, and save both."""
     training.compare_versions(load_table(spark, raw), load_table(spark, lexicon), output).show()
 
 
+def classify(spark: SparkSession, model: str, folder: str, output: str, pattern: str = "*.csv") -> None:
+    """Label the messages in a folder of CSV exports with a classifier that train or compare has saved."""
+    classifiers.classify_records(intake.ingest_folder(spark, folder, output, pattern), {model: model}, output)
+
+
 def learn(spark: SparkSession, raw: str, lexicon: str, model: str) -> None:
     """Learn and save a spam filter."""
     filtering.learn_filter(load_table(spark, raw), load_table(spark, lexicon), model)
@@ -42,16 +55,18 @@ def score(spark: SparkSession, raw: str, model: str, output: str) -> None:
 def stream_route(spark: SparkSession, raw: str, model: str, output: str, every: str | None = None) -> None:
     """Route arriving messages to the inbox or to spam with a saved filter."""
     router = filtering.MessageRouter(spark, output, filtering.SpamFilter(spark, model))
-    await_all(router.start(stream_parquet(spark, raw, SCHEMAS["sms_messages"]), Pace(every)))
+    arriving = follow_table(spark, raw, SCHEMAS["sms_messages"], f"{output}/progress")
+    await_all(router.start(arriving, Pace(every)))
 
 
 def stream_merge(spark: SparkSession, raw: str, output: str, every: str | None = None) -> None:
     """Merge arriving messages into a table without repeats."""
-    arriving = stream_parquet(spark, raw, SCHEMAS["sms_messages"])
+    arriving = follow_table(spark, raw, SCHEMAS["sms_messages"], f"{output}/progress")
     await_all(*intake.MessageMerge(spark, output).start(arriving, Pace(every)))
 
 
 def stream_terms(spark: SparkSession, raw: str, lexicon: str, output: str, every: str | None = None) -> None:
     """Keep the token counts per class current as messages arrive."""
     job = terms.TermCountStream(spark, output, load_table(spark, lexicon))
-    await_all(job.start(stream_parquet(spark, raw, SCHEMAS["sms_messages"]), Pace(every)))
+    arriving = follow_table(spark, raw, SCHEMAS["sms_messages"], f"{output}/progress")
+    await_all(job.start(arriving, Pace(every)))

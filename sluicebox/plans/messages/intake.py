@@ -40,10 +40,15 @@ def label_name(label: Column) -> Column:
     return F.get(F.lit(list(CLASS_NAMES)), label)
 
 
+def label_of(name: Column) -> Column:
+    """Null unless ``name`` is exactly a class's name."""
+    return F.when(name == CLASS_NAMES[HAM], HAM).when(name == CLASS_NAMES[SPAM], SPAM)
+
+
 def traffic(raw: DataFrame) -> DataFrame:
     """Every row that has a text, as a message. The label is null unless ``v1`` is exactly a class's name."""
-    label = F.when(F.col("v1") == CLASS_NAMES[HAM], HAM).when(F.col("v1") == CLASS_NAMES[SPAM], SPAM)
-    return raw.where(F.col("v2").isNotNull()).select("msg_id", label.alias("label"), F.col("v2").alias("message"))
+    label = label_of(F.col("v1")).alias("label")
+    return raw.where(F.col("v2").isNotNull()).select("msg_id", label, F.col("v2").alias("message"))
 
 
 def labelled_traffic(raw: DataFrame) -> DataFrame:

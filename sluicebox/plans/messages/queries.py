@@ -7,7 +7,7 @@ from sluicebox.functions.text import digit_token_ratio
 from sluicebox.operators import char_model, word_vectors
 from sluicebox.operators.lemmas import with_lemmas
 from sluicebox.operators.splits import with_split
-from sluicebox.plans.messages import exploration, filtering, intake, rebalancing, terms, tokens, training
+from sluicebox.plans.messages import classifiers, exploration, filtering, intake, rebalancing, terms, tokens, training
 from sluicebox.scratch import materialize, scratch_folder
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.streaming.runner import await_all
@@ -211,6 +211,11 @@ def sms_classifier_rebalanced(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.train_rebalanced(_raw(spark, sf_dir), _lexicon(spark, sf_dir), scratch_folder(spark))
 
 
+def sms_sequence_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message's spam probability from a classifier that sees word order, also for its words reversed."""
+    return training.train_sequence(_raw(spark, sf_dir), _lexicon(spark, sf_dir), scratch_folder(spark))
+
+
 def sms_vector_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each message's spam probability from a classifier on word vectors that are learned from the messages."""
     return training.vector_predictions(sms_normalize(spark, sf_dir).drop("digit_token_ratio"))
@@ -221,6 +226,14 @@ def sms_compare_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.compare_versions(_raw(spark, sf_dir), _lexicon(spark, sf_dir), scratch_folder(spark))
 
 
+def sms_apply_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The messages of the raw exports, scored by the plain and the rebalanced classifier as saved and reloaded."""
+    folder = scratch_folder(spark)
+    training.compare_versions(_raw(spark, sf_dir), _lexicon(spark, sf_dir), folder)
+    records = intake.ingest_files(read_table(spark, sf_dir, "sms_files"), folder)
+    return classifiers.classify_records(records, training.version_folders(folder), folder)
+
+
 def sms_training_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training and validation loss and accuracy after each of ten epochs."""
     return training.training_history(sms_clean_tokens(spark, sf_dir))

@@ -50,7 +50,7 @@ def synthesize_spam(lists: DataFrame, count: int = SYNTHETIC_MESSAGES, seed: int
 
     ``drafts`` are the words as drawn, and ``tokens`` the same without spaces.
     """
-    words = sample_texts(spam_texts(lists), ["msg_id"], max(count, 0) * WORDS_PER_MESSAGE, CHARACTERS_ADDED, seed=seed)
+    words = sample_texts(spam_texts(lists), max(count, 0) * WORDS_PER_MESSAGE, CHARACTERS_ADDED, seed=seed)
     message = F.expr(f"draft_id div {WORDS_PER_MESSAGE} + 1").alias("synthetic_id")
     drafts = F.sort_array(F.collect_list(F.struct("draft_id", "draft")))["draft"].alias("drafts")
     tokens = F.transform("drafts", lambda draft: F.replace(draft, F.lit(" "))).alias("tokens")

@@ -16,6 +16,7 @@ TOP_TERMS = 30
 
 # A frequent-items sketch of this size errs by at most 0.022% of all uses.
 _TRACKED_TERMS = 10_000
+_BUCKETS_PER_FILLER = 4
 # A theta sketch of 2^16 entries has a standard error of 0.4%.
 _DISTINCT_SKETCH_BITS = 16
 
@@ -52,7 +53,10 @@ def estimated_top_terms(uses: DataFrame, count: int = TOP_TERMS, tracked: int =
     short = sketches.where(F.size("top") < count).select("label")
     if not short.isEmpty():
         # The sketch omits tokens too rare to tell from its error, so any of them may fill the list.
-        others = uses.join(F.broadcast(short), "label", "left_semi").select("label", "token").distinct()
+        others = uses.join(F.broadcast(short), "label", "left_semi")
+        # Each task offers just one token per bucket of hashes, so no vocabulary is shuffled.
+        bucket = F.pmod(F.hash("token"), _BUCKETS_PER_FILLER * count)
+        others = others.groupBy("label", bucket).agg(F.min("token").alias("token"))
         fillers = top_per_group(others, ["label"], ["token"], count, "place").selectExpr("label", "token", "1L")
         found = found.union(fillers).groupBy("label", "token").agg(F.max("estimate").alias("estimate"))
     top = top_per_group(found, ["label"], [F.desc("estimate"), "token"], count, "term_rank")

@@ -54,7 +54,7 @@ def spelling_corrections(lists: DataFrame, lexicon: DataFrame) -> DataFrame:
 def normalize(messages: DataFrame, lexicon: DataFrame, keep_case: bool = False) -> DataFrame:
     """Replace the text by ``tokens``: its words corrected, cut to ASCII, without stop words and lemmatised.
 
-    All of that is done once per distinct word, and the outcome is then joined back into the messages.
+    All of that is done once per distinct word, and only the words that change or go are sent to the messages.
     """
     lists = materialize(word_lists(messages, keep_case))
     corrected = F.col("corrected")
@@ -62,9 +62,10 @@ def normalize(messages: DataFrame, lexicon: DataFrame, keep_case: bool = False)
         capitalised = F.concat(F.upper(F.left(corrected, F.lit(1))), F.substr(corrected, F.lit(2)))
         corrected = F.when(F.col("word").rlike(r"\A\p{Lu}\p{Ll}*+\z"), capitalised).otherwise(corrected)
     cleaned = spelling_corrections(lists, lexicon).withColumn("token", text.ascii_only(corrected))
-    kept = cleaned.where(F.col("token") != "").join(stop_words(lexicon), "token", "left_anti")
-    outcomes = materialize(with_lemmas(kept, lexicon).select("word", "lemma"))
-    return Translation(outcomes).apply(lists, "tokens")
+    marked = cleaned.join(stop_words(lexicon).withColumn("is_stop", F.lit(True)), "token", "left")
+    outcome = F.when((F.col("token") != "") & F.isnull("is_stop"), F.col("lemma"))
+    changes = with_lemmas(marked, lexicon).select("word", outcome.alias("outcome")).where("NOT word <=> outcome")
+    return Translation(materialize(changes), keep_unknown=True).apply(lists, "tokens")
 
 
 def _ascii_words_except(unwanted: list[str]) -> Column:

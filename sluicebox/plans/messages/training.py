@@ -1,5 +1,9 @@
 """Training and evaluating the spam classifiers. Messages are split before anything is learned."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -10,8 +14,9 @@ from sluicebox.operators import metrics, text_classifier
 from sluicebox.operators.lookups import broadcast_if_small
 from sluicebox.operators.splits import in_split, with_split
 from sluicebox.operators.text_classifier import EPOCHS, WORDS, Terms, TextModel
-from sluicebox.operators.word_vectors import MIN_COUNT, VECTOR_SIZE, learn_word_vectors, mean_vectors
+from sluicebox.operators.word_vectors import VECTOR_SIZE, learn_word_vectors, mean_vectors
 from sluicebox.plans.messages import intake
+from sluicebox.plans.messages.classifiers import Classifier
 from sluicebox.plans.messages.rebalancing import rebalance
 from sluicebox.plans.messages.tokens import normalize
 from sluicebox.scratch import materialize
@@ -20,8 +25,14 @@ from sluicebox.sources.tables import save_table, save_tables
 
 # Synthetic words are new as a whole, so only their parts can teach the model anything about spam.
 WORDS_AND_PARTS = Terms(subword_size=4)
+WORDS_AND_PAIRS = Terms(buckets=2**20, pairs=True)
+
 
-_MESSAGES_PER_REQUIRED_USE = 300
+class Trained(NamedTuple):
+    """A classifier, and the messages with their ``tokens``, ``split_name``, ``probability`` and ``prediction``."""
+
+    classifier: Classifier
+    predictions: DataFrame
 
 
 def learn_model(lists: DataFrame, train: DataFrame | None = None, terms: Terms = WORDS) -> TextModel:
@@ -30,13 +41,14 @@ def learn_model(lists: DataFrame, train: DataFrame | None = None, terms: Terms =
     return text_classifier.calibrate(model, in_split(lists, "validation"))
 
 
-def plain_predictions(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+def learn_plain(messages: DataFrame, lexicon: DataFrame, terms: Terms = WORDS) -> Trained:
     """Learn from the lower-cased training messages as they are, and score all messages."""
     lists = materialize(with_split(normalize(messages, lexicon), "msg_id"))
-    return learn_model(lists).with_predictions(lists).drop("tokens")
+    model = learn_model(lists, terms=terms)
+    return Trained(Classifier(model, lexicon, keep_case=False), model.with_predictions(lists))
 
 
-def rebalanced_predictions(messages: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
+def learn_rebalanced(messages: DataFrame, lexicon: DataFrame, output: str) -> Trained:
     """Learn from the training messages with their case kept and their classes evened out, and score all.
 
     ``dropped`` marks the training messages that rebalancing left out. Its tables go to ``output``.
@@ -45,14 +57,13 @@ def rebalanced_predictions(messages: DataFrame, lexicon: DataFrame, output: str)
     balanced = rebalance(in_split(lists, "train"), output)
     model = learn_model(lists, balanced.kept, WORDS_AND_PARTS)
     marks = broadcast_if_small(balanced.dropped_ids.withColumn("dropped", F.lit(True)))
-    return model.with_predictions(lists.join(marks, "msg_id", "left").fillna({"dropped": False})).drop("tokens")
+    marked = lists.join(marks, "msg_id", "left").fillna({"dropped": False})
+    return Trained(Classifier(model, lexicon, keep_case=True), model.with_predictions(marked))
 
 
-def vector_predictions(lists: DataFrame, iterations: int = EPOCHS) -> DataFrame:
-    """Learn word vectors from the training messages, and classify each message by its mean vector."""
+def vector_predictions(lists: DataFrame, iterations: int = EPOCHS, min_count: int = 10) -> DataFrame:
+    """Learn vectors of the words that the training messages use ``min_count`` times, and classify by their mean."""
     lists = materialize(with_split(lists, "msg_id"))
-    # In a small set hardly any word reaches the usual minimum count.
-    min_count = min(MIN_COUNT, max(2, in_split(lists, "train").count() // _MESSAGES_PER_REQUIRED_USE))
     learned = learn_word_vectors(in_split(lists, "train"), min_count=min_count).where("in_vocabulary")
     pooled = mean_vectors(lists, materialize(learned.withColumnRenamed("token", "word")), VECTOR_SIZE)
     pooled = materialize(pooled.withColumn("features", array_to_vector("mean_vector")))
@@ -67,31 +78,57 @@ def vector_predictions(lists: DataFrame, iterations: int = EPOCHS) -> DataFrame:
 
 
 def train_plain(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
-    """The first classifier, from raw rows to test reports in ``output``. Returns the predictions."""
-    return _report(plain_predictions(intake.admit(raw, output), lexicon), output)
+    """The first classifier, from raw rows to test reports and the saved ``model`` in ``output``.
+
+    Returns the predictions.
+    """
+    classifier, predictions = learn_plain(intake.admit(raw, output), lexicon)
+    return _save(classifier, predictions.drop("tokens"), output)
 
 
 def train_rebalanced(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
-    """The second classifier, from raw rows to test reports in ``output``. Returns the predictions."""
-    return _report(rebalanced_predictions(intake.admit(raw, output), lexicon, output), output)
+    """As ``train_plain``, for the second classifier."""
+    classifier, predictions = learn_rebalanced(intake.admit(raw, output), lexicon, output)
+    return _save(classifier, predictions.drop("tokens"), output)
+
+
+def train_sequence(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
+    """As ``train_plain``, for a classifier that also sees which word follows which.
+
+    ``reversed_probability`` is its verdict on the same tokens read backwards, which shows how much order matters.
+    """
+    classifier, predictions = learn_plain(intake.admit(raw, output), lexicon, WORDS_AND_PAIRS)
+    forwards = predictions.select(F.struct("*").alias("forwards"), F.reverse("tokens").alias("tokens"))
+    both = classifier.model.with_predictions(forwards).selectExpr("forwards.*", "probability AS reversed_probability")
+    columns = ["msg_id", "label", "tokens", "split_name", "probability", "reversed_probability", "prediction"]
+    return _save(classifier, both.select(*columns), output)
 
 
 def compare_versions(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
-    """Precision, recall and F1 per label of both classifiers on the same test messages."""
+    """Precision, recall and F1 per label of both classifiers on the same test messages.
+
+    Both are saved, in the folders that ``version_folders`` names, so that the better one can be put to use.
+    """
     messages = materialize(intake.distinct_messages(raw))
 
-    def test_scores(version: str, predictions: DataFrame) -> DataFrame:
+    def test_scores(version: str, learn: Callable[[DataFrame, DataFrame], Trained]) -> DataFrame:
+        classifier, predictions = learn(messages, lexicon)
+        classifier.save(version_folders(output)[version])
         scores = metrics.class_scores(metrics.evaluate(in_split(predictions, "test")))
         return scores.select(F.lit(version).alias("model_version"), "*")
 
     plain, rebalanced = side_by_side(
         raw.sparkSession,
-        lambda: test_scores("plain", plain_predictions(messages, lexicon)),
-        lambda: test_scores("rebalanced", rebalanced_predictions(messages, lexicon, output)),
+        partial(test_scores, "plain", learn_plain),
+        partial(test_scores, "rebalanced", partial(learn_rebalanced, output=output)),
     )
     return save_table(plain.union(rebalanced), f"{output}/comparison")
 
 
+def version_folders(output: str) -> dict[str, str]:
+    return {version: f"{output}/models/{version}" for version in ("plain", "rebalanced")}
+
+
 def training_history(lists: DataFrame, epochs: int = EPOCHS) -> DataFrame:
     """Loss and accuracy on the training and validation messages after each epoch."""
     sets = ("train", "validation")
@@ -122,6 +159,11 @@ def spam_metrics(scored: DataFrame) -> DataFrame:
     return metrics.evaluate(scored).withColumnsRenamed(names)
 
 
+def _save(classifier: Classifier, predictions: DataFrame, output: str) -> DataFrame:
+    jobs = partial(_report, predictions, output), partial(classifier.save, f"{output}/model")
+    return side_by_side(predictions.sparkSession, *jobs)[0]
+
+
 def _report(predictions: DataFrame, output: str) -> DataFrame:
     stored = save_table(predictions, f"{output}/predictions")
     tested = in_split(stored, "test")

@@ -1,10 +1,18 @@
-"""The sensor jobs on the command line. ``topics`` is 'kafka://host:port' or a folder that stands in for it."""
+"""The sensor jobs on the command line.
+
+``topics`` is 'kafka://host:port[?connector options]' or a folder that stands in for it. A key-value store is
+'dynamodb://<table>[?options]' or a folder, and a time-series store 'influxdb://<bucket>[?options]' or a folder.
+"""
+
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from sluicebox.plans.water import consumers, destinations
 from sluicebox.plans.water.flow import run_flow
+from sluicebox.plans.water.importing import import_avro
 from sluicebox.plans.water.publishing import ARCHIVE_TOPIC, CLEAN_TOPIC, RAW_TOPIC, publish_csv
+from sluicebox.plans.water.repair import repair_stores
 from sluicebox.sources.topics import Start, open_topic
 from sluicebox.streaming.runner import CONTINUOUS, Pace, await_all
 
@@ -16,9 +24,14 @@ def publish(
     names: str = f"{RAW_TOPIC},{ARCHIVE_TOPIC}",
     export: str | None = None,
     first: int | None = None,
+    progress: str | None = None,
+    multiline: bool = True,
 ) -> None:
-    """Publish the samples in CSV files, or only the first few, to each of the named topics."""
-    publish_csv(spark, csv, topics, names.split(","), export, first)
+    """Publish the samples in new CSV files, or only the first few, to each of the named topics.
+
+    If no field holds a line break, --no-multiline lets many tasks share one large file.
+    """
+    publish_csv(spark, csv, topics, names.split(","), export, first, progress, multiLine=multiline)
 
 
 def clean(
@@ -89,6 +102,31 @@ def hourly(
     await_all(job.start(open_topic(spark, topics, source), pace=Pace(every, remember)))
 
 
-def flow(spark: SparkSession, csv: str, folder: str, export: str | None = None) -> None:
-    """Run all stages on CSV files, with topics and stores in one folder, and show what each holds."""
-    run_flow(spark, csv, folder, export).show()
+def load_avro(spark: SparkSession, avro: str, output: str) -> None:
+    """Load Avro files of samples that other programs wrote, matching their fields by name."""
+    import_avro(spark, avro, output)
+
+
+def repair(spark: SparkSession, topics: str, items: str, points: str, output: str, source: str = CLEAN_TOPIC) -> None:
+    """Compare both stores with a topic, and rewrite the entries that are missing or changed."""
+    stores = destinations.open_item_store(spark, items), destinations.open_point_store(spark, points)
+    repair_stores(spark, open_topic(spark, topics, source), *stores, output)
+
+
+def flow(
+    spark: SparkSession,
+    csv: str,
+    folder: str,
+    export: str | None = None,
+    topics: str | None = None,
+    items: str | None = None,
+    points: str | None = None,
+    multiline: bool = True,
+) -> None:
+    """Run all stages on CSV files, and show what each topic and store holds. Those not named lie in the folder."""
+    outside = (
+        topics and partial(open_topic, spark, topics),
+        items and destinations.open_item_store(spark, items),
+        points and destinations.open_point_store(spark, points),
+    )
+    run_flow(spark, csv, folder, export, *outside, multiLine=multiline).show()

@@ -47,6 +47,12 @@ class SampleConsumer(ABC):
     def deliver(self, parsed: DataFrame, commit_id: str) -> None:
         """Write one micro-batch. It may be called again with the same batch and commit id."""
 
+    def set_aside(self, parsed: DataFrame, commit_id: str) -> None:
+        """Keep the records that have a reason. Most batches have none, and add no commit."""
+        letters = readings.dead_letters(parsed)
+        if not letters.isEmpty():
+            self.dead_letters.append(letters, commit_id)
+
 
 class Quarantine(SampleConsumer):
     """Sorts a topic into the tables ``accepted`` and ``dead_letters``."""
@@ -56,7 +62,7 @@ class Quarantine(SampleConsumer):
         self.accepted = Table(spark, f"{folder}/accepted")
 
     def deliver(self, parsed: DataFrame, commit_id: str) -> None:
-        self.dead_letters.append(readings.dead_letters(parsed), commit_id)
+        self.set_aside(parsed, commit_id)
         self.accepted.append(readings.well_formed(parsed), commit_id)
 
 
@@ -72,7 +78,7 @@ class Cleaner(SampleConsumer):
         self.ph_limit = ph_limit
 
     def deliver(self, parsed: DataFrame, commit_id: str) -> None:
-        self.dead_letters.append(readings.dead_letters(parsed), commit_id)
+        self.set_aside(parsed, commit_id)
         imputed = readings.impute(parsed.where(F.col("reason").isNull()), "water_data_id")
         headers = F.create_map(F.lit(RECORD_ID_HEADER), "water_data_id", F.lit("imputed"), F.to_json("imputed"))
         kept = readings.acidic(imputed, self.ph_limit)
@@ -94,7 +100,7 @@ class Archiver(SampleConsumer):
 
     def deliver(self, parsed: DataFrame, commit_id: str) -> None:
         checked = readings.reject(parsed, F.exists(F.array(*READINGS), F.isnull), "missing_reading")
-        self.dead_letters.append(readings.dead_letters(checked), commit_id)
+        self.set_aside(checked, commit_id)
         # No null is left; coalesce only tells Spark that the columns fit the required Avro fields.
         fields = [f"coalesce({name}, '') AS {key}" for key, name in readings.COLUMN_OF_KEY.items()]
         self.archive.append(readings.well_formed(checked).selectExpr(*fields), commit_id)
@@ -104,7 +110,7 @@ class Archiver(SampleConsumer):
         files = Table(self.archive.spark, self.archive.path, file_format=AVRO)
         if not files.exists():
             files.schema = ", ".join(f"{key} string" for key in PAYLOAD_KEYS)
-        return files.read().toDF(*READINGS)
+        return files.read().withColumnsRenamed(readings.COLUMN_OF_KEY)
 
 
 class StoreLoader(SampleConsumer):
@@ -123,7 +129,7 @@ class StoreLoader(SampleConsumer):
         refusals = self.store.put(rows, commit_id)
         reasons = refusals.selectExpr("key AS water_data_id", "concat('refused: ', error) AS reason")
         refused = parsed.drop("reason").join(reasons, "water_data_id")
-        self.dead_letters.append(readings.dead_letters(parsed.unionByName(refused)), commit_id)
+        self.set_aside(parsed.unionByName(refused), commit_id)
 
 
 class ItemLoader(StoreLoader):

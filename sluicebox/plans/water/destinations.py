@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.line_protocol import point_line
 from sluicebox.plans.water.readings import COLUMN_OF_KEY, PAYLOAD_KEYS
-from sluicebox.sources.stores import FileStore, RemoteStore, Store, dynamodb_client, influxdb_client
+from sluicebox.sources import stores
+from sluicebox.sources.locations import split_options
+from sluicebox.sources.stores import FileStore, RemoteStore, Store
 from sluicebox.sources.tables import Table
 
 MEASUREMENT = "water_samples"
 
 _FIELDS = [f"{name} AS {key}" for key, name in COLUMN_OF_KEY.items()]
 _ITEM_SCHEMA = "water_data_id string, " + ", ".join(f"{key} string" for key in PAYLOAD_KEYS)
-_POINT_SCHEMA = "water_data_id string, measurement string, point_time timestamp, " + ", ".join(
-    f"{key} double" for key in PAYLOAD_KEYS
-)
+_NUMBERS = ", ".join(f"{key} double" for key in PAYLOAD_KEYS)
+_POINT_SCHEMA = f"water_data_id string, measurement string, point_time timestamp, {_NUMBERS}"
+_SERIES_SCHEMA = f"source string, nanoseconds bigint, {_NUMBERS}"
 
 
 def as_items(samples: DataFrame) -> DataFrame:
@@ -43,18 +45,31 @@ def as_lines(points: DataFrame) -> DataFrame:
     return points.select("water_data_id", line.alias("line"))
 
 
+def from_series(series: DataFrame) -> DataFrame:
+    """The points that ``as_lines`` wrote, from their ``source`` tag, ``nanoseconds`` and fields."""
+    serial = F.pmod("nanoseconds", F.lit(1_000_000))
+    digits = F.format_string("%06d", serial)
+    record = F.concat("source", F.when(F.col("source").rlike(r"[0-9]\z"), digits).otherwise(serial.cast("string")))
+    time = F.expr("timestamp_millis(nanoseconds DIV 1000000) AS point_time")
+    return series.select(record.alias("water_data_id"), F.lit(MEASUREMENT).alias("measurement"), time, *PAYLOAD_KEYS)
+
+
 def open_item_store(spark: SparkSession, location: str) -> Store:
-    """The key-value store at ``dynamodb://<table>``, or a file-backed one in the folder ``location``."""
+    """The key-value store at ``dynamodb://<table>[?region_name=...]``, or one in the folder ``location``."""
     if location.startswith("dynamodb://"):
-        return RemoteStore(partial(dynamodb_client, location.removeprefix("dynamodb://")), "water_data_id")
+        table, options = split_options(location)
+        connect, scan = (partial(client, table, **options) for client in (stores.dynamodb_client, stores.scan_dynamodb))
+        return RemoteStore(connect, "water_data_id", scan=scan, schema=_ITEM_SCHEMA)
     return FileStore(Table(spark, location, ["water_data_id"], _ITEM_SCHEMA))
 
 
 def open_point_store(spark: SparkSession, location: str) -> Store:
-    """The time-series store at ``influxdb://<bucket>``, or a file-backed one in the folder ``location``."""
+    """The time-series store at ``influxdb://<bucket>[?config_file=...]``, or one in the folder ``location``."""
     if location.startswith("influxdb://"):
-        connect = partial(influxdb_client, location.removeprefix("influxdb://"))
-        return RemoteStore(connect, "water_data_id", prepare=as_lines, rows_per_call=5000)
+        bucket, options = split_options(location)
+        connect = partial(stores.influxdb_client, bucket, **options)
+        scan = partial(stores.scan_influxdb, bucket, MEASUREMENT, **options)
+        return RemoteStore(connect, "water_data_id", as_lines, 5000, scan, _SERIES_SCHEMA, from_series)
     return FileStore(Table(spark, location, ["water_data_id"], _POINT_SCHEMA))
 
 

@@ -1,7 +1,7 @@
 """The whole sensor flow in one run: publish, archive, clean, load both stores and reconcile."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,31 +9,43 @@ from pyspark.sql import functions as F
 from sluicebox.plans.water import readings
 from sluicebox.plans.water.consumers import Archiver, Cleaner, ItemLoader, PointLoader
 from sluicebox.plans.water.destinations import open_item_store, open_point_store
-from sluicebox.plans.water.publishing import ARCHIVE_TOPIC, CLEAN_TOPIC, RAW_TOPIC, publish_csv
-from sluicebox.sources.topics import open_topic
+from sluicebox.plans.water.publishing import ARCHIVE_TOPIC, CLEAN_TOPIC, RAW_TOPIC, publish_files
+from sluicebox.sources.stores import Store
+from sluicebox.sources.topics import Topic, open_topic
 from sluicebox.streaming.runner import await_all
 
 
-def run_flow(spark: SparkSession, csv_path: str, folder: str, export: str | None = None) -> DataFrame:
-    """Take the samples at ``csv_path`` through all five stages, with topics and stores in ``folder``.
+def run_flow(
+    spark: SparkSession,
+    csv_path: str,
+    folder: str,
+    export: str | None = None,
+    topics: Callable[[str], Topic] | None = None,
+    items: Store | None = None,
+    points: Store | None = None,
+    **csv_options,
+) -> DataFrame:
+    """Take the samples at ``csv_path`` through all five stages, whose progress and dead letters lie in ``folder``.
 
+    ``topics`` opens a topic by its name. Topics and stores that are not given are kept in ``folder`` too.
     Returns the figures of ``reconcile``. Run again, each stage goes on from where it stopped.
     """
-    clean = open_topic(spark, f"{folder}/topics", CLEAN_TOPIC)
-    items = open_item_store(spark, f"{folder}/kv_store")
-    points = open_point_store(spark, f"{folder}/timeseries_store")
+    topics = topics or partial(open_topic, spark, f"{folder}/topics")
+    raw, to_archive, clean = map(topics, (RAW_TOPIC, ARCHIVE_TOPIC, CLEAN_TOPIC))
+    items = items or open_item_store(spark, f"{folder}/kv_store")
+    points = points or open_point_store(spark, f"{folder}/timeseries_store")
     archiver = Archiver(spark, f"{folder}/archiver")
 
-    raw, to_archive = publish_csv(spark, csv_path, f"{folder}/topics", [RAW_TOPIC, ARCHIVE_TOPIC], export)
+    publish_files(spark, csv_path, [raw, to_archive], f"{folder}/publisher", export, **csv_options)
     await_all(archiver.start(to_archive), Cleaner(spark, f"{folder}/cleaner", clean).start(raw), independent=True)
     await_all(
         ItemLoader(spark, f"{folder}/item_loader", items).start(clean),
         PointLoader(spark, f"{folder}/point_loader", points).start(clean),
         independent=True,
     )
-    topics = {topic.name: readings.parse(topic.read()) for topic in (raw, to_archive, clean)}
-    stores = {"avro_files": archiver.archived(), "kv_store": items.read(), "timeseries_store": points.read()}
-    return reconcile(topics | stores)
+    held = {topic.name: readings.parse_distinct(topic.read()) for topic in (raw, to_archive, clean)}
+    stores = {"avro_files": archiver.archived(), "kv_store": items.read(spark), "timeseries_store": points.read(spark)}
+    return reconcile(held | stores)
 
 
 def reconcile(destinations: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,17 +1,24 @@
 """From CSV exports of water samples to topics."""
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.operators.lookups import Lookup
 from sluicebox.operators.ordering import first_rows
 from sluicebox.plans.water.readings import READINGS, parse, payload
+from sluicebox.scratch import scratch_folder, store
 from sluicebox.session import side_by_side
 from sluicebox.sources.catalog import require_columns
 from sluicebox.sources.csv_files import read_text_csv, with_line_numbers
-from sluicebox.sources.topics import RECORD_ID_HEADER, Topic, open_topic
+from sluicebox.sources.filesystem import escape_glob
+from sluicebox.sources.tables import Table
+from sluicebox.sources.topics import KAFKA, RECORD_ID_HEADER, Topic, open_topic, record_id
 
 RAW_TOPIC = "water_raw"
 ARCHIVE_TOPIC = "water_archive"
@@ -20,13 +27,21 @@ CLEAN_TOPIC = "water_clean"
 _SAMPLE_ID_HEADER = "sample_id"
 
 
-def read_samples_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read headed CSV files with every reading as text. Without a ``sample_id``, the row order gives one."""
-    rows = read_text_csv(spark, path, ["sample_id", *READINGS], **options)
-    require_columns(rows.columns, READINGS, f"The sample export at {path}")
-    if "sample_id" not in rows.columns:
-        rows = with_line_numbers(rows, "sample_id")
-    return rows.select(F.col("sample_id").cast("bigint"), *READINGS)
+def read_samples_csv(spark: SparkSession, paths: str | list[str], export: str | None = None, **options) -> DataFrame:
+    """Read headed CSV files with every reading as text. Together, ``export`` and ``sample_id`` identify a sample.
+
+    The column ``export`` is a fingerprint of the sample's own file, unless a name is given for all files.
+    Files without a ``sample_id`` are each numbered from 1, and so always keep their fingerprint.
+    """
+    rows = read_text_csv(spark, paths, ["sample_id", *READINGS], **options)
+    require_columns(rows.columns, READINGS, "The sample export")
+    if "sample_id" in rows.columns:
+        name = F.lit(export) if export else _file_fingerprint()
+        return rows.select(name.alias("export"), F.col("sample_id").cast("bigint"), *READINGS)
+    numbered = with_line_numbers(rows.select(_file_fingerprint().alias("export"), *READINGS), "line")
+    files = numbered.groupBy("export").agg(F.min("line").alias("first_line"), F.count("*").alias("lines"))
+    placed = Lookup(files, ["export"], uses="lines").attach(numbered)
+    return placed.selectExpr("export", "line - first_line + 1 AS sample_id", *READINGS)
 
 
 def publish_samples(samples: DataFrame, topics: Sequence[Topic], export: str) -> None:
@@ -35,15 +50,39 @@ def publish_samples(samples: DataFrame, topics: Sequence[Topic], export: str) ->
     ``export`` names this set of samples. Publishing under the same name again is a retry, which no
     consumer counts twice, so each new set needs a new name.
     """
-    sample_id = F.col("sample_id")
-    headers = F.create_map(
-        F.lit(RECORD_ID_HEADER),
-        F.concat_ws("-", F.lit(export), sample_id),
-        F.lit(_SAMPLE_ID_HEADER),
-        sample_id.cast("string"),
-    )
-    records = samples.withColumns({"sent_at": F.current_timestamp(), "payload": payload(), "headers": headers})
-    side_by_side(samples.sparkSession, *[partial(topic.publish, records, export) for topic in topics])
+    _send(samples.withColumn("export", F.lit(export)), topics, export)
+
+
+def publish_files(
+    spark: SparkSession,
+    path: str,
+    topics: Sequence[Topic],
+    progress: str,
+    export: str | None = None,
+    first: int | None = None,
+    **options,
+) -> None:
+    """Send each topic those CSV files at ``path`` that it has not had, as recorded in the folder ``progress``.
+
+    A file is known by its name, size and time, so a changed file is a new one. A sample's id depends on no other
+    file, so consumers recognise it if it is sent again. ``first`` limits a trial to that many samples, and marks
+    no file as done. ``export`` and ``options`` are those of ``read_samples_csv``.
+    """
+    files = spark.read.load(path, "binaryFile").select("path", _file_fingerprint().alias("file"))
+    ledgers = {topic.name: Table(spark, f"{progress}/{topic.name}", schema="file string") for topic in topics}
+    topics_by_files = defaultdict(list)
+    for topic in topics:
+        # Spark holds the list of input files in one place anyway.
+        if new := files.join(ledgers[topic.name].read(), "file", "left_anti").select("path", "file").collect():
+            topics_by_files[tuple(zip(*sorted(new)))].append(topic)
+    for (paths, fingerprints), waiting in topics_by_files.items():
+        samples = read_samples_csv(spark, list(map(escape_glob, paths)), export, **options)
+        if first is not None:
+            samples = first_rows(samples, ["sample_id", "export"], first, "line_no")
+        _send(samples, waiting, hashlib.sha1(repr((fingerprints, first)).encode()).hexdigest())
+        if first is None:
+            done = spark.createDataFrame(pa.table({"file": fingerprints})).coalesce(1)
+            side_by_side(spark, *[partial(ledgers[topic.name].append, done) for topic in waiting])
 
 
 def publish_csv(
@@ -53,25 +92,39 @@ def publish_csv(
     names: Sequence[str],
     export: str | None = None,
     first: int | None = None,
+    progress: str | None = None,
+    **options,
 ) -> list[Topic]:
-    """Publish the CSV files at ``path`` to the named topics at ``location``, and return those topics.
+    """``publish_files`` to the named topics at ``location``, which are returned.
 
-    ``first`` limits a trial to that many samples. By default ``export`` is a fingerprint of the files' names,
-    sizes and times, so unchanged files are published once.
+    Folder topics keep their progress beside them by default. A broker is sent all files unless ``progress`` is given.
     """
     topics = [open_topic(spark, location, name) for name in names]
-    samples = read_samples_csv(spark, path)
-    if first is not None:
-        samples = first_rows(samples, ["sample_id"], first, "line_no")
-    if export is None:
-        fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(first)))
-        export = spark.read.load(path, "binaryFile").agg(F.hex(fingerprint)).first()[0]
-    publish_samples(samples, topics, export)
+    progress = progress or (scratch_folder(spark) if location.startswith(KAFKA) else f"{location}/_published")
+    publish_files(spark, path, topics, progress, export, first, **options)
     return topics
 
 
 def published_samples(topics: Sequence[Topic]) -> DataFrame:
-    """What the topics hold: each message's ``sample_id``, its payload as text and the readings in it."""
+    """What the topics hold: each message once, with its ``sample_id``, its payload as text and the readings in it."""
     records = reduce(DataFrame.union, [topic.read() for topic in topics])
+    records = records.withColumn("record", record_id()).dropDuplicates(["topic", "record"])
     sample_id = F.col("headers")[_SAMPLE_ID_HEADER].cast("bigint").alias("sample_id")
     return parse(records).select("topic", sample_id, F.col("payload").cast("string"), *READINGS)
+
+
+def _send(samples: DataFrame, topics: Sequence[Topic], commit_id: str) -> None:
+    headers = F.create_map(
+        F.lit(RECORD_ID_HEADER),
+        F.concat_ws("-", "export", "sample_id"),
+        F.lit(_SAMPLE_ID_HEADER),
+        F.col("sample_id").cast("string"),
+    )
+    columns = {"sent_at": F.current_timestamp(), "payload": payload(), "headers": headers}
+    records = samples.withColumns(columns).select(*columns)
+    encoded = store(records) if len(topics) > 1 else records
+    side_by_side(samples.sparkSession, *[partial(topic.publish, encoded, commit_id) for topic in topics])
+
+
+def _file_fingerprint() -> Column:
+    return F.hex(F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))))

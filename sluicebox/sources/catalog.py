@@ -33,7 +33,7 @@ SCHEMAS = {
 }
 
 # Cuts a long backlog into micro-batches of bounded size, each committed on its own.
-FILES_PER_BATCH = 4096
+BYTES_PER_BATCH = 8 * 2**30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,19 +46,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read one of the input tables as a stream, which grows as files are added to it."""
-    return stream_parquet(spark, table_path(folder, name), SCHEMAS[name], files_per_batch)
+    return stream_parquet(spark, table_path(folder, name), SCHEMAS[name], bytes_per_batch)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files at or below ``path``."""
+    """Stream the Parquet files at or below ``path``. For a table that a job writes, see ``follow_table``."""
     # The file source accepts a single file, or a folder that does not exist yet, only as a glob.
     parent, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
 
 

@@ -20,13 +20,15 @@ DIALECT = {
 }
 
 
-def read_text_csv(spark: SparkSession, path: str, names: Sequence[str] = (), **options) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str | list[str], names: Sequence[str] = (), **options) -> DataFrame:
     """Read every field as text. Empty and missing cells become the empty string.
 
     A header that differs from one of ``names`` only in case and underscores gets that name. ``options`` go
     to Spark's reader: with ``multiLine=False``, for files without quoted line breaks, it splits large files.
     """
-    rows = spark.read.options(**DIALECT | options).csv(path)
+    # Left to find the header itself, the multi-line reader would take the names of the files for patterns.
+    header = spark.read.options(**DIALECT | options | {"multiLine": False}).csv(path).schema
+    rows = spark.read.options(**DIALECT | options).csv(path, header)
     return rows.toDF(*_respell(rows.columns, names)).fillna("")
 
 

@@ -23,14 +23,10 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths below ``folder`` that match a glob pattern; none if the folder is absent."""
-    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
-
-
 def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last path that ``find`` would give, without fetching the others from the JVM."""
-    statuses = _glob(spark, folder, pattern)
+    """The last in order of the paths below ``folder`` that match a glob pattern, if there is any."""
+    filesystem, path = hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
+    statuses = filesystem.globStatus(path)
     return statuses[-1].getPath().toString() if statuses else None
 
 
@@ -99,8 +95,3 @@ def create_file(location: str) -> NativeFile:
 
 def _arrow_path(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", location), safe="/:@"))
-
-
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    filesystem, path = hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
-    return filesystem.globStatus(path) or ()

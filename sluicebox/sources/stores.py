@@ -3,19 +3,25 @@
 A put must be idempotent, since tasks are retried and stream batches replayed.
 """
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
 
 Send = Callable[[list[dict]], None]
+# Given its own number and the number of all segments, it yields one segment of a store's content.
+Scan = Callable[[int, int], Iterable[dict]]
 
 
 class Refused(Exception):
@@ -26,9 +32,12 @@ class Refused(Exception):
 
 
 class Store(Protocol):
-    def put(self, rows: DataFrame, commit_id: str) -> DataFrame:
+    def put(self, rows: DataFrame, commit_id: str | None = None) -> DataFrame:
         """Upsert rows with distinct keys. Returns the ``key`` and ``error`` of each row that was refused."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole content, in the form in which it was put."""
+
 
 @dataclass
 class FileStore:
@@ -36,11 +45,11 @@ class FileStore:
 
     table: Table
 
-    def put(self, rows: DataFrame, commit_id: str) -> DataFrame:
+    def put(self, rows: DataFrame, commit_id: str | None = None) -> DataFrame:
         self.table.append(rows, commit_id)
         return rows.select(F.lit("").alias("key"), F.lit("").alias("error")).limit(0)
 
-    def read(self) -> DataFrame:
+    def read(self, spark: SparkSession | None = None) -> DataFrame:
         return self.table.read()
 
 
@@ -48,15 +57,19 @@ class FileStore:
 class RemoteStore:
     """A store behind a client. Each task enters ``connect()`` once and sends its rows through it.
 
-    ``prepare`` turns the rows into what the client expects, and must keep the text column ``key``.
+    ``prepare`` turns the rows into what the client expects, and must keep the text column ``key``. To be read
+    back, the store needs a ``scan`` that yields rows of ``schema``; ``restore`` then undoes ``prepare``.
     """
 
     connect: Callable[[], AbstractContextManager[Send]]
     key: str
     prepare: Callable[[DataFrame], DataFrame] | None = None
     rows_per_call: int = 1000
+    scan: Scan | None = None
+    schema: str | None = None
+    restore: Callable[[DataFrame], DataFrame] | None = None
 
-    def put(self, rows: DataFrame, commit_id: str) -> DataFrame:
+    def put(self, rows: DataFrame, commit_id: str | None = None) -> DataFrame:
         connect, key, size = self.connect, self.key, self.rows_per_call
         schema = pa.schema({"key": pa.string(), "error": pa.string()})
 
@@ -70,6 +83,20 @@ class RemoteStore:
         prepared = self.prepare(rows) if self.prepare else rows
         return materialize(prepared.mapInArrow(write, "key string, error string"))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self.scan is None or self.schema is None:
+            raise ValueError("This store has no scan and schema to be read back with")
+        scan, size, segments = self.scan, self.rows_per_call, spark.sparkContext.defaultParallelism
+        schema = to_arrow_schema(StructType.fromDDL(self.schema))
+
+        def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for segment in batch["id"].to_pylist() for row in scan(segment, segments))
+            while some := list(islice(rows, size)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+        content = materialize(spark.range(0, segments, 1, segments).mapInArrow(read_segments, self.schema))
+        return self.restore(content) if self.restore else content
+
 
 @contextmanager
 def dynamodb_client(table: str, **session_options) -> Iterator[Send]:
@@ -92,14 +119,27 @@ def dynamodb_client(table: str, **session_options) -> Iterator[Send]:
     yield send
 
 
+def scan_dynamodb(table: str, segment: int, segments: int, **session_options) -> Iterator[dict]:
+    """The items of one segment of a parallel scan."""
+    import boto3
+
+    source = boto3.resource("dynamodb", **session_options).Table(table)
+    request = {"Segment": segment, "TotalSegments": segments, "ConsistentRead": True}
+    while True:
+        page = source.scan(**request)
+        yield from page["Items"]
+        if "LastEvaluatedKey" not in page:
+            return
+        request["ExclusiveStartKey"] = page["LastEvaluatedKey"]
+
+
 @contextmanager
-def influxdb_client(bucket: str) -> Iterator[Send]:
-    """Writes the ``line`` of each row to a bucket. Needs ``influxdb-client`` and its environment settings."""
-    from influxdb_client import InfluxDBClient
+def influxdb_client(bucket: str, **options) -> Iterator[Send]:
+    """Writes the ``line`` of each row to a bucket. Needs ``influxdb-client``."""
     from influxdb_client.client.write_api import SYNCHRONOUS
     from influxdb_client.rest import ApiException
 
-    with InfluxDBClient.from_env_properties() as client, client.write_api(SYNCHRONOUS) as writer:
+    with _influxdb(**options) as client, client.write_api(SYNCHRONOUS) as writer:
 
         def send(rows: list[dict]) -> None:
             try:
@@ -112,6 +152,33 @@ def influxdb_client(bucket: str) -> Iterator[Send]:
         yield send
 
 
+def scan_influxdb(bucket: str, measurement: str, segment: int, segments: int, **options) -> Iterator[dict]:
+    """The points in one of equal stretches of a measurement's time, each with its tags, fields and ``nanoseconds``."""
+
+    def points(start: int, stop: int, step: str) -> str:
+        return (
+            f"from(bucket: {json.dumps(bucket)}) |> range(start: time(v: {start}), stop: time(v: {stop}))"
+            f" |> filter(fn: (r) => r._measurement == {json.dumps(measurement)}) |> {step}"
+            " |> map(fn: (r) => ({r with nanoseconds: int(v: r._time)}))"
+        )
+
+    with _influxdb(**options) as client:
+        ask = client.query_api().query_stream
+        ends = [point["nanoseconds"] for step in ("first()", "last()") for point in ask(points(0, 2**63 - 2, step))]
+        first, span = min(ends, default=0), max(ends, default=-1) - min(ends, default=0) + 1
+        start, stop = (first + span * place // segments for place in (segment, segment + 1))
+        if start < stop:
+            as_rows = 'pivot(rowKey: ["_time"], columnKey: ["_field"], valueColumn: "_value")'
+            yield from (point.values for point in ask(points(start, stop, as_rows)))
+
+
+def _influxdb(config_file: str | None = None):
+    """A client set up by a file on the executors, or else by their environment, so that no plan holds a token."""
+    from influxdb_client import InfluxDBClient
+
+    return InfluxDBClient.from_config_file(config_file) if config_file else InfluxDBClient.from_env_properties()
+
+
 def _send_or_split(send: Send, items: list[dict], key: str) -> Iterator[dict]:
     """Send the items, halving a refused call until the items at fault stand alone."""
     try:

@@ -1,17 +1,18 @@
 """Output tables on plain files, with all-or-nothing appends, upserts and replacements.
 
-Every write goes to a new folder, ``commit=<number>-<part|full>-<commit id>``, and counts once Spark has
-put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a job that dies midway leaves
-readers with the last complete state. A table has one writer at a time.
+A write goes to a hidden folder, which is renamed to ``version-<v>/commit=<n>`` once it is complete. A replacement
+begins a new version, and the content is the last version's folder. So no reader, not even a file stream, sees an
+unfinished write, and Spark refuses a plain read across versions instead of doubling the rows. Nothing is
+overwritten or deleted. A table has one writer at a time.
 """
 
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,25 +20,23 @@ from pyspark.sql.types import StructType
 
 from sluicebox.session import side_by_side
 from sluicebox.sources import filesystem
+from sluicebox.sources.catalog import BYTES_PER_BATCH, stream_parquet
 
 # Spark ships this source but registers the short name "avro" only with an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_COMMIT_FOLDER = re.compile(r".*/commit=(\d+)-(part|full)-([\w.-]+)")
 _LAYOUT_FILE = "_layout.json"
 _LAYOUT_FIELDS = ("keys", "partition_by", "file_format", "options")
-
-
-class Commit(NamedTuple):
-    folder: str
-    number: int
-    replaces_all: bool
-    commit_id: str
+_MOST_UNMERGED_COMMITS = 4096
 
 
 @dataclass
 class Table:
-    """A table at ``path``. With ``keys``, a row replaces any earlier row with equal keys, nulls included."""
+    """A table at ``path``. With ``keys``, a row replaces any earlier row with equal keys, nulls included.
+
+    Readers have to merge such upserts. So every ``compact_every`` commits, a table with keys compacts itself if
+    it has doubled in size, which keeps the rewriting in proportion to what is appended.
+    """
 
     spark: SparkSession
     path: str
@@ -46,6 +45,7 @@ class Table:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, object] = field(default_factory=dict)
+    compact_every: int = 64
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -58,12 +58,17 @@ class Table:
 
         On a table with keys this is an upsert, and ``rows`` must hold each key at most once.
         """
-        if commit_id is None or not self.has_commit(commit_id):
-            self._write(rows, "part", commit_id or uuid.uuid4().hex)
+        if commit_id is not None and self.has_commit(commit_id):
+            return
+        commits = self.commits()
+        self._write(rows, commits.start, commits.stop, commit_id)
+        if self.keys and self._is_worth_compacting(commits.start, len(commits) + 1):
+            self.compact()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return that content as it is stored."""
-        self._write(rows, "full", uuid.uuid4().hex)
+        number = self.commits().stop
+        self._write(rows, number, number)
         return self.read()
 
     def compact(self) -> None:
@@ -72,58 +77,78 @@ class Table:
 
     def read(self) -> DataFrame:
         """The content as of now. Later commits do not change the returned DataFrame."""
-        folders = self.live_folders()
-        if not folders:
+        if not (version := self.version()):
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}")
             # The limit lets the optimiser see that there are no rows.
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.format(self.file_format).options(**self.options)
-        rows = reader.load(list(map(filesystem.escape_glob, folders)), schema=self.schema, basePath=self.path)
-        if self.keys and len(folders) > 1:
+        rows = reader.load(filesystem.escape_glob(f"{self.path}/{_version_name(version)}"), schema=self.schema)
+        if self.keys and self._has(version, version + 1):
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop("commit", "_age")
 
     def exists(self) -> bool:
-        return bool(self._complete("*"))
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the last replacement, or 1 without any; 0 before the first write."""
+        folder = filesystem.find_last(self.spark, self.path, "version-" + "[0-9]" * 10)
+        return int(folder.rpartition("-")[2]) if folder else 0
+
+    def commits(self) -> range:
+        """The numbers of the commits that make up the content. They have no gaps, so a search finds their end."""
+        if not (first := self.version()):
+            return range(1, 1)
+        reach = 1
+        while self._has(first, first + reach):
+            reach *= 2
+        count = bisect_left(range(reach), True, reach // 2 + 1, key=lambda step: not self._has(first, first + step))
+        return range(first, first + count)
 
     def has_commit(self, commit_id: str) -> bool:
-        if not re.fullmatch(r"[\w.-]+", commit_id):
-            raise ValueError(f"A commit id may hold letters, digits, '_', '.' and '-', not {commit_id!r}")
-        return any(commit.commit_id == commit_id for commit in self._complete(f"*-{commit_id}"))
+        """A write notes its place under its id beforehand, and has completed if that place bears the id."""
+        note = self._note_of(commit_id)
+        place = filesystem.exists(self.spark, note) and filesystem.read_bytes(self.spark, note).decode()
+        return bool(place) and filesystem.exists(self.spark, f"{self.path}/{place}/_id-{commit_id}")
 
     def live_folders(self) -> list[str]:
         """The folders that make up the content. The data files of all others may be expired."""
-        commits = self._complete("*")
-        start = max((commit.number for commit in commits if commit.replaces_all), default=0)
-        return [commit.folder for commit in commits if commit.number >= start]
+        commits = self.commits()
+        return [f"{self.path}/{_place(commits.start, number)}" for number in commits]
 
-    def next_number(self) -> int:
-        """The number of the next write. Unfinished attempts keep theirs, so a retry never meets their files."""
-        latest = filesystem.find_last(self.spark, self.path, "commit=*")
-        return _parse_commit(latest).number + 1 if latest else 1
+    def _has(self, version: int, number: int) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{_place(version, number)}")
 
-    def _complete(self, pattern: str) -> list[Commit]:
-        markers = filesystem.find(self.spark, self.path, f"commit={pattern}/_SUCCESS")
-        return [_parse_commit(marker.removesuffix("/_SUCCESS")) for marker in markers]
+    def _note_of(self, commit_id: str) -> str:
+        if not re.fullmatch(r"\w[\w.-]*", commit_id):
+            raise ValueError(f"A commit id may hold letters, digits, '_', '.' and '-', not {commit_id!r}")
+        return f"{self.path}/_ids/{commit_id}"
 
-    def _write(self, rows: DataFrame, extent: str, commit_id: str) -> None:
-        number = self.next_number()
+    def _is_worth_compacting(self, version: int, commits: int) -> bool:
+        if commits % self.compact_every:
+            return False
+        folders = _version_name(version), _place(version, version)
+        now, at_first = (filesystem.total_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
+        return now >= 2 * at_first or commits >= _MOST_UNMERGED_COMMITS
+
+    def _write(self, rows: DataFrame, version: int, number: int, commit_id: str | None = None) -> None:
         if number == 1 and (self.keys or self.partition_by or self.options):
             layout = json.dumps({name: getattr(self, name) for name in _LAYOUT_FIELDS})
             filesystem.write_text(self.spark, f"{self.path}/{_LAYOUT_FILE}", layout)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).save(f"{self.path}/commit={number:010d}-{extent}-{commit_id}")
+        hidden, place = f"{self.path}/_pending-{uuid.uuid4().hex}", _place(version, number)
+        # A version appears together with its first commit.
+        revealed = _version_name(version) if number == version else place
+        folder = hidden + place.removeprefix(revealed)
+        rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
+        if commit_id is not None:
+            filesystem.write_text(self.spark, f"{folder}/_id-{commit_id}", "")
+            filesystem.write_text(self.spark, self._note_of(commit_id), place)
+        filesystem.rename(self.spark, hidden, f"{self.path}/{revealed}")
         self.schema = self.schema or rows.schema
 
 
-def _parse_commit(folder: str) -> Commit:
-    number, extent, commit_id = _COMMIT_FOLDER.fullmatch(folder).groups()
-    return Commit(folder, int(number), extent == "full", commit_id)
-
-
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return it as stored."""
     return Table(rows.sparkSession, path).replace(rows)
@@ -138,7 +163,42 @@ def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
 
 def load_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a table that one of the jobs wrote, or plain Parquet files."""
-    last_entry = path if filesystem.is_file(spark, path) else filesystem.find_last(spark, path, "[^_.]*")
-    if last_entry and not _COMMIT_FOLDER.fullmatch(last_entry):
+    if _holds_plain_files(spark, path):
         return spark.read.load(filesystem.escape_glob(path), "parquet", schema)
     return replace(Table.open(spark, path), schema=schema).read()
+
+
+def follow_table(
+    spark: SparkSession, path: str, schema: str, progress: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """What ``load_table`` reads, and all that is appended later, as a stream whose progress lies in ``progress``.
+
+    A stream cannot take back rows. So it keeps to the version that it began with, and fails if that is replaced.
+    """
+    rows = stream_parquet(spark, path, schema, bytes_per_batch)
+    if _holds_plain_files(spark, path):
+        return rows
+    table = Table.open(spark, path)
+    if table.keys:
+        raise ValueError(f"The rows of {path} replace one another, so it cannot be read as a stream")
+    followed = int(filesystem.first_recorded(spark, progress, "source-version", str(table.commits().start)))
+    complaint = f"{path} was replaced after this stream began; start it afresh in a new folder"
+    if table.version() > followed:
+        raise RuntimeError(complaint)
+    version = F.regexp_extract("_metadata.file_path", r".*/version-(\d+)/commit=", 1).try_cast("bigint")
+    is_live = F.when(version > followed, F.raise_error(complaint)).otherwise(version.isNull() | (version == followed))
+    return rows.where(is_live)
+
+
+def _holds_plain_files(spark: SparkSession, path: str) -> bool:
+    if filesystem.is_file(spark, path):
+        return True
+    return bool(filesystem.find_last(spark, path, "[^_.]*")) and not Table(spark, path).exists()
+
+
+def _version_name(version: int) -> str:
+    return f"version-{version:010d}"
+
+
+def _place(version: int, number: int) -> str:
+    return f"{_version_name(version)}/commit={number}"

@@ -10,9 +10,11 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.sources.catalog import FILES_PER_BATCH, SCHEMAS, stream_parquet
-from sluicebox.sources.tables import Table, load_table
+from sluicebox.sources.catalog import BYTES_PER_BATCH, SCHEMAS
+from sluicebox.sources.locations import split_options
+from sluicebox.sources.tables import Table, follow_table, load_table
 
+KAFKA = "kafka://"
 RECORD_SCHEMA = SCHEMAS["water_topic"]
 RECORD_ID_HEADER = "record_id"
 
@@ -51,17 +53,17 @@ class FolderTopic:
     spark: SparkSession
     name: str
     path: str
-    files_per_batch: int = FILES_PER_BATCH
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def publish(self, records: DataFrame, commit_id: str | None = None) -> None:
         log = Table(self.spark, self.path)
         # Each task fills one partition, and every commit's offsets lie above those of the one before.
-        offset = F.monotonically_increasing_id() % _ROWS_PER_TASK + log.next_number() * _ROWS_PER_TASK
+        offset = F.monotonically_increasing_id() % _ROWS_PER_TASK + log.commits().stop * _ROWS_PER_TASK
         position = {"topic": F.lit(self.name), "partition_no": F.spark_partition_id(), "record_offset": offset}
         log.append(records.withColumns(position).select(*position, "sent_at", "payload", "headers"), commit_id)
 
     def subscribe(self, start: Start, progress: str) -> DataFrame:
-        records = stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.files_per_batch)
+        records = follow_table(self.spark, self.path, RECORD_SCHEMA, progress, self.bytes_per_batch)
         if _checked(start) == "earliest":
             return records
         partition = ["topic", "partition_no"]
@@ -103,9 +105,12 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, location: str, name: str) -> Topic:
-    """The topic ``name`` at ``kafka://host:port[,host:port]``, or in the folder ``location``."""
-    if location.startswith("kafka://"):
-        return KafkaTopic(spark, name, location.removeprefix("kafka://"))
+    """The topic ``name`` at ``kafka://host:port[,host:port]``, or in the folder ``location``.
+
+    Connector options follow the brokers, as in ``kafka://host:9093?kafka.security.protocol=SSL``.
+    """
+    if location.startswith(KAFKA):
+        return KafkaTopic(spark, name, *split_options(location))
     return FolderTopic(spark, name, f"{location}/{name}")
 
 

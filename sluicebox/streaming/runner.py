@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +51,25 @@ CONTINUOUS = Pace(every="5 seconds")
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], pace: Pace = DRAIN) -> DataFrame:
-    """Pass each key once. Keys expire by arrival time, so no record is ever dropped for being late."""
-    keys = list(keys)
-    thinned = _without_local_repeats(stream, keys)
+    """Pass each key once. Keys expire by arrival time, so no record is ever dropped for being late.
+
+    All copies of a key meet in one task, which suits record ids. Thin out keys that can be hot with ``thinned``.
+    """
     if pace.remember is None:
-        return thinned.dropDuplicates(keys)
-    stamped = thinned.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", pace.remember)
-    return stamped.dropDuplicatesWithinWatermark(keys).drop("_arrival")
+        return stream.dropDuplicates(list(keys))
+    stamped = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", pace.remember)
+    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival")
+
+
+def thinned(stream: DataFrame) -> DataFrame:
+    """Drop most repeated rows where they are read. A stream's ``dropDuplicates`` has no such partial step."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
 
 
 def start_appends(
@@ -113,20 +124,9 @@ def await_all(*queries: StreamingQuery, independent: bool = False) -> None:
         query.awaitTermination()
 
 
-def _without_local_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """A stream's ``dropDuplicates`` has no partial step, and would send all copies of a hot key to one task."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            placed = pa.table(batch).append_column("_place", pa.array(np.arange(len(batch))))
-            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema)
-
-
 def _start(stream: DataFrame, deliver: Deliver, progress: str, pace: Pace, mode: str) -> StreamingQuery:
-    stream_id = _stream_id(stream.sparkSession, progress)
+    # Batch numbers restart with a new folder, so commit ids begin with a name that lives as long as the progress.
+    stream_id = filesystem.first_recorded(stream.sparkSession, progress, "stream", uuid.uuid4().hex)
     writer = stream.writeStream.foreachBatch(lambda batch, number: deliver(batch, f"{stream_id}.{number}"))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     with _state_defaults(stream.sparkSession):
@@ -138,15 +138,6 @@ def _consume(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def _stream_id(spark: SparkSession, progress: str) -> str:
-    """A name that lives as long as the progress does, since batch numbers restart with a new folder."""
-    marker = filesystem.find_last(spark, progress, "stream-*")
-    if marker is None:
-        marker = f"{progress}/stream-{uuid.uuid4().hex}"
-        filesystem.write_text(spark, marker, "")
-    return marker.rpartition("-")[2]
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, for as long as a query takes to copy them."""

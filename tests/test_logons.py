@@ -1,6 +1,8 @@
 """The logon jobs: incremental results equal the batch ones, and the hunts keep their promises."""
 
 import math
+import re
+from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
@@ -8,12 +10,21 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sluicebox.plans.logons import baselines, detector, exports, hunt, queries, rollup
+from sluicebox.plans.logons import baselines, detector, evidence, exports, hunt, queries, rollup
 from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, FEATURES, Z_SCORES
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.sources.tables import load_table
 from sluicebox.streaming.runner import await_all
-from tests.helpers import assert_same_rows, by_key, crash_after_write, deliver, make_table, rows_of, stated_result
+from tests.helpers import (
+    assert_same_rows,
+    by_key,
+    crash_after_write,
+    deliver,
+    make_table,
+    physical_plan,
+    rows_of,
+    stated_result,
+)
 
 START = datetime(2025, 3, 1, 23, 30, tzinfo=UTC)
 
@@ -77,7 +88,7 @@ def test_the_rollup_stream_equals_the_batch_after_a_crash(spark, tmp_path, loads
     job = rollup.RollupStream(spark, str(tmp_path / "job"))
 
     def drain() -> None:
-        await_all(job.start(stream_table(spark, str(tmp_path), "logon_events", files_per_batch=1)))
+        await_all(job.start(stream_table(spark, str(tmp_path), "logon_events", bytes_per_batch=1)))
 
     deliver(loads[0], tmp_path / "logon_events.parquet")
     crash_after_write(job.daily, drain)
@@ -101,6 +112,8 @@ def test_merging_is_idempotent_and_rewrites_only_what_changed(spark, tmp_path, m
     store.merge(all_events.limit(0))
     assert_same_rows(store.daily.read(), merged)
     assert_same_rows(store.daily.read().drop("last_ingested_at"), rollup.daily_rollup(all_events))
+    arrivals = sorted((row["last_ingested_at"] - START - timedelta(days=40)).seconds for row in merged)
+    assert arrivals == [3, 6, 7, 9, 10]
 
 
 @pytest.mark.usefixtures("either_join")
@@ -124,7 +137,7 @@ def test_the_baseline_stream_equals_the_batch_after_a_crash(spark, tmp_path, dai
     job = baselines.BaselineStream(spark, str(tmp_path / "job"))
 
     def drain() -> None:
-        await_all(job.start(stream_table(spark, str(tmp_path), "logon_daily", files_per_batch=1)))
+        await_all(job.start(stream_table(spark, str(tmp_path), "logon_daily", bytes_per_batch=1)))
 
     for part in daily.randomSplit([1.0, 1.0, 1.0], seed=1):
         deliver(part, tmp_path / "logon_daily.parquet")
@@ -188,6 +201,34 @@ def test_the_hunt_from_events_covers_the_active_rollup(spark, tables):
     assert 0 < result.where("anomaly = -1").count() <= math.ceil(len(days) / 100)
 
 
+def test_later_steps_of_the_hunt_read_only_their_columns(daily):
+    plan = physical_plan(hunt.score_days(daily, ["row_id"]).select("score"))
+    assert "ReadSchema: struct<isolation_score:double>" in plan
+
+
+@pytest.mark.usefixtures("either_join")
+def test_evidence_equals_a_walk_through_each_accounts_events(spark, tables, tmp_path):
+    events = read_table(spark, tables, "logon_events")
+    accounts = defaultdict(lambda: defaultdict(list))
+    for row in rows_of(rollup.logons(rollup.last_days(events)).distinct().orderBy("event_time", "record_id")):
+        accounts[row["dst_domain"], row["dst_user"]][row["log_date"]].append(row)
+    expected = []
+    for account, days in accounts.items():
+        seen = {"computer": {None}, "src_ip": {None}}
+        for number, (day, rows) in enumerate(days.items()):
+            found = dict(zip(ACCOUNT_DAY, (*account, day))) | {"history_days": number}
+            for field, known in seen.items():
+                found[f"new_{field}s"] = sorted({row[field] for row in rows if row["event_code"] == 4624} - known)
+                known.update(found[f"new_{field}s"])
+            sources = Counter(row["src_ip"] for row in rows if row["event_code"] == 4625 and row["src_ip"] is not None)
+            runs = re.findall("(5*)4", "".join(str(row["event_code"] % 10) for row in rows))
+            found["top_failure_ip"] = max(sorted(sources), key=sources.get, default=None)
+            expected.append(found | {"failures_before_success": max(map(len, runs), default=0)})
+    flagged = rollup.daily_rollup(rollup.last_days(events)).where("day(log_date) % 2 = 0").select(*ACCOUNT_DAY)
+    result = evidence.gather_evidence(events.union(events), flagged, str(tmp_path))
+    assert_same_rows(result, [row for row in expected if row["log_date"].day % 2 == 0])
+
+
 def test_new_days_are_scored_against_the_last_completely_saved_history_alone(spark, tmp_path):
     def day(row_id: int, user: str, number: int | None, failed: int) -> dict:
         log_date = number and date(2025, 2, number)

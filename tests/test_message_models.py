@@ -1,6 +1,7 @@
 """Synthesis, rebalancing, training and filtering. All literal texts are made up for the tests."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators import metrics
 from sluicebox.operators.char_sampling import sample_texts
+from sluicebox.operators.lookups import BROADCAST_SETTING
 from sluicebox.operators.splits import in_split, with_split
 from sluicebox.operators.text_classifier import calibrate, fit_naive_bayes
-from sluicebox.plans.messages import filtering, queries, rebalancing, training
+from sluicebox.plans.messages import classifiers, filtering, intake, queries, rebalancing, training
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.sources.tables import load_table
 from sluicebox.streaming.runner import await_all
@@ -51,12 +53,19 @@ def test_drafts_follow_the_exact_distribution_of_the_model(spark):
         chances = longer
 
     corpus = frame(spark, "id int, text string", enumerate(texts))
-    drafts = by_key(sample_texts(corpus, ["id"], draws, 3, width), "draft_id")
+    drafts = by_key(sample_texts(corpus, draws, 3, width), "draft_id")
     seen = Counter(row["draft"] for row in drafts.values())
     assert sorted(drafts) == list(range(draws)) and seen.keys() <= chances.keys()
     for draft, chance in chances.items():
         assert abs(seen[draft] - draws * chance) <= 4.5 * math.sqrt(draws * chance) + 2
-    assert_same_rows(sample_texts(corpus.repartition(3), ["id"], draws, 3, width), list(drafts.values()))
+    assert_same_rows(sample_texts(corpus.repartition(3), draws, 3, width), list(drafts.values()))
+
+
+def test_both_routes_of_synthesis_give_the_same_rows(spark, tables, configure):
+    lists = queries.sms_clean_tokens(spark, tables)
+    in_tasks = rows_of(rebalancing.synthesize_spam(lists))
+    configure(BROADCAST_SETTING, 150)
+    assert_same_rows(rebalancing.synthesize_spam(lists), in_tasks)
 
 
 def test_synthesis_fills_the_gap_between_the_classes(spark, tables):
@@ -140,6 +149,9 @@ def test_the_plain_classifier_finds_held_out_spam_and_reports_it(spark, tmp_path
 def test_the_rebalanced_classifier_changes_only_the_training_set(spark, tmp_path, raw, lexicon):
     predictions = rows_of(training.train_rebalanced(raw, lexicon, str(tmp_path)))
     assert held_out_f1(predictions) >= 0.7
+    reloaded = classifiers.Classifier.load(spark, f"{tmp_path}/model").score(intake.distinct_messages(raw))
+    stored = {row["msg_id"]: row["probability"] for row in predictions}
+    assert dict(reloaded.select("msg_id", "probability").collect()) == stored
     train = Counter(row["label"] for row in predictions if row["split_name"] == "train")
     dropped = min(1500, train[0] // 2)
     assert [(row["label"], row["split_name"]) for row in predictions if row["dropped"]] == [(0, "train")] * dropped
@@ -150,14 +162,38 @@ def test_the_rebalanced_classifier_changes_only_the_training_set(spark, tmp_path
     ]
 
 
-def test_both_versions_are_compared_on_the_same_messages(spark, data_root):
-    small = str(data_root / "sf0.001")
-    tested = dict(in_split(queries.sms_split(spark, small), "test").groupBy("label").count().collect())
-    scores = queries.sms_compare_versions(spark, small).collect()
-    for version in ("plain", "rebalanced"):
-        lines = [row for row in scores if row.model_version == version]
-        assert {row.label: row.support for row in lines} == tested
-        assert sum(row.predicted for row in lines) == sum(tested.values())
+def test_both_versions_are_compared_as_they_score_raw_text_once_reloaded(spark, tables, tmp_path, raw, lexicon):
+    scores = training.compare_versions(raw, lexicon, str(tmp_path)).collect()
+    tested = in_split(with_split(intake.distinct_messages(raw), "msg_id"), "test")
+    records = tested.selectExpr("msg_id AS file_id", "1 AS record_no", "if(label = 1, 'spam', 'ham')", "message")
+    records = records.toDF("file_id", "record_no", "label_name", "message")
+    scored = rows_of(classifiers.classify_records(records, training.version_folders(str(tmp_path)), str(tmp_path)))
+    assert len(scores) == 4 and len(scored) == 2 * tested.count()
+    for version, label, support, predicted, correct, _, _, f1_score in scores:
+        pairs = [(row["label"], row["prediction"]) for row in scored if row["model_version"] == version]
+        truths, verdicts = zip(*pairs)
+        assert (support, predicted) == (truths.count(label), verdicts.count(label))
+        assert correct == pairs.count((label, label))
+        assert f1_score == pytest.approx(2 * correct / (support + predicted)) and f1_score >= 0.7
+
+
+def test_the_sequence_classifier_finds_spam_and_minds_its_order(spark, tables):
+    predictions = rows_of(queries.sms_sequence_classifier(spark, tables))
+    moved = [abs(row["probability"] - row["reversed_probability"]) > 1e-6 for row in predictions if row["label"]]
+    assert held_out_f1(predictions) >= 0.7 and sum(moved) >= len(moved) / 10
+
+
+def test_classes_that_differ_only_in_word_order_are_told_apart(spark, tmp_path, lexicon):
+    chance, rows = random.Random(0), []
+    for msg_id in range(2500):
+        name, pair = ("spam", "1111 2222") if msg_id % 7 == 0 else ("ham", "2222 1111")
+        words = [str(int(chance.paretovariate(0.4)) % 1000) for _ in range(12)]
+        words.insert(chance.randrange(13), pair)
+        rows.append((msg_id, name, " ".join(words)))
+    raw = frame(spark, "msg_id bigint, v1 string, v2 string", rows)
+    predictions = rows_of(training.train_sequence(raw, lexicon.limit(10), str(tmp_path)))
+    assert held_out_f1(predictions) > 0.95
+    assert sum((row["reversed_probability"] > 0.5) != row["label"] for row in predictions) > 0.95 * len(rows)
 
 
 def test_ten_epochs_lower_the_loss_and_ignore_the_validation_labels(spark, tables):
@@ -213,7 +249,7 @@ def test_a_saved_filter_scores_a_stream_as_it_scores_a_table(spark, tmp_path, ra
     router = filtering.MessageRouter(spark, str(tmp_path / "routes"), spam_filter)
 
     def drain() -> None:
-        await_all(router.start(stream_table(spark, str(tmp_path), "sms_messages", files_per_batch=1)))
+        await_all(router.start(stream_table(spark, str(tmp_path), "sms_messages", bytes_per_batch=1)))
 
     for part in raw.randomSplit([1.0, 1.0], seed=1):
         deliver(part, tmp_path / "sms_messages.parquet")

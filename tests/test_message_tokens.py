@@ -7,14 +7,25 @@ from itertools import product
 import numpy as np
 import pytest
 
-from sluicebox.operators import word_vectors
+from sluicebox.operators import spelling, word_vectors
 from sluicebox.operators.lemmas import with_lemmas
 from sluicebox.operators.lookups import BROADCAST_SETTING
 from sluicebox.operators.spelling import correct_words
 from sluicebox.plans.messages import queries, terms, tokens
+from sluicebox.scratch import materialize
 from sluicebox.sources.catalog import stream_table
 from sluicebox.streaming.runner import await_all
-from tests.helpers import by_key, crash_after_write, deliver, frame, make_table, rows_of, run_sql, stated_result
+from tests.helpers import (
+    by_key,
+    crash_after_write,
+    deliver,
+    frame,
+    make_table,
+    physical_plan,
+    rows_of,
+    run_sql,
+    stated_result,
+)
 
 LISTS = "msg_id bigint, label int, tokens array<string>"
 
@@ -79,6 +90,15 @@ def test_spelling_equals_trying_every_edit(spark):
     assert sorted(result.collect()) == sorted(map(correct, words))
 
 
+def test_no_variant_is_shuffled_while_the_dictionary_fits_the_budget(spark, tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(spelling, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    queries.sms_spell_corrections(spark, tables)
+    joins = [plan for plan in plans if "levenshtein" in plan]
+    assert len(joins) == 2
+    assert all("BroadcastHashJoin [variant" in plan and "hashpartitioning(variant" not in plan for plan in joins)
+
+
 def test_spelling_of_special_words(spark):
     expected = {"caxb": ("cba", 2), "ac": ("cba", 2), "12": ("12", 0), "z" * 5000: ("z" * 5000, None)}
     words = frame(spark, "word string", [(word,) for word in expected])
@@ -162,7 +182,7 @@ def test_tokens_become_padded_and_pooled_vectors(spark):
     ]
 
 
-@pytest.mark.parametrize(("skipgram", "budget"), [(False, 2**20), (True, 2**20), (True, 150)])
+@pytest.mark.parametrize(("skipgram", "budget"), [(False, 2**20), (True, 2**20), (False, 150)])
 def test_words_used_in_like_company_get_close_vectors(spark, configure, skipgram, budget):
     configure(BROADCAST_SETTING, budget)
     chance = random.Random(0)
@@ -176,8 +196,27 @@ def test_words_used_in_like_company_get_close_vectors(spark, configure, skipgram
     assert (units[:12] @ units[:12].T).min() > (units[:12] @ units[12:].T).max()
 
 
-@pytest.mark.parametrize(("min_count", "vectors"), [(3, 1), (4, 0)])
-def test_a_vocabulary_of_one_word_or_none(spark, min_count, vectors):
+def test_skipgram_fails_rather_than_giving_the_vectors_of_another_method(spark, configure):
+    configure(BROADCAST_SETTING, 150)
+    with pytest.raises(ValueError, match=BROADCAST_SETTING):
+        word_vectors.learn_word_vectors(frame(spark, LISTS, [(1, 0, ["a", "b"])]), min_count=1, skipgram=True)
+
+
+def test_spam_words_of_the_message_table_lie_closer_to_each_other_than_to_ham_words(spark, data_root):
+    folder, uses = str(data_root / "sf0.1"), Counter()
+    for row in stated_result(queries.sms_term_shares, folder):
+        uses[row["token"], row["label"]] = row["occurrences"]
+    learned = queries.sms_word_vectors(spark, folder).where("in_vocabulary").collect()
+    ham, spam = (
+        np.array([row.embedding for row in learned if uses[row.token, label] >= 0.8 * row.occurrences])
+        for label in (0, 1)
+    )
+    ham, spam = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) for vectors in (ham, spam))
+    assert (spam @ spam.T)[np.triu_indices(len(spam), 1)].mean() > (spam @ ham.T).mean() + 0.1
+
+
+@pytest.mark.parametrize(("min_count", "skipgram", "vectors"), [(3, False, 1), (3, True, 1), (4, False, 0)])
+def test_a_vocabulary_of_one_word_or_none(spark, min_count, skipgram, vectors):
     lists = frame(spark, LISTS, [(i, 0, ["alone"]) for i in range(3)])
-    learned = rows_of(word_vectors.learn_word_vectors(lists, min_count=min_count))
+    learned = rows_of(word_vectors.learn_word_vectors(lists, min_count=min_count, skipgram=skipgram))
     assert len(learned) == 1 and sum(any(row["embedding"] or []) for row in learned) == vectors

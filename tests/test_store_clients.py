@@ -1,11 +1,12 @@
 """The store adapters against fake client libraries: what they send, and which errors count as refusals."""
 
+import re
 import sys
 from unittest.mock import MagicMock, call
 
 import pytest
 
-from sluicebox.sources.stores import Refused, dynamodb_client, influxdb_client
+from sluicebox.sources.stores import Refused, dynamodb_client, influxdb_client, scan_dynamodb, scan_influxdb
 
 
 class ServiceError(Exception):
@@ -48,3 +49,25 @@ def test_lines_go_to_the_bucket_in_one_call(library):
             send([{"line": "m"}])
         with pytest.raises(ServiceError):
             send([{"line": "m"}])
+
+
+def test_a_segment_of_items_is_read_page_by_page(library):
+    scan = library.resource().Table().scan
+    scan.side_effect = [{"Items": [{"id": "a"}], "LastEvaluatedKey": {"id": "a"}}, {"Items": [{"id": "b"}]}]
+    assert list(scan_dynamodb("samples", 1, 4, region_name="nowhere")) == [{"id": "a"}, {"id": "b"}]
+    scan.assert_called_with(Segment=1, TotalSegments=4, ConsistentRead=True, ExclusiveStartKey={"id": "a"})
+    library.resource.assert_called_with("dynamodb", region_name="nowhere")
+
+
+@pytest.mark.parametrize("times", [[], [5], [10**18, 10**18 + 1, 10**18 + 7, 2 * 10**18]])
+def test_the_segments_of_a_series_hold_every_point_once(library, times):
+    def answer(query: str) -> list:
+        start, stop = map(int, re.findall(r"time\(v: (\d+)\)", query))
+        points = [{"nanoseconds": time} for time in times if start <= time < stop]
+        if "pivot" in query:
+            return [MagicMock(values=point) for point in points]
+        return points[:1] if "first()" in query else points[-1:]
+
+    library.InfluxDBClient.from_config_file().__enter__().query_api().query_stream = answer
+    segments = (scan_influxdb("samples", "m", segment, 3, config_file="client.ini") for segment in range(3))
+    assert [point["nanoseconds"] for points in segments for point in points] == times

@@ -4,10 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from sluicebox.scratch import materialize, scratch_folder, shared_folder
+from sluicebox.sources import filesystem
 from sluicebox.sources.csv_files import load_csv, read_text_csv, save_csv, with_line_numbers
-from sluicebox.sources.tables import Table, load_table, save_table
+from sluicebox.sources.tables import Table, follow_table, load_table, save_table
+from sluicebox.streaming.runner import Pace, await_all, start_appends
 from tests.helpers import assert_same_rows, frame
 
 
@@ -35,14 +39,72 @@ def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path, pairs):
     assert len(table.live_folders()) == 2
 
 
-def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path, pairs):
+def copy_stream(source: Table, copy: Table, pace: Pace = Pace()):
+    progress = f"{copy.path}-progress"
+    arriving = follow_table(source.spark, source.path, "key string, value int", progress)
+    return start_appends(arriving, copy, progress, pace)
+
+
+def test_an_unfinished_write_is_invisible_even_to_a_stream_and_can_be_repeated(spark, tmp_path, pairs, monkeypatch):
+    table, copy = (Table(spark, str(tmp_path / name)) for name in ("table", "copy"))
+    table.append(pairs(("a", 1)))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(filesystem, "rename", None)
+        table.append(pairs(("half", 0)), "load")
+    await_all(copy_stream(table, copy))
+    assert table.read().collect() == copy.read().collect() == [("a", 1)]
+    table.append(pairs(("b", 2)), "other")
+    table.append(pairs(("c", 3)), "load")
+    await_all(copy_stream(table, copy))
+    assert sorted(table.read().collect()) == sorted(copy.read().collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_a_stream_skips_replaced_rows_and_fails_if_its_source_is_replaced(spark, tmp_path, pairs):
+    table, copy = (Table(spark, str(tmp_path / name)) for name in ("table", "copy"))
+    table.replace(pairs(("old", 1)))
+    table.replace(pairs(("new", 2)))
+    running = copy_stream(table, copy, Pace("100 milliseconds"))
+    try:
+        running.processAllAvailable()
+        table.replace(pairs(("newer", 3)))
+        with pytest.raises(StreamingQueryException, match="was replaced"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+    with pytest.raises(RuntimeError, match="was replaced"):
+        copy_stream(table, copy)
+    assert copy.read().collect() == [("new", 2)]
+
+
+def test_a_plain_read_never_doubles_the_rows_of_a_rerun(spark, tmp_path, pairs):
+    save_table(pairs(("a", 1)), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+    save_table(pairs(("a", 1)), str(tmp_path))
+    with pytest.raises((PySparkException, Py4JJavaError), match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_an_append_after_many_commits_looks_at_only_a_few(spark, tmp_path, pairs, monkeypatch):
     table = Table(spark, str(tmp_path))
     table.append(pairs(("a", 1)))
-    unfinished = pairs(("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "commit=0000000002-part-load"))
-    assert table.read().collect() == [("a", 1)]
+    version = Path(table.live_folders()[0]).parent
+    for number in range(2, 20_001):
+        (version / f"commit={number}").mkdir()
+    visited, hadoop_path = [], filesystem.hadoop_path
+    monkeypatch.setattr(filesystem, "hadoop_path", lambda *given: visited.append(given[1]) or hadoop_path(*given))
     table.append(pairs(("b", 2)), "load")
-    assert sorted(table.read().collect()) == [("a", 1), ("b", 2)]
+    assert len(visited) < 50 and not any("commit" in path and "*" in path for path in visited)
+    assert table.commits() == range(1, 20_002) and table.has_commit("load")
+
+
+def test_a_table_of_upserts_compacts_itself(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), ["key"], compact_every=4)
+    for value in range(10):
+        table.append(pairs(("a", value), (f"k{value % 2}", value)), f"batch{value}")
+    assert len(table.commits()) < 4 and table.has_commit("batch0")
+    assert sorted(table.read().collect()) == [("a", 9), ("k0", 8), ("k1", 9)]
+    with pytest.raises(ValueError, match="cannot be read as a stream"):
+        copy_stream(table, table)
 
 
 def test_replacing_deletes_nothing(spark, tmp_path, pairs):

@@ -13,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sluicebox.plans.water import consumers, destinations, flow, publishing, queries, readings
-from sluicebox.plans.water.readings import PAYLOAD_KEYS, PAYLOAD_RANGES, READINGS
+from sluicebox.plans.water.readings import PAYLOAD_KEYS, READINGS
 from sluicebox.sources.catalog import read_table
+from sluicebox.sources.csv_files import save_csv
 from sluicebox.sources.stores import Refused, RemoteStore
 from sluicebox.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, record_id, to_kafka
 from sluicebox.streaming.runner import Pace, await_all
@@ -74,7 +75,8 @@ def test_imputation_touches_only_blanks(spark, tables):
 def test_draws_fill_their_ranges_independently(spark):
     blank = make_table(spark, "water_samples", [{"sample_id": number} for number in range(4000)])
     values = np.array(readings.impute(blank, "sample_id").select(*READINGS).collect(), float)
-    low, high = np.array(list(PAYLOAD_RANGES.values())).T
+    low = np.array([0, 100, 10_000, 2, 200, 200, 10, 30, 2, 0])
+    high = np.array([14, 300, 30_000, 10, 400, 600, 20, 100, 5, 1])
     shares = (values - low) / (high - low)
     assert 0 <= shares.min() and shares.max() <= 1
     assert np.abs(shares.mean(axis=0) - 0.5).max() < 1.5 / 4000**0.5
@@ -219,7 +221,7 @@ def test_a_latest_subscriber_gets_a_new_export_that_reuses_sample_ids(spark, tmp
 
 def test_a_crashed_subscriber_holds_up_no_other(spark, tmp_path, topic):
     fan_out = consumers.FanOut(spark, str(tmp_path / "subscribers"), {"frail": "earliest", "sound": "earliest"})
-    topic.files_per_batch = 1
+    topic.bytes_per_batch = 1
     for offset in range(3):
         deliver(make_table(spark, "water_topic", [record(offset)]), topic.path)
     crash_after_write(fan_out.subscribers["frail"].received, lambda: fan_out.run(topic))
@@ -253,6 +255,43 @@ def test_a_record_keeps_its_id_and_time_when_a_broker_gives_it_new_offsets(spark
     assert records[0] == rows_of(readings.identify(topic.read()))[0] | {"water_data_id": "march-5"}
     assert records[1] == records[0] | {"water_data_id": "t-3-77", "sent_at": SENT}
     assert open_topic(spark, "kafka://broker.example:9092", "t") == KafkaTopic(spark, "t", "broker.example:9092")
+    secured = open_topic(spark, "kafka://a:1,b:2?kafka.security.protocol=SSL&maxOffsetsPerTrigger=9", "t")
+    options = {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "9"}
+    assert secured == KafkaTopic(spark, "t", "a:1,b:2", options)
+
+
+def test_published_readings_equal_the_table(spark, tables, tmp_path):
+    samples = read_table(spark, tables, "water_samples")
+    topics = publishing.publish_csv(spark, save_csv(samples, f"{tmp_path}/csv"), f"{tmp_path}/topics", ["a", "b"])
+    published = rows_of(publishing.published_samples(topics))
+    for row in published:
+        assert list(json.loads(row.pop("payload")).items()) == [(key, row[key.lower()]) for key in PAYLOAD_KEYS]
+    assert_same_rows(published, [{"topic": name} | row for name in "ab" for row in rows_of(samples.fillna(""))])
+
+
+@pytest.mark.parametrize("export", [None, "march"])
+def test_an_added_file_is_published_alone_and_ids_stay(spark, tmp_path, export):
+    (tmp_path / "in").mkdir()
+
+    def publish(progress: str) -> list[str]:
+        location, ledger = f"{tmp_path}/topics", f"{tmp_path}/{progress}"
+        (topic,) = publishing.publish_csv(spark, f"{tmp_path}/in", location, ["t"], export, progress=ledger)
+        return [row[0] for row in topic.read().select(record_id()).collect()]
+
+    for name, samples in (("late [1].csv", 2), ("early.csv", 1)):
+        (tmp_path / "in" / name).write_text("\n".join([",".join(PAYLOAD_KEYS), *["6.5"] * samples]))
+        ids = publish("progress")
+    assert len(ids) == len(set(ids)) == len(publish("progress")) == 3
+    assert set(publish("lost progress")) == set(ids)
+
+
+def test_cleaning_needs_no_python_and_commits_no_empty_dead_letters(spark, tmp_path, topic, capsys):
+    deliver(make_table(spark, "water_topic", [record(1)]), topic.path)
+    job = consumers.Cleaner(spark, str(tmp_path / "job"), open_topic(spark, str(tmp_path), "clean"))
+    await_all(query := job.start(topic))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and not re.search("Python|Arrow", plan) and not job.dead_letters.exists()
 
 
 def test_the_whole_flow_reconciles_and_a_rerun_changes_nothing(spark, tmp_path):
