@@ -6,9 +6,11 @@ before reading it more than once.
 """
 
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
+from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -20,13 +22,18 @@ LanguageModel = Callable[..., str]
 _REMEMBERED_TEXTS = 4096
 
 
-def embed(text: Column | str, model: EmbeddingModel) -> Column:
-    """The model's vector for each text. A task does not ask again for a text that it has recently seen."""
+class _Outcome(NamedTuple):
+    output: object = None
+    error: str | None = None
+    elapsed_s: float | None = None
+
 
-    def call(value: str) -> list[float]:
-        return list(map(float, model(value)))
+def embed(text: Column | str, model: EmbeddingModel) -> Column:
+    """The model's vector for each text. Equal texts share a call if it succeeds; a failure is never remembered.
 
-    return _timed_calls(call, "array<double>", _REMEMBERED_TEXTS, _concurrency(model))(text)
+    A model with a method ``embed_many`` is asked for ``texts_per_call`` texts at once, and singly if that fails.
+    """
+    return _model_column(model, "array<double>", partial(_Embedder, model))(text)
 
 
 def complete(prompt: Column | str, model: LanguageModel, parameters: Mapping[str, object]) -> Column:
@@ -39,31 +46,65 @@ def complete(prompt: Column | str, model: LanguageModel, parameters: Mapping[str
         # A lone surrogate, which JSON allows, would otherwise fail the whole batch on its way to Spark.
         return answer.encode(errors="replace").decode()
 
-    return _timed_calls(call, "string", 0, _concurrency(model))(prompt)
+    return _model_column(model, "string", lambda each: partial(each, partial(_attempt, call)))(prompt)
 
 
-def _concurrency(model: Callable) -> int:
-    """A model that waits on a network says in ``concurrent_calls`` how many calls a task may have open."""
-    return getattr(model, "concurrent_calls", 1)
+class _Embedder:
+    """One task's calls of an embedding model. ``each`` is ``map``, or that of a pool of threads."""
+
+    def __init__(self, model: EmbeddingModel, each: Callable):
+        self.model = model
+        self.each = each
+        self.known: dict[str, _Outcome] = {}
+
+    def __call__(self, texts: Sequence[str | None]) -> list[_Outcome]:
+        uses = Counter(texts)
+        if hasattr(self.model, "embed_many"):
+            new = [text for text in uses if text is not None and text not in self.known]
+            size = self.model.texts_per_call
+            list(self.each(self._ask_many, (new[start : start + size] for start in range(0, len(new), size))))
+        outcomes = list(self.each(self._ask, texts))
+        self.known = {text: self.known[text] for text, _ in uses.most_common(_REMEMBERED_TEXTS) if text in self.known}
+        return outcomes
+
+    def _ask_many(self, texts: list[str]) -> None:
+        def call(asked: list[str]) -> dict[str, list[float]]:
+            return dict(zip(asked, map(_as_vector, self.model.embed_many(asked)), strict=True))
 
+        outcome = _attempt(call, texts)
+        self.known.update({text: outcome._replace(output=vector) for text, vector in (outcome.output or {}).items()})
 
-def _timed_calls(call: Callable[[str], object], output_type: str, remembered: int, threads: int) -> Callable:
-    def attempt(text: str | None) -> tuple:
-        if text is None:
-            return None, None, None
-        started = time.perf_counter()
-        try:
-            return call(text), None, time.perf_counter() - started
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}", time.perf_counter() - started
+    def _ask(self, text: str | None) -> _Outcome:
+        outcome = self.known.get(text) or _attempt(lambda asked: _as_vector(self.model(asked)), text)
+        if outcome.error is None:
+            self.known[text] = outcome
+        return outcome
+
+
+def _as_vector(numbers: Iterable[float]) -> list[float]:
+    return list(map(float, numbers))
+
+
+def _attempt(call: Callable, asked) -> _Outcome:
+    if asked is None:
+        return _Outcome()
+    started = time.perf_counter()
+    try:
+        return _Outcome(call(asked), None, time.perf_counter() - started)
+    except Exception as error:
+        return _Outcome(None, f"{type(error).__name__}: {error}", time.perf_counter() - started)
+
+
+def _model_column(model: Callable, output_type: str, make_caller: Callable) -> Callable:
+    """A model that waits on a network says in ``concurrent_calls`` how many calls a task may have open."""
+    threads = getattr(model, "concurrent_calls", 1)
 
     @F.pandas_udf(f"output {output_type}, error string, elapsed_s double")
     def model_call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ask = lru_cache(remembered)(attempt)
         with ThreadPoolExecutor(threads) as pool:
-            each = pool.map if threads > 1 else map
+            call_all = make_caller(pool.map if threads > 1 else map)
             for texts in batches:
-                yield pd.DataFrame(list(each(ask, texts)), columns=["output", "error", "elapsed_s"])
+                yield pd.DataFrame(list(call_all(texts.tolist())), columns=_Outcome._fields)
 
     # Spark may evaluate a deterministic expression once per use.
     return model_call.asNondeterministic()

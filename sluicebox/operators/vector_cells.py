@@ -1,19 +1,11 @@
 """A division of the vector space into cells, so that a search can skip the cells far from its query."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from sluicebox.functions.draws import DEFAULT_SEED, random_key
-from sluicebox.operators.cosine_blocks import best_hits, unit_vectors
-
-_CORPUS_SAMPLE = 16_384
-_QUERY_SAMPLE = 1_024
-_CELLS_PER_ROOT = 2
-_REFINEMENTS = 6
+_WORKING_NUMBERS = 2**21
 
 
 @dataclass(frozen=True)
@@ -38,49 +30,11 @@ class Cells:
         length = vectors.shape[1]
         if length not in self.centres:
             return np.full((len(vectors), 1), length << 32)
-        closeness = vectors @ self.centres[length].T
-        return np.argpartition(-closeness, count - 1, axis=1)[:, :count] + (length << 32)
-
-
-def learn_cells(corpus: DataFrame, queries: DataFrame, k: int, recall: float, seed: int = DEFAULT_SEED) -> Cells:
-    """Place the cells by k-means, and probe as many as it takes to find ``recall`` of the true hits.
-
-    Both tables have ``id`` and a usable ``vector``. Only a sample of fixed size of each is learned from.
-    """
-    asked = _sample(queries, _QUERY_SAMPLE, seed)
-    centres, probes = {}, {}
-    for length, vectors in _sample(corpus, _CORPUS_SAMPLE, seed).items():
-        if length in asked and len(found := _spherical_kmeans(vectors)) > k:
-            centres[length] = found
-            # No cell is empty, so k cells always give k hits.
-            probes[length] = max(k, _probes_needed(found, vectors, asked[length], k, recall))
-    return Cells(centres, probes)
-
-
-def _sample(vectors: DataFrame, size: int, seed: int) -> dict[int, np.ndarray]:
-    drawn = vectors.orderBy(random_key("cells", seed, "id")).limit(size).toArrow()
-    return {matrix.shape[1]: matrix for _, matrix in unit_vectors(drawn["vector"])}
-
-
-def _spherical_kmeans(vectors: np.ndarray) -> np.ndarray:
-    """Unit centres, each of them clearly the nearest for at least one of the randomly ordered vectors."""
-    centres = np.unique(vectors[: _CELLS_PER_ROOT * math.isqrt(len(vectors))], axis=0)
-    for _ in range(_REFINEMENTS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, norms, out=centres, where=norms > 0)
-    closeness = vectors @ centres.T
-    near_best = closeness >= closeness.max(axis=1, keepdims=True) - 1e-9
-    return centres[near_best[near_best.sum(axis=1) == 1].any(axis=0)]
+        blocks = closeness_blocks(vectors, self.centres[length])
+        return np.vstack([np.argpartition(-block, count - 1, axis=1)[:, :count] + (length << 32) for block in blocks])
 
 
-def _probes_needed(centres: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
-    queries = queries[queries.any(axis=1)]
-    if not len(queries):
-        return len(centres)
-    hits = best_hits(np.arange(len(queries)), queries, np.arange(len(vectors)), vectors, k)
-    homes = (vectors[hits["id"]] @ centres.T).argmax(axis=1)
-    closeness = (queries @ centres.T)[hits["query"]]
-    visited_as = (closeness >= closeness[np.arange(len(hits)), homes, None]).sum(axis=1)
-    return int(np.quantile(visited_as, recall, method="higher"))
+def closeness_blocks(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """The product of all vectors with all centres, a bounded number of rows at a time."""
+    rows = max(_WORKING_NUMBERS // len(centres), 1)
+    return (vectors[start : start + rows] @ centres.T for start in range(0, len(vectors), rows))

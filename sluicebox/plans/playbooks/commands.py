@@ -3,9 +3,10 @@
 from pyspark.sql import SparkSession
 
 from sluicebox.plans.playbooks import advice, embeddings
-from sluicebox.sources.catalog import SCHEMAS, stream_parquet
+from sluicebox.plans.playbooks.documents import ID_FIELD, answer_from_documents
+from sluicebox.sources.catalog import SCHEMAS
 from sluicebox.sources.models import open_embedding_model, open_language_model
-from sluicebox.sources.tables import load_table
+from sluicebox.sources.tables import follow_table, load_table
 from sluicebox.streaming.runner import Pace, await_all
 
 
@@ -17,6 +18,21 @@ def answer(
     advice.answer_questions(load_table(spark, questions), load_table(spark, playbooks), model, output, tasks)
 
 
+def answer_documents(
+    spark: SparkSession,
+    questions: str,
+    documents: str,
+    language_model: str,
+    output: str,
+    id_field: str = ID_FIELD,
+    source_format: str = "json",
+    tasks: int | None = None,
+) -> None:
+    """Answer questions from the export of a document store, whose playbooks have text ids."""
+    asked, model = load_table(spark, questions), open_language_model(language_model)
+    answer_from_documents(asked, documents, model, output, id_field, tasks, source_format=source_format)
+
+
 def answer_texts(
     spark: SparkSession,
     questions: str,
@@ -49,4 +65,5 @@ def stream_answers(
 ) -> None:
     """Answer questions as their files arrive."""
     job = advice.AnswerStream(load_table(spark, playbooks), open_language_model(language_model), output, tasks)
-    await_all(job.start(stream_parquet(spark, questions, SCHEMAS["questions"]), Pace(every)))
+    arriving = follow_table(spark, questions, SCHEMAS["questions"], f"{output}/progress")
+    await_all(job.start(arriving, Pace(every)))

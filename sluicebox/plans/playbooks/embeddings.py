@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluicebox.operators.inference import EmbeddingModel, embed
 from sluicebox.operators.neighbours import CosineSearch, searchable
 from sluicebox.operators.partitioning import spread
-from sluicebox.plans.playbooks.knowledge import PLAYBOOKS_PER_QUESTION, QUESTION_VECTOR, hits
+from sluicebox.plans.playbooks.knowledge import PLAYBOOKS_PER_QUESTION, QUESTION_VECTOR, hits, with_checked_ids
 from sluicebox.sources.tables import save_table
 
 # Models that count words give many equal cosines; rounding makes them tie as they should.
@@ -26,7 +26,8 @@ def embed_texts(rows: DataFrame, text: str, model: EmbeddingModel, output: str)
 
 def embed_playbooks(playbooks: DataFrame, model: EmbeddingModel, output: str) -> DataFrame:
     """Store and return a new vector for each ``kb_id``, made from the playbook's description."""
-    return embed_texts(playbooks.select("kb_id", "response_description"), "response_description", model, output)
+    descriptions = with_checked_ids(playbooks).select("kb_id", "response_description")
+    return embed_texts(descriptions, "response_description", model, output)
 
 
 def search_among(embedded_playbooks: DataFrame, k: int = PLAYBOOKS_PER_QUESTION) -> CosineSearch:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.vectors import is_usable, norm, vector_status
+from sluicebox.operators.cell_learning import learn_cells
 from sluicebox.operators.lookups import Lookup, broadcast_if_small
 from sluicebox.operators.neighbours import CosineSearch, search_large_corpus, searchable
-from sluicebox.operators.vector_cells import learn_cells
 from sluicebox.scratch import materialize
 from sluicebox.sources.catalog import SCHEMAS
 
@@ -19,7 +19,7 @@ TARGET_RECALL = 0.97
 
 
 def read_playbooks(spark: SparkSession, source_format: str, path: str | None = None, **options) -> DataFrame:
-    """Read playbooks from any Spark source, such as 'parquet', 'json' or a document store's connector."""
+    """Read playbooks from any Spark source, such as 'parquet' or 'json', that has an integer ``kb_id``."""
     return spark.read.load(path, source_format, SCHEMAS["playbooks"], **options)
 
 
@@ -34,8 +34,16 @@ def vector_report(playbooks: DataFrame) -> DataFrame:
     )
 
 
+def with_checked_ids(playbooks: DataFrame) -> DataFrame:
+    """Refuse a knowledge base in which a match could not be traced to its one playbook."""
+    rows, ids = playbooks.agg(F.count("*"), F.count_distinct("kb_id")).first()
+    if ids < rows:
+        raise ValueError(f"{rows} playbooks have only {ids} distinct kb_id; for ids that are text, see read_documents")
+    return playbooks
+
+
 def playbook_vectors(playbooks: DataFrame) -> DataFrame:
-    return searchable(playbooks, "kb_id", PLAYBOOK_VECTOR)
+    return searchable(with_checked_ids(playbooks), "kb_id", PLAYBOOK_VECTOR)
 
 
 def question_vectors(questions: DataFrame) -> DataFrame:

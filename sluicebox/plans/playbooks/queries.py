@@ -79,14 +79,17 @@ def question_stream_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def answer_questions_hosted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each question embedded and answered by the hosted models that the session's two URL settings name.
 
-    Without both settings this is a dry run on the stand-in models. The column ``models`` says which it was.
+    With neither setting this is a dry run on the stand-in models; the column ``models`` says which it was.
+    One setting without the other is an error.
     """
     embedding_url = spark.conf.get(EMBEDDING_URL_SETTING, None)
     language_url = spark.conf.get(LANGUAGE_URL_SETTING, None)
     if embedding_url and language_url:
         kind, models = "hosted", (HostedEmbeddingModel(embedding_url), HostedLanguageModel(language_url))
+    elif embedding_url or language_url:
+        raise ValueError(f"Set both {EMBEDDING_URL_SETTING} and {LANGUAGE_URL_SETTING}, or neither for a dry run")
     else:
-        logger.warning("%s or %s is not set; using stand-in models", EMBEDDING_URL_SETTING, LANGUAGE_URL_SETTING)
+        logger.warning("%s and %s are not set; using stand-in models", EMBEDDING_URL_SETTING, LANGUAGE_URL_SETTING)
         kind, models = "stand-in", (WordHashEmbedding(), EchoLanguageModel())
     answers = advice.answer_from_text(*_questions_and_playbooks(spark, sf_dir), *models, scratch_folder(spark))
     return answers.withColumn("models", F.lit(kind))

@@ -8,7 +8,8 @@ import time
 import urllib.error
 import urllib.request
 import zlib
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 STAND_IN = "stand-in"
 
@@ -20,7 +21,7 @@ class HostedModel:
     """An inference endpoint that takes and gives JSON.
 
     The bearer token is read on the executor, from the environment variable ``token_variable``, so that it
-    appears in no plan and no log.
+    appears in no plan and no log. ``transport`` sends a request; it may add a proxy or a signature to ``urlopen``.
     """
 
     url: str
@@ -29,6 +30,7 @@ class HostedModel:
     timeout_s: float = 120.0
     retries: int = 3
     first_pause_s: float = 1.0
+    transport: Callable = field(default_factory=lambda: urllib.request.urlopen)
 
     def __post_init__(self):
         if not self.url.startswith(("https://", "http://")):
@@ -49,18 +51,25 @@ class HostedModel:
         return self._send(request)
 
     def _send(self, request: urllib.request.Request) -> list:
-        with urllib.request.urlopen(request, timeout=self.timeout_s) as response:
+        with self.transport(request, timeout=self.timeout_s) as response:
             reply = json.load(response)
         if not isinstance(reply, list):
             raise RuntimeError(f"The service replied {reply!r}")
         return reply
 
 
+@dataclass(frozen=True)
 class HostedEmbeddingModel(HostedModel):
     """A feature-extraction endpoint that gives one vector per text."""
 
+    texts_per_call: int = 32
+
     def __call__(self, text: str) -> list[float]:
-        return self.post({"inputs": text, "options": {"wait_for_model": True}})
+        (vector,) = self.embed_many([text])
+        return vector
+
+    def embed_many(self, texts: list[str]) -> list[list[float]]:
+        return self.post({"inputs": texts, "options": {"wait_for_model": True}})
 
 
 class HostedLanguageModel(HostedModel):

@@ -1,11 +1,14 @@
 """The commands, chained as a user would chain them, on the smallest tables."""
 
+import json
+
 import pytest
 
 from sluicebox.cli import main
 from sluicebox.sources.catalog import read_table, table_path
 from sluicebox.sources.csv_files import save_csv
 from sluicebox.sources.tables import Table, load_table
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture
@@ -36,14 +39,19 @@ def test_logon_commands(run, size):
     assert size("scores") == size("daily") > 0
 
 
-def test_message_commands(run, size, tmp_path):
+def test_message_commands(spark, run, size, tmp_path):
     # An export made up for the test.
     (tmp_path / "export.csv").write_text("v1,v2,,,\nham,see you\nspam,WIN £5\nham,see you\n", "latin-1")
     run("messages ingest ./ ./ingested")
+    run("messages ingest ./ ./ingested")
     run("messages learn ./ingested/raw @lexicon ./model")
     run("messages score ./ingested/raw ./model ./scores")
     run("messages stream-merge ./ingested/raw ./merged")
     assert (size("scores"), size("merged/messages")) == (3, 2)
+    assert sorted(row.copies for row in load_table(spark, f"{tmp_path}/merged/messages").collect()) == [1, 2]
+    run("messages train @sms_messages @lexicon ./trained --version sequence")
+    run("messages classify ./trained/model ./ ./classified")
+    assert size("classified/scored") == 3
 
 
 def test_playbook_commands(spark, small, run, size):
@@ -53,6 +61,29 @@ def test_playbook_commands(spark, small, run, size):
         run("playbooks embed @questions prompt standin ./vectors")
 
 
+def test_questions_are_answered_from_documents_with_text_ids(spark, run, tmp_path):
+    ids = ["pb-9", "twice", None, "pb-10", "twice", {"$oid": "5f"}]
+    documents = [{"key": key, "incident": str(key), "embedded_response_description": [1] * 64} for key in ids]
+    (tmp_path / "dump.json").write_text("\n".join(map(json.dumps, documents)))
+    run("playbooks answer-documents @questions ./dump.json stand-in ./out --id-field key")
+    answers = load_table(spark, f"{tmp_path}/out/answers").where("status = 'ok'").collect()
+    assert {tuple(row.document_ids) for row in answers} == {("pb-10", "pb-9", '{"$oid": "5f"}')}
+    assert all("incident pb-10 it is" in row.answer for row in answers)
+    rejected = load_table(spark, f"{tmp_path}/out/rejected_documents").collect()
+    assert sorted(row.reason for row in rejected) == ["no_id", "repeated_id", "repeated_id"]
+
+
+def test_many_tasks_share_one_large_csv_file(spark, small, run, configure, tmp_path):
+    daily = read_table(spark, small, "logon_daily")
+    files = save_csv(daily.coalesce(1), str(tmp_path / "csv"))
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    run(f"logons load-csv {files} ./whole")
+    run(f"logons load-csv {files} ./split --no-multiline")
+    whole, split = (load_table(spark, f"{tmp_path}/{name}") for name in ("whole", "split"))
+    assert len(whole.inputFiles()) == 1 and len(split.inputFiles()) > 3
+    assert_same_rows(split, whole)
+
+
 def test_water_commands(spark, small, run, size, tmp_path):
     files = save_csv(read_table(spark, small, "water_samples"), str(tmp_path / "csv"))
     run(f"water publish {files} ./topics --first 60")

@@ -11,9 +11,10 @@ import zlib
 import numpy as np
 import pytest
 
+from sluicebox.operators.cell_learning import learn_cells
+from sluicebox.operators.inference import embed
 from sluicebox.operators.lookups import BROADCAST_SETTING
-from sluicebox.operators.neighbours import TILE_SETTING
-from sluicebox.operators.vector_cells import learn_cells
+from sluicebox.operators.neighbours import TILE_SETTING, CosineSearch
 from sluicebox.plans.playbooks import advice, embeddings, knowledge, queries
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.sources.models import EchoLanguageModel, HostedEmbeddingModel, HostedLanguageModel, WordHashEmbedding
@@ -21,6 +22,9 @@ from sluicebox.sources.tables import load_table
 from sluicebox.streaming.runner import await_all
 from tests.helpers import assert_same_rows, by_key, crash_after_write, deliver, make_table, rows_of, stated_result
 
+SAMPLING = {"temperature": 0.8, "top_p": 0.9, "top_k": 50, "max_new_tokens": 250}
+SAMPLING |= {"repetition_penalty": 1.0, "return_full_text": False}
+
 
 @pytest.fixture(params=["broadcast", "tiles"])
 def either_search(request, configure):
@@ -95,6 +99,28 @@ def test_approximate_search_skips_most_of_a_clustered_knowledge_base(spark, tabl
     assert len(found) == len(exact) and len(found & exact) >= 0.93 * len(exact)
 
 
+def test_the_cells_grow_with_the_knowledge_base_and_ignore_its_partitioning(spark):
+    generator = np.random.default_rng(0)
+    subjects = generator.normal(size=(300, 16))
+    vectors = (generator.choice(subjects, 30_300) + generator.normal(0, 0.4, (30_300, 16))).astype(np.float32)
+    playbooks, questions = playbooks_with(spark, vectors[300:].tolist()), questions_with(spark, vectors[:300].tolist())
+    corpus, asked = knowledge.playbook_vectors(playbooks), knowledge.question_vectors(questions)
+    cells, again = (learn_cells(rows, asked, 4, 0.97, trial_queries=100) for rows in (corpus, corpus.repartition(3)))
+    assert len(cells.centres[16]) > 256 > 10 * cells.probes[16] and np.array_equal(cells.centres[16], again.centres[16])
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    fourth_best = np.sort(units[:300] @ units[300:].T)[:, -4]
+    found = knowledge.hits(questions, CosineSearch(corpus, 4, cells=cells)).collect()
+    assert len(found) == 1200 and np.mean([hit.similarity >= fourth_best[hit[0]] - 1e-6 for hit in found]) >= 0.9
+
+
+@pytest.mark.parametrize("kb_id", [None, 1])
+def test_playbooks_with_a_missing_or_repeated_id_are_refused(spark, kb_id):
+    rows = [{"kb_id": key, "embedded_response_description": [1.0]} for key in (1, kb_id)]
+    with pytest.raises(ValueError, match="distinct kb_id"):
+        advice.Adviser(make_table(spark, "playbooks", rows))
+
+
 def test_playbooks_can_come_from_json_documents(spark, tmp_path):
     (tmp_path / "dump.json").write_text('{"_id": "x", "kb_id": 1, "embedded_response_description": [3, 4]}\n')
     playbooks = knowledge.read_playbooks(spark, "json", str(tmp_path))
@@ -126,7 +152,7 @@ def test_each_question_gets_its_answer_or_its_obstacle_and_one_call(spark, tmp_p
         "For the considered incident case 1 it is recommended to do the following: None",
     ]
     assert (answers[2]["answer"], answers[2]["error"]) == (None, "ValueError: refused")
-    assert [json.loads(call.read_text()) for call in calls.iterdir()] == [advice.GENERATION_PARAMETERS] * 3
+    assert [json.loads(call.read_text()) for call in calls.iterdir()] == [SAMPLING] * 3
 
 
 def test_the_answer_stream_has_one_row_per_question_after_a_crash(spark, tmp_path):
@@ -156,6 +182,19 @@ def test_embedding_records_failures_on_their_rows(spark, tmp_path):
     assert [row["elapsed_s"] is None for row in rows] == [False, False, False, True]
 
 
+def test_a_passing_failure_costs_only_its_own_row(spark):
+    calls = []
+
+    def model(text: str) -> list[float]:
+        calls.append(text)
+        if len(calls) == 1:
+            raise TimeoutError("too slow")
+        return [len(calls)]
+
+    outcomes = spark.range(0, 1000, 1, 1).selectExpr("'same' AS text").select(embed("text", model).alias("call"))
+    assert [row.call.output for row in outcomes.collect()] == [None] + [[2.0]] * 999
+
+
 def test_search_after_reembedding_equals_brute_force(spark, tables, tmp_path):
     questions, playbooks = read_table(spark, tables, "questions"), read_table(spark, tables, "playbooks")
     model = WordHashEmbedding()
@@ -178,6 +217,31 @@ def test_a_dry_run_says_that_it_used_stand_ins(spark, tables):
     assert {len(row["kb_ids"]) for row in answers.values() if row["status"] == "ok"} == {4}
 
 
+def test_hosted_models_are_called_through_spark_in_batches(spark, tmp_path, configure, monkeypatch):
+    def respond(request, timeout):
+        body = json.loads(request.data)
+        if request.full_url.endswith("/generate"):
+            return io.StringIO(json.dumps([{"generated_text": json.dumps(body["parameters"])}]))
+        (tmp_path / f"{uuid.uuid4().hex}.call").write_text(str(len(body["inputs"])))
+        if "refuse" in body["inputs"]:
+            raise urllib.error.HTTPError(request.full_url, 400, "failed", {}, None)
+        return io.StringIO(json.dumps([[1, len(text)] for text in body["inputs"]]))
+
+    prompts = [f"question {number}" for number in range(33)] + ["refuse", None]
+    deliver(questions_with(spark, [None] * 35, prompts), tmp_path / "questions.parquet")
+    deliver(make_table(spark, "playbooks", [{"kb_id": 5, "response_description": "x"}]), tmp_path / "playbooks.parquet")
+    monkeypatch.setattr(urllib.request, "urlopen", respond)
+    configure(queries.EMBEDDING_URL_SETTING, "https://models.example/embed")
+    with pytest.raises(ValueError, match="Set both"):
+        queries.answer_questions_hosted(spark, str(tmp_path))
+    configure(queries.LANGUAGE_URL_SETTING, "https://models.example/generate")
+
+    answers = queries.answer_questions_hosted(spark, str(tmp_path)).orderBy("question_id").collect()
+    assert [row.status for row in answers] == ["ok"] * 33 + ["no_embedding", "no_prompt"]
+    assert all((row.models, row.kb_ids, json.loads(row.answer)) == ("hosted", [5], SAMPLING) for row in answers[:33])
+    assert sorted(int(call.read_text()) for call in tmp_path.glob("*.call")) == [1, 1, 1, 2, 32]
+
+
 @pytest.fixture
 def service(monkeypatch):
     """Replaces the network: takes the replies to give, and returns the list that collects the requests."""
