@@ -37,7 +37,8 @@ def decode_object(payload: Column, keys: Sequence[str]) -> Column:
     stamp = F.xxhash64(payload).cast("string")
     seal = F.concat(F.lit('{"_seal":"'), stamp, F.lit('"}'))
     is_nested = text.rlike(r"\A[^{]*+\{[^\[{]*+[\[{]")
-    flat = _quote_numbers(F.when(is_nested, _quote_nested(text)).otherwise(text))
+    quoted = _quote_numbers(F.when(is_nested, _quote_nested(text)).otherwise(text))
+    flat = F.when(text.rlike(r":\s*+[-0-9\[{]"), quoted).otherwise(text)
     items = F.concat_ws(",", seal, flat, seal, F.when(is_nested, text).otherwise("{}"), seal)
     fields = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
     schema = f"items array<struct<{fields}>>, corrupt string"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.text import character_ngrams, is_digits
 from sluicebox.operators.lookups import Lookup, fits_broadcast
 from sluicebox.scratch import materialize
+from sluicebox.session import side_by_side
 
 MAX_EDITS = 2
 
@@ -28,15 +29,16 @@ def correct_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     listed = dictionary.select("word", F.lit(True).alias("_known"))
     word = F.col("word")
     settled = F.isnotnull("_known") | (F.length(word) == 1) | is_digits(word)
-    shaped = materialize(_with_shapes(words.join(listed, "word", "left").withColumn("_settled", settled), known))
-
+    marked = words.join(listed, "word", "left").withColumn("_settled", settled)
     # Both sides are small before their variants are made, and would otherwise get too few tasks.
     tasks = words.sparkSession.sparkContext.defaultParallelism
-    entries = materialize(_deletions(known.repartition(tasks).withColumn("spent", F.lit(0)), "known", MAX_EDITS))
-    entries = entries.drop("spent").hint("broadcast" if fits_broadcast(entries) else "shuffle_hash")
+    shaped, entries = side_by_side(
+        words.sparkSession, lambda: materialize(_with_shapes(marked, known)), lambda: _entries(known.repartition(tasks))
+    )
+
     shapes = shaped.dropna(subset="shape").groupBy("shape").agg(F.count("*").alias("_words"))
-    near = materialize(best_within(shapes.repartition(tasks, "shape"), entries, 1))
-    far = best_within(near.where(F.isnull("known")).select(*shapes.columns), entries, 2)
+    near = materialize(_best_within(shapes.repartition(tasks, "shape"), entries, 1))
+    far = _best_within(near.where(F.isnull("known")).select(*shapes.columns), entries, 2)
     repairs = materialize(near.dropna(subset="known").unionByName(far))
 
     results = Lookup(repairs, ["shape"], uses="_words").attach(shaped)
@@ -44,7 +46,13 @@ def correct_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     return results.select(*words.columns, F.coalesce("known", "word").alias("corrected"), edits.alias("edits"))
 
 
-def best_within(shapes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
+def _entries(known: DataFrame) -> DataFrame:
+    """The dictionary's deletion variants, built once, and marked for broadcast if they fit the budget."""
+    entries = materialize(_deletions(known.withColumn("spent", F.lit(0)), "known", MAX_EDITS).drop("spent"))
+    return entries.hint("broadcast" if fits_broadcast(entries) else "shuffle_hash")
+
+
+def _best_within(shapes: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
     """Add to each ``shape`` the best ``known`` word at most ``edits`` edits from it, or nulls.
 
     ``entries`` are the dictionary's variants. They do not grow with the corpus, and while they are broadcast, the

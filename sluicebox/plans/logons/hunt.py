@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from sluicebox.plans.logons.baselines import with_features
 from sluicebox.plans.logons.columns import ACCOUNT, ACCOUNT_DAY, COUNTS, FEATURES
 from sluicebox.plans.logons.rollup import HISTORY_DAYS, daily_rollup, last_days
 from sluicebox.scratch import store
+from sluicebox.session import side_by_side
 from sluicebox.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
@@ -56,9 +58,11 @@ def hunt_anomalies(daily: DataFrame, output: str, normal_share: float = NORMAL_S
     ``report`` and ``coordinates`` in ``output``, and returns the last.
     """
     active = active_days(score_days(daily, ["row_id"], normal_share))
-    outliers = _report_outliers(active, ["row_id"], output).withColumn("label", account_label())
+    jobs = partial(_report_outliers, active, ["row_id"], output), partial(FeatureSpace.measure, active, FEATURES)
+    ranked, space = side_by_side(daily.sparkSession, *jobs)
+    outliers = ranked.withColumn("label", account_label())
     ordinary = active.where(F.col("anomaly") == 1).withColumn("label", F.lit("non-anomalous"))
-    axes = FeatureSpace.measure(active, FEATURES).coordinates(PLOT_AXES)
+    axes = space.coordinates(PLOT_AXES)
     placed = outliers.unionByName(ordinary, allowMissingColumns=True).withColumns(axes)
     columns = ["row_id", *ACCOUNT_DAY, "score", "anomaly", "outlier_rank", "label", *axes]
     return save_table(placed.select(*columns), f"{output}/coordinates")
