@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.functions.arrays import let
 from sluicebox.functions.draws import DEFAULT_SEED, random_key
 from sluicebox.functions.evaluation import once
 from sluicebox.llm.batches import limit_batch_bytes, text_slices
@@ -76,11 +77,21 @@ def cue_words(labelled: DataFrame, ratio: float = 8.0, surprise: float = 10.0, l
     """The words that set toxic texts apart; of more than ``limit``, the commonest.
 
     Such a word, or a stem that it shares with others, is in several toxic texts, at ``ratio`` times its rate in the
-    clean ones, with a log-likelihood ratio of at least ``surprise`` against equal rates.
+    clean ones, with a log-likelihood ratio of at least ``surprise`` against equal rates. Uses between the same two
+    neighbours count once, or every rare word of a toxic text with many near copies would pass for an insult.
     """
+
+    def in_context(words: Column) -> Column:
+        def use(word: Column, place: Column) -> Column:
+            neighbours = F.xxhash64(F.get(words, place - 1), F.get(words, place + 1))
+            return F.struct(word.alias("word"), neighbours.alias("context"))
+
+        return F.transform(words, use)
+
     toxic, word = F.col("toxic"), F.col("word")
     uses = labelled.select(toxic, once(F.when(toxic, F.xxhash64("text"))).alias("owner"), "text")
-    uses = uses.select(toxic, "owner", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    uses = uses.select(toxic, "owner", F.inline(let(_words(F.col("text")), in_context)))
+    uses = uses.groupBy(toxic, word, "context").agg(F.min("owner").alias("owner"))
     counts = F.count_if(toxic), F.count_if(~toxic), F.min("owner"), F.max("owner")
     words = materialize(uses.groupBy(word).agg(*counts).toDF("word", "hits", "misses", "first", "last"))
     all_hits, all_misses = words.agg(F.sum("hits"), F.sum("misses")).first()

@@ -9,7 +9,7 @@ import pytest
 
 from sluicebox.llm import queries
 from sluicebox.llm.crf import forward_backward, split_words
-from sluicebox.llm.toxicity import ToxicityModel, fit_tagger, fit_toxicity, score_toxicity
+from sluicebox.llm.toxicity import ToxicityModel, cue_words, fit_tagger, fit_toxicity, score_toxicity
 from tests.helpers import by_key, frame, physical_plan, run_sql
 from tests.llm.corpora import as_folder, documents, odd_rows, prose, with_clashing_columns
 
@@ -58,6 +58,14 @@ def test_neighbouring_tags_decide_an_ambiguous_word(spark):
     assert [list(map(tuple, row.spans)) for row in scored.collect()] == [[(3, 13)], []]
 
 
+def test_near_copies_of_a_toxic_text_make_no_cues_of_its_other_words(spark):
+    random = Random(23)
+    viral = insulting(random)
+    rows = [(insulting(random), True) for _ in range(30)] + [(f"{viral} {number}", True) for number in range(100)]
+    rows += [(prose(random, 45), False) for _ in range(200)]
+    assert sorted(cue_words(frame(spark, "text string, toxic boolean", rows))) == sorted(INSULTS)
+
+
 def test_offsets_point_at_the_offending_words_of_the_whole_text(spark, model):
     texts = ["😀 karito GROLBWIT! mune Zärp.", f"{prose(Random(14), 80_000)} grolbface"]
     short, long = score_toxicity(documents(spark, enumerate(texts)), model).collect()
