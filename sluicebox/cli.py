@@ -56,7 +56,18 @@ def compact(spark: SparkSession, table: str) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    _run(_parser(), arguments)
+
+
+def run_module(module: ModuleType, arguments: Sequence[str] | None = None) -> None:
+    """Run one of a module's public functions as a command."""
+    parser = argparse.ArgumentParser(module.__package__, description=module.__doc__)
+    _add_commands(parser, module)
+    _run(parser, arguments)
+
+
+def _run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("sluicebox").setLevel(logging.INFO)
     command = options.pop("_command")
@@ -70,14 +81,19 @@ def _parser() -> argparse.ArgumentParser:
     top = parser.add_subparsers(required=True)
     for workload in WORKLOADS:
         summary = import_module(f"sluicebox.plans.{workload}").__doc__
-        commands = top.add_parser(workload, help=summary, description=summary).add_subparsers(required=True)
-        for command in public_functions(import_module(f"sluicebox.plans.{workload}.commands")).values():
-            _add_command(commands, command)
+        commands = import_module(f"sluicebox.plans.{workload}.commands")
+        _add_commands(top.add_parser(workload, help=summary, description=summary), commands)
     for command in (query, list_queries, compact):
         _add_command(top, command)
     return parser
 
 
+def _add_commands(parser: argparse.ArgumentParser, module: ModuleType) -> None:
+    commands = parser.add_subparsers(required=True)
+    for command in public_functions(module).values():
+        _add_command(commands, command)
+
+
 def _add_command(commands, command: Callable) -> None:
     text = inspect.getdoc(command)
     parser = commands.add_parser(command.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
