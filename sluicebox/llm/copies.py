@@ -22,6 +22,7 @@ def apply_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFram
 
     ``decisions`` has one row per value of ``key``, a struct: the ``key``, the number of ``rows`` of ``docs``
     that have it, and the ``copies`` wanted of them all together. A document without a decision stays once.
+    Rows with one key are taken to be the same document, so any one of them stands for all.
     """
     decisions = materialize(decisions.select("key", "rows", "copies").where("rows != copies"))
     decided = Lookup(decisions, ["key"]).attach(docs.select(key.alias("key"), F.struct("*").alias("document")))

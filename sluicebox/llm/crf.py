@@ -7,7 +7,6 @@ forward and backward messages are single odds. Many texts are handled at once, l
 
 import unicodedata
 from collections.abc import Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +43,7 @@ class Tagger:
         self.weights = np.asarray(weights, np.float32)
         self.bias = float(bias)
         self.stickiness = float(stickiness)
+        self._table: np.ndarray | None = None
 
     @classmethod
     def blank(cls) -> "Tagger":
@@ -84,15 +84,12 @@ class Tagger:
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability of each word to be inside a span."""
+        if self._table is None:
+            self._table = np.zeros(2**_SLOT_BITS, np.float32)
+            self._table[self.slots] = self.weights
         log_odds = _clipped(self._table.take(words.slots).sum(axis=0, dtype=float) + self.bias)
         return forward_backward(log_odds, np.diff(words.owners, prepend=-1) == 0, self.stickiness).inside
 
-    @cached_property
-    def _table(self) -> np.ndarray:
-        table = np.zeros(2**_SLOT_BITS, np.float32)
-        table[self.slots] = self.weights
-        return table
-
 
 def split_words(texts: Sequence[str]) -> Words:
     """The runs of letters, marks and digits."""

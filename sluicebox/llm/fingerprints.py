@@ -69,6 +69,7 @@ def resemblance(first: Column, second: Column) -> Column:
     return containment(F.array_union(first, second), F.array_intersect(first, second))
 
 
-def to_hex(hashes: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+def to_text(hashes: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A sketch as text: its settings, without which it cannot be compared, and 16 hexadecimal digits per hash."""
+    digits = F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+    return F.concat(F.lit(f"w{shingle_words}s{scale}:"), F.lower(digits))

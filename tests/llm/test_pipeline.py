@@ -3,8 +3,12 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 from corpus_pipeline import STAGES, run
+from sluicebox.llm.tables import read_corpus_table
 from sluicebox.scratch import store
+from tests.helpers import frail
 from tests.llm.corpora import as_folder, counted, documents, odd_rows, prose, with_clashing_columns
 
 
@@ -37,5 +41,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert counted(run(spark, folder).collect()) == counted(kept[4])
 
 
+@pytest.mark.parametrize(("name", "stage"), STAGES)
+def test_a_stage_gives_the_same_rows_when_its_tasks_die_midway(spark, tables, name, stage):
+    docs = read_corpus_table(spark, tables, "documents")
+    assert counted(stage(spark, frail(docs), tables).collect()) == counted(stage(spark, docs, tables).collect())
+
+
 def test_an_empty_table(spark, tmp_path):
     assert run(spark, as_folder(tmp_path, documents=documents(spark, []))).collect() == []
