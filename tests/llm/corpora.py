@@ -39,7 +39,7 @@ def odd_rows() -> list[tuple]:
         (2, "", "xa", None),
         (3, " \t\r\n\x0b\x0c", None, "web"),
         (4, "12 + 34", "xa", "web"),
-        (5, "KÁri to 😀 mu\x00ne　 İlo", "xa", "books"),
+        (5, "KÁri\u00a0to 😀 mu\x00ne\u3000 İlo", "xa", "books"),
         (6, prose(random, 60_000), "xa", "books"),
         (7, twice, "xa", "web"),
         (7, twice, "xa", "web"),

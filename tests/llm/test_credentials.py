@@ -33,8 +33,8 @@ def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def jumbles(count: int) -> list[str]:
-    bits = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", " : ", '"', "'", " ", "\n", "😀", "é", "﻿", "x"]
-    bits += ["AKIA", "MADEUP0", "0123abcd", "00000000", "user=ann ", "10.0.0.1", "\n\n"]
+    bits = ["token", "PassWord", "api_key", "\u017fecret", "toKen", "=", " : ", '"', "'", " ", "\n"]
+    bits += ["😀", "é", "\ufeff", "x", "AKIA", "MADEUP0", "0123abcd", "00000000", "user=ann ", "10.0.0.1", "\n\n"]
     random = Random(6)
     return ["".join(random.choices(bits, k=random.randint(1, 80))) for _ in range(count)]
 

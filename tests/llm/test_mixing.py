@@ -45,7 +45,7 @@ def assert_balanced(report: list, docs: list[tuple]) -> None:
 
 def skewed_rows() -> list[tuple]:
     random = Random(21)
-    sources = random.choices(["hot", "Zeta", "äpfel", "😀", "￮", None], [40, 1, 10, 5, 5, 5], k=3000)
+    sources = random.choices(["hot", "Zeta", "äpfel", "😀", "\uffee", None], [40, 1, 10, 5, 5, 5], k=3000)
     return [(n, "w " * int(random.lognormvariate(3, 1)), None, source) for n, source in enumerate(sources)]
 
 
