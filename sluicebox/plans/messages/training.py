@@ -1,6 +1,7 @@
 """Training and evaluating the spam classifiers. Messages are split before anything is learned."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,9 +24,9 @@ from sluicebox.scratch import materialize
 from sluicebox.session import side_by_side
 from sluicebox.sources.tables import save_table, save_tables
 
+WORDS_AND_PAIRS = Terms(buckets=2**19, pairs=True)
 # Synthetic words are new as a whole, so only their parts can teach the model anything about spam.
-WORDS_AND_PARTS = Terms(subword_size=4)
-WORDS_AND_PAIRS = Terms(buckets=2**20, pairs=True)
+WORDS_PAIRS_AND_PARTS = replace(WORDS_AND_PAIRS, subword_size=4)
 
 
 class Trained(NamedTuple):
@@ -41,10 +42,10 @@ def learn_model(lists: DataFrame, train: DataFrame | None = None, terms: Terms =
     return text_classifier.calibrate(model, in_split(lists, "validation"))
 
 
-def learn_plain(messages: DataFrame, lexicon: DataFrame, terms: Terms = WORDS) -> Trained:
+def learn_plain(messages: DataFrame, lexicon: DataFrame) -> Trained:
     """Learn from the lower-cased training messages as they are, and score all messages."""
     lists = materialize(with_split(normalize(messages, lexicon), "msg_id"))
-    model = learn_model(lists, terms=terms)
+    model = learn_model(lists, terms=WORDS_AND_PAIRS)
     return Trained(Classifier(model, lexicon, keep_case=False), model.with_predictions(lists))
 
 
@@ -55,7 +56,7 @@ def learn_rebalanced(messages: DataFrame, lexicon: DataFrame, output: str) -> Tr
     """
     lists = materialize(with_split(normalize(messages, lexicon, keep_case=True), "msg_id"))
     balanced = rebalance(in_split(lists, "train"), output)
-    model = learn_model(lists, balanced.kept, WORDS_AND_PARTS)
+    model = learn_model(lists, balanced.kept, WORDS_PAIRS_AND_PARTS)
     marks = broadcast_if_small(balanced.dropped_ids.withColumn("dropped", F.lit(True)))
     marked = lists.join(marks, "msg_id", "left").fillna({"dropped": False})
     return Trained(Classifier(model, lexicon, keep_case=True), model.with_predictions(marked))
@@ -93,11 +94,11 @@ def train_rebalanced(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFra
 
 
 def train_sequence(raw: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
-    """As ``train_plain``, for a classifier that also sees which word follows which.
+    """As ``train_plain``, and shows how much the order of the words matters to that classifier.
 
-    ``reversed_probability`` is its verdict on the same tokens read backwards, which shows how much order matters.
+    ``reversed_probability`` is its verdict on the same ``tokens`` read backwards.
     """
-    classifier, predictions = learn_plain(intake.admit(raw, output), lexicon, WORDS_AND_PAIRS)
+    classifier, predictions = learn_plain(intake.admit(raw, output), lexicon)
     forwards = predictions.select(F.struct("*").alias("forwards"), F.reverse("tokens").alias("tokens"))
     both = classifier.model.with_predictions(forwards).selectExpr("forwards.*", "probability AS reversed_probability")
     columns = ["msg_id", "label", "tokens", "split_name", "probability", "reversed_probability", "prediction"]
