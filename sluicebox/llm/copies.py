@@ -24,8 +24,9 @@ def apply_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFram
     that have it, and the ``copies`` wanted of them all together. A document without a decision stays once.
     Rows with one key are taken to be the same document, so any one of them stands for all.
     """
-    decisions = materialize(decisions.select("key", "rows", "copies").where("rows != copies"))
-    decided = Lookup(decisions, ["key"]).attach(docs.select(key.alias("key"), F.struct("*").alias("document")))
+    decisions = materialize(decisions.select("key", "rows", "copies").where("rows != 1 OR copies != 1"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    decided = Lookup(decisions, ["key"], uses="rows").attach(keyed)
     single = decided.where(F.coalesce("rows", F.lit(1)) == 1)
     result = single.select(F.inline(F.array_repeat("document", F.coalesce("copies", F.lit(1)).cast("int"))))
     if decisions.where("rows > 1 AND copies > 0").isEmpty():

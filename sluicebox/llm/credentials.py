@@ -70,10 +70,17 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """Replace each run of overlapping spans in ``text`` by a placeholder. Other texts, and nulls, stay as they are."""
+    """Replace each run of overlapping spans in ``text`` by a placeholder, and correct ``n_chars`` if there is one.
+
+    Rows without a span, those with a null text among them, stay exactly as they are.
+    """
     text = F.col("text")
     redacted = let(secret_spans(text, reach), lambda spans: F.when(F.size(spans) > 0, _redact(text, spans)))
-    return docs.withColumn("text", F.coalesce(redacted, text))
+    rows = docs.select(F.struct("*").alias("document"), redacted.alias("text"))
+    changed = F.col("document").withField("text", text)
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return rows.select(F.inline(F.array(F.nvl2(text, changed, "document"))))
 
 
 def secret_spans(text: Column, reach: int = REACH) -> Column:

@@ -4,9 +4,17 @@ Every attempt of a task writes under new names and reports them as rows, which S
 Readers follow only that table, so they never see what a lost executor left behind.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
+def new_file_name() -> str:
+    """A name in one of 256 subfolders, as a file system may limit the entries of a folder."""
+    name = uuid.uuid4().hex
+    return f"{name[:2]}/{name}"
+
+
 def task_per_file(files: DataFrame) -> DataFrame:
     """Deal out a list of files. Spark would take it for a small table and give all the reading to one task."""
     return files.repartition(max(files.count(), 1))

@@ -61,12 +61,13 @@ def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
     """
     if not fits_broadcast(model):
         raise ValueError(f"The language model exceeds {BROADCAST_SETTING}; raise that or lower reference_bytes")
-    languages = sorted(model.collect(), key=lambda language: (-language.population, language.lang))
+    commonest_first = sorted(model.collect(), key=lambda language: (-language.population, language.lang))
+    languages = docs.sparkSession.sparkContext.broadcast(commonest_first)
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         parts = (texts[part].fill_null(b"").to_pylist() for part in text_slices(texts, _BYTES_PER_PASS))
-        return pa.concat_arrays([_best_languages(part, languages) for part in parts])
+        return pa.concat_arrays([_best_languages(part, languages.value) for part in parts])
 
     limit_batch_bytes(docs.sparkSession)
     best = identify(_letters(F.col("text")).cast("binary"))

@@ -16,6 +16,8 @@ def sample_per_label(labelled: DataFrame, label: str, size: int, seed: int) -> D
     """
     rows = labelled.select(label, "text").where(F.isnotnull(label))
     populations = materialize(rows.groupBy(label).agg(F.count("*").alias("population")))
-    counted = Lookup(populations, [label], uses="population").attach(rows, "inner")
-    is_drawn = uniform("sample", seed, "text") * F.col("population") < size
-    return counted.where(F.isnotnull("text") & is_drawn).distinct()
+    draw, rarest = uniform("sample", seed, "text"), populations.agg(F.min("population")).first()[0]
+    # This test needs no label, so Spark applies it before any join that brings the labels to the texts.
+    hopeful = rows.where(F.isnotnull("text") & (draw * rarest < size))
+    counted = Lookup(populations, [label], uses="population").attach(hopeful, "inner")
+    return counted.where(draw * F.col("population") < size).distinct()

@@ -9,7 +9,6 @@ shuffled. A shard is two NumPy files in ``<folder>/shards``, listed in the table
   row), ``doc_ids``, ``has_doc_id`` and ``starts`` (the ids of the document before the segment).
 """
 
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -20,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.llm.batches import binary_array
-from sluicebox.llm.files import task_per_file
+from sluicebox.llm.files import new_file_name, task_per_file
 from sluicebox.llm.tokens import ID_TYPE, SEQUENCE_LENGTH, PieceCutter
 from sluicebox.sources.filesystem import create_file, open_file, qualified
 from sluicebox.sources.tables import load_table, save_table
@@ -45,7 +44,8 @@ def write_token_shards(
 
     Documents are cut as by ``token_pieces``, which loses no id. Every row is written, also repeated ones and those
     with a null id; a null text is just ``end_id``. Of equally long pieces, the earlier is placed first. An empty
-    table gives an empty manifest.
+    table gives an empty manifest. A sequence holds documents that lie near each other in ``docs``; repartition a
+    table that is sorted by source or length to mix them.
     """
     cutter = PieceCutter(docs.sparkSession, tokenizer, length, end_id)
     id_type = np.min_scalar_type(max(cutter.largest_id, pad_id))
@@ -54,7 +54,7 @@ def write_token_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_id = TaskContext.get().partitionId() << 32
         for pieces in _gather(cutter.pieces(batches), shard_tokens):
-            shard, tokens = uuid.uuid4().hex, int(pieces["length"].to_numpy().sum())
+            shard, tokens = new_file_name(), int(pieces["length"].to_numpy().sum())
             sequences = _write_shard(f"{uri}/shards/{shard}", pieces, length, id_type.type(pad_id))
             entry = {"shard": shard, "first_sequence_id": sequence_id, "sequences": sequences, "tokens": tokens}
             yield pa.RecordBatch.from_pylist([entry | {"id_type": id_type.name}])

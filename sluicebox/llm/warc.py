@@ -6,7 +6,6 @@ and ``page_id`` to a ``bundle``, a ``frame``, and an ``offset`` and ``length`` w
 """
 
 import re
-import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.llm.batches import bytes_and_bounds, limit_batch_bytes, text_slices
-from sluicebox.llm.files import task_per_file
+from sluicebox.llm.files import new_file_name, task_per_file
 from sluicebox.llm.seekable import FrameReader, FrameWriter
 from sluicebox.operators.lookups import Lookup
 from sluicebox.scratch import materialize
@@ -50,10 +49,11 @@ def write_warc(
     type. ``frame_bytes`` is the uncompressed size of a frame, but a record is never split.
     """
     limit_batch_bytes(pages.sparkSession)
-    captures = _captures(pages)
-    large = captures.where(F.length("payload") >= revisit_bytes).groupBy("digest")
+    # Small payloads have no key, so they are never shuffled, however often one of them occurs.
+    captures = _captures(pages).withColumn("key", F.when(F.length("payload") >= revisit_bytes, F.col("digest")))
+    large = captures.where(F.length("payload") >= revisit_bytes).groupBy("key")
     shared = large.agg(F.max(F.struct("page_id", "record_id", "uri")).alias("original"), F.count("*").alias("uses"))
-    captures = Lookup(materialize(shared.where("uses > 1")), ["digest"], uses="uses").attach(captures)
+    captures = Lookup(materialize(shared.where("uses > 1")), ["key"], uses="uses").attach(captures)
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = captures.select("record_id", "page_id", _record(date).alias("record"))
     uri = qualified(pages.sparkSession, folder)
@@ -136,7 +136,7 @@ def _record(date: str) -> Column:
 
 def _write_bundle(uri: str, frames: Iterable[pa.RecordBatch], limit: int, level: int) -> Iterator[pa.RecordBatch]:
     """Write frames until the bundle is full, and yield their rows of the index."""
-    bundle = f"{uuid.uuid4().hex}.warc.zst"
+    bundle = f"{new_file_name()}.warc.zst"
     with create_file(f"{uri}/bundles/{bundle}") as file:
         writer = FrameWriter(file, level)
         for records in frames:

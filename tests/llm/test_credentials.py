@@ -114,12 +114,11 @@ def test_redaction_hides_the_spans_and_nothing_else(spark):
     ]
 
 
-def test_a_scan_needs_neither_python_nor_a_shuffle(spark, tables):
+def test_a_scan_runs_once_and_needs_neither_python_nor_a_shuffle(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     assert not re.search("Python|Arrow|Exchange", physical_plan(scan_secrets(redact_secrets(docs))))
-    assert physical_plan(queries.secret_findings(spark, tables)).count("AKIA") == physical_plan(
-        scan_secrets(docs)
-    ).count("AKIA")
+    uses = scan_secrets(docs), redact_secrets(docs), queries.secret_findings(spark, tables)
+    assert len({physical_plan(result).count("AKIA") for result in uses}) == 1
 
 
 def test_an_empty_table(spark):

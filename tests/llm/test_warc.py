@@ -49,7 +49,7 @@ def test_the_index_leads_to_single_records(spark, tmp_path):
     wanted = "page_id IN (2, 4, 50, 51, 99)"
     assert_same_rows(fetch_records(index.where(wanted), str(tmp_path)), read_warc(spark, str(tmp_path)).where(wanted))
 
-    (bundle,) = (tmp_path / "bundles").iterdir()
+    (bundle,) = (tmp_path / "bundles").rglob("*.warc.zst")
     reader = FrameReader(io.BytesIO(bundle.read_bytes()))
     entries = index.orderBy("frame", "offset").collect()
     records = [reader.read(entry.frame)[entry.offset :][: entry.length] for entry in entries]
