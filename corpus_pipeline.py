@@ -5,7 +5,6 @@ last return documents, with the columns that they were given. The operators say
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluicebox.llm.credentials import redact_secrets
 from sluicebox.llm.language import fit_languages, keep_identified
@@ -29,7 +28,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets, and the identifiers and endpoints linked to them, by a placeholder."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
