@@ -14,6 +14,8 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Taking a string whole even if it never closes keeps a scan linear on any input.
+_OPEN_STRING = f"{_JSON_STRING}?"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
@@ -36,20 +38,25 @@ def decode_object(payload: Column, keys: Sequence[str]) -> Column:
     text = payload.cast("string")
     stamp = F.xxhash64(payload).cast("string")
     seal = F.concat(F.lit('{"_seal":"'), stamp, F.lit('"}'))
-    is_nested = text.rlike(r"\A[^{]*+\{[^\[{]*+[\[{]")
-    quoted = _quote_numbers(F.when(is_nested, _quote_nested(text)).otherwise(text))
-    flat = F.when(text.rlike(r":\s*+[-0-9\[{]"), quoted).otherwise(text)
-    items = F.concat_ws(",", seal, flat, seal, F.when(is_nested, text).otherwise("{}"), seal)
     fields = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
     schema = f"items array<struct<{fields}>>, corrupt string"
 
-    def unseal(result: Column) -> Column:
-        seals = F.array(*(F.get(result["items"], index)["_seal"] for index in (0, 2, 4)))
-        intact = (F.size(result["items"]) == 5) & (seals == F.array_repeat(stamp, 3))
-        return F.when(result["corrupt"].isNull() & intact, F.get(result["items"], 1))
+    def parse(forms: Column) -> Column:
+        def unseal(result: Column) -> Column:
+            items = result["items"]
+            seals = F.filter(items, lambda item, place: (place % 2 == 0) & (item["_seal"] == stamp))
+            intact = (F.size(items) == 2 * F.size(forms) + 1) & (F.size(seals) == F.size(forms) + 1)
+            return F.when(result["corrupt"].isNull() & intact, F.get(items, 1))
 
-    parsed = F.from_json(F.concat(F.lit('{"items":['), items, F.lit("]}")), schema, _STANDARD_JSON)
-    return F.when(F.is_valid_utf8(text), let(parsed, unseal))
+        sealed = F.concat_ws(",", seal, F.transform(forms, lambda form: F.concat_ws(",", form, seal)))
+        return let(F.from_json(F.concat(F.lit('{"items":['), sealed, F.lit("]}")), schema, _STANDARD_JSON), unseal)
+
+    forms = (
+        F.when(~text.rlike(r":\s*+[-0-9\[{]"), F.array(text))
+        .when(~text.rlike(r":\s*+[\[{]"), F.array(_quote_numbers(text)))
+        .otherwise(F.array(_quote_numbers(_quote_nested(text)), text))
+    )
+    return F.when(F.is_valid_utf8(text), let(forms, parse))
 
 
 def decode_failure(payload: Column, decoded: Column) -> Column:
@@ -75,7 +82,7 @@ def _quote_nested(text: Column) -> Column:
         return F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
 
     def rewrite(piece: Column, depth_after: Column) -> Column:
-        compact = F.regexp_replace(piece, rf"({_JSON_STRING}?)|\s++", "$1")
+        compact = F.regexp_replace(piece, rf"({_OPEN_STRING})|\s++", "$1")
         return (
             F.when((step(piece) > 0) & (depth_after == 2), F.concat(F.lit('"'), piece))
             .when((step(piece) < 0) & (depth_after == 1), F.concat(piece, F.lit('"')))
@@ -86,4 +93,4 @@ def _quote_nested(text: Column) -> Column:
     def rewrite_all(pieces: Column) -> Column:
         return F.array_join(F.zip_with(pieces, running(F.transform(pieces, step), operator.add), rewrite), "")
 
-    return let(F.regexp_extract_all(text, F.lit(rf'(?s)(?:{_JSON_STRING}?|[^"\[\]{{}}]++)++|.'), 0), rewrite_all)
+    return let(F.regexp_extract_all(text, F.lit(rf'(?s)(?:{_OPEN_STRING}|[^"\[\]{{}}]++)++|.'), 0), rewrite_all)

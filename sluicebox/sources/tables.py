@@ -186,8 +186,9 @@ def follow_table(
     if table.version() > followed:
         raise RuntimeError(complaint)
     version = F.regexp_extract("_metadata.file_path", r".*/version-(\d+)/commit=", 1).try_cast("bigint")
-    is_live = F.when(version > followed, F.raise_error(complaint)).otherwise(version.isNull() | (version == followed))
-    return rows.where(is_live)
+    # A folder that is still empty may yet turn out to hold plain files.
+    is_live = F.coalesce(version == followed, F.lit(not table.exists()))
+    return rows.where(F.when(version > followed, F.raise_error(complaint)).otherwise(is_live))
 
 
 def _holds_plain_files(spark: SparkSession, path: str) -> bool:

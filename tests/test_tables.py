@@ -51,6 +51,7 @@ def test_an_unfinished_write_is_invisible_even_to_a_stream_and_can_be_repeated(s
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(filesystem, "rename", None)
         table.append(pairs(("half", 0)), "load")
+    pairs(("stray", 0)).write.parquet(f"{table.path}/stray")
     await_all(copy_stream(table, copy))
     assert table.read().collect() == copy.read().collect() == [("a", 1)]
     table.append(pairs(("b", 2)), "other")
