@@ -66,17 +66,13 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as training shards, and read back each sequence's segments and checksums."""
+    """Write all documents as training shards, and read back each sequence with its segments.
+
+    ``input_ids`` and ``position_ids`` each hold 2,048 little-endian 16-bit numbers, of which ``n_tokens`` are used.
+    """
     output = scratch_folder(spark)
     token_shards.write_token_shards(read_corpus_table(spark, folder, "documents"), output)
-    return token_shards.read_token_shards(spark, output).select(
-        "sequence_id",
-        F.array_max("cu_seqlens").alias("n_tokens"),
-        "cu_seqlens",
-        "doc_ids",
-        "starts",
-        *(F.crc32(matrix).alias(f"{matrix}_crc32") for matrix in ("input_ids", "position_ids")),
-    )
+    return token_shards.read_token_shards(spark, output).withColumn("n_tokens", F.array_max("cu_seqlens"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,8 +150,12 @@ def test_shards_give_back_every_id_although_tasks_die(spark, tmp_path):
 
 def test_the_shards_of_the_tables_are_whole_and_tight(spark, tables, table_pieces):
     sequences = queries.token_sequences(spark, tables).collect()
-    found = [piece for row in sequences for piece in zip(row.doc_ids, row.starts, np.diff(row.cu_seqlens).tolist())]
-    assert counted(found) == counted((doc_id, start, length) for doc_id, _, start, length, _ in table_pieces)
+    found = [
+        (doc_id, start, np.frombuffer(row.input_ids, "<u2")[a:b].astype("<u4").tobytes())
+        for row in sequences
+        for doc_id, start, (a, b) in zip(row.doc_ids, row.starts, pairwise(row.cu_seqlens))
+    ]
+    assert counted(found) == counted((doc_id, start, ids) for doc_id, _, start, _, ids in table_pieces)
     assert len(sequences) == len({row.sequence_id for row in sequences})
     assert len(sequences) <= 1.02 * sum(row.n_tokens for row in sequences) / 2048
 
