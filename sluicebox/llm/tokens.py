@@ -1,15 +1,19 @@
 """Documents as token ids, cut losslessly into pieces that fit a sequence."""
 
+import codecs
 import json
 import os
+import string
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sluicebox.llm.batches import binary_array, bytes_and_bounds, limit_batch_bytes, text_slices
 from sluicebox.llm.word_memory import WordMemory
@@ -19,9 +23,13 @@ SEQUENCE_LENGTH = 2048
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _BYTES_PER_PASS = 2 * 2**20
-_WORDS_PER_CALL = 1024
+# Letters of the long-settled scripts, on which all versions of Unicode in use agree.
+_PLAIN_WORD = r"\A ?[^\PL\x{800}-\x{10FFFF}]+\z"
+# Byte-level BPE spells a printable byte as itself, and the others in their order as the symbols from 256 up.
+_UNPRINTABLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_BYTE_SYMBOLS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = sorted({chr(point).encode()[-2] for point in range(0x80, 0x3001) if chr(point).isspace()})
+_WIDE_SPACE_BYTES = bytes({chr(point).encode()[-2] for point in range(0x80, 0x3001) if chr(point).isspace()})
 
 
 def default_tokenizer() -> str:
@@ -45,8 +53,8 @@ def token_pieces(
 class PieceCutter:
     """Tokenises and cuts inside tasks.
 
-    Byte-level BPE never merges across the start of white space, so with such a tokenizer each distinct word is
-    encoded once and remembered. The ids are the same as for whole texts, at a fraction of the cost.
+    Byte-level BPE never merges a word with the white space or punctuation after it. With such a tokenizer each
+    distinct word is encoded once and remembered, which gives the ids of the whole text at a fraction of the cost.
     """
 
     def __init__(self, spark: SparkSession, tokenizer: str | None, length: int, end_id: int):
@@ -54,7 +62,7 @@ class PieceCutter:
         self.length = length
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.by_words = _encodes_words_apart(json.loads(definition))
+        self.separators = _separators(json.loads(definition))
         # A Python worker unpacks a broadcast once, so its successive tasks share what they put into it.
         self._per_worker = spark.sparkContext.broadcast({"definition": definition})
 
@@ -103,8 +111,7 @@ class PieceCutter:
         data, text_bounds = bytes_and_bounds(texts.cast(pa.binary()))
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
-        if self.by_words:
-            is_bound[_word_ends(data)] = True
+        is_bound[_word_ends(data, self.separators)] = True
         bounds = np.flatnonzero(is_bound)
         words = binary_array(data, bounds).dictionary_encode()
         encoded = self._memory.encode(words.dictionary, self._encode_words).take(words.indices)
@@ -112,23 +119,39 @@ class PieceCutter:
         return np.insert(encoded.values.to_numpy(), id_bounds[1:], self.end_id), np.diff(id_bounds) + 1
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL))
-        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return pa.array([encoding.ids for batch in encodings for encoding in batch], pa.list_(pa.uint32()))
+        """A plain run of letters needs no further splitting, so it goes straight to the tokenizer's merges."""
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
 
+        def ids_of(word: bytes, is_plain: bool) -> list[int]:
+            if is_plain and self.separators:
+                return [token.id for token in merge(codecs.charmap_decode(word, "strict", _BYTE_SYMBOLS)[0])]
+            return tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids
 
-def _encodes_words_apart(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+        columns = words, pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
+        encoded = map(ids_of, *(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+        return pa.array(list(encoded), pa.list_(pa.uint32()))
+
+
+def _separators(definition: dict) -> bytes:
+    """The characters at which the tokenizer is sure to end a word; none if it is not plain byte-level BPE."""
+
+    def is_marker(token: dict) -> bool:
+        return not (token["rstrip"] or token["single_word"] or set(token["content"]).isdisjoint(string.punctuation))
+
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    spans_space = any(
-        token["rstrip"] or token["content"].split() != [token["content"]] for token in definition["added_tokens"]
-    )
-    return bool(is_plain) and not spans_space and definition["normalizer"] is None
+    if not is_plain or definition["normalizer"] or not all(map(is_marker, added)):
+        return b""
+    return f" \n{string.punctuation}".encode().translate(None, "".join(token["content"] for token in added).encode())
+
+
+def _word_ends(data: np.ndarray, separators: bytes) -> np.ndarray:
+    """The places of separators after an ASCII letter, and of white space that surely follows something else."""
+    places = np.flatnonzero(_among(data[2:], separators)) + 2
+    last = data.take(places - 1)
+    is_visible = (last > ord(" ")) & ((last < 0x80) | ~_among(data.take(places - 2), _WIDE_SPACE_BYTES))
+    return places[_among(last, string.ascii_letters.encode()) | is_visible & (data.take(places) <= ord(" "))]
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces and line feeds that surely follow something other than white space."""
-    places = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[places - 1]
-    return places[(last > ord(" ")) & ((last < 0x80) | ~np.isin(data[places - 2], _WIDE_SPACE_BYTES))]
+def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)

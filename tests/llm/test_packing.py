@@ -63,6 +63,7 @@ def table_pieces(tables):
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary):
     bits = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000é😀。1.", " ", "  ", "'s", "word", "<|endoftext|>"]
+    bits += [*"'|<%×ßдí\xad", "ll", "re", "e\u0301"]
     random = Random(17)
     rows = [(100 + n, "".join(random.choices(bits, k=random.randint(1, 60)))) for n in range(1500)] + odd_rows()
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
