@@ -3,7 +3,7 @@
 import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 _FEWEST_BYTES_PER_TASK = 512 * 2**10
 
@@ -11,13 +11,24 @@ _FEWEST_BYTES_PER_TASK = 512 * 2**10
 def spread(rows: DataFrame) -> DataFrame:
     """Share a table of few row groups among the cores. One large enough to fill them is not shuffled."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if size >= cores * _parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")):
+        return rows
     tasks = min(cores, math.ceil(size / _FEWEST_BYTES_PER_TASK))
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _bytes_per_scan_task(spark) else rows
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
-def _bytes_per_scan_task(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+def estimated_bytes(rows: DataFrame) -> float:
+    """The size that the optimiser expects, infinite if it has no idea. No job is run."""
+    if rows.isStreaming:
+        return math.inf
+    # The statement makes and drops a view. Without the idle filter, that would evict ``rows`` from the cache.
+    (plan,) = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows.where("true")).collect()[0]
+    estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    return _parse_bytes(estimate[1]) if estimate else math.inf
+
+
+def _parse_bytes(size: str) -> float:
+    """Reads sizes as Spark spells them in settings and plans, such as 128m, 1.5 GiB or 2.1E+25 B."""
+    number, unit = re.fullmatch(r"([\d.]+(?:e\+\d+)?) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** ["", *"kmgtpe"].index(unit)
