@@ -65,12 +65,19 @@ class Table:
         if self.keys and self._is_worth_compacting(commits.start, len(commits) + 1):
             self.compact()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content, and return that content as it is stored."""
+    def replace(self, rows: DataFrame, made_from: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, and return that content as it is stored.
+
+        ``made_from`` is the version of the table that the rows were computed from, for ``is_made_from`` to check.
+        """
         number = self.commits().stop
-        self._write(rows, number, number)
+        self._write(rows, number, number, None if made_from is None else f"{number}-from-{made_from}")
         return self.read()
 
+    def is_made_from(self, version: int) -> bool:
+        """Whether the last replacement was computed from this version of its input."""
+        return self.has_commit(f"{self.version()}-from-{version}")
+
     def compact(self) -> None:
         """Rewrite the content as one commit, which spares readers the merge of many small ones."""
         self.replace(self.read())

@@ -153,3 +153,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_table_knows_the_version_of_the_input_that_it_was_made_from(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    assert not table.is_made_from(0)
+    table.replace(spark.range(1), made_from=0)
+    assert table.is_made_from(0) and not table.is_made_from(1)
+    table.replace(spark.range(2), made_from=1)
+    assert table.is_made_from(1) and not table.is_made_from(0)
+    table.replace(spark.range(3))
+    assert not table.is_made_from(1)
