@@ -66,6 +66,13 @@ def run_module(module: ModuleType, arguments: Sequence[str] | None = None) -> No
     _run(parser, arguments)
 
 
+def run_command(command: Callable, arguments: Sequence[str] | None = None) -> None:
+    """Run a single function as a program."""
+    parser = argparse.ArgumentParser(description=inspect.getdoc(command))
+    _add_arguments(parser, command)
+    _run(parser, arguments)
+
+
 def _run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
@@ -97,6 +104,10 @@ def _add_commands(parser: argparse.ArgumentParser, module: ModuleType) -> None:
 def _add_command(commands, command: Callable) -> None:
     text = inspect.getdoc(command)
     parser = commands.add_parser(command.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
+    _add_arguments(parser, command)
+
+
+def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(_command=command)
     for name, parameter in inspect.signature(command).parameters.items():
         if name == "spark":
