@@ -2,7 +2,10 @@
 
 A sketch keeps every shingle hash in the lowest ``1 / scale`` of the hash range. Unlike a sketch of fixed
 size it grows with its text, and all texts keep the same shingles. So the share of a short text that lies
-inside a long one can be estimated, and the sketch of several texts is the union of theirs.
+inside a long one can be estimated, and the sketch of several texts follows from theirs.
+
+A text of a few words may have no hash that low, and all such texts would look alike. So a sketch of fewer than
+``min_hashes`` is topped up with the next lowest. These count only against a sketch that reaches as high.
 """
 
 from collections.abc import Sequence
@@ -11,17 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import let
+from sluicebox.operators.lookups import Lookup
+from sluicebox.scratch import materialize
 
 SCALE = 8
 SHINGLE_WORDS = 5
+MIN_HASHES = 4
 _LARGEST_HASH = 2**63 - 1
 
 
-def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
+def sketch(
+    text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS, min_hashes: int = MIN_HASHES
+) -> Column:
     """The ascending, distinct hashes that a whole text keeps.
 
     Words are lower-cased and end at ASCII white space. A text with fewer than ``shingle_words`` words is one
-    shingle. Null and blank texts have an empty sketch, as has a short text none of whose shingles is kept.
+    shingle. Null and blank texts have an empty sketch.
     """
 
     def shingle_hashes(words: Column) -> Column:
@@ -31,45 +39,88 @@ def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS)
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
         return F.transform(F.when(F.size(words) > 0, starts).otherwise(F.array()), shingle_hash)
 
-    hashes = let(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), shingle_hashes)
-    return F.sort_array(F.array_distinct(coarsen(hashes, scale)))
+    return coarsen(let(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), shingle_hashes), scale, min_hashes)
 
 
-def fingerprint_documents(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def fingerprint_documents(
+    docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS, min_hashes: int = MIN_HASHES
+) -> DataFrame:
     """Add the ``sketch`` of each row's text. Every row stays, repeated ones too, and nothing is shuffled."""
-    return docs.withColumn("sketch", sketch(F.col("text"), scale, shingle_words))
+    return docs.withColumn("sketch", sketch(F.col("text"), scale, shingle_words, min_hashes))
 
 
-def coarsen(hashes: Column, scale: int) -> Column:
+def coarsen(hashes: Column, scale: int, min_hashes: int = MIN_HASHES) -> Column:
     """The sketch that a larger ``scale`` would have given, without going back to the text."""
-    return F.filter(hashes, lambda value: value <= _LARGEST_HASH // scale)
+
+    def choose(given: Column) -> Column:
+        def topped_up(low: Column) -> Column:
+            return F.when(F.size(low) >= min_hashes, low).otherwise(F.slice(_as_set(given), 1, min_hashes))
+
+        return let(_as_set(_up_to(given, _threshold(scale))), topped_up)
+
+    return let(hashes, choose)
 
 
-def merge(first: Column, second: Column) -> Column:
+def merge(first: Column, second: Column, scale: int = SCALE, min_hashes: int = MIN_HASHES) -> Column:
     """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(first, second))
+    return coarsen(F.concat(first, second), scale, min_hashes)
 
 
-def merge_by(sketched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The merged sketch of each group, as one row per ``shingle_hash``, since a group's has no bound."""
-    return sketched.select(*keys, F.explode("sketch").alias("shingle_hash")).distinct()
+def merge_by(sketched: DataFrame, keys: Sequence[str], scale: int = SCALE) -> DataFrame:
+    """The hashes below the threshold of each group, as one row per ``shingle_hash``, since a group's have no bound."""
+    low = _up_to(F.col("sketch"), _threshold(scale))
+    return sketched.select(*keys, F.explode(low).alias("shingle_hash")).distinct()
 
 
-def containment(part: Column, whole: Column) -> Column:
+def containment(part: Column, whole: Column, scale: int = SCALE, min_hashes: int = MIN_HASHES) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has too.
 
-    An empty sketch is wholly like another empty one, and not at all like any other.
+    It is 1 for two empty sketches, and otherwise 0 if ``part`` has no hash that ``whole`` would have kept.
     """
-    shared = F.size(F.array_intersect(part, whole))
-    return F.coalesce(F.try_divide(shared, F.size(part)), (F.size(whole) == 0).cast("double"))
+    shared, comparable = F.array_intersect(part, whole), _comparable(part, whole, scale, min_hashes)
+    return F.coalesce(F.try_divide(F.size(shared), F.size(comparable)), (part == whole).cast("double"))
 
 
-def resemblance(first: Column, second: Column) -> Column:
+def resemblance(first: Column, second: Column, scale: int = SCALE, min_hashes: int = MIN_HASHES) -> Column:
     """The estimated Jaccard similarity of the two sets of shingles; 1 for two empty sketches."""
-    return containment(F.array_union(first, second), F.array_intersect(first, second))
+    either = F.array_union(_comparable(first, second, scale, min_hashes), _comparable(second, first, scale, min_hashes))
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(first, second)), F.size(either)), F.lit(1.0))
+
+
+def containment_in_collection(sketched: DataFrame, collection: DataFrame, scale: int = SCALE) -> DataFrame:
+    """How much of each sketched document lies anywhere in a sketched collection, without comparing any pair.
+
+    One row per ``doc_id``: its ``hashes`` below the threshold, how many are ``shared`` with the collection's merged
+    sketch, and their share as ``containment``, which is 0 if there are none. Rows with one id, or with none, count
+    as one document. A hash that many documents hold is looked up where they lie, however large the collection.
+    """
+    merged = Lookup(materialize(merge_by(collection, [], scale).withColumn("found", F.lit(True))), ["shingle_hash"])
+    own = sketched.select("doc_id", _up_to(F.col("sketch"), _threshold(scale)).alias("sketch"))
+    looked_up = merged.attach_to_elements(own, "sketch").drop("position").distinct()
+    counted = looked_up.groupBy("doc_id").agg(F.count("shingle_hash").alias("hashes"), F.count("found").alias("shared"))
+    return counted.withColumn("containment", F.coalesce(F.try_divide("shared", "hashes"), F.lit(0.0)))
 
 
 def to_text(hashes: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A sketch as text: its settings, without which it cannot be compared, and 16 hexadecimal digits per hash."""
     digits = F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), "")
     return F.concat(F.lit(f"w{shingle_words}s{scale}:"), F.lower(digits))
+
+
+def _threshold(scale: int) -> Column:
+    return F.lit(_LARGEST_HASH // scale)
+
+
+def _up_to(hashes: Column, bound: Column) -> Column:
+    return F.filter(hashes, lambda value: value <= bound)
+
+
+def _as_set(hashes: Column) -> Column:
+    return F.sort_array(F.array_distinct(hashes))
+
+
+def _comparable(hashes: Column, other: Column, scale: int, min_hashes: int) -> Column:
+    """The hashes that the sketch ``other`` would hold if its text had their shingles."""
+    is_complete = F.size(other) < min_hashes
+    reach = F.when(is_complete, _LARGEST_HASH).otherwise(F.greatest(_threshold(scale), F.array_max(other)))
+    return let(reach, lambda bound: _up_to(hashes, bound))
