@@ -21,7 +21,7 @@ from sluicebox.llm.batches import bytes_and_bounds, limit_batch_bytes, text_slic
 from sluicebox.llm.files import new_file_name, task_per_file
 from sluicebox.llm.seekable import FrameReader, FrameWriter
 from sluicebox.operators.lookups import Lookup
-from sluicebox.scratch import materialize
+from sluicebox.scratch import materialize, store
 from sluicebox.sources.filesystem import create_file, open_file, qualified
 from sluicebox.sources.tables import load_table, save_table
 
@@ -91,6 +91,20 @@ def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     return _parse(places.sortWithinPartitions("bundle", "frame").mapInArrow(fetch, _RECORD_SCHEMA))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Records of ``read_warc`` or ``fetch_records``, with each revisit given the payload that it stands for.
+
+    A revisit whose response is not among them keeps a null payload. Only payloads that are revisited are ever
+    shuffled or broadcast, and the revisits of a very common one stay where they are.
+    """
+    records, is_revisit = store(records), F.col("record_type") == "revisit"
+    responses, revisits = records.where(~is_revisit), records.where(is_revisit).drop("payload")
+    wanted = Lookup(materialize(revisits.groupBy("payload_digest").agg(F.count("*").alias("uses"))), ["payload_digest"])
+    originals = wanted.attach(responses.select("payload_digest", "payload"), "inner").distinct()
+    payloads = Lookup(materialize(originals), ["payload_digest"], uses="uses")
+    return responses.unionByName(payloads.attach(revisits).drop("uses"))
+
+
 def _captures(pages: DataFrame) -> DataFrame:
     uri = F.coalesce("url", F.lit("about:blank"))
     for character in " \t\r\n":

@@ -10,7 +10,7 @@ import zstandard
 
 from sluicebox.llm import queries
 from sluicebox.llm.seekable import FrameReader
-from sluicebox.llm.warc import fetch_records, read_warc, write_warc
+from sluicebox.llm.warc import fetch_records, read_warc, resolve_revisits, write_warc
 from tests.helpers import assert_same_rows, frail, frame, stated_result
 from tests.llm.corpora import counted, prose, with_clashing_columns
 
@@ -43,6 +43,14 @@ def test_odd_pages_come_back_although_tasks_die(spark, tmp_path, either_join):
     assert counted(read_warc(spark, folder).drop("record_id", "url").collect()) == counted(expected)
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path, either_join):
+    index = write_warc(frame(spark, PAGES, ODD_PAGES), str(tmp_path), revisit_bytes=999)
+    restored = resolve_revisits(read_warc(spark, str(tmp_path))).select("page_id", "payload").collect()
+    assert counted(restored) == counted((page_id, (html or "").encode()) for page_id, _, html in ODD_PAGES)
+    (orphan,) = resolve_revisits(fetch_records(index.where("page_id = 50"), str(tmp_path))).collect()
+    assert (orphan.refers_to, orphan.payload) == (99, None)
+
+
 def test_the_index_leads_to_single_records(spark, tmp_path):
     moment = datetime(2025, 3, 3, 12, tzinfo=UTC)
     index = write_warc(frame(spark, PAGES, ODD_PAGES).coalesce(1), str(tmp_path), moment, frame_bytes=4000)
@@ -72,3 +80,4 @@ def test_a_file_without_a_seek_table_is_refused():
 def test_an_empty_table(spark, tmp_path):
     assert write_warc(frame(spark, PAGES, []), str(tmp_path)).collect() == []
     assert read_warc(spark, str(tmp_path)).collect() == []
+    assert resolve_revisits(read_warc(spark, str(tmp_path))).collect() == []
