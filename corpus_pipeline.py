@@ -2,18 +2,25 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return documents, with the columns that they were given. The operators say what becomes of odd rows.
+
+``python corpus_pipeline.py <tables> <output>`` runs ``prepare``, which keeps all results.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluicebox.cli import run_command
 from sluicebox.llm.credentials import redact_secrets
 from sluicebox.llm.language import fit_languages, keep_identified
 from sluicebox.llm.mixing import apply_mix, plan_mix
 from sluicebox.llm.simhash import drop_near_duplicates
 from sluicebox.llm.tables import read_corpus_table
-from sluicebox.llm.two_fit import packing_layout
+from sluicebox.llm.two_fit import packed_sequences, packing_layout
 from sluicebox.operators.partitioning import spread
 from sluicebox.scratch import store
+from sluicebox.sources.tables import Table, save_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +63,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare(spark: SparkSession, tables: str, output: str, resume: bool = False) -> None:
+    """Turn the table documents into training sequences with their token ids.
+
+    The output folder gets the documents that each stage kept, under its name, and the tables sequences and report.
+    The report counts the documents and characters of each source after each stage. With resume, a result is kept if
+    it was made from the present result of the stage before it; the input is then taken to be unchanged.
+    """
+    docs, origin = read_corpus_table(spark, tables, "documents"), 0
+    sizes = [_sizes(docs, 0, "input")]
+    steps = [*STAGES[:-1], ("sequences", lambda spark, docs, tables: packed_sequences(docs))]
+    for step, (name, stage) in enumerate(steps, 1):
+        result = Table(spark, f"{output}/{name}")
+        if not (resume and result.is_made_from(origin)):
+            result.replace(stage(spark, docs, tables), made_from=origin)
+        docs, origin = result.read(), result.version()
+        if step < len(steps):
+            sizes.append(_sizes(docs, step, name))
+    save_table(reduce(DataFrame.union, sizes), f"{output}/report")
+
+
+def _sizes(docs: DataFrame, step: int, stage: str) -> DataFrame:
+    totals = F.count("*").alias("documents"), F.sum(F.zeroifnull(F.length("text"))).alias("characters")
+    return docs.groupBy("source").agg(*totals).select(F.lit(step).alias("step"), F.lit(stage).alias("stage"), "*")
+
+
+if __name__ == "__main__":
+    run_command(prepare)

@@ -32,7 +32,9 @@ def pack_best_two_fit(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, seed:
     Repeated rows each get a place. A row whose length is null or out of range stays, with nulls for its place.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    hashable = [f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]
+    # Bytes count by their checksum, so that a piece gets the same place whether it carries its ids or only that.
+    kinds = {f"`{name}`": kind for name, kind in pieces.dtypes if "map<" not in kind}
+    hashable = [F.crc32(name) if kind == "binary" else name for name, kind in kinds.items()]
     rows = pieces.select(
         F.struct("*").alias("piece"),
         F.when(F.col("length").between(1, capacity), F.col("length")).cast("bigint").alias("length"),
@@ -58,6 +60,11 @@ def packing_layout(docs: DataFrame, tokenizer: str | None = None, capacity: int
     return pack_best_two_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The sequences that ``packing_layout`` describes, as ``assemble_sequences`` gives them."""
+    return assemble_sequences(pack_best_two_fit(token_pieces(docs, tokenizer, capacity), capacity))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: its ``ids``, and its ``segments`` in order."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids"))).alias("pieces")

@@ -1,13 +1,17 @@
 """Each stage's decisions reach the packed result."""
 
+import zlib
 from collections import Counter
 from random import Random
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, prepare, run
+from sluicebox.cli import run_command
 from sluicebox.llm.tables import read_corpus_table
 from sluicebox.scratch import store
+from sluicebox.sources.tables import Table, load_table
 from tests.helpers import frail
 from tests.llm.corpora import as_folder, counted, documents, odd_rows, prose, with_clashing_columns
 
@@ -47,5 +51,50 @@ def test_a_stage_gives_the_same_rows_when_its_tasks_die_midway(spark, tables, na
     assert counted(stage(spark, frail(docs), tables).collect()) == counted(stage(spark, docs, tables).collect())
 
 
+def test_the_prepared_sequences_hold_the_pieces_of_the_layout(spark, tmp_path):
+    random = Random(23)
+    rows = [*odd_rows(), *((n, prose(random, 5 * n), "xa", f"s{n % 2}") for n in range(20, 60))]
+    folder, output = as_folder(tmp_path, documents=documents(spark, rows)), str(tmp_path / "out")
+    run_command(prepare, [folder, output])
+
+    pieces = [
+        (row.sequence_id, offset, length, doc_id, start, zlib.crc32(row.ids[4 * offset :][: 4 * length]))
+        for row in load_table(spark, f"{output}/sequences").collect()
+        for offset, length, doc_id, start in row.segments
+    ]
+    layout = run(spark, folder).select("sequence_id", "offset", "length", "doc_id", "start", "ids_crc32")
+    assert counted(pieces) == counted(layout.collect())
+    report = dict(load_table(spark, f"{output}/report").groupBy("stage").sum("documents").collect())
+    kept = {name: load_table(spark, f"{output}/{name}").count() for name, _ in STAGES[:-1]}
+    assert report == {"input": len(rows), **kept}
+
+
+def test_a_resumed_run_repeats_only_what_is_unfinished_or_stale(spark, tmp_path, monkeypatch):
+    called, broken = [], set()
+
+    def stage_named(name: str):
+        def stage(spark, docs, folder):
+            called.append(name)
+            if name in broken:
+                raise RuntimeError(name)
+            return docs
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage_named, "abc"), STAGES[-1]])
+    folder, output = as_folder(tmp_path, documents=documents(spark, [(1, "ka ri")])), str(tmp_path / "out")
+    prepare(spark, folder, output, resume=True)
+    broken.add("b")
+    with pytest.raises(RuntimeError):
+        prepare(spark, folder, output)
+    broken.clear()
+    prepare(spark, folder, output, resume=True)
+    prepare(spark, folder, output, resume=True)
+    assert called == [*"abc", *"ab", *"bc"] and Table(spark, f"{output}/sequences").version() == 2
+
+
 def test_an_empty_table(spark, tmp_path):
-    assert run(spark, as_folder(tmp_path, documents=documents(spark, []))).collect() == []
+    folder, output = as_folder(tmp_path, documents=documents(spark, [])), str(tmp_path / "out")
+    assert run(spark, folder).collect() == []
+    prepare(spark, folder, output)
+    assert load_table(spark, f"{output}/sequences").collect() == load_table(spark, f"{output}/report").collect() == []
