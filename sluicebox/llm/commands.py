@@ -1,12 +1,13 @@
 """The corpus operators on the command line. Inputs are Parquet files, or tables that another command wrote."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from sluicebox.llm import credentials, impact_search, language, mixing, simhash, toxicity, two_fit
-from sluicebox.llm.fingerprints import SCALE, fingerprint_documents
+from sluicebox.llm.fingerprints import SCALE, containment_in_collection, fingerprint_documents
 from sluicebox.llm.token_shards import write_token_shards
-from sluicebox.llm.tokens import SEQUENCE_LENGTH, token_pieces
-from sluicebox.llm.warc import read_warc, write_warc
+from sluicebox.llm.tokens import SEQUENCE_LENGTH
+from sluicebox.llm.warc import read_warc, resolve_revisits, write_warc
 from sluicebox.sources.tables import load_table, save_table, save_tables
 
 
@@ -15,11 +16,22 @@ def fingerprint(spark: SparkSession, documents: str, output: str, scale: int = S
     save_table(fingerprint_documents(load_table(spark, documents), scale).select("doc_id", "sketch"), output)
 
 
+def overlap(spark: SparkSession, sketches: str, collection: str, output: str, scale: int = SCALE) -> None:
+    """Estimate how much of each document lies in a collection. Both are sketches of this scale or a smaller one."""
+    save_table(containment_in_collection(load_table(spark, sketches), load_table(spark, collection), scale), output)
+
+
 def deduplicate(spark: SparkSession, documents: str, output: str, radius: int = simhash.RADIUS) -> None:
     """Keep one document of each group of near copies."""
     save_table(simhash.drop_near_duplicates(load_table(spark, documents), radius), output)
 
 
+def scan(spark: SparkSession, documents: str, output: str, reach: int = credentials.REACH) -> None:
+    """List every secret and linked part with its document, kind and place, but not its text."""
+    scanned = credentials.scan_secrets(load_table(spark, documents), reach)
+    save_table(scanned.select("doc_id", F.inline("spans")), output)
+
+
 def redact(spark: SparkSession, documents: str, output: str, reach: int = credentials.REACH) -> None:
     """Replace secrets, and the other parts of their credentials, by a placeholder."""
     save_table(credentials.redact_secrets(load_table(spark, documents), reach), output)
@@ -57,8 +69,7 @@ def pack(
     spark: SparkSession, documents: str, output: str, tokenizer: str | None = None, length: int = SEQUENCE_LENGTH
 ) -> None:
     """Pack documents into as few sequences as best-two-fit can, as a table of their token ids."""
-    pieces = token_pieces(load_table(spark, documents), tokenizer, length)
-    save_table(two_fit.assemble_sequences(two_fit.pack_best_two_fit(pieces, length)), output)
+    save_table(two_fit.packed_sequences(load_table(spark, documents), tokenizer, length), output)
 
 
 def shard(
@@ -80,5 +91,5 @@ def archive(spark: SparkSession, pages: str, output: str) -> None:
 
 
 def extract(spark: SparkSession, folder: str, output: str) -> None:
-    """Read all records of an archive into a table."""
-    save_table(read_warc(spark, folder), output)
+    """Read all records of an archive into a table, each with its full payload."""
+    save_table(resolve_revisits(read_warc(spark, folder)), output)

@@ -19,8 +19,11 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, data_root, tmp_p
         learn-toxicity ./labelled ./toxicity
         score-toxicity ./identified ./toxicity ./scored
         deduplicate ./scored ./distinct
+        scan ./distinct ./secrets
         redact ./distinct ./redacted
         fingerprint ./redacted ./sketches --scale 2
+        fingerprint ./distinct ./originals --scale 1
+        overlap ./sketches ./originals ./overlap --scale 2
         mix ./redacted src1=3,src2=1 ./mix --share 0.05
         pack ./mix/documents ./sequences --length 512
         shard ./mix/documents ./shards --length 512
@@ -35,4 +38,6 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, data_root, tmp_p
     tokens = sum(len(row.ids) // 4 for row in table("sequences").collect())
     assert tokens == sum(row.tokens for row in table("shards/manifest").collect()) > 0
     assert table("hits").count() == 2 * spark.read.parquet(given("embeddings")).count()
-    assert table("records").count() == spark.read.parquet(given("pages")).count()
+    assert table("records").where("payload IS NOT NULL").count() == spark.read.parquet(given("pages")).count()
+    altered = {row.doc_id for row in table("overlap").where("shared < hashes").collect()}
+    assert altered and altered <= {row.doc_id for row in table("secrets").collect()}
