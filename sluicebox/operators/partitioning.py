@@ -9,12 +9,18 @@ _FEWEST_BYTES_PER_TASK = 512 * 2**10
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a table of few row groups among the cores. One large enough to fill them is not shuffled."""
+    """Share a table of few row groups among the cores.
+
+    One that is large enough to fill them, or that already lies in a file per task, is not shuffled.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, math.ceil(size / _FEWEST_BYTES_PER_TASK))
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _bytes_per_scan_task(spark) else rows
+    # The size comes first, so that the many files of a large table are never listed here.
+    if tasks <= 1 or size >= cores * _bytes_per_scan_task(spark) or len(rows.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks)
 
 
 def _bytes_per_scan_task(spark: SparkSession) -> int:
