@@ -35,7 +35,8 @@ def fit_languages(
     """Learn a model, a table with one suffix automaton per language, from the columns ``text`` and ``lang``.
 
     A language's reference is at most ``reference_bytes`` of random passages from a sample of about
-    ``documents_per_language`` texts. Rows without a language or a letter teach nothing; copies count once.
+    ``documents_per_language`` texts. Rows without a language or a letter teach nothing. Copies count once, and so
+    does a passage that many texts share.
     """
 
     def build(passages: pa.Table) -> pa.Table:
@@ -46,7 +47,7 @@ def fit_languages(
 
     sample = sample_per_label(labelled, "lang", documents_per_language, seed)
     passages = F.regexp_extract_all(_letters(F.col("text")), F.lit(rf"\S.{{0,{_PASSAGE_LENGTH}}}\S{{0,32}}"), 0)
-    passages = sample.select("lang", "population", F.explode(passages).alias("passage"))
+    passages = sample.select("lang", "population", F.explode(passages).alias("passage")).distinct()
     order = [random_key("passage", seed, "passage"), "passage"]
     chosen = top_per_group(passages, ["lang"], order, 3 * reference_bytes // _PASSAGE_LENGTH + 1, "rank")
     return materialize(chosen.groupBy("lang").applyInArrow(build, _MODEL_SCHEMA))

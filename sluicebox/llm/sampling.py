@@ -9,15 +9,32 @@ from sluicebox.scratch import materialize
 
 
 def sample_per_label(labelled: DataFrame, label: str, size: int, seed: int) -> DataFrame:
-    """About ``size`` distinct texts of each label, or all of a rarer one, as (``label``, text, population).
+    """About ``size`` distinct texts of each label, or all of a rarer one, as (``label``, text, population, weight).
 
-    ``population`` counts all rows of the label. Rows without a label or a text are left out. The draw is a
-    hash of the text, so it depends on neither ids nor partitioning, and only the sample is shuffled.
+    ``population`` counts all rows of the label, and ``weight`` is how many of its distinct texts a sampled one stands
+    for. Rows without a label or a text are left out. The draw is a hash of the text, so it depends on neither ids nor
+    partitioning, and only the sample is shuffled.
+
+    The first draw takes all rows to differ. If copies leave a label with under half of ``size``, what it did get
+    tells how many distinct texts it has, and it is drawn again at the rate that suits those.
     """
     rows = labelled.select(label, "text").where(F.isnotnull(label))
-    populations = materialize(rows.groupBy(label).agg(F.count("*").alias("population")))
-    draw, rarest = uniform("sample", seed, "text"), populations.agg(F.min("population")).first()[0]
+    labels = rows.groupBy(label).agg(F.count("*").alias("population"), (F.count("*") / size).alias("weight"))
+    weight, drawn = F.col("weight"), F.zeroifnull("count")
+    is_short = (weight > 1) & (2 * drawn < size)
+    while True:
+        labels = materialize(labels.select(label, "population", F.greatest(weight, F.lit(1.0)).alias("weight")))
+        sample = materialize(_draw(rows, labels, label, seed))
+        labels = labels.join(sample.groupBy(label).count(), label, "left")
+        if labels.where(is_short).isEmpty():
+            return sample
+        labels = labels.withColumn("weight", F.when(is_short, weight * (drawn + 1) / (size + 1)).otherwise(weight))
+
+
+def _draw(rows: DataFrame, labels: DataFrame, label: str, seed: int) -> DataFrame:
+    """One in ``weight`` of the distinct texts of each label."""
+    draw, least = uniform("sample", seed, "text"), labels.agg(F.min("weight")).first()[0]
     # This test needs no label, so Spark applies it before any join that brings the labels to the texts.
-    hopeful = rows.where(F.isnotnull("text") & (draw * rarest < size))
-    counted = Lookup(populations, [label], uses="population").attach(hopeful, "inner")
-    return counted.where(draw * F.col("population") < size).distinct()
+    hopeful = rows.where(F.isnotnull("text") & (draw * least < 1))
+    weighted = Lookup(labels, [label], uses="population").attach(hopeful, "inner")
+    return weighted.where(draw * F.col("weight") < 1).distinct()

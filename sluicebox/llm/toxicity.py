@@ -55,7 +55,7 @@ def fit_toxicity(labelled: DataFrame, documents_per_class: int = 4000, seed: int
     Rows with a null text or label teach nothing, and copies count once. With no toxic example, nothing scores high.
     """
     labelled = labelled.select("text", (F.col("toxic").cast("int") > 0).alias("toxic"))
-    sample = materialize(sample_per_label(labelled, "toxic", documents_per_class, seed))
+    sample = sample_per_label(labelled, "toxic", documents_per_class, seed)
     tagger = fit_tagger(materialize(tag_passages(sample, cue_words(sample))), seed=seed)
     return ToxicityModel(tagger, _calibrate(sample, tagger))
 
@@ -111,7 +111,10 @@ def cue_words(labelled: DataFrame, ratio: float = 8.0, surprise: float = 10.0, l
 
 
 def tag_passages(labelled: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Cut texts into passages of ``words``, with ``tags`` that are true for the cue words of toxic texts."""
+    """Cut texts into passages of ``words``, with ``tags`` that are true for the cue words of toxic texts.
+
+    A passage comes once per class, or those of a text with many near copies would crowd out all others.
+    """
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(cues, pa.string())
@@ -121,7 +124,7 @@ def tag_passages(labelled: DataFrame, cues: Sequence[str]) -> DataFrame:
             yield pa.record_batch({"words": words, "tags": pa.ListArray.from_arrays(words.offsets, tags)})
 
     passages = labelled.select("toxic", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
-    passages = passages.select("toxic", _words(F.col("text")).alias("words"))
+    passages = passages.distinct().select("toxic", _words(F.col("text")).alias("words"))
     return passages.mapInArrow(tag, "words array<string>, tags array<boolean>")
 
 
@@ -188,13 +191,12 @@ def _features(evidence: Column) -> list[Column]:
 
 
 def _calibrate(sample: DataFrame, tagger: Tagger) -> list[float]:
-    """Logistic regression on a few numbers per sampled text, with the classes weighted back to their true shares."""
+    """Logistic regression on a few numbers per sampled text, weighted back to all distinct texts of its class."""
     features = _features(_evidence(F.col("text"), tagger))
-    rows = np.array(sample.select("toxic", "population", *features).collect(), float).reshape(-1, len(features) + 2)
+    rows = np.array(sample.select("toxic", "weight", *features).collect(), float).reshape(-1, len(features) + 2)
     rows = rows[np.lexsort(rows.T)]
     labels, values, plain = rows[:, 0].astype(int), rows[:, 2:], np.array(_PLAIN_COEFFICIENTS)
-    weights = rows[:, 1] / np.bincount(labels)[labels]
-    weights *= len(rows) / max(weights.sum(), 1)
+    weights = rows[:, 1] * len(rows) / max(rows[:, 1].sum(), 1)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = values @ point

@@ -98,3 +98,16 @@ def test_empty_tables(spark, model):
     untrained = fit_languages(nothing)
     assert {(row.lang_pred, row.score) for row in identify_languages(docs, untrained).collect()} == {("und", 0)}
     assert [row.doc_id for row in keep_identified(docs, untrained).collect()] == [1]
+
+
+def test_near_copies_do_not_fill_a_reference(spark):
+    random = Random(31)
+    varied, notice = [prose(random, 40) for _ in range(40)], prose(random, 800)
+
+    def reference_with(copies: int) -> bytes:
+        texts = [*varied, *(f"{notice} {number}" for number in range(copies))]
+        docs = documents(spark, [(number, text, "xa") for number, text in enumerate(texts)])
+        return fit_languages(docs, reference_bytes=4096).first().edges
+
+    is_unchanged = reference_with(300) == reference_with(1)
+    assert is_unchanged

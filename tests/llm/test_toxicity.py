@@ -9,7 +9,7 @@ import pytest
 
 from sluicebox.llm import queries
 from sluicebox.llm.crf import forward_backward, split_words
-from sluicebox.llm.toxicity import ToxicityModel, cue_words, fit_tagger, fit_toxicity, score_toxicity
+from sluicebox.llm.toxicity import ToxicityModel, cue_words, fit_tagger, fit_toxicity, score_toxicity, tag_passages
 from tests.helpers import by_key, frame, physical_plan, run_sql
 from tests.llm.corpora import as_folder, documents, odd_rows, prose, with_clashing_columns
 
@@ -20,12 +20,15 @@ def insulting(random: Random) -> str:
     return " ".join(f"{prose(random, 15)} {random.choice(INSULTS)}," for _ in range(3))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def training_rows() -> list[tuple]:
     random = Random(11)
     rows = [(insulting(random), 1) for _ in range(40)] + [(prose(random, 45), 0) for _ in range(200)]
-    rows += [(None, 1), ("", 0), ("zärp", None), *[rows[0]] * 50]
-    return fit_toxicity(with_clashing_columns(frame(spark, "text string, toxic int", rows)))
+    return [*rows, (None, 1), ("", 0), ("zärp", None), *[rows[0]] * 50]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_toxicity(with_clashing_columns(frame(spark, "text string, toxic int", training_rows())))
 
 
 @pytest.mark.parametrize("stickiness", [-3.0, 0.0, 2.5])
@@ -66,6 +69,20 @@ def test_near_copies_of_a_toxic_text_make_no_cues_of_its_other_words(spark):
     assert sorted(cue_words(frame(spark, "text string, toxic boolean", rows))) == sorted(INSULTS)
 
 
+def test_near_copies_give_each_of_their_passages_once(spark):
+    viral = prose(Random(24), 64)
+    rows = [(f"{viral} {number}", True) for number in range(100)]
+    assert tag_passages(frame(spark, "text string, toxic boolean", rows), INSULTS).count() == 2 + len(rows)
+
+
+def test_a_flood_of_copies_changes_no_score(spark, model):
+    rows = training_rows()
+    flooded = fit_toxicity(frame(spark, "text string, toxic int", rows + [rows[0]] * 20_000))
+    docs = documents(spark, [(1, insulting(Random(15))), (2, "ka ri zärp"), (3, prose(Random(15), 45))])
+    usual, now = ([row.score for row in score_toxicity(docs, fitted).collect()] for fitted in (model, flooded))
+    assert now == pytest.approx(usual)
+
+
 def test_offsets_point_at_the_offending_words_of_the_whole_text(spark, model):
     texts = ["😀 karito GROLBWIT! mune Zärp.", f"{prose(Random(14), 80_000)} grolbface"]
     short, long = score_toxicity(documents(spark, enumerate(texts)), model).collect()
