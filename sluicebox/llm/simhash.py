@@ -4,6 +4,7 @@ Fingerprints are bucketed under a family of bit masks, built so that any few dif
 at least one mask. Every pair within the radius therefore shares a bucket, and no link is missed.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count, repeat
@@ -26,6 +27,8 @@ RADIUS = 2
 BUCKET_SIZE = 1024
 _HASH_SEED = 42
 _MEMBERS_PER_PASS = 2**15
+_BYTES_PER_PASS = 2**16
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def near_duplicate_groups(docs: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -117,11 +120,27 @@ def _grouped(docs: DataFrame, radius: int, shingle_words: int) -> DataFrame:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[step:] for step in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(ones > len(hashes) // 2).view("<i8")[0])
+    """Counts the bits stretch by stretch, so that a book needs no more memory than a page."""
+    words, ones, total = [], 0, 0
+    for stretch in _stretches(text):
+        words += stretch.lower().split()
+        shingles = map(b" ".join, zip(*(words[step:] for step in range(shingle_words))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        total += len(hashes)
+        del words[: len(hashes)]
+    if total:
+        return int(np.packbits(ones > total // 2).view("<i8")[0])
+    return int.from_bytes(xxhash.xxh64_digest(b" ".join(words), _HASH_SEED), signed=True) if words else 0
+
+
+def _stretches(text: bytes) -> Iterator[bytes]:
+    """Consecutive parts of a text, cut only between words."""
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + _BYTES_PER_PASS):
+        yield text[start : gap.end()]
+        start = gap.end()
+    yield text[start:]
 
 
 def _links_in_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

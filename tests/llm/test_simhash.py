@@ -5,11 +5,12 @@ from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluicebox.llm import queries
 from sluicebox.llm.graph import label_components
-from sluicebox.llm.simhash import covering_masks, drop_near_duplicates, hamming_links, near_duplicate_groups
+from sluicebox.llm.simhash import covering_masks, drop_near_duplicates, hamming_links, near_duplicate_groups, simhash
 from tests.helpers import frame, run_sql
 from tests.llm.corpora import counted, documents, odd_rows, prose, with_clashing_columns
 
@@ -53,6 +54,13 @@ def test_odd_rows(spark):
     assert counted(unsigned) == counted(expected_rows(odd_rows()))
 
 
+def test_shingles_reach_across_any_gap_and_any_word(spark):
+    gap, word = " " * 200_000, "x" * 200_000
+    texts = [gap, word, f"ka{gap}ri", f"ka{gap}ri{gap}to{gap}mu", f"ka {word}\t{word} RI to\n"]
+    fingerprints = frame(spark, "text string", zip(texts)).select(simhash(F.col("text"))).collect()
+    assert [value % 2**64 for (value,) in fingerprints] == list(map(direct_simhash, texts))
+
+
 def test_one_row_of_each_group_stays(spark, either_join):
     text = prose(Random(4), 3000)
     near_copies = [(100 + number, f"{text.upper()} page {number}") for number in range(20)]
