@@ -7,7 +7,7 @@ from sluicebox.llm import credentials, impact_search, language, mixing, simhash,
 from sluicebox.llm.fingerprints import SCALE, containment_in_collection, fingerprint_documents
 from sluicebox.llm.token_shards import write_token_shards
 from sluicebox.llm.tokens import SEQUENCE_LENGTH
-from sluicebox.llm.warc import read_warc, resolve_revisits, write_warc
+from sluicebox.llm.warc import fetch_pages, read_warc, resolve_revisits, write_warc
 from sluicebox.sources.tables import load_table, save_table, save_tables
 
 
@@ -93,3 +93,8 @@ def archive(spark: SparkSession, pages: str, output: str) -> None:
 def extract(spark: SparkSession, folder: str, output: str) -> None:
     """Read all records of an archive into a table, each with its full payload."""
     save_table(resolve_revisits(read_warc(spark, folder)), output)
+
+
+def fetch(spark: SparkSession, folder: str, wanted: str, output: str) -> None:
+    """Read only the pages whose page_id a table lists, by way of the archive's index."""
+    save_table(fetch_pages(load_table(spark, wanted), folder), output)

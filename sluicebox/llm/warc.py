@@ -91,6 +91,19 @@ def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     return _parse(places.sortWithinPartitions("bundle", "frame").mapInArrow(fetch, _RECORD_SCHEMA))
 
 
+def fetch_pages(wanted: DataFrame, folder: str) -> DataFrame:
+    """The records of each ``page_id`` in ``wanted``, all with their full payloads.
+
+    Only their frames are read, and those of the responses that they revisit. An id that is null or not in the archive
+    gives no row, and one that is wanted twice counts once.
+    """
+    index, ids = load_table(wanted.sparkSession, f"{folder}/index"), materialize(wanted.select("page_id").distinct())
+    records = store(fetch_records(index.join(ids, "page_id", "left_semi"), folder))
+    lacking = records.select(F.col("refers_to").alias("page_id")).distinct().join(ids, "page_id", "left_anti")
+    responses = fetch_records(index.join(lacking, "page_id", "left_semi"), folder)
+    return resolve_revisits(records.union(responses)).join(ids, "page_id", "left_semi")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Records of ``read_warc`` or ``fetch_records``, with each revisit given the payload that it stands for.
 

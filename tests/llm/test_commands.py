@@ -29,7 +29,8 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, data_root, tmp_p
         shard ./mix/documents ./shards --length 512
         search {given("embeddings")} {given("embeddings")} ./hits --k 2
         archive {given("pages")} ./archive
-        extract ./archive ./records"""
+        extract ./archive ./records
+        fetch ./archive ./records ./fetched"""
     for line in script.splitlines():
         run_module(commands, line.replace(" ./", f" {tmp_path}/").split())
 
@@ -39,5 +40,6 @@ def test_each_command_reads_what_the_one_before_it_wrote(spark, data_root, tmp_p
     assert tokens == sum(row.tokens for row in table("shards/manifest").collect()) > 0
     assert table("hits").count() == 2 * spark.read.parquet(given("embeddings")).count()
     assert table("records").where("payload IS NOT NULL").count() == spark.read.parquet(given("pages")).count()
+    assert table("fetched").exceptAll(table("records")).isEmpty() and not table("fetched").isEmpty()
     altered = {row.doc_id for row in table("overlap").where("shared < hashes").collect()}
     assert altered and altered <= {row.doc_id for row in table("secrets").collect()}

@@ -10,7 +10,7 @@ import zstandard
 
 from sluicebox.llm import queries
 from sluicebox.llm.seekable import FrameReader
-from sluicebox.llm.warc import fetch_records, read_warc, resolve_revisits, write_warc
+from sluicebox.llm.warc import fetch_pages, fetch_records, read_warc, resolve_revisits, write_warc
 from tests.helpers import assert_same_rows, frail, frame, stated_result
 from tests.llm.corpora import counted, prose, with_clashing_columns
 
@@ -81,3 +81,14 @@ def test_an_empty_table(spark, tmp_path):
     assert write_warc(frame(spark, PAGES, []), str(tmp_path)).collect() == []
     assert read_warc(spark, str(tmp_path)).collect() == []
     assert resolve_revisits(read_warc(spark, str(tmp_path))).collect() == []
+
+
+def test_wanted_pages_come_with_the_payloads_that_they_revisit(spark, tmp_path):
+    shared, other = "ka " * 500, "ri " * 500
+    html = {1: shared, 2: shared, 3: shared, 4: other, 5: other, 6: None, 7: "to"}
+    pages = frame(spark, "page_id bigint, url string, html string", [(key, None, text) for key, text in html.items()])
+    write_warc(pages, str(tmp_path), frame_bytes=100)
+    for ids in ([1, 1, 4, 5, 6, 99, None], []):
+        fetched = fetch_pages(frame(spark, "page_id bigint", zip(ids)), str(tmp_path)).collect()
+        expected = [(key, text or "") for key, text in html.items() if key in ids]
+        assert sorted((row.page_id, row.payload.decode()) for row in fetched) == expected
