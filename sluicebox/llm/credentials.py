@@ -21,16 +21,26 @@ REACH = 200
 PLACEHOLDER = "[REDACTED]"
 
 _EQUALS = r"""["']?\x20*[:=]\x20*["']?"""
-_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_EQUALS}([A-Za-z0-9+/_.=-]+)"
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"(?i)({_SECRET_NAMES}){_EQUALS}([A-Za-z0-9+/_.=-]+)"
 # A scope ends at a blank line, at the header of a configuration section, or at a rule of dashes.
 _SCOPE_BREAK = r"\n[\x20\t\r]*+(?:\n|\[[^\]\n]{1,80}\]|---)"
 
 
 class _Detector(NamedTuple):
-    """``kind_of`` names the kind of a match of ``pattern``, or is null for one that fails."""
+    """``kind_of`` names the kind of a match of ``pattern``, or is null for one that fails.
+
+    ``clue`` occurs in every text that has a match with a kind. It begins with a character that is rare in prose, so
+    it rules out most texts much sooner than a pattern that has to be tried at every letter.
+    """
 
     pattern: str
     kind_of: Callable[[Column], Column]
+    clue: str | None = None
+
+
+def _sign_after(names: str) -> str:
+    return rf"""[:=](?<=(?i:{names}|["'\x20])[:=])"""
 
 
 def _always(kind: str) -> Callable[[Column], Column]:
@@ -47,11 +57,20 @@ def _opaque_kind(match: Column) -> Column:
 
 
 _SECRETS = (
-    _Detector(_ASSIGNMENT, _assignment_kind),
+    _Detector(_ASSIGNMENT, _assignment_kind, _sign_after(_SECRET_NAMES)),
     _Detector(r"[0-9a-f]{16,}", _always("hex")),
-    _Detector(rf"""(?i)p(?<![a-z]p)(?:wd|ass|assphrase){_EQUALS}[^\s"';,]{{4,}}+""", _always("password")),
+    _Detector(
+        rf"""(?i)p(?<![a-z]p)(?:wd|ass|assphrase){_EQUALS}[^\s"';,]{{4,}}+""",
+        _always("password"),
+        _sign_after("pwd|pass|passphrase"),
+    ),
     _Detector(r"://[^\s:/@]{1,64}+:[^\s/@]{1,128}+(?=@)", _always("password")),
-    _Detector(r"[A-Za-z0-9+/](?<![A-Za-z0-9+/]{2})[A-Za-z0-9+/]{31,}+={0,2}", _opaque_kind),
+    _Detector(
+        r"[A-Za-z0-9+/](?<![A-Za-z0-9+/]{2})[A-Za-z0-9+/]{31,}+={0,2}",
+        _opaque_kind,
+        # A digit in a run of 32 has at least 16 of the others on one side.
+        r"[0-9](?:[A-Za-z0-9+/]{16}|(?<=[A-Za-z0-9+/]{17}))",
+    ),
 )
 _COMPLEMENTS = (
     _Detector(rf"(?i)(?:user(?:_?name)?|login|(?:client|account|app|key)_?id){_EQUALS}[\w.@+-]+", _always("user")),
@@ -130,6 +149,8 @@ def _candidates(text: Column, detector: _Detector, is_secret: bool) -> Column:
         fields = {"start": found["start"], "rank": rank, "end": found["end"], "kind": kind}
         return F.struct(*(value.alias(name) for name, value in fields.items()), F.lit(is_secret).alias("is_secret"))
 
+    if detector.clue:
+        text = F.when(text.rlike(detector.clue), text).otherwise("")
     return F.filter(F.transform(_matches(text, detector.pattern), describe), lambda part: F.isnotnull(part["kind"]))
 
 

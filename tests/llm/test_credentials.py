@@ -123,3 +123,15 @@ def test_a_scan_runs_once_and_needs_neither_python_nor_a_shuffle(spark, tables):
 
 def test_an_empty_table(spark):
     assert scan_secrets(redact_secrets(documents(spark, []))).collect() == []
+
+
+def test_no_spelling_of_a_lone_secret_is_overlooked(spark):
+    # These credentials are made up for the test.
+    signs, letters = [":", "=", '":"', "' = '", " " * 40 + "= "], "Xy" * 16
+    kinds = dict.fromkeys(["password", "PassWd", "SECRET", "my_token", "apikey", "Api_Key"], "assign")
+    kinds |= dict.fromkeys(["pwd", "PASS", "Passphrase"], "password")
+    cases = [(f"😀{name}{sign}made-up-for-the-test", kind) for name, kind in kinds.items() for sign in signs]
+    cases += [(f"{letters[:place]}7{letters[place + 1 :]}", "opaque") for place in range(len(letters))]
+    docs = documents(spark, [(number, f"{text} 10.0.0.1") for number, (text, _) in enumerate(cases)])
+    found = [[span.kind for span in row.spans] for row in scan_secrets(docs).collect()]
+    assert found == [[kind, "endpoint"] for _, kind in cases]
