@@ -3,7 +3,7 @@
 A draft starts as the context of a uniformly drawn window. Each step appends a character, drawn as it
 follows the draft's longest ending that is a known context. Every draw is a function of the draft's id.
 
-Both routes list the candidates of a draw in the same order, and so give the same drafts: contexts by their
+All routes list the candidates of a draw in the same order, and so give the same drafts: contexts by their
 characters from the last to the first, and following characters by code point.
 """
 
@@ -24,6 +24,10 @@ from sluicebox.scratch import materialize
 _PACKED_WIDTH = 8
 _PACKED_BYTES = 17
 _CONTEXTS_PER_STRETCH = 64
+# A row of an id, a draft and one of its endings, without their characters.
+_ENDING_BYTES = 56
+# The alphabet keeps the endings of up to this many characters few, and each is shared by many windows.
+_SHORT_ENDING = 3
 
 
 def sample_texts(
@@ -31,8 +35,8 @@ def sample_texts(
 ) -> DataFrame:
     """Draw ``count`` drafts of ``steps`` steps, as ``draft_id`` from 0 and ``draft``; none without a window.
 
-    If the distinct windows fit the broadcast budget, each task finishes its drafts on its own. Otherwise
-    each step is a join.
+    If the distinct windows fit the broadcast budget, each task finishes its drafts on its own. If only the
+    drafts do, each step scans the windows for their endings. Otherwise each step is a join.
     """
     spark = texts.sparkSession
     windows = materialize(window_counts(texts, width))
@@ -46,6 +50,8 @@ def sample_texts(
         return drafts.withColumn("draft", _draw_in_tasks(windows, tickets, width))
     stretch = _CONTEXTS_PER_STRETCH * total // distinct
     started = _starting_contexts(drafts.withColumn("number", tickets[0] % total), windows, stretch)
+    if count * (width + 1) * (_ENDING_BYTES + 2 * width + steps) <= broadcast_budget(spark):
+        return _extend_by_scans(materialize(started), windows, tickets[1:], width)
     return _extend_by_joins(started, windows, tickets[1:], width)
 
 
@@ -102,23 +108,48 @@ def _starting_contexts(draws: DataFrame, windows: DataFrame, stretch: int) -> Da
     return found.selectExpr("draft_id", "context AS draft")
 
 
+def _extend_by_scans(drafts: DataFrame, windows: DataFrame, tickets: list[Column], width: int) -> DataFrame:
+    """The windows stay where they are. A step shuffles only the counts that follow the drafts' own endings."""
+    short = min(_SHORT_ENDING, width)
+    after_short = materialize(next_char_counts(windows, short))
+    long_endings = F.explode(F.slice(endings("context", width), short + 2, width)).alias("context")
+    end_alike = F.expr(f"right(context, {short + 1}) = right(draft, {short + 1})")
+    for ticket in tickets:
+        near = windows.join(F.broadcast(drafts), end_alike, "left_semi")
+        followers = after_short.union(near.select(long_endings, "next_char", "windows"))
+        asked = F.broadcast(drafts.withColumn("context", F.explode(endings("draft", width))))
+        counts = followers.join(asked, "context", "left_semi").groupBy("context", "next_char")
+        found = _options(counts.agg(F.sum("occurrences").alias("occurrences"))).join(asked, "context")
+        longest = F.max_by(_extended(ticket), F.length("context")).alias("draft")
+        drafts = materialize(found.groupBy("draft_id").agg(longest))
+    return drafts
+
+
 def _extend_by_joins(drafts: DataFrame, windows: DataFrame, tickets: list[Column], width: int) -> DataFrame:
     """Nearly every draft ends in a whole known context. Only the others look up their shorter endings."""
-    options = F.sort_array(F.collect_list(F.struct("next_char", "occurrences"))).alias("options")
-    counts = next_char_counts(windows, width)
-    contexts = materialize(counts.groupBy("context").agg(options, F.sum("occurrences").alias("total")))
+    contexts = materialize(_options(next_char_counts(windows, width)))
     is_whole = F.length("context") == width
     whole, shorter = (Lookup(contexts.where(kind), ["context"], uses="total") for kind in (is_whole, ~is_whole))
     for ticket in tickets:
-        longer = F.concat("draft", _drawn(F.col("options"), ticket % F.col("total")))
+        longer = _extended(ticket)
         matched = materialize(whole.attach(drafts.withColumn("context", F.right("draft", F.lit(width)))))
         lost = matched.where(F.isnull("total")).select("draft_id", "draft")
-        found = shorter.attach(lost.withColumn("context", F.explode(endings("draft", width - 1))), "inner")
+        found = shorter.attach(lost.withColumn("context", F.explode(endings("draft", width - 1))), "inner", sparse=True)
         recovered = found.groupBy("draft_id").agg(F.max_by(longer, F.length("context")))
         drafts = matched.dropna(subset="total").select("draft_id", longer.alias("draft")).union(recovered)
     return drafts
 
 
+def _options(counts: DataFrame) -> DataFrame:
+    """Per context, the characters that follow it as ``options``, and the ``total`` of their occurrences."""
+    options = F.sort_array(F.collect_list(F.struct("next_char", "occurrences"))).alias("options")
+    return counts.groupBy("context").agg(options, F.sum("occurrences").alias("total"))
+
+
+def _extended(ticket: Column) -> Column:
+    return F.concat("draft", _drawn(F.col("options"), ticket % F.col("total")))
+
+
 def _drawn(options: Column, ticket: Column) -> Column:
     """The option on which a ticket falls when each takes as many tickets as it has occurrences."""
 

@@ -12,6 +12,8 @@ from sluicebox.scratch import materialize
 BROADCAST_SETTING = "spark.sluicebox.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
+_SLOT_BYTES = 24
+
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes that one broadcast may hold."""
@@ -56,8 +58,11 @@ class Lookup:
         """Costly rows, made ready for ``attach``, which reads them more than once unless the table is small."""
         return rows if self.is_small else materialize(rows)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table's other columns to ``rows``. ``how`` is 'left' or 'inner'."""
+    def attach(self, rows: DataFrame, how: str = "left", sparse: bool = False) -> DataFrame:
+        """Join the table's other columns to ``rows``. ``how`` is 'left' or 'inner'.
+
+        ``sparse`` suits rows that use few of the keys: they are read once more, to keep the rest out of the shuffle.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = self._hot_by_own_uses if self.uses else self._hot_among(rows)
@@ -66,7 +71,8 @@ class Lookup:
         settled = F.col("_listed") if how == "inner" else F.isnotnull("_listed") | ~has_key
         hot_rows = rows.join(F.broadcast(hot), self.keys, "left").where(settled).drop("_listed")
         cold_rows = rows.where(has_key).join(F.broadcast(hot.select(*self.keys)), self.keys, "left_anti")
-        return hot_rows.unionByName(cold_rows.join(self.table.hint("merge"), self.keys, how))
+        table = self._reached_by(cold_rows) if sparse else self.table
+        return hot_rows.unionByName(cold_rows.join(table.hint("merge"), self.keys, how))
 
     def attach_to_elements(self, rows: DataFrame, column: str) -> DataFrame:
         """One row per element of an array of keys, with its ``position`` and its entry, if there is one.
@@ -77,6 +83,13 @@ class Lookup:
         elements = self.steady(rows).select("*", F.posexplode_outer(column).alias("position", key))
         return self.attach(elements.drop(column))
 
+    def _reached_by(self, rows: DataFrame) -> DataFrame:
+        """The entries that ``rows`` may need. Keys are hashed into as many slots as fit the budget."""
+        slots = max(broadcast_budget(rows.sparkSession) // _SLOT_BYTES, 1)
+        slot = F.pmod(F.xxhash64(*[F.col(key).cast(self.table.schema[key].dataType) for key in self.keys]), slots)
+        used = rows.select(slot.alias("_slot")).distinct()
+        return self.table.join(F.broadcast(used), slot == F.col("_slot"), "left_semi")
+
     @cached_property
     def _hot_by_own_uses(self) -> DataFrame:
         entries = self.table.withColumns({"_listed": F.lit(True), "_uses": F.col(self.uses)})

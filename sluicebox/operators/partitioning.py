@@ -2,10 +2,21 @@
 
 import math
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluicebox.scratch import materialize
+
+TASK_ROWS_SETTING = "spark.sluicebox.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
 
 _FEWEST_BYTES_PER_TASK = 512 * 2**10
+# Keys are counted by bucket, so the counts stay small however many keys there are.
+_KEY_BUCKETS = 2**16
+# Shares fall on tasks by a hash, which is even only if each task takes several.
+_SHARES_PER_TASK = 8
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -23,6 +34,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def deal_by_key(rows: DataFrame, keys: Sequence[str], split_on: str, name: str) -> DataFrame:
+    """Shuffle the rows by ``keys`` into tasks of bounded size, as many as it takes. ``rows`` is read twice.
+
+    A crowded key is cut into shares, numbered in the new column ``name``; its rows that are equal in ``split_on``
+    stay together. ``name`` is null where a key stays whole. Grouping by ``keys`` and ``name`` needs no new shuffle.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), _KEY_BUCKETS))
+    sizes = materialize(bucketed.groupBy("_bucket").count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    shares = sizes.select("_bucket", F.ceil(F.col("count") * _SHARES_PER_TASK / task_rows).alias("_shares"))
+    marked = bucketed.join(F.broadcast(shares.where("_shares > 1")), "_bucket", "left")
+    cut = marked.select(*rows.columns, F.pmod(F.xxhash64(split_on), "_shares").alias(name))
+    return cut.repartition(max(math.ceil(total / task_rows), spark.sparkContext.defaultParallelism), *keys, name)
+
+
 def _bytes_per_scan_task(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting).groups()

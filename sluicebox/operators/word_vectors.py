@@ -18,10 +18,13 @@ from sluicebox.scratch import materialize
 VECTOR_SIZE = 100
 CONTEXT_WINDOW = 20
 MIN_COUNT = 200
+# Uses of vocabulary words that one skip-gram task trains on: enough to learn from, and a bound on its time.
+SKIPGRAM_USES_PER_TASK = 2_000_000
 
 # Spark compiles an aggregation of this many sums; one of a hundred it would interpret.
 _SUMS_PER_BLOCK = 25
 _FLOAT_BYTES = 4
+_FEWEST_SKIPGRAM_TASKS = 2
 
 
 def learn_word_vectors(
@@ -31,25 +34,27 @@ def learn_word_vectors(
     min_count: int = MIN_COUNT,
     seed: int = DEFAULT_SEED,
     skipgram: bool = False,
-    skipgram_tasks: int = 2,
+    skipgram_tasks: int | None = None,
 ) -> DataFrame:
     """One row per distinct ``token``: ``occurrences``, ``in_vocabulary`` and, if it is, its ``embedding``.
 
     The vectors come from co-occurrence counts, which need no shared model and suit any vocabulary.
     ``skipgram`` trains Word2Vec instead, and fails if its two weight matrices exceed the broadcast budget. It
     averages the results of ``skipgram_tasks`` tasks, so use only as many as leave each enough text to learn from.
+    By default their number grows with the text, and does not depend on the cluster.
     """
     texts = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), "tokens"))
     counts = texts.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
     counts = materialize(counts.withColumn("in_vocabulary", F.col("occurrences") >= min_count))
     vocabulary = counts.where("in_vocabulary")
-    words = vocabulary.count()
+    words, uses = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
     if words == 0:
         return counts.withColumn("embedding", F.lit(None).cast("array<float>"))
     if skipgram and 2 * _FLOAT_BYTES * size * words > broadcast_budget(texts.sparkSession):
         raise ValueError(f"Skip-gram weights for {words} words exceed {BROADCAST_SETTING}; raise that or min_count")
     if skipgram:
-        vectors = _skipgram_vectors(texts, skipgram_tasks, size, window, min_count, seed)
+        tasks = skipgram_tasks or max(math.ceil(uses / SKIPGRAM_USES_PER_TASK), _FEWEST_SKIPGRAM_TASKS)
+        vectors = _skipgram_vectors(texts, tasks, size, window, min_count, seed)
     else:
         vectors = _project(_context_weights(texts, vocabulary.select("token"), window), size, seed)
     return counts.join(vectors, "token", "left")

@@ -1,8 +1,8 @@
 """From raw security events to one row of counts per account and UTC day.
 
 One service account can produce a large part of all events. No step therefore groups raw events by account
-alone: repeats are removed under keys that include the record id or the counted value, and only partial
-counts meet under the account's key.
+alone: a busy account's repeats are removed under keys that depend on the record id or the counted value, and
+only partial counts meet under the account's key.
 """
 
 from datetime import UTC, datetime
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.times import SECONDS_PER_DAY, utc_date
 from sluicebox.operators.lookups import Lookup
+from sluicebox.operators.partitioning import deal_by_key
 from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, DISTINCT_COUNTS
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
@@ -47,7 +48,7 @@ def last_days(events: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
 
 def daily_rollup(events: DataFrame) -> DataFrame:
     """Exact counts per account and day. A repeated record counts once; null names form groups too."""
-    return _facts(logons(events)).distinct().groupBy(*ACCOUNT_DAY).agg(*_fact_counts())
+    return _daily_counts(logons(events))
 
 
 def estimated_rollup(events: DataFrame) -> DataFrame:
@@ -107,10 +108,24 @@ class RollupStore:
         self.ledger.append(load.join(seen, "record_id", "left_anti").hint("rebalance", "log_date"))
 
         stored = self.ledger.read().where(on_touched_day).select("*", account_day)
-        facts = _facts(Lookup(touched, touched.columns).attach(stored, "inner"), "ingested_at")
-        latest = F.max("ingested_at")
-        distinct = facts.groupBy(*ACCOUNT_DAY, "measure", "value").agg(latest.alias("ingested_at"))
-        self.daily.append(distinct.groupBy(*ACCOUNT_DAY).agg(*_fact_counts(), latest.alias("last_ingested_at")))
+        counts = _daily_counts(Lookup(touched, touched.columns).attach(stored, "inner"), "ingested_at")
+        self.daily.append(counts.withColumnRenamed("ingested_at", "last_ingested_at"))
+
+
+def _daily_counts(attempts: DataFrame, *times: str) -> DataFrame:
+    """The counts of each account-day, and its latest value of each of ``times``.
+
+    Repeats are removed in tasks of bounded size. An ordinary account-day is counted within one of them; only the
+    values of a busy one, which several tasks may have seen, are shuffled again.
+    """
+    needed = attempts.select("record_id", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY, *times)
+    facts = _facts(deal_by_key(needed, ACCOUNT_DAY, "record_id", "share"), "share", *times)
+    latest = [F.max(name).alias(name) for name in times]
+    distinct = facts.groupBy(*ACCOUNT_DAY, "share", "measure", "value").agg(*latest) if times else facts.distinct()
+    may_recur = F.isnotnull("share") & (F.col("measure") >= len(COUNTS) - len(DISTINCT_COUNTS))
+    parts = distinct.groupBy(*ACCOUNT_DAY, F.when(may_recur, F.col("value")).alias("recurring"))
+    totals = [F.expr(f"coalesce(sum(if(recurring IS NULL, {name}, least({name}, 1))), 0) AS {name}") for name in COUNTS]
+    return parts.agg(*_fact_counts(), *latest).groupBy(*ACCOUNT_DAY).agg(*totals, *latest)
 
 
 def _facts(attempts: DataFrame, *carried: str) -> DataFrame:
