@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.draws import DEFAULT_SEED, random_key
@@ -28,6 +28,7 @@ _CONTEXTS_PER_STRETCH = 64
 _ENDING_BYTES = 56
 # The alphabet keeps the endings of up to this many characters few, and each is shared by many windows.
 _SHORT_ENDING = 3
+_CHARACTERS_PER_SCAN = 2
 
 
 def sample_texts(
@@ -48,10 +49,10 @@ def sample_texts(
     tickets = [F.shiftrightunsigned(random_key(f"draft {step}", seed, "draft_id"), 1) for step in range(steps + 1)]
     if all_ascii and width <= _PACKED_WIDTH and distinct * _PACKED_BYTES <= broadcast_budget(spark):
         return drafts.withColumn("draft", _draw_in_tasks(windows, tickets, width))
-    stretch = _CONTEXTS_PER_STRETCH * total // distinct
-    started = _starting_contexts(drafts.withColumn("number", tickets[0] % total), windows, stretch)
+    draws = drafts.withColumn("number", tickets[0] % total)
     if count * (width + 1) * (_ENDING_BYTES + 2 * width + steps) <= broadcast_budget(spark):
-        return _extend_by_scans(materialize(started), windows, tickets[1:], width)
+        return _extend_by_scans(_start_by_scans(draws, windows, width), windows, tickets[1:], width)
+    started = _starting_contexts(draws, windows, _CONTEXTS_PER_STRETCH * total // distinct)
     return _extend_by_joins(started, windows, tickets[1:], width)
 
 
@@ -108,6 +109,22 @@ def _starting_contexts(draws: DataFrame, windows: DataFrame, stretch: int) -> Da
     return found.selectExpr("draft_id", "context AS draft")
 
 
+def _start_by_scans(draws: DataFrame, windows: DataFrame, width: int) -> DataFrame:
+    """Like ``_starting_contexts``, without sorting the windows: each scan finds a longer ending of every context.
+
+    After a scan, ``number`` counts only among the windows that have the ending found so far.
+    """
+    draws = draws.withColumn("draft", F.lit(""))
+    start = F.sum("windows").over(Window.partitionBy("draft").orderBy(F.reverse("ending"))) - F.col("windows")
+    for known in range(0, width, _CHARACTERS_PER_SCAN):
+        ends = f"right(context, {known}) AS draft", f"right(context, {known + _CHARACTERS_PER_SCAN}) AS ending"
+        near = windows.selectExpr(*ends, "windows").join(F.broadcast(draws), "draft", "left_semi")
+        placed = near.groupBy("draft", "ending").agg(F.sum("windows").alias("windows")).withColumn("start", start)
+        found = placed.join(F.broadcast(draws), "draft").where("number >= start AND number < start + windows")
+        draws = materialize(found.selectExpr("draft_id", "number - start AS number", "ending AS draft"))
+    return draws.drop("number")
+
+
 def _extend_by_scans(drafts: DataFrame, windows: DataFrame, tickets: list[Column], width: int) -> DataFrame:
     """The windows stay where they are. A step shuffles only the counts that follow the drafts' own endings."""
     short = min(_SHORT_ENDING, width)

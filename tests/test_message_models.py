@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.operators import metrics
+from sluicebox.operators import char_sampling, metrics, ordering
 from sluicebox.operators.char_sampling import sample_texts
 from sluicebox.operators.lookups import BROADCAST_SETTING
 from sluicebox.operators.splits import in_split, with_split
 from sluicebox.operators.text_classifier import calibrate, fit_naive_bayes
 from sluicebox.plans.messages import classifiers, filtering, intake, queries, rebalancing, training
+from sluicebox.scratch import materialize
 from sluicebox.sources.catalog import read_table, stream_table
 from sluicebox.sources.tables import load_table
 from sluicebox.streaming.runner import await_all
@@ -68,6 +69,23 @@ def test_both_routes_of_synthesis_give_the_same_rows(spark, tables, configure):
     assert_same_rows(rebalancing.synthesize_spam(lists), in_tasks)
 
 
+def test_few_drafts_from_a_large_model_store_its_windows_only_once(spark, configure, monkeypatch):
+    corpus = spark.range(1000).selectExpr("sha1(string(id % 900)) AS text")
+    in_tasks = rows_of(sample_texts(corpus, 20, 3))
+    stored = []
+
+    def store_and_count(rows):
+        rows = materialize(rows)
+        stored.append(rows.count())
+        return rows
+
+    configure(BROADCAST_SETTING, 20_000)
+    for module in (char_sampling, ordering):
+        monkeypatch.setattr(module, "materialize", store_and_count)
+    assert_same_rows(sample_texts(corpus, 20, 3), in_tasks)
+    assert stored[0] == 900 * 32 and sum(stored) < 2.5 * stored[0]
+
+
 def test_synthesis_fills_the_gap_between_the_classes(spark, tables):
     ham, spam = (row["messages"] for row in sorted(stated_result(queries.sms_class_balance, tables), key=str))
     synthetic = by_key(queries.spam_synthesize_to_parity(spark, tables), "synthetic_id")
