@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -196,6 +197,21 @@ def test_words_used_in_like_company_get_close_vectors(spark, configure, skipgram
     assert (units[:12] @ units[:12].T).min() > (units[:12] @ units[12:].T).max()
 
 
+def test_more_text_gets_more_skipgram_tasks_and_still_gives_close_vectors(spark, monkeypatch):
+    trainer = Mock(wraps=word_vectors.Word2Vec)
+    monkeypatch.setattr(word_vectors, "Word2Vec", trainer)
+    monkeypatch.setattr(word_vectors, "SKIPGRAM_USES_PER_TASK", 4000)
+    chance = random.Random(0)
+    subjects = [[f"{subject}{number}" for number in range(12)] for subject in "xy"]
+    for texts, tasks in ((1000, 2), (10_000, 20)):
+        lists = frame(spark, LISTS, [(i, 0, chance.choices(subjects[i % 2], k=8)) for i in range(texts)])
+        learned = by_key(word_vectors.learn_word_vectors(lists, skipgram=True), "token")
+        assert trainer.call_args.kwargs["numPartitions"] == tasks
+        vectors = np.array([learned[word]["embedding"] for word in subjects[0] + subjects[1]])
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        assert (units[:12] @ units[:12].T).min() > (units[:12] @ units[12:].T).max()
+
+
 def test_skipgram_fails_rather_than_giving_the_vectors_of_another_method(spark, configure):
     configure(BROADCAST_SETTING, 150)
     with pytest.raises(ValueError, match=BROADCAST_SETTING):
