@@ -12,14 +12,19 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from sluicebox.operators.slicing import in_slices
 
 EmbeddingModel = Callable[[str], Sequence[float]]
 LanguageModel = Callable[..., str]
 
 _REMEMBERED_TEXTS = 4096
+# Prompts and answers are long, so a task holds only this many of them as Python objects.
+_PROMPTS_AT_ONCE = 512
 
 
 class _Outcome(NamedTuple):
@@ -33,7 +38,7 @@ def embed(text: Column | str, model: EmbeddingModel) -> Column:
 
     A model with a method ``embed_many`` is asked for ``texts_per_call`` texts at once, and singly if that fails.
     """
-    return _model_column(model, "array<double>", partial(_Embedder, model))(text)
+    return _model_column(model, pa.list_(pa.float64()), partial(_Embedder, model))(text)
 
 
 def complete(prompt: Column | str, model: LanguageModel, parameters: Mapping[str, object]) -> Column:
@@ -46,7 +51,8 @@ def complete(prompt: Column | str, model: LanguageModel, parameters: Mapping[str
         # A lone surrogate, which JSON allows, would otherwise fail the whole batch on its way to Spark.
         return answer.encode(errors="replace").decode()
 
-    return _model_column(model, "string", lambda each: partial(each, partial(_attempt, call)))(prompt)
+    attempt = partial(_attempt, call)
+    return _model_column(model, pa.string(), lambda each: partial(each, attempt), _PROMPTS_AT_ONCE)(prompt)
 
 
 class _Embedder:
@@ -95,16 +101,17 @@ def _attempt(call: Callable, asked) -> _Outcome:
         return _Outcome(None, f"{type(error).__name__}: {error}", time.perf_counter() - started)
 
 
-def _model_column(model: Callable, output_type: str, make_caller: Callable) -> Callable:
+def _model_column(model: Callable, output: pa.DataType, make_caller: Callable, at_once: int | None = None) -> Callable:
     """A model that waits on a network says in ``concurrent_calls`` how many calls a task may have open."""
     threads = getattr(model, "concurrent_calls", 1)
+    outcome = pa.struct({"output": output, "error": pa.string(), "elapsed_s": pa.float64()})
 
-    @F.pandas_udf(f"output {output_type}, error string, elapsed_s double")
-    def model_call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(from_arrow_type(outcome))
+    def model_call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with ThreadPoolExecutor(threads) as pool:
             call_all = make_caller(pool.map if threads > 1 else map)
-            for texts in batches:
-                yield pd.DataFrame(list(call_all(texts.tolist())), columns=_Outcome._fields)
+            for texts in in_slices(batches, at_once):
+                yield pa.array(list(call_all(texts.to_pylist())), outcome, from_pandas=True)
 
     # Spark may evaluate a deterministic expression once per use.
     return model_call.asNondeterministic()

@@ -18,6 +18,7 @@ from sluicebox.operators.cosine_blocks import best_hits, contenders, keep_best,
 from sluicebox.operators.lookups import broadcast_if_small, fits_broadcast
 from sluicebox.operators.ordering import top_per_group
 from sluicebox.operators.partitioning import spread
+from sluicebox.operators.slicing import in_slices
 from sluicebox.operators.vector_cells import Cells
 from sluicebox.scratch import materialize
 
@@ -28,6 +29,7 @@ EXACT = Cells()
 
 _HIT_SCHEMA = "query bigint, id bigint, similarity double"
 _MATCHES_TYPE = "array<struct<id: bigint, similarity: double>>"
+_QUERIES_AT_ONCE = 1024
 
 # Per cell, the ids and unit vectors that lie in it.
 Index = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -62,13 +64,18 @@ class CosineSearch:
 
     def _match(self, vector: Column) -> Column:
         index, cells, k, decimals = self._index, self.cells, self.k, self.decimals
+        # Learned cells already cut a batch into small blocks.
+        at_once = None if cells.centres else _QUERIES_AT_ONCE
 
-        @F.arrow_udf(_MATCHES_TYPE)
-        def match(vectors: pa.Array) -> pa.Array:
+        def search(vectors: pa.Array) -> pa.Array:
             hits = _search_index(np.arange(len(vectors)), vectors, index.value, cells, k, decimals)
             starts = np.searchsorted(hits["query"], np.arange(len(vectors) + 1))
             return pa.ListArray.from_arrays(starts, to_arrow(hits).select(["id", "similarity"]).to_struct_array())
 
+        @F.arrow_udf(_MATCHES_TYPE)
+        def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(search, in_slices(batches, at_once))
+
         # Marked so that Spark never copies the search into a filter that it infers.
         return match.asNondeterministic()(vector)
 

@@ -1,6 +1,6 @@
 """Rewriting arrays of keys, such as token lists, through a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sluicebox.operators.lookups import Lookup
+from sluicebox.operators.slicing import in_slices
 
 # Wider values, repeated in every row of a batch, could exceed what one Arrow array holds.
 _WIDEST_IN_PLACE = 16 * 2**10
+# The wider the values, the fewer rows are rewritten at once: one value for each of them fits this many bytes.
+_SLICE_BYTES = 4 * 2**20
 
 
 class Translation(Lookup):
@@ -47,9 +50,9 @@ class Translation(Lookup):
         shared = self.table.sparkSession.sparkContext.broadcast(
             (pd.Index(entries["_key"].to_numpy()), entries["_value"].combine_chunks())
         )
+        rows_at_once = _SLICE_BYTES // max(self.widest_row, 1)
 
-        @F.arrow_udf(ArrayType(self.table.schema["_value"].dataType))
-        def translate(lists: pa.Array) -> pa.Array:
+        def rewrite(lists: pa.Array) -> pa.Array:
             (index, values), keys = shared.value, lists.flatten().dictionary_encode()
             places = index.get_indexer(keys.dictionary.to_numpy(zero_copy_only=False))
             outcomes = values.take(pa.array(places, mask=places < 0))
@@ -60,5 +63,9 @@ class Translation(Lookup):
             starts = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
             return pa.ListArray.from_arrays(found_before[starts], translated.drop_null())
 
+        @F.arrow_udf(ArrayType(self.table.schema["_value"].dataType))
+        def translate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(rewrite, in_slices(batches, rows_at_once))
+
         # Marked so that Spark never copies the call into a filter that it infers.
         return translate.asNondeterministic()

@@ -50,6 +50,13 @@ def test_translation_keeps_order_repeats_and_empty_lists(spark, table):
     assert [translated[key]["items"] for key in (1, 2, 3, 4)] == [["value 9", "value 2", "value 9"], [], [], []]
 
 
+def test_wide_values_keep_their_rows_across_slices(spark):
+    wide = spark.range(8).selectExpr("id", "repeat(string(id), if(id = 7, 16000, 1))")
+    lists = spark.range(0, 1000, 1, 1).selectExpr("id", "array(id % 7, -1, id % 3) AS items")
+    expected = [{"id": i, "items": [str(i % 7), str(i % 3)]} for i in range(1000)]
+    assert_same_rows(Translation(wide).apply(lists, "items"), expected)
+
+
 def test_the_size_check_sees_inside_nested_values(spark, configure):
     configure(BROADCAST_SETTING, 10_000)
     nested = "array(named_struct('words', array(repeat('x', {}))))"

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import sys
 import urllib.error
 import urllib.request
 import uuid
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 
 from sluicebox.operators.cell_learning import learn_cells
-from sluicebox.operators.inference import embed
+from sluicebox.operators.inference import complete, embed
 from sluicebox.operators.lookups import BROADCAST_SETTING
 from sluicebox.operators.neighbours import TILE_SETTING, CosineSearch
 from sluicebox.plans.playbooks import advice, embeddings, knowledge, queries
@@ -277,3 +278,22 @@ def test_a_refusal_is_not_retried(service, reply, error):
     with pytest.raises(error):
         HostedEmbeddingModel("https://models.example")("text")
     assert len(requests) == 1
+
+
+def test_a_task_holds_few_prompts_and_answers_at_once(spark):
+    def count_live_objects(prompt: str) -> str:
+        return f"{prompt} {sys.getallocatedblocks()}"
+
+    prompts = spark.range(0, 10_000, 1, 1).selectExpr("string(id) AS prompt")
+    rows = rows_of(prompts.select("prompt", complete("prompt", count_live_objects, {}).alias("call")))
+    echoed, live = zip(*(row["call"]["output"].split() for row in rows))
+    assert list(echoed) == [row["prompt"] for row in rows] == [str(number) for number in range(10_000)]
+    assert max(map(int, live)) - int(live[0]) < 10_000
+
+
+def test_answers_do_not_depend_on_where_a_batch_is_sliced(spark, configure):
+    adviser = advice.Adviser(playbooks_with(spark, awkward_vectors(30, 1)))
+    questions = questions_with(spark, awkward_vectors(2500, 2)).coalesce(1)
+    sliced = rows_of(adviser.answers(questions, EchoLanguageModel()).drop("elapsed_s"))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    assert_same_rows(adviser.answers(questions, EchoLanguageModel()).drop("elapsed_s"), sliced)
