@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from sluicebox.operators.partitioning import TASK_ROWS_SETTING
 from sluicebox.plans.logons import baselines, detector, evidence, exports, hunt, queries, rollup
 from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, FEATURES, Z_SCORES
 from sluicebox.sources.catalog import read_table, stream_table
@@ -273,3 +274,34 @@ def test_the_projection_applies_the_components_to_the_standardised_rows(spark, t
         for key, row in scaled.items()
     ]
     assert_same_rows(queries.logon_pca_projection(spark, tables), expected)
+
+
+@pytest.fixture
+def busy_tables(spark, tmp_path):
+    """One account-day holds half of 4,000 logons, and every tenth record comes twice."""
+    codes = [4625 if i % 5 == 0 else 4624 for i in range(4000)]
+    busy = [event(i, 0, None, codes[i], f"pc{i % 301}") for i in range(2000)]
+    others = [event(i, i % 7, f"user{math.isqrt(i - 2000)}", codes[i], f"pc{i % 11}") for i in range(2000, 4000)]
+    rows = [*busy, *others]
+    deliver(make_table(spark, "logon_events", rows + rows[::10]), tmp_path / "logon_events.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def task_sizes(configure, monkeypatch):
+    """Asks for tasks of 200 rows, and gathers how many logons each task has to rid of repeats."""
+    configure(TASK_ROWS_SETTING, 200)
+    sizes, facts = [], rollup._facts
+
+    def measured(attempts, *carried):
+        sizes.extend(size for _, size in attempts.groupBy(F.spark_partition_id()).count().collect())
+        return facts(attempts, *carried)
+
+    monkeypatch.setattr(rollup, "_facts", measured)
+    return sizes
+
+
+def test_the_rollup_counts_a_busy_account_exactly_in_small_tasks(spark, busy_tables, task_sizes):
+    result = queries.logon_daily_rollup(spark, busy_tables)
+    assert_same_rows(result, stated_result(queries.logon_daily_rollup, busy_tables))
+    assert sum(task_sizes) == 4400 and max(task_sizes) < 500
