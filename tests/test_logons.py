@@ -305,3 +305,11 @@ def test_the_rollup_counts_a_busy_account_exactly_in_small_tasks(spark, busy_tab
     result = queries.logon_daily_rollup(spark, busy_tables)
     assert_same_rows(result, stated_result(queries.logon_daily_rollup, busy_tables))
     assert sum(task_sizes) == 4400 and max(task_sizes) < 500
+
+
+def test_the_hunt_rolls_its_events_up_in_small_tasks(spark, busy_tables, task_sizes):
+    shown = [*ACCOUNT_DAY, "failed_logons", "successful_logons"]
+    days = stated_result(queries.logon_daily_rollup, busy_tables)
+    active = [{name: day[name] for name in shown} for day in days if day["successful_logons"]]
+    assert_same_rows(queries.logon_hunt_from_events(spark, busy_tables).select(*shown), active)
+    assert sum(task_sizes) == 4400 and max(task_sizes) < 500
