@@ -313,3 +313,10 @@ def test_the_hunt_rolls_its_events_up_in_small_tasks(spark, busy_tables, task_si
     active = [{name: day[name] for name in shown} for day in days if day["successful_logons"]]
     assert_same_rows(queries.logon_hunt_from_events(spark, busy_tables).select(*shown), active)
     assert sum(task_sizes) == 4400 and max(task_sizes) < 500
+
+
+def test_evidence_does_not_depend_on_the_size_of_the_tasks(spark, busy_tables, task_sizes, configure):
+    from_small_tasks = rows_of(queries.logon_outlier_evidence(spark, busy_tables))
+    assert from_small_tasks and max(task_sizes) < 500
+    configure(TASK_ROWS_SETTING, 100_000)
+    assert_same_rows(queries.logon_outlier_evidence(spark, busy_tables), from_small_tasks)
