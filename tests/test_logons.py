@@ -320,3 +320,15 @@ def test_evidence_does_not_depend_on_the_size_of_the_tasks(spark, busy_tables, t
     assert from_small_tasks and max(task_sizes) < 500
     configure(TASK_ROWS_SETTING, 100_000)
     assert_same_rows(queries.logon_outlier_evidence(spark, busy_tables), from_small_tasks)
+
+
+def test_a_merge_recounts_a_busy_account_in_small_tasks(spark, tmp_path, busy_tables, task_sizes):
+    events = read_table(spark, busy_tables, "logon_events")
+    store = rollup.RollupStore(spark, str(tmp_path / "store"))
+    for remainder in (0, 1):
+        store.merge(events.where(F.col("record_id") % 2 == remainder))
+    merged = store.daily.read()
+    assert_same_rows(merged.drop("last_ingested_at"), stated_result(queries.logon_daily_rollup, busy_tables))
+    arrivals = rollup.logons(events).groupBy(*ACCOUNT_DAY).agg(F.max("ingested_at").alias("last_ingested_at"))
+    assert_same_rows(merged.select(*arrivals.columns), arrivals)
+    assert max(task_sizes) < 500
