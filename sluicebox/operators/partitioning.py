@@ -34,21 +34,31 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
-def deal_by_key(rows: DataFrame, keys: Sequence[str], split_on: str, name: str) -> DataFrame:
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks of bounded size it takes to hold that many rows; at least one per core."""
+    return max(math.ceil(rows / _task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
+def deal_by_key(rows: DataFrame, keys: Sequence[str], split_on: str, name: str) -> tuple[DataFrame, int]:
     """Shuffle the rows by ``keys`` into tasks of bounded size, as many as it takes. ``rows`` is read twice.
 
     A crowded key is cut into shares, numbered in the new column ``name``; its rows that are equal in ``split_on``
     stay together. ``name`` is null where a key stays whole. Grouping by ``keys`` and ``name`` needs no new shuffle.
+    Returns the rows, and how many of them lie in shares.
     """
     spark = rows.sparkSession
-    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), _KEY_BUCKETS))
     sizes = materialize(bucketed.groupBy("_bucket").count())
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    shares = sizes.select("_bucket", F.ceil(F.col("count") * _SHARES_PER_TASK / task_rows).alias("_shares"))
-    marked = bucketed.join(F.broadcast(shares.where("_shares > 1")), "_bucket", "left")
+    shares = sizes.withColumn("_shares", F.ceil(F.col("count") * _SHARES_PER_TASK / _task_rows(spark)))
+    is_crowded = F.col("_shares") > 1
+    total, crowded = shares.agg(F.sum("count"), F.sum(F.when(is_crowded, F.col("count")))).first()
+    marked = bucketed.join(F.broadcast(shares.where(is_crowded).drop("count")), "_bucket", "left")
     cut = marked.select(*rows.columns, F.pmod(F.xxhash64(split_on), "_shares").alias(name))
-    return cut.repartition(max(math.ceil(total / task_rows), spark.sparkContext.defaultParallelism), *keys, name)
+    return cut.repartition(task_count(spark, total or 0), *keys, name), crowded or 0
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
 def _bytes_per_scan_task(spark: SparkSession) -> int:

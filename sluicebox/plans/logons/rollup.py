@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.times import SECONDS_PER_DAY, utc_date
 from sluicebox.operators.lookups import Lookup
-from sluicebox.operators.partitioning import deal_by_key
+from sluicebox.operators.partitioning import deal_by_key, task_count
 from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, DISTINCT_COUNTS
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
@@ -26,6 +26,7 @@ LOGON_FAILED = 4625
 HISTORY_DAYS = 21
 # A theta sketch of 2^14 entries is exact up to that many values and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
+_FACTS_PER_LOGON = 1 + len(DISTINCT_COUNTS)
 
 
 def logons(events: DataFrame) -> DataFrame:
@@ -115,17 +116,34 @@ class RollupStore:
 def _daily_counts(attempts: DataFrame, *times: str) -> DataFrame:
     """The counts of each account-day, and its latest value of each of ``times``.
 
-    Repeats are removed in tasks of bounded size. An ordinary account-day is counted within one of them; only the
-    values of a busy one, which several tasks may have seen, are shuffled again.
+    Every step runs in tasks of bounded size. An ordinary account-day is shuffled once and counted within one of them.
+    Only a busy one, whose values several tasks may have seen, is dealt again by value, and its parts are added up.
     """
     needed = attempts.select("record_id", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY, *times)
-    facts = _facts(deal_by_key(needed, ACCOUNT_DAY, "record_id", "share"), "share", *times)
+    dealt, busy_logons = deal_by_key(needed, ACCOUNT_DAY, "record_id", "share")
+    facts = _facts(dealt, "share", *times)
     latest = [F.max(name).alias(name) for name in times]
-    distinct = facts.groupBy(*ACCOUNT_DAY, "share", "measure", "value").agg(*latest) if times else facts.distinct()
-    may_recur = F.isnotnull("share") & (F.col("measure") >= len(COUNTS) - len(DISTINCT_COUNTS))
-    parts = distinct.groupBy(*ACCOUNT_DAY, F.when(may_recur, F.col("value")).alias("recurring"))
-    totals = [F.expr(f"coalesce(sum(if(recurring IS NULL, {name}, least({name}, 1))), 0) AS {name}") for name in COUNTS]
-    return parts.agg(*_fact_counts(), *latest).groupBy(*ACCOUNT_DAY).agg(*totals, *latest)
+    ordinary = _share_counts(facts.where("share IS NULL"), latest)
+    if not busy_logons:
+        return ordinary
+
+    spark = attempts.sparkSession
+    tasks = task_count(spark, busy_logons * _FACTS_PER_LOGON)
+    # Each share sends a value once, so even one that all logons have does not crowd a task.
+    busy = _distinct_facts(facts.where("share IS NOT NULL"), latest)
+    by_value = busy.withColumn("share", F.pmod(F.xxhash64("value"), tasks)).repartition(tasks, *ACCOUNT_DAY, "share")
+    parts = _share_counts(by_value, latest).repartition(task_count(spark, busy_logons), *ACCOUNT_DAY)
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTS]
+    return ordinary.unionByName(parts.groupBy(*ACCOUNT_DAY).agg(*totals, *latest))
+
+
+def _share_counts(facts: DataFrame, latest: list[Column]) -> DataFrame:
+    """One row of counts per share of an account-day. Facts that are dealt by share need no shuffle for this."""
+    return _distinct_facts(facts, latest).groupBy(*ACCOUNT_DAY, "share").agg(*_fact_counts(), *latest).drop("share")
+
+
+def _distinct_facts(facts: DataFrame, latest: list[Column]) -> DataFrame:
+    return facts.groupBy(*ACCOUNT_DAY, "share", "measure", "value").agg(*latest) if latest else facts.distinct()
 
 
 def _facts(attempts: DataFrame, *carried: str) -> DataFrame:

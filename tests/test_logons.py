@@ -332,3 +332,17 @@ def test_a_merge_recounts_a_busy_account_in_small_tasks(spark, tmp_path, busy_ta
     arrivals = rollup.logons(events).groupBy(*ACCOUNT_DAY).agg(F.max("ingested_at").alias("last_ingested_at"))
     assert_same_rows(merged.select(*arrivals.columns), arrivals)
     assert max(task_sizes) < 500
+
+
+def shuffle_widths(rows) -> list[int]:
+    return [int(width) for width in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", physical_plan(rows))]
+
+
+def test_every_shuffle_of_the_rollup_is_as_wide_as_its_logons_need(spark, busy_tables, configure):
+    configure(TASK_ROWS_SETTING, 200)
+    counts = rollup.daily_rollup(read_table(spark, busy_tables, "logon_events"))
+    assert min(shuffle_widths(counts)) >= 2200 / 200
+
+
+def test_ordinary_accounts_are_rolled_up_with_one_shuffle(all_events):
+    assert len(shuffle_widths(rollup.daily_rollup(all_events))) == 1
