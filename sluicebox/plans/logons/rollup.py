@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluicebox.functions.times import SECONDS_PER_DAY, utc_date
 from sluicebox.operators.lookups import Lookup
 from sluicebox.operators.partitioning import deal_by_key, task_count
-from sluicebox.plans.logons.columns import ACCOUNT_DAY, COUNTS, DISTINCT_COUNTS
+from sluicebox.plans.logons.columns import ACCOUNT, ACCOUNT_DAY, COUNTS, DISTINCT_COUNTS
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
 from sluicebox.streaming.runner import DRAIN, Pace, first_arrivals, start_appends, thinned
@@ -116,11 +116,12 @@ class RollupStore:
 def _daily_counts(attempts: DataFrame, *times: str) -> DataFrame:
     """The counts of each account-day, and its latest value of each of ``times``.
 
-    Every step runs in tasks of bounded size. An ordinary account-day is shuffled once and counted within one of them.
+    Every step runs in tasks of bounded size. An ordinary account is shuffled once and counted within one of them.
+    So its days are stored together, and a task that takes baselines from them holds few accounts rather than most.
     Only a busy one, whose values several tasks may have seen, is dealt again by value, and its parts are added up.
     """
     needed = attempts.select("record_id", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY, *times)
-    dealt, busy_logons = deal_by_key(needed, ACCOUNT_DAY, "record_id", "share")
+    dealt, busy_logons = deal_by_key(needed, ACCOUNT, "record_id", "share")
     facts = _facts(dealt, "share", *times)
     latest = [F.max(name).alias(name) for name in times]
     ordinary = _share_counts(facts.where("share IS NULL"), latest)

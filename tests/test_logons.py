@@ -346,3 +346,11 @@ def test_every_shuffle_of_the_rollup_is_as_wide_as_its_logons_need(spark, busy_t
 
 def test_ordinary_accounts_are_rolled_up_with_one_shuffle(all_events):
     assert len(shuffle_widths(rollup.daily_rollup(all_events))) == 1
+
+
+def test_the_hunt_stores_the_days_of_an_ordinary_account_together(spark, tmp_path, busy_tables, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hunt.hunt_from_events(read_table(spark, busy_tables, "logon_events"), str(tmp_path / "hunt"))
+    places = load_table(spark, f"{tmp_path}/hunt/daily").select("dst_user", F.input_file_name()).distinct()
+    users, files = zip(*places.collect())
+    assert len(set(files)) > 1 and len(users) == len(set(users))
