@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.lookups import Lookup
 from sluicebox.operators.ordering import running_total
+from sluicebox.operators.partitioning import task_count
 from sluicebox.plans.logons.columns import ACCOUNT, ACCOUNT_DAY
 from sluicebox.plans.logons.rollup import HISTORY_DAYS, LOGON_SUCCEEDED, last_days, logons
 from sluicebox.scratch import materialize, store
@@ -34,7 +35,7 @@ def gather_evidence(events: DataFrame, flagged: DataFrame, output: str, days: in
     attempts = attempts.select(account, "log_date", "event_time", "record_id", succeeded, *_NOVELTIES.values())
     history = store(Lookup(flagged.select("account").distinct(), ["account"]).attach(attempts, "inner"))
     on_flagged_day = Lookup(flagged.select(*_DAY), _DAY)
-    of_the_day = materialize(on_flagged_day.attach(history.drop("computer"), "inner").distinct())
+    of_the_day = materialize(_each_record_once(on_flagged_day.attach(history.drop("computer"), "inner")))
 
     evidence = flagged
     new_values = _new_values(history, on_flagged_day)
@@ -50,6 +51,11 @@ def gather_evidence(events: DataFrame, flagged: DataFrame, output: str, days: in
     return save_table(evidence, output)
 
 
+def _each_record_once(attempts: DataFrame) -> DataFrame:
+    """Few records repeat, so a task holds nearly all that it reads. They are dealt into tasks of bounded size first."""
+    return attempts.repartition(task_count(attempts.sparkSession, attempts.count()), "record_id").distinct()
+
+
 def _history_days(history: DataFrame) -> DataFrame:
     earlier = F.row_number().over(Window.partitionBy("account").orderBy("log_date")) - 1
     return history.select(*_DAY).distinct().withColumn("history_days", earlier)

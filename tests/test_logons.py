@@ -354,3 +354,20 @@ def test_the_hunt_stores_the_days_of_an_ordinary_account_together(spark, tmp_pat
     places = load_table(spark, f"{tmp_path}/hunt/daily").select("dst_user", F.input_file_name()).distinct()
     users, files = zip(*places.collect())
     assert len(set(files)) > 1 and len(users) == len(set(users))
+
+
+def test_evidence_removes_the_repeats_of_a_busy_day_in_small_tasks(spark, tmp_path, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, 200)
+    sizes, failure_runs = [], evidence._failure_runs
+
+    def measured(attempts):
+        sizes.extend(size for _, size in attempts.groupBy(F.spark_partition_id()).count().collect())
+        return failure_runs(attempts)
+
+    monkeypatch.setattr(evidence, "_failure_runs", measured)
+    rows = [event(i, 0, code=4624 if i == 1500 else 4625) for i in range(2000)]
+    events = make_table(spark, "logon_events", rows + rows[::10])
+    flagged = rollup.logons(events).select(*ACCOUNT_DAY).distinct()
+    (found,) = evidence.gather_evidence(events, flagged, str(tmp_path)).collect()
+    assert found.failures_before_success == 1500
+    assert sum(sizes) == 2000 and max(sizes) < 300
