@@ -371,3 +371,13 @@ def test_evidence_removes_the_repeats_of_a_busy_day_in_small_tasks(spark, tmp_pa
     (found,) = evidence.gather_evidence(events, flagged, str(tmp_path)).collect()
     assert found.failures_before_success == 1500
     assert sum(sizes) == 2000 and max(sizes) < 300
+
+
+def test_every_shuffle_of_a_recount_is_as_wide_as_its_logons_need(spark, tmp_path, busy_tables, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, 200)
+    store, recounts = rollup.RollupStore(spark, str(tmp_path / "store")), []
+    monkeypatch.setattr(store.daily, "append", recounts.append)
+    store.merge(read_table(spark, busy_tables, "logon_events"))
+    (counts,) = recounts
+    assert min(shuffle_widths(counts)) >= 2200 / 200
+    assert_same_rows(counts.drop("last_ingested_at"), stated_result(queries.logon_daily_rollup, busy_tables))
