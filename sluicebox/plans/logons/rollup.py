@@ -7,7 +7,7 @@ only partial counts meet under the account's key.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,8 @@ HISTORY_DAYS = 21
 # A theta sketch of 2^14 entries is exact up to that many values and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 _FACTS_PER_LOGON = 1 + len(DISTINCT_COUNTS)
+# A load's account-days are hashed into slots, so the list that every task holds stays small however large the load.
+_ACCOUNT_DAY_SLOTS = 2**18
 
 
 def logons(events: DataFrame) -> DataFrame:
@@ -90,7 +92,8 @@ class RollupStore:
 
     Distinct counts cannot be added up, so the logons are also kept in a ledger, partitioned by day. A merge
     adds the records that the ledger lacks, and counts the account-days of its load afresh. Both steps may be
-    repeated, so a load can be applied again whether or not the first attempt finished.
+    repeated, so a load can be applied again whether or not the first attempt finished. Both run in tasks of
+    bounded size, however large the load and the ledger are.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -100,30 +103,48 @@ class RollupStore:
     def merge(self, events: DataFrame) -> None:
         load = logons(events).select("record_id", "ingested_at", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY)
         self.ledger.schema = load.schema
-        # A hash also matches null names. Should two collide, an untouched row is rewritten as it was.
-        account_day = F.xxhash64(*ACCOUNT_DAY).alias("account_day")
-        touched = materialize(load.select("log_date", account_day).distinct())
-        on_touched_day = F.col("log_date").isin(touched.agg(F.collect_set("log_date")).first()[0])
+        days, size = load.agg(F.collect_set("log_date"), F.count("*")).first()
+        on_touched_day = F.col("log_date").isin(days)
+        earlier = self.ledger.read().where(on_touched_day)
+        self.ledger.append(_unseen(load, earlier, task_count(load.sparkSession, size + earlier.count())))
 
-        seen = self.ledger.read().where(on_touched_day).select("record_id")
-        self.ledger.append(load.join(seen, "record_id", "left_anti").hint("rebalance", "log_date"))
+        # A hash also matches null names. An account-day that merely shares a slot is counted, but not written.
+        slot = F.pmod(F.xxhash64(*ACCOUNT_DAY), _ACCOUNT_DAY_SLOTS).alias("slot")
+        touched = Lookup(materialize(load.select(slot).distinct()), ["slot"])
+        stored = touched.attach(earlier.select("*", slot), "inner")
+        counts = _daily_counts(_together(load.where(on_touched_day), stored), "ingested_at", "in_load")
+        self.daily.append(counts.where("in_load").drop("in_load").withColumnRenamed("ingested_at", "last_ingested_at"))
 
-        stored = self.ledger.read().where(on_touched_day).select("*", account_day)
-        counts = _daily_counts(Lookup(touched, touched.columns).attach(stored, "inner"), "ingested_at")
-        self.daily.append(counts.withColumnRenamed("ingested_at", "last_ingested_at"))
 
+def _unseen(load: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """The logons of the load whose records are not stored yet, in tasks that each cover few days and so few files.
 
-def _daily_counts(attempts: DataFrame, *times: str) -> DataFrame:
-    """The counts of each account-day, and its latest value of each of ``times``.
+    An anti join would leave its size to Spark, which judges the stored ids by their compressed files and may hand
+    millions of them to every task.
+    """
+    record = ("log_date", "record_id")
+    rows = _together(load, stored.select(*record)).repartitionByRange(tasks, *record)
+    is_new = F.min("in_load").over(Window.partitionBy(*record))
+    return rows.withColumn("is_new", is_new).where("is_new").select(*load.columns)
+
+
+def _together(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of both, told apart by ``in_load``."""
+    loaded = load.withColumn("in_load", F.lit(True))
+    return loaded.unionByName(stored.withColumn("in_load", F.lit(False)), allowMissingColumns=True)
+
+
+def _daily_counts(attempts: DataFrame, *carried: str) -> DataFrame:
+    """The counts of each account-day, and its greatest value of each of ``carried``.
 
     Every step runs in tasks of bounded size. An ordinary account is shuffled once and counted within one of them.
     So its days are stored together, and a task that takes baselines from them holds few accounts rather than most.
     Only a busy one, whose values several tasks may have seen, is dealt again by value, and its parts are added up.
     """
-    needed = attempts.select("record_id", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY, *times)
+    needed = attempts.select("record_id", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY, *carried)
     dealt, busy_logons = deal_by_key(needed, ACCOUNT, "record_id", "share")
-    facts = _facts(dealt, "share", *times)
-    latest = [F.max(name).alias(name) for name in times]
+    facts = _facts(dealt, "share", *carried)
+    latest = [F.max(name).alias(name) for name in carried]
     ordinary = _share_counts(facts.where("share IS NULL"), latest)
     if not busy_logons:
         return ordinary

@@ -381,3 +381,26 @@ def test_every_shuffle_of_a_recount_is_as_wide_as_its_logons_need(spark, tmp_pat
     (counts,) = recounts
     assert min(shuffle_widths(counts)) >= 2200 / 200
     assert_same_rows(counts.drop("last_ingested_at"), stated_result(queries.logon_daily_rollup, busy_tables))
+
+
+def test_a_merge_finds_its_new_records_in_small_tasks(spark, tmp_path, busy_tables, configure, monkeypatch):
+    events = read_table(spark, busy_tables, "logon_events")
+    store, additions = rollup.RollupStore(spark, str(tmp_path / "store")), []
+    store.merge(events.where("record_id % 4 = 0"))
+    configure(TASK_ROWS_SETTING, 200)
+    monkeypatch.setattr(store.ledger, "append", additions.append)
+    store.merge(events)
+    (added,) = additions
+    assert_same_rows(added.select("record_id"), events.where("record_id % 4 > 0").select("record_id"))
+    assert max(size for _, size in added.groupBy(F.spark_partition_id()).count().collect()) < 300
+    assert "Broadcast" not in physical_plan(added)
+
+
+def test_a_merge_leaves_account_days_alone_that_only_share_a_slot_with_its_load(spark, tmp_path, monkeypatch, loads):
+    monkeypatch.setattr(rollup, "_ACCOUNT_DAY_SLOTS", 1)
+    store = rollup.RollupStore(spark, str(tmp_path))
+    store.merge(loads[0])
+    store.merge(make_table(spark, "logon_events", [event(3, 0, user=None), event(11, 0, user=None)]))
+    written = spark.read.parquet(store.daily.live_folders()[-1])
+    assert written.select("dst_user", *COUNTS).collect() == [(None, 0, 2, 1, 0, 0, 0)]
+    assert dict(store.daily.read().select("dst_user", "successful_logons").collect()) == {"ann": 1, None: 2}
