@@ -18,8 +18,10 @@ from sluicebox.scratch import materialize
 VECTOR_SIZE = 100
 CONTEXT_WINDOW = 20
 MIN_COUNT = 200
-# Uses of vocabulary words that one skip-gram task trains on: enough to learn from, and a bound on its time.
+# Uses of vocabulary words that one skip-gram task trains on: a bound on the text it holds.
 SKIPGRAM_USES_PER_TASK = 2_000_000
+# Updates of single weights that one skip-gram task makes: enough to learn from, and a bound on its time.
+SKIPGRAM_UPDATES_PER_TASK = 5_000_000_000
 
 # Spark compiles an aggregation of this many sums; one of a hundred it would interpret.
 _SUMS_PER_BLOCK = 25
@@ -41,7 +43,7 @@ def learn_word_vectors(
     The vectors come from co-occurrence counts, which need no shared model and suit any vocabulary.
     ``skipgram`` trains Word2Vec instead, and fails if its two weight matrices exceed the broadcast budget. It
     averages the results of ``skipgram_tasks`` tasks, so use only as many as leave each enough text to learn from.
-    By default their number grows with the text, and does not depend on the cluster.
+    By default their number grows with the work of training, and does not depend on the cluster.
     """
     texts = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), "tokens"))
     counts = texts.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
@@ -53,7 +55,7 @@ def learn_word_vectors(
     if skipgram and 2 * _FLOAT_BYTES * size * words > broadcast_budget(texts.sparkSession):
         raise ValueError(f"Skip-gram weights for {words} words exceed {BROADCAST_SETTING}; raise that or min_count")
     if skipgram:
-        tasks = skipgram_tasks or max(math.ceil(uses / SKIPGRAM_USES_PER_TASK), _FEWEST_SKIPGRAM_TASKS)
+        tasks = skipgram_tasks or _skipgram_task_count(texts, vocabulary, uses, size, window)
         vectors = _skipgram_vectors(texts, tasks, size, window, min_count, seed)
     else:
         vectors = _project(_context_weights(texts, vocabulary.select("token"), window), size, seed)
@@ -100,6 +102,23 @@ def _vector_size(vectors: DataFrame) -> int:
     return vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 0
 
 
+def _skipgram_task_count(texts: DataFrame, vocabulary: DataFrame, uses: int, size: int, window: int) -> int:
+    """How many tasks it takes to bound both the text and the work of each.
+
+    Every pair of a word and a neighbour updates ``size`` weights for each bit of the word's Huffman code. So one use
+    costs more in a longer text and in a larger vocabulary.
+    """
+    marks = Translation(vocabulary.select("token", F.lit(True))).apply(texts, "tokens")
+    known = F.size("tokens").cast("long")
+    # A use reaches 1 to ``window`` places to either side, at random: ``window + 1`` neighbours on average.
+    pairs = marks.agg(F.sum(known * F.least(known - 1, F.lit(window + 1)))).first()[0]
+    # The mean length of the codes is within one bit of the words' entropy.
+    share = F.col("occurrences") / uses
+    bits = max(vocabulary.agg(F.sum(-share * F.log2(share))).first()[0], 1)
+    by_work = math.ceil(pairs * bits * size / SKIPGRAM_UPDATES_PER_TASK)
+    return max(by_work, math.ceil(uses / SKIPGRAM_USES_PER_TASK), _FEWEST_SKIPGRAM_TASKS)
+
+
 def _skipgram_vectors(texts: DataFrame, tasks: int, size: int, window: int, min_count: int, seed: int) -> DataFrame:
     trainer = Word2Vec(
         inputCol="tokens",

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import product
 from unittest.mock import Mock
 
@@ -212,6 +213,30 @@ def test_more_text_gets_more_skipgram_tasks_and_still_gives_close_vectors(spark,
         assert (units[:12] @ units[:12].T).min() > (units[:12] @ units[12:].T).max()
 
 
+@pytest.mark.parametrize(
+    ("length", "words", "options", "tasks"),
+    [
+        pytest.param(4, 1000, {}, 2, id="short texts"),
+        pytest.param(100, 1000, {}, 5, id="long texts"),
+        pytest.param(100, 50, {}, 3, id="few words"),
+        pytest.param(100, 1000, {"window": 40}, 9, id="wide window"),
+        pytest.param(100, 1000, {"size": 300}, 13, id="long vectors"),
+        pytest.param(100, 1000, {"skipgram_tasks": 1}, 1, id="chosen by the caller"),
+    ],
+)
+def test_equally_much_text_gets_more_skipgram_tasks_if_it_is_more_work(
+    spark, monkeypatch, length, words, options, tasks
+):
+    # Only the sharing of the work is under test, so the trainer makes no pass over the million uses.
+    trainer = Mock(wraps=partial(word_vectors.Word2Vec, maxIter=0))
+    monkeypatch.setattr(word_vectors, "Word2Vec", trainer)
+    text = f"transform(sequence(id, id + {length - 1}), use -> 'w' || use % {words}) AS tokens"
+    lists = spark.range(0, 1_000_000, length).selectExpr(text)
+    learned = word_vectors.learn_word_vectors(lists, skipgram=True, **options)
+    assert trainer.call_args.kwargs["numPartitions"] == tasks
+    assert learned.dropna().count() == words
+
+
 def test_skipgram_fails_rather_than_giving_the_vectors_of_another_method(spark, configure):
     configure(BROADCAST_SETTING, 150)
     with pytest.raises(ValueError, match=BROADCAST_SETTING):
