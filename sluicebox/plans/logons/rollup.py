@@ -83,7 +83,8 @@ class RollupStream:
         measure = (F.col("event_code") == LOGON_SUCCEEDED).cast("int").alias("measure")
         records = first_arrivals(attempts.select("record_id", *ACCOUNT_DAY, measure), ["record_id"], pace)
         values = _facts(attempts).where(F.col("measure") >= len(COUNTS) - len(DISTINCT_COUNTS))
-        facts = records.drop("record_id").union(first_arrivals(thinned(values), values.columns, pace).drop("value"))
+        new_values = first_arrivals(thinned(values, ["measure", "log_date"]), values.columns, pace)
+        facts = records.drop("record_id").union(new_values.drop("value"))
         return start_appends(facts.groupBy(*ACCOUNT_DAY).agg(*_fact_counts()), self.daily, self.progress, pace)
 
 

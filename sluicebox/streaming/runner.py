@@ -9,8 +9,10 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ _STATE_DEFAULTS = {
 }
 _FEWEST_CLUSTER_STATE_PARTITIONS = 200
 _POLL_SECONDS = 0.05
+_THINNING_BYTES = 4 * 2**20
 
 Prepare = Callable[[DataFrame], DataFrame]
 Deliver = Callable[[DataFrame, str], None]
@@ -61,13 +64,31 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], pace: Pace = DRAIN) -
     return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival")
 
 
-def thinned(stream: DataFrame) -> DataFrame:
-    """Drop most repeated rows where they are read. A stream's ``dropDuplicates`` has no such partial step."""
+def thinned(stream: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
+    """Drop nearby repeats of a row where they are read. A stream's ``dropDuplicates`` has no such partial step.
+
+    A task sorts its rows in stretches of bounded size, which finds the repeats and lets the shuffle compress the
+    rest well. Columns with few values are best named in ``leading``, to be sorted by first.
+    """
+    order = [(name, "ascending") for name in dict.fromkeys([*leading, *stream.columns])]
+
+    def stretch(first: pa.RecordBatch, following: Iterator[pa.RecordBatch]) -> pa.Table:
+        batches, size = [first], first.nbytes
+        while size < _THINNING_BYTES and (batch := next(following, None)) is not None:
+            batches.append(batch)
+            size += batch.nbytes
+        return pa.Table.from_batches(batches).combine_chunks()
+
+    def differs(one: pa.ChunkedArray, other: pa.ChunkedArray) -> pa.ChunkedArray:
+        return pc.coalesce(pc.not_equal(one, other), pc.xor(one.is_null(), other.is_null()))
+
+    def distinct(ordered: pa.Table) -> pa.Table:
+        is_new = reduce(pc.or_, [differs(column[1:], column[:-1]) for column in ordered.columns])
+        return pa.concat_tables([ordered[:1], ordered[1:].filter(is_new)])
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
+        for first in batches:
+            yield from distinct(stretch(first, batches).sort_by(order)).to_batches()
 
     return stream.mapInArrow(thin, stream.schema)
 

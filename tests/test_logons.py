@@ -99,6 +99,15 @@ def test_the_rollup_stream_equals_the_batch_after_a_crash(spark, tmp_path, loads
     assert_same_rows(job.daily.read(), rollup.daily_rollup(all_events))
 
 
+def test_the_rollup_stream_tells_null_from_empty_text_and_counts_repeats_once(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    texts = [None, "", "-", "a", "A"]
+    rows = [event(i, i % 2, texts[i % 5], computer=texts[i // 10 % 5]) | {"src_ip": "a"} for i in range(100)]
+    deliver(make_table(spark, "logon_events", rows + rows[::3]), tmp_path / "logon_events.parquet")
+    counts = queries.logon_rollup_stream(spark, str(tmp_path)).select("dst_user", *COUNTS)
+    assert Counter(counts.collect()) == {(user, 0, 10, 4, 1, 0, 0): 2 for user in texts}
+
+
 def test_merging_is_idempotent_and_rewrites_only_what_changed(spark, tmp_path, monkeypatch, loads, all_events):
     store = rollup.RollupStore(spark, str(tmp_path))
     store.merge(loads[0])
