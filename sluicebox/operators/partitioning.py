logon_rollup_merge: size all steps from one pass over the load

Symptom: Merging 2.4 million events in three loads read 31.5 million rows in 35 file scans.
Evidence: Each load was scanned seven times, four of them only to plan: for its days, a range sample, its touched account-days and its busy accounts.
Fix: One grouping-sets pass of bounded size now takes these counts. The counts per day place the ledger's rows in tasks, so no sample is drawn.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 977 s, shuffle 3.66 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.02 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 4631 -> 3630 s, shuffle 21.20 -> 22.05 GB, spill 0.00 -> 0.00 GB, read 35.63 -> 24.33 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 1200 -> 971 s, shuffle 4.03 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 3.96 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -2,9 +2,10 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.scratch import materialize
@@ -39,16 +40,53 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / _task_rows(spark)), spark.sparkContext.defaultParallelism)
 
 
-def deal_by_key(rows: DataFrame, keys: Sequence[str], split_on: str, name: str) -> tuple[DataFrame, int]:
-    """Shuffle the rows by ``keys`` into tasks of bounded size, as many as it takes. ``rows`` is read twice.
+def count_by_each(rows: DataFrame, *keys: Column | str) -> list[DataFrame]:
+    """What ``rows.groupBy(key).count()`` gives for each of ``keys``, from one pass over the rows."""
+    keyed = rows.select(*keys)
+    names = keyed.columns
+    marks = [(F.grouping(name) == 0).alias(f"_by_{name}") for name in names]
+    groups = keyed.groupingSets([[name] for name in names], *names)
+    counts = materialize(groups.agg(F.count("*").alias("count"), *marks))
+    return [counts.where(F.col(f"_by_{name}")).select(name, "count") for name in names]
+
+
+def task_by_range(key: str, sizes: Mapping[object, int], split_on: str, tasks: int) -> Column:
+    """Each row's task for ``repartitionById``, so that the tasks cover equally full ranges of ``key``.
+
+    ``sizes`` has the number of rows for each of the key's few values, which ``repartitionByRange`` would read the
+    rows once more to estimate. A value may span several tasks; its rows that are equal in ``split_on`` stay together.
+    """
+    values = sorted(sizes.keys() - {None})
+    # Null comes first, at the place 0.
+    counts = [sizes.get(None, 1), *(sizes[value] for value in values)]
+    *starts, total = accumulate(counts, initial=0)
+    place = F.coalesce(F.array_position(F.lit(values), F.col(key)), F.lit(0)).cast("int")
+    row = F.lit(starts)[place] + F.pmod(F.xxhash64(split_on), F.lit(counts)[place])
+    return (row * tasks / total).cast("int")
+
+
+def key_bucket(keys: Sequence[str]) -> Column:
+    """The bucket in which ``deal_by_key`` counts a row."""
+    return F.pmod(F.xxhash64(*keys), _KEY_BUCKETS).alias("_bucket")
+
+
+def deal_by_key(
+    rows: DataFrame, keys: Sequence[str], split_on: str, name: str, counted: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """Shuffle the rows by ``keys`` into tasks of bounded size, as many as it takes.
+
+    ``rows`` is read twice, unless ``counted`` has their ``count`` by ``key_bucket`` already, whole or in parts.
 
     A crowded key is cut into shares, numbered in the new column ``name``; its rows that are equal in ``split_on``
     stay together. ``name`` is null where a key stays whole. Grouping by ``keys`` and ``name`` needs no new shuffle.
     Returns the rows, and how many of them lie in shares.
     """
     spark = rows.sparkSession
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), _KEY_BUCKETS))
-    sizes = materialize(bucketed.groupBy("_bucket").count())
+    bucketed = rows.withColumn("_bucket", key_bucket(keys))
+    if counted is None:
+        sizes = materialize(bucketed.groupBy("_bucket").count())
+    else:
+        sizes = materialize(counted.groupBy("_bucket").agg(F.sum("count").alias("count")))
     shares = sizes.withColumn("_shares", F.ceil(F.col("count") * _SHARES_PER_TASK / _task_rows(spark)))
     is_crowded = F.col("_shares") > 1
     total, crowded = shares.agg(F.sum("count"), F.sum(F.when(is_crowded, F.col("count")))).first()

@@ -5,6 +5,7 @@ alone: a busy account's repeats are removed under keys that depend on the record
 only partial counts meet under the account's key.
 """
 
+from collections import Counter
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.times import SECONDS_PER_DAY, utc_date
 from sluicebox.operators.lookups import Lookup
-from sluicebox.operators.partitioning import deal_by_key, task_count
+from sluicebox.operators.partitioning import count_by_each, deal_by_key, key_bucket, task_by_range, task_count
 from sluicebox.plans.logons.columns import ACCOUNT, ACCOUNT_DAY, COUNTS, DISTINCT_COUNTS
 from sluicebox.scratch import materialize
 from sluicebox.sources.tables import Table
@@ -94,7 +95,7 @@ class RollupStore:
     Distinct counts cannot be added up, so the logons are also kept in a ledger, partitioned by day. A merge
     adds the records that the ledger lacks, and counts the account-days of its load afresh. Both steps may be
     repeated, so a load can be applied again whether or not the first attempt finished. Both run in tasks of
-    bounded size, however large the load and the ledger are.
+    bounded size, however large the load and the ledger are. One pass over the load takes all counts that size them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -104,28 +105,36 @@ class RollupStore:
     def merge(self, events: DataFrame) -> None:
         load = logons(events).select("record_id", "ingested_at", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY)
         self.ledger.schema = load.schema
-        days, size = load.agg(F.collect_set("log_date"), F.count("*")).first()
-        on_touched_day = F.col("log_date").isin(days)
-        earlier = self.ledger.read().where(on_touched_day)
-        self.ledger.append(_unseen(load, earlier, task_count(load.sparkSession, size + earlier.count())))
-
         # A hash also matches null names. An account-day that merely shares a slot is counted, but not written.
         slot = F.pmod(F.xxhash64(*ACCOUNT_DAY), _ACCOUNT_DAY_SLOTS).alias("slot")
-        touched = Lookup(materialize(load.select(slot).distinct()), ["slot"])
+        by_day, by_slot, by_account = count_by_each(load, "log_date", slot, key_bucket(ACCOUNT))
+
+        day_sizes = Counter(dict(by_day.collect()))
+        on_touched_day = F.col("log_date").isin([day for day in day_sizes if day is not None])
+        earlier = self.ledger.read().where(on_touched_day)
+        day_sizes.update(dict(earlier.groupBy("log_date").count().collect()))
+        self.ledger.append(_unseen(load, earlier, day_sizes))
+
+        touched = Lookup(by_slot.select("slot"), ["slot"])
         stored = touched.attach(earlier.select("*", slot), "inner")
-        counts = _daily_counts(_together(load.where(on_touched_day), stored), "ingested_at", "in_load")
+        attempts = _together(load.where(on_touched_day), stored)
+        counted = by_account.union(stored.groupBy(key_bucket(ACCOUNT)).count())
+        counts = _daily_counts(attempts, "ingested_at", "in_load", counted=counted)
         self.daily.append(counts.where("in_load").drop("in_load").withColumnRenamed("ingested_at", "last_ingested_at"))
 
 
-def _unseen(load: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+def _unseen(load: DataFrame, stored: DataFrame, day_sizes: Counter) -> DataFrame:
     """The logons of the load whose records are not stored yet, in tasks that each cover few days and so few files.
 
     An anti join would leave its size to Spark, which judges the stored ids by their compressed files and may hand
     millions of them to every task.
     """
     record = ("log_date", "record_id")
-    rows = _together(load, stored.select(*record)).repartitionByRange(tasks, *record)
-    is_new = F.min("in_load").over(Window.partitionBy(*record))
+    tasks = task_count(load.sparkSession, day_sizes.total())
+    task = task_by_range("log_date", day_sizes, "record_id", tasks)
+    rows = _together(load, stored.select(*record)).repartitionById(tasks, task)
+    # With the task among its keys, the window needs no shuffle of its own.
+    is_new = F.min("in_load").over(Window.partitionBy(*record, task))
     return rows.withColumn("is_new", is_new).where("is_new").select(*load.columns)
 
 
@@ -135,7 +144,7 @@ def _together(load: DataFrame, stored: DataFrame) -> DataFrame:
     return loaded.unionByName(stored.withColumn("in_load", F.lit(False)), allowMissingColumns=True)
 
 
-def _daily_counts(attempts: DataFrame, *carried: str) -> DataFrame:
+def _daily_counts(attempts: DataFrame, *carried: str, counted: DataFrame | None = None) -> DataFrame:
     """The counts of each account-day, and its greatest value of each of ``carried``.
 
     Every step runs in tasks of bounded size. An ordinary account is shuffled once and counted within one of them.
@@ -143,7 +152,7 @@ def _daily_counts(attempts: DataFrame, *carried: str) -> DataFrame:
     Only a busy one, whose values several tasks may have seen, is dealt again by value, and its parts are added up.
     """
     needed = attempts.select("record_id", "event_code", *DISTINCT_COUNTS.values(), *ACCOUNT_DAY, *carried)
-    dealt, busy_logons = deal_by_key(needed, ACCOUNT, "record_id", "share")
+    dealt, busy_logons = deal_by_key(needed, ACCOUNT, "record_id", "share", counted)
     facts = _facts(dealt, "share", *carried)
     latest = [F.max(name).alias(name) for name in carried]
     ordinary = _share_counts(facts.where("share IS NULL"), latest)

@@ -22,6 +22,7 @@ from tests.helpers import (
     crash_after_write,
     deliver,
     make_table,
+    metered,
     physical_plan,
     rows_of,
     stated_result,
@@ -413,3 +414,30 @@ def test_a_merge_leaves_account_days_alone_that_only_share_a_slot_with_its_load(
     written = spark.read.parquet(store.daily.live_folders()[-1])
     assert written.select("dst_user", *COUNTS).collect() == [(None, 0, 2, 1, 0, 0, 0)]
     assert dict(store.daily.read().select("dst_user", "successful_logons").collect()) == {"ann": 1, None: 2}
+
+
+@pytest.mark.parametrize(("task_rows", "passes"), [(100_000, 3), (200, 4)], ids=["ordinary", "busy"])
+def test_a_merge_sizes_all_its_steps_from_one_pass(spark, tmp_path, busy_tables, configure, task_rows, passes):
+    configure(TASK_ROWS_SETTING, task_rows)
+    events, rows_read = read_table(spark, busy_tables, "logon_events"), spark.sparkContext.accumulator(0)
+    rollup.RollupStore(spark, str(tmp_path / "store")).merge(metered(events, rows_read))
+    assert rows_read.value == passes * 4400
+
+
+def test_a_merge_finds_its_new_records_with_one_shuffle(spark, tmp_path, monkeypatch, loads):
+    store, additions = rollup.RollupStore(spark, str(tmp_path)), []
+    store.merge(loads[0])
+    monkeypatch.setattr(store.ledger, "append", additions.append)
+    store.merge(loads[2])
+    assert physical_plan(additions[0]).count("Exchange ") == 1
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_merge_takes_empty_loads_null_names_unequal_copies_and_events_without_a_time(spark, tmp_path):
+    nameless, timeless = event(1, 0, user=None) | {"dst_domain": None}, event(2, 0) | {"event_time": None}
+    others = [event(i, 0, f"user{i}") for i in range(10, 20)]
+    store = rollup.RollupStore(spark, str(tmp_path))
+    for rows in ([], [timeless], [nameless, nameless], [timeless, nameless | {"computer": ""}, *others]):
+        store.merge(make_table(spark, "logon_events", rows))
+    expected = [(None, 0, 1, 2, 0, 0, 0), *((row["dst_user"], 0, 1, 1, 0, 0, 0) for row in others)]
+    assert Counter(store.daily.read().select("dst_user", *COUNTS).collect()) == Counter(expected)

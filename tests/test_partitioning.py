@@ -1,9 +1,9 @@
-"""Only a table that would leave cores idle is shuffled."""
+"""Only a table that would leave cores idle is shuffled, and counted rows are dealt evenly."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.operators.partitioning import spread
+from sluicebox.operators.partitioning import count_by_each, spread, task_by_range
 from tests.helpers import physical_plan
 
 
@@ -15,3 +15,18 @@ def test_every_core_gets_rows_and_many_files_are_read_where_they_lie(spark, tmp_
     assert ("Exchange" in physical_plan(rows)) == is_shuffled
     shares = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     assert len(shares) >= spark.sparkContext.defaultParallelism and sum(shares.values()) == 40_000
+
+
+def test_counts_by_several_keys_keep_their_nulls_apart(spark):
+    rows = spark.range(6).selectExpr("nullif(id % 2, 0) AS odd", "nullif(id % 3, 0) AS third")
+    counts = [dict(table.collect()) for table in count_by_each(rows, "odd", "third")]
+    assert counts == [{None: 3, 1: 3}, {None: 2, 1: 2, 2: 2}]
+
+
+@pytest.mark.parametrize("crowded", ["NULL", "7"])
+def test_ranges_are_equally_full_although_one_value_has_half_of_the_rows(spark, crowded):
+    rows = spark.range(20_000).selectExpr("id", f"if(id < 10000, {crowded}, id % 20) AS day")
+    task = task_by_range("day", dict(rows.groupBy("day").count().collect()), "id", 10)
+    tasks = rows.groupBy(task.alias("task")).agg(F.count("*").alias("size"), F.count_distinct("day").alias("days"))
+    numbers, sizes, days = zip(*sorted(tasks.collect()))
+    assert numbers == tuple(range(10)) and max(sizes) < 2200 and sum(days) <= 30
