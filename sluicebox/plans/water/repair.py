@@ -4,7 +4,7 @@ import logging
 from functools import reduce
 
 from pyspark.errors import PythonException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluicebox.plans.water import readings
@@ -41,34 +41,53 @@ def repair_stores(spark: SparkSession, topic: Topic, items: Store, points: Store
     return findings
 
 
-def compare(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """Per id, the ``finding``: 'missing', 'unexpected', 'changed' or 'ok', and the names of ``differing`` readings."""
-    wanted, held = (
-        entries.select("water_data_id", F.struct(*PAYLOAD_KEYS).alias(side))
-        for side, entries in (("wanted", expected), ("held", found))
-    )
+def compare(expected: DataFrame, found: DataFrame, *carried: str) -> DataFrame:
+    """Per id, the ``finding``: 'missing', 'unexpected', 'changed' or 'ok', and the names of ``differing`` readings.
+
+    ``carried`` adds columns of the expected entry, or ``copies``, the number of times that the id was found.
+    """
+    values = F.struct(*PAYLOAD_KEYS)
+    copies = F.count("*").over(Window.partitionBy("water_data_id"))
+    wanted = expected.withColumn("wanted", values).drop(*PAYLOAD_KEYS)
+    held = found.select("water_data_id", values.alias("held")).withColumn("copies", copies)
     names = [F.when(~F.expr(f"wanted.{key} <=> held.{key}"), name) for key, name in COLUMN_OF_KEY.items()]
     differing = F.when(F.isnotnull("wanted") & F.isnotnull("held"), F.array_compact(F.array(*names)))
     both = wanted.join(held, "water_data_id", "full").withColumn("differing", F.coalesce(differing, F.array()))
     finding = F.when(F.isnull("held"), "missing").when(F.isnull("wanted"), "unexpected")
     finding = finding.when(F.size("differing") > 0, "changed").otherwise("ok")
-    return both.select("water_data_id", finding.alias("finding"), "differing")
+    return both.select("*", "wanted.*").select("water_data_id", finding.alias("finding"), "differing", *carried)
 
 
 def _repair(name: str, store: Store, expected: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark = expected.sparkSession
-    before = after = keep(compare(expected, store.read(spark)))
-    faulty = before.where(F.col("finding").isin("missing", "changed")).select("water_data_id")
-    failures = faulty.withColumn("error", F.lit("")).limit(0)
-    if not faulty.isEmpty():
+    compared = compare(expected, store.read(spark), "copies", *expected.drop("water_data_id").columns)
+    # Most entries are sound and held once. Only the others are kept, with all that it takes to rewrite them.
+    irregular = keep(compared.where("finding != 'ok' OR copies > 1"))
+    faulty = irregular.where(F.col("finding").isin("missing", "changed"))
+    failures = faulty.select("water_data_id", F.lit("")).limit(0)
+    if faulty.isEmpty():
+        after = irregular.select("water_data_id", "finding").union(expected.select("water_data_id", F.lit("ok")))
+    else:
         try:
-            failures = store.put(expected.join(faulty, "water_data_id", "left_semi"))
+            failures = store.put(faulty.select(*expected.columns).dropDuplicates(["water_data_id"]))
         except (PythonException, OSError) as error:
             logger.exception("Writing to %s failed", name)
-            failures = faulty.withColumn("error", F.lit(str(error).strip().splitlines()[-1]))
+            failures = faulty.select("water_data_id", F.lit(str(error).strip().splitlines()[-1]))
         after = compare(expected, store.read(spark))
-    # Few entries are wrong after a repair, so only those are joined back.
-    left_over = after.where(F.col("finding") != "ok").selectExpr("water_data_id", "finding AS finding_after")
-    findings = before.join(left_over, "water_data_id", "left").fillna({"finding_after": "ok"})
-    tables = findings, failures.toDF("water_data_id", "error")
+    tables = _findings(irregular, after), failures.toDF("water_data_id", "error")
     return tuple(table.select(F.lit(name).alias("store"), "*") for table in tables)
+
+
+def _findings(irregular: DataFrame, after: DataFrame) -> DataFrame:
+    """Both findings of every entry. An expected one that was not ``irregular`` before the repair was 'ok'."""
+    # An id that is held several times ends up 'ok' only if all of its copies do.
+    place = F.row_number().over(Window.partitionBy("water_data_id").orderBy(F.col("finding_after") == "ok"))
+    outcomes = after.selectExpr("water_data_id", "finding AS finding_after").withColumn("place", place)
+    both = irregular.join(outcomes.where("finding_after != 'ok' OR place = 1"), "water_data_id", "full")
+    # A stray entry that arrived during the repair is left to the next one.
+    return both.where("finding IS NOT NULL OR finding_after != 'unexpected'").selectExpr(
+        "water_data_id",
+        "coalesce(finding, 'ok') AS finding",
+        "coalesce(differing, array()) AS differing",
+        "coalesce(finding_after, 'ok') AS finding_after",
+    )
